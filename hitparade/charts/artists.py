@@ -3,21 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hitparade.functions.missing import not_null
 from hitparade.functions.text import credit_names
 from hitparade.operators.components import connected_groups
-from hitparade.operators.partners import PartnerGraph, pagerank
+from hitparade.operators.pagerank import pagerank
+from hitparade.operators.partners import PartnerGraph
 from hitparade.sources.scratch import materialize
 
 
 def credited_artist_totals(entries: DataFrame) -> DataFrame:
     """Each artist's own tiles. An entry counts fully for every name in its credit."""
+    # A plain explode would have Spark filter on the names first, and so split every entry's credit.
     return (
-        entries.dropna(subset="artist")
+        entries.where(not_null("artist"))
         .groupBy("artist", "title", "region")
         .agg(F.count("*").alias("n"), F.sum("streams").alias("streams"))
         .withColumn("names", credit_names("artist"))
         .withColumn("n_joint", F.when(F.size("names") > 1, F.col("n")).otherwise(0))
-        .withColumn("artist_name", F.explode("names"))
+        .withColumn("artist_name", F.explode_outer("names"))
+        .where(not_null("artist_name"))
         .groupBy("artist_name")
         .agg(
             F.sum("n").alias("n_entries"),
@@ -29,16 +33,10 @@ def credited_artist_totals(entries: DataFrame) -> DataFrame:
     )
 
 
-def _credit_members(entries: DataFrame) -> DataFrame:
-    """One row per distinct credit and name. A digest stands for the credit, however long it is."""
-    credits = entries.select("artist").dropna().distinct().withColumn("names", credit_names("artist"))
-    described = credits.select(
-        F.unhex(F.sha2("artist", 256)).alias("group"),
-        F.size("names").cast("bigint").alias("group_size"),
-        F.array_min("names").alias("first_name"),
-        "names",
-    )
-    return materialize(described.withColumn("node", F.explode("names")).drop("names"), "credits")
+def _credits(entries: DataFrame) -> DataFrame:
+    """The names (``nodes``) of each distinct credit."""
+    credits = entries.where(not_null("artist")).select("artist").distinct()
+    return credits.select(credit_names("artist").alias("nodes"))
 
 
 def collaboration_groups(entries: DataFrame) -> DataFrame:
@@ -46,9 +44,9 @@ def collaboration_groups(entries: DataFrame) -> DataFrame:
 
     A group is named after its first member; an artist without partners is a group alone.
     """
-    members = _credit_members(entries)
-    links = members.select(F.col("node").alias("a"), F.col("first_name").alias("b"))
-    artists = PartnerGraph.of(members).nodes.drop("home")
+    credits = materialize(_credits(entries), "credits")
+    links = credits.withColumn("a", F.get("nodes", 0)).select("a", F.explode("nodes").alias("b"))
+    artists = PartnerGraph.of(credits).nodes.select("node", "n_partners")
     return connected_groups(artists, links).select(
         F.col("node").alias("artist_name"),
         "n_partners",
@@ -59,5 +57,5 @@ def collaboration_groups(entries: DataFrame) -> DataFrame:
 
 def artist_centrality(entries: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each artist's PageRank among partners, however often they worked together. Scores sum to 1."""
-    graph = PartnerGraph.of(_credit_members(entries))
+    graph = PartnerGraph.of(_credits(entries))
     return pagerank(graph, damping).withColumnRenamed("node", "artist_name")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hitparade.functions.missing import not_null
 from hitparade.functions.ranks import valid_rank
 from hitparade.schema import EDITION
 
@@ -15,7 +16,7 @@ def edition_audit(entries: DataFrame) -> DataFrame:
     """
     rank = F.col("rank")
     places = (
-        entries.dropna(subset=EDITION)
+        entries.where(not_null(*EDITION))
         .groupBy(*EDITION, valid_rank().alias("rank"))
         .agg(F.count("*").alias("n"), F.count_if(F.col("streams") < 0).alias("n_negative"))
     )
@@ -36,8 +37,8 @@ def missing_editions(entries: DataFrame) -> DataFrame:
     """The runs of days without an edition that lie between two editions of a region's chart."""
     by_date = Window.partitionBy("region", "chart").orderBy("chart_date")
     return (
-        entries.select(*EDITION)
-        .dropna()
+        entries.where(not_null(*EDITION))
+        .select(*EDITION)
         .distinct()
         .select(
             "region",

@@ -28,8 +28,8 @@ def sections(
         "title_counts": group_value_counts(rows, "chart", "title"),
         "lookup": filter_equals(rows, "title", title),
         "row_counts": group_row_counts(rows, "title"),
-        "head": head_rows(ordered, FILE_ORDER).drop(FILE_ORDER),
-        "tail": tail_rows(ordered, FILE_ORDER).drop(FILE_ORDER),
+        "head": head_rows(ordered, FILE_ORDER).drop(*FILE_ORDER),
+        "tail": tail_rows(ordered, FILE_ORDER).drop(*FILE_ORDER),
         "missing": missing_counts(rows),
     }
 

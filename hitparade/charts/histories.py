@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitparade.charts.songs import daily_streams
+from hitparade.functions.missing import not_null
 from hitparade.functions.ranks import valid_rank
 from hitparade.operators.filters import filter_equals
 from hitparade.operators.rolling import WINDOW_ROWS, full_window_mean, trailing
@@ -21,7 +22,7 @@ def title_history(
     frame = trailing(Window.partitionBy("title").orderBy("chart_date"), window)
     return (
         filter_equals(entries, "title", title)
-        .dropna(subset="chart_date")
+        .where(not_null("chart_date"))
         .groupBy("title", "chart_date")
         .agg(
             F.count("*").alias("n_entries"),
@@ -43,7 +44,7 @@ def region_streams_smoothed(entries: DataFrame, window: int = WINDOW_ROWS) -> Da
     day_before_next = F.coalesce(F.date_sub(F.lead("chart_date").over(by_date), 1), "chart_date")
     mean = full_window_mean(F.col("total_streams"), trailing(by_date, window), window)
     return (
-        entries.dropna(subset=["region", "chart_date"])
+        entries.where(not_null("region", "chart_date"))
         .groupBy("region", "chart_date")
         .agg(F.sum("streams").alias("streams"))
         .withColumn("days", F.sequence("chart_date", day_before_next))
@@ -66,5 +67,5 @@ def song_streams_smoothed(entries: DataFrame, window: int = WINDOW_ROWS) -> Data
     return (
         daily_streams(entries)
         .withColumn("smoothed_streams", full_window_mean(F.col("streams"), frame, window))
-        .dropna(subset="smoothed_streams")
+        .where(not_null("smoothed_streams"))
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hitparade.functions.missing import not_null
 from hitparade.functions.text import spelling_key
 from hitparade.operators.components import connected_groups
 from hitparade.operators.frequencies import group_value_counts
@@ -55,7 +56,7 @@ def song_identity_groups(entries: DataFrame) -> DataFrame:
     which connects the same songs as linking them all to each other.
     """
     recordings = materialize(
-        entries.dropna(subset=SONG)
+        entries.where(not_null(*SONG))
         .select(*SONG, "track_id")
         .distinct()
         .select(F.struct(*SONG).alias("song"), "track_id"),

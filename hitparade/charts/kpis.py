@@ -6,6 +6,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hitparade.functions.missing import not_null
 from hitparade.operators.sketches import distinct_sketch
 
 _CUBE = ("region", "chart", "chart_month")
@@ -68,7 +69,7 @@ def kpi_growth(entries: DataFrame) -> DataFrame:
     """
     counted = {"songs": "title", "artists": "artist", "regions": "region"}
     debuts = (
-        entries.dropna(subset="chart_date")
+        entries.where(not_null("chart_date"))
         .withColumn("day", F.col("chart_date"))
         .groupingSets([[name] for name in (*counted.values(), "day")], *counted.values(), "day")
         .agg(F.min("chart_date").alias("chart_date"), F.sum("streams").alias("streams"))
@@ -95,7 +96,7 @@ def trailing_week_kpis(entries: DataFrame) -> DataFrame:
     of copying every entry into seven windows, each value keeps a bit mask of the days on which it
     counts. The masks merge before the shuffle, and a day's count is its number of set bits.
     """
-    dated = entries.dropna(subset=["region", "chart_date"])
+    dated = entries.where(not_null("region", "chart_date"))
     day = F.unix_date("chart_date")
     word, bit = F.shiftright(day, _WORD_SHIFT), day.bitwiseAND(_WORD_DAYS - 1)
     week = Window.partitionBy("region").orderBy(day).rangeBetween(1 - _WEEK_DAYS, 0)
@@ -146,7 +147,7 @@ def _values_per_day(listed: DataFrame) -> DataFrame:
 def kpi_sketches(entries: DataFrame) -> DataFrame:
     """One summary of bounded size per region and month, to be stored for ``kpi_rollup``."""
     return (
-        entries.dropna(subset=["region", "chart_date"])
+        entries.where(not_null("region", "chart_date"))
         .groupBy("region", F.trunc("chart_date", "month").alias("chart_month"))
         .agg(
             F.count("*").alias("n_rows"),

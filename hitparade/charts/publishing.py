@@ -43,7 +43,7 @@ def publish_months(
     rows_by_month = dict(days.groupBy(month_label("chart_date")).sum("count").collect())
     table = StoredTable(entries.sparkSession, target, by_month())
     table.replace(
-        entries,
+        table.rebalanced(entries),
         rows_by_month if months is None else months,
         expected_rows=sum(rows_by_month.values()),
     )

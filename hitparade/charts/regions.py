@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hitparade.functions.missing import not_null
 from hitparade.operators.ordering import top_per_group
 from hitparade.operators.overlap import set_overlaps
 from hitparade.schema import SONG, TOP_CHART, VIRAL_CHART
@@ -19,7 +20,7 @@ def song_spread(entries: DataFrame) -> DataFrame:
     ``mean_delay_days`` averages over the other regions, and is null if there are none.
     """
     debuts = (
-        entries.dropna(subset=_LISTING)
+        entries.where(not_null(*_LISTING))
         .groupBy(*SONG, "region")
         .agg(F.min("chart_date").alias("debut"))
         .withColumn("delay", F.datediff("debut", F.min("debut").over(Window.partitionBy(*SONG))))
@@ -46,7 +47,7 @@ def viral_to_top(entries: DataFrame) -> DataFrame:
     lead = F.datediff(top, viral)
     return (
         entries.where(F.col("chart").isin(TOP_CHART, VIRAL_CHART))
-        .dropna(subset=_LISTING)
+        .where(not_null(*_LISTING))
         .groupBy("region", *SONG)
         .agg(debut(VIRAL_CHART).alias("viral_debut"), debut(TOP_CHART).alias("top_debut"))
         .groupBy("region")
@@ -66,8 +67,8 @@ def region_similarities(entries: DataFrame, item: Sequence[str] = SONG) -> DataF
     Gives ``region``, ``other_region``, ``n_shared`` and ``similarity`` in both directions.
     """
     items = (
-        entries.select("region", *item)
-        .dropna()
+        entries.where(not_null("region", *item))
+        .select("region", *item)
         .distinct()
         .groupBy(*item)
         .agg(F.collect_list("region").alias("sets"))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitparade.charts.publishing import by_month
+from hitparade.functions.missing import not_null
 from hitparade.schema import DATA_COLUMNS, SLOT
 from hitparade.sources.scratch import materialize
 from hitparade.sources.stored_table import StoredTable
@@ -26,29 +27,31 @@ def _from_feed(updates: DataFrame) -> DataFrame:
     return updates.select(*DATA_COLUMNS, "sent_at", F.col("update_id").alias("source_id"))
 
 
-def _lacks_slot() -> Column:
-    return F.greatest(*(F.col(name).isNull() for name in SLOT))
-
-
 def _newest(rows: DataFrame) -> DataFrame:
     """The newest row of each slot."""
     newest = F.max(F.struct(*_VERSION, *_CONTENT)).alias("newest")
-    return rows.dropna(subset=SLOT).groupBy(*SLOT).agg(newest).select(*SLOT, "newest.*")
+    return rows.where(not_null(*SLOT)).groupBy(*SLOT).agg(newest).select(*SLOT, "newest.*")
 
 
-def _side_by_side(old: DataFrame, new: DataFrame, how: str) -> DataFrame:
-    """Each slot's ``old`` and ``new`` row, and whether the new one ``wins``."""
+def _fields(side: str, names: tuple[str, ...]) -> Column:
+    """Some fields of a row as a struct, in which null equals null and sorts first."""
+    return F.struct(*(F.col(side)[name].alias(name) for name in names))
 
-    def packed(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select(*SLOT, F.struct(*rows.drop(*SLOT).columns).alias(side))
 
-    newer = _fields("new", _VERSION) > _fields("old", _VERSION)
-    return packed(old, "old").join(packed(new, "new"), list(SLOT), how).withColumn("wins", newer)
+def _changes(slots: StoredTable, updates: DataFrame) -> DataFrame:
+    """The slots that messages win, each with its ``new`` row and the ``old`` one, if any.
 
+    Only the months that the messages touch are read, and only the slots that they name go on.
+    """
 
-def _fields(side: str, names: tuple[str, ...]) -> Column:
-    """Some fields of a row as a struct, in which null equals null and sorts first."""
-    return F.struct(*(F.col(side)[name].alias(name) for name in names))
+    def packed(rows: DataFrame, side: str) -> DataFrame:
+        return rows.select(*SLOT, F.struct(*_VERSION, *_CONTENT).alias(side))
+
+    new = materialize(_newest(_from_feed(updates)), "feed-batch")
+    old = _newest(slots.read(slots.partitions_of(new)).join(new, list(SLOT), "left_semi"))
+    both = packed(new, "new").join(packed(old, "old"), list(SLOT), "left")
+    wins = _fields("new", _VERSION) > _fields("old", _VERSION)
+    return materialize(both.where(wins), "slot-changes")
 
 
 class ChartStore:
@@ -61,8 +64,9 @@ class ChartStore:
     def store(self, entries: DataFrame) -> None:
         """Start the table anew from an export. A slot listed several times keeps its last row."""
         rows = _from_entries(entries)
-        self._quarantine.replace(rows.where(_lacks_slot()))
-        self._slots.replace(_newest(rows).withColumn("outcome", F.lit("kept")))
+        self._quarantine.replace(rows.where(~not_null(*SLOT)))
+        kept = _newest(rows).withColumn("outcome", F.lit("kept"))
+        self._slots.replace(self._slots.rebalanced(kept))
 
     def merge(self, updates: DataFrame) -> None:
         """Merge feed messages, rewriting only the months that they touch.
@@ -70,19 +74,19 @@ class ChartStore:
         If the merge stops halfway the earlier table stays readable, and merging the same messages
         again changes nothing.
         """
-        messages = _from_feed(updates)
-        set_aside = messages.where(_lacks_slot()).distinct()
-        self._quarantine.append(set_aside.join(self.quarantine(), list(_VERSION), "left_anti").select(messages.columns))
+        set_aside = _from_feed(updates).where(~not_null(*SLOT))
+        self._quarantine.append(set_aside.subtract(self.quarantine()))
 
-        months = self._slots.partitions_of(messages.dropna(subset=SLOT))
+        changes = _changes(self._slots, updates)
         outcome = (
             F.when(F.col("old").isNull(), "inserted")
             .when(_fields("new", _CONTENT) == _fields("old", _CONTENT), "unchanged")
             .otherwise("updated")
         )
-        winner = F.when(F.col("wins"), F.col("new").withField("outcome", outcome)).otherwise(F.col("old"))
-        merged = _side_by_side(self._slots.read(months), _newest(messages), "full")
-        self._slots.replace(merged.withColumn("winner", winner).select(*SLOT, "winner.*"), months)
+        months = self._slots.partitions_of(changes)
+        untouched = self._slots.read(months).join(changes, list(SLOT), "left_anti")
+        winners = changes.select(*SLOT, "new.*", outcome.alias("outcome"))
+        self._slots.replace(untouched.unionByName(self._slots.rebalanced(winners)), months)
 
     def read(self) -> DataFrame:
         """The current rows. ``outcome`` is ``kept`` until a message wins a slot, and then tells what
@@ -108,24 +112,25 @@ class TitleCounts:
     def store(self, entries: DataFrame) -> None:
         """Count an export. After a restart, whatever is already stored is left as it is."""
         if not self._slots.exists():
-            self._slots.replace(_newest(_from_entries(entries)))
+            self._slots.replace(self._slots.rebalanced(_newest(_from_entries(entries))))
         if not self._counts.exists():
             self._counts.replace(self._added_up(self._weighted(self._slots.read(), 1)))
 
     def apply(self, updates: DataFrame, batch: int) -> None:
         """Apply a batch of messages. Batches have rising numbers, and none is applied twice."""
-        if self._slots.has_batch(batch):
+        if self.has_batch(batch):
             return
-        new = materialize(_newest(_from_feed(updates)), "feed-batch")
-        stored = self._slots.read(self._slots.partitions_of(new))
-        old = _newest(stored.join(new, list(SLOT), "left_semi"))
-        changes = materialize(_side_by_side(old, new, "right").where("wins"), "slot-changes")
+        changes = _changes(self._slots, updates)
         gone, come = (changes.select(*SLOT, f"{side}.*") for side in ("old", "new"))
         counts = self._counts.read().union(self._weighted(gone, -1)).union(self._weighted(come, 1))
 
         # The counts go first: until the slots follow, a rerun finds the same changes again.
         self._counts.replace(self._added_up(counts), batch=batch)
-        self._slots.append(come, batch=batch)
+        self._slots.append(self._slots.rebalanced(come), batch=batch)
+
+    def has_batch(self, batch: int) -> bool:
+        """Whether the numbered batch has been applied in full."""
+        return self._slots.has_batch(batch)
 
     def read(self) -> DataFrame:
         """One row per chart and title that holds a slot: ``n`` and ``total_streams``."""
@@ -134,7 +139,7 @@ class TitleCounts:
 
     @staticmethod
     def _weighted(rows: DataFrame, sign: int) -> DataFrame:
-        return rows.dropna(subset="title").select(
+        return rows.where(not_null("title")).select(
             "chart",
             "title",
             F.lit(sign).cast("bigint").alias("n"),

@@ -7,6 +7,7 @@ no longer than the calendar, however often a song is listed.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hitparade.functions.missing import not_null
 from hitparade.functions.ranks import valid_rank
 from hitparade.operators.joins import lookup_join
 from hitparade.operators.ordering import top_per_group
@@ -18,14 +19,14 @@ _SONG_IN_CHART = ("region", "chart", *SONG)
 def daily_streams(entries: DataFrame) -> DataFrame:
     """Each song's streams per region and day: the largest reported, so repeats do not add up."""
     day = ["region", *SONG, "chart_date"]
-    reported = entries.dropna(subset=[*day, "streams"])
+    reported = entries.where(not_null(*day, "streams"))
     return reported.groupBy(*day).agg(F.max("streams").alias("streams"))
 
 
 def daily_places(entries: DataFrame) -> DataFrame:
     """Each song's best place in each edition that lists it; null if it has no valid one."""
     listing = ["region", "chart", "chart_date", *SONG]
-    listed = entries.dropna(subset=listing)
+    listed = entries.where(not_null(*listing))
     return listed.groupBy(*listing).agg(F.min(valid_rank()).alias("chart_rank"))
 
 

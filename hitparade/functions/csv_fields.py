@@ -38,7 +38,6 @@ MISSING_TOKENS = (
 _FIELD = r'"?((?<=")[^"]*+(?:""[^"]*+)*+(?=",)|(?<!")[^,]*+)"?,'
 
 _INTEGER = r"\A *+[+-]?+\d++ *+\z"
-_INTEGER_WITH_ZERO_FRACTION = r"\A *+[+-]?+\d++(?:\.0*+)?+ *+\z"
 _NUMERAL = r"\A *+([+-]?+)(?=\.?\d)(\d*+)\.?+(\d*+)(?:[eE]([+-]?+\d++))?+ *+\z"
 
 _BIGINT_DIGITS = 19
@@ -52,7 +51,7 @@ def is_blank(record: Column) -> Column:
 def has_odd_quotes(line: Column) -> Column:
     """True for a line that opens a quoted field it does not close, or closes an earlier one."""
     n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"'), F.lit("")))
-    return n_quotes % 2 == 1
+    return line.contains('"') & (n_quotes % 2 == 1)
 
 
 def split_fields(record: Column) -> Column:
@@ -84,26 +83,28 @@ def is_numeral(field: Column) -> Column:
 
 def is_flag(field: Column) -> Column:
     """True for ``true`` and ``false`` in any case."""
-    return field.rlike(r"(?i)\A(?:true|false)\z")
+    return F.lower(field).isin("true", "false")
 
 
 def whole_number(field: Column) -> Column:
-    """The value of a numeral such as ``12``, ``12.0`` or ``1.2e6`` if it is a whole 64-bit number.
+    """The value of a numeral such as ``12``, ``12.0`` or ``1.2e6``, if whole and within 64 bits."""
+    leading = F.substring_index(field, ".", 1).try_cast("bigint")
+    usual_spellings = leading.cast("string"), F.concat(leading.cast("string"), F.lit(".0"))
 
-    The decimal point is moved in the text, since a detour through a double would lose digits.
-    """
-    sign, whole, fraction, exponent = (F.regexp_extract(field, _NUMERAL, i) for i in range(1, 5))
+    # Inside a lambda the rare path stays out of the generated code, which the JVM would
+    # otherwise find too long to compile.
+    unusual = F.transform(F.array(field), _without_point)[0].try_cast("bigint")
+    return F.when(field.isin(*usual_spellings), leading).when(is_numeral(field), unusual)
+
+
+def _without_point(numeral: Column) -> Column:
+    """A numeral as plain digits, or null if it is not whole. Unlike a double, this loses nothing."""
+    sign, whole, fraction, exponent = (F.regexp_extract(numeral, _NUMERAL, i) for i in range(1, 5))
     digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
     shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
     n_zeros = shift + F.length(whole) - F.length(digits)
     spelled_out = F.concat(sign, digits, F.repeat(F.lit("0"), n_zeros.cast("int")))
-    integer_text = (
-        F.when(field.rlike(_INTEGER_WITH_ZERO_FRACTION), F.substring_index(field, ".", 1))
-        .when(field.isNull() | ~is_numeral(field), None)
-        .when(digits == "", "0")
-        .when(n_zeros.between(0, _BIGINT_DIGITS), spelled_out)
-    )
-    return integer_text.try_cast("bigint")
+    return F.when(digits == "", "0").when(n_zeros.between(0, _BIGINT_DIGITS), spelled_out)
 
 
 def typed_value(field: Column, data_type: DataType) -> Column:

@@ -3,6 +3,9 @@
 Spark treats NaN as an ordinary number, larger than every other. Here it is missing, like null.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
@@ -20,6 +23,11 @@ def is_missing(df: DataFrame, name: str) -> Column:
     return value.isNull() | F.isnan(value) if _can_hold_nan(df, name) else value.isNull()
 
 
+def not_null(*names: str) -> Column:
+    """True where none of the named columns is null. Unlike ``dropna``, this reaches the scan."""
+    return reduce(and_, (column(name).isNotNull() for name in names))
+
+
 def present(df: DataFrame, name: str) -> Column:
     """The named column with NaN turned into null, so that aggregates skip it."""
     value = column(name)

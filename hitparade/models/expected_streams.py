@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hitparade.functions.missing import not_null
 from hitparade.functions.ranks import valid_rank
 from hitparade.models.regression import clipped
 from hitparade.operators.joins import lookup_join
@@ -129,7 +130,7 @@ def suspicious_streams(
     ``min_score`` times the usual deviation at its rank, since first places vary far more than the
     rest. ``score`` is that signed multiple.
     """
-    reported = StreamsModel.fit(entries).predict(entries.dropna(subset="streams"))
+    reported = StreamsModel.fit(entries).predict(entries.where(not_null("streams")))
     deviation = F.when(_is_placed(), F.log("streams") - F.col("log_expected"))
     spreads = reported.groupBy("band").agg(
         F.sqrt(F.avg(clipped(deviation, _MAX_PULL) ** 2)).alias("spread")
@@ -155,5 +156,5 @@ def suspicious_streams(
             score.alias("score"),
             reason.alias("reason"),
         )
-        .dropna(subset="reason")
+        .where(not_null("reason"))
     )

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hitparade.functions.missing import not_null
 from hitparade.schema import SONG, TOP_CHART
 from hitparade.sources.scratch import checkpoint, materialize
 
@@ -26,8 +27,8 @@ def song_shape_clusters(
     age = F.datediff("chart_date", "debut_date")
     lives = materialize(
         entries.where(F.col("chart") == TOP_CHART)
+        .where(not_null(*_SERIES, "chart_date"))
         .select(*_SERIES, "chart_date")
-        .dropna()
         .distinct()
         .withColumn("debut_date", F.min("chart_date").over(Window.partitionBy(*_SERIES)))
         .groupBy(*_SERIES, "debut_date")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitparade.charts.regions import region_similarities, similar_regions
+from hitparade.functions.missing import not_null
 from hitparade.functions.ranks import valid_rank
 from hitparade.operators.components import connected_groups
 from hitparade.operators.joins import lookup_join
@@ -29,7 +30,7 @@ def taste_segments(entries: DataFrame) -> DataFrame:
     typical one. Each row has the ``segment`` (named after its first region), its size, and the
     region's mean similarity to the regions inside and outside it, from 0 to 1.
     """
-    listings = materialize(entries.dropna(subset="region").select("region", *SONG).distinct(), "listings")
+    listings = materialize(entries.where(not_null("region")).select("region", *SONG).distinct(), "listings")
     pairs = (
         region_similarities(listings, SONG)
         .union(region_similarities(listings, ["artist"]))
@@ -78,7 +79,7 @@ def suggest_songs(entries: DataFrame, start: date, n: int = 10, n_neighbours: in
     is new, current and highly placed. Its score is its momentum in the most similar regions,
     weighted by their similarity; equal scores, 0 included, go by its momentum in all regions.
     """
-    known = entries.where(F.col("chart_date") < start).dropna(subset=["region", *SONG])
+    known = entries.where(F.col("chart_date") < start).where(not_null("region", *SONG))
     listings = materialize(known.groupBy("region", *SONG).agg(_momentum(start)), "listings")
     overall = listings.groupBy(*SONG).agg(F.sum("momentum").alias("overall"))
     songs = with_row_index(overall, [F.desc("overall"), *SONG], "song").drop("overall")

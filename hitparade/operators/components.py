@@ -1,64 +1,90 @@
 """Connected components by randomised contraction.
 
-In each pass every node moves to the lowest-drawn of itself and its neighbours, and nodes that meet
-become one. The graph loses a constant share of its nodes on average, so even a long chain takes a
+In each pass every node draws a number and moves to the lowest-drawn node that it can reach within
+one task's share of the links; nodes that meet become one. That reach includes all its neighbours,
+so the graph loses a constant share of its nodes on average and even a long chain takes a
 logarithmic number of passes (Boegeholz, Brand and Todor, "In-database connected component
-analysis", ICDE 2020).
+analysis", ICDE 2020). The reach widens as the graph shrinks, which cuts the last passes short.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitparade.operators.joins import lookup_join
 from hitparade.sources.scratch import materialize
 
+# Arrow batches, of 10,000 links by default, that a task holds in memory at a time.
+_BATCHES_AT_ONCE = 50
+
 
 def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add to each ``node`` its group's smallest node (``group``) and size (``group_size``).
 
     ``links`` holds undirected pairs ``a`` and ``b``, in any order and with repeats allowed. Nodes
-    may be of any ordered type, and one without links is a group alone.
+    may be texts, numbers or structs of them, and one without links is a group alone.
     """
-    labelled = materialize(_follow(nodes.withColumn("label", F.col("node")), _labels(links)), "labels")
+    labelled = nodes.withColumn("label", _as_text("node"))
+    labels = _labels(links.select(_as_text("a").alias("a"), _as_text("b").alias("b")))
+    if labels is not None:
+        labelled = materialize(_follow(labelled, labels), "labels")
     groups = labelled.groupBy("label").agg(
         F.min("node").alias("group"), F.count("*").alias("group_size")
     )
-    return lookup_join(labelled, groups, "label").drop("label")
-
+    return lookup_join(labelled, groups, "label").select(*nodes.columns, "group", "group_size")
 
-def _labels(links: DataFrame) -> DataFrame:
-    """Each linked ``node`` with a ``label`` that it shares with exactly its component."""
-    passes = []
-    links = _simplified(links)
-    while not links.isEmpty():
-        moves = _moves(links, seed=len(passes))
-        passes.append(moves)
-        links = _simplified(_follow(_follow(links, moves, "a"), moves, "b"))
 
-    labels = links.select(F.col("a").alias("node"), F.col("b").alias("label")).limit(0)
-    for moves in reversed(passes):
-        labels = _follow(moves, labels)
-    return labels
+def _as_text(node: str) -> Column:
+    return F.to_json(F.array(node))
 
 
-def _simplified(links: DataFrame) -> DataFrame:
-    """The links without loops and repeats, stored so that each pass starts a new lineage."""
+def _labels(links: DataFrame, seed: int = 0) -> DataFrame | None:
+    """Each linked ``node`` with a ``label`` that exactly its component has; None without links."""
     ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where(F.col("a") != F.col("b")).distinct(), "links")
+    links = materialize(ordered.where(F.col("a") != F.col("b")).distinct(), "links")
+    if links.isEmpty():
+        return None
+    moves = materialize(_moves(links, seed), "moves")
+    later = _labels(_follow(_follow(links, moves, "a"), moves, "b"), seed + 1)
+    return moves if later is None else _follow(moves, later)
 
 
 def _moves(links: DataFrame, seed: int) -> DataFrame:
     """Where each linked ``node`` goes in this pass (``label``)."""
-    draws = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("at")) for end in "ab"]
+
+    def lowest_in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for share in map(pa.concat_batches, batched(batches, _BATCHES_AT_ONCE)):
+            ends = pa.concat_arrays([share["a"], share["b"]]).dictionary_encode()
+            codes, nodes = ends.indices.to_numpy(), ends.dictionary
+            draws = np.empty(len(nodes), np.int64)
+            draws[codes] = np.concatenate([share["draw_a"], share["draw_b"]])
+            by_draw = np.argsort(draws)
+            a, b = np.argsort(by_draw)[codes].reshape(2, -1)
+
+            # Union-find on all links at once: hook each root to a lower one, then flatten.
+            root = np.arange(len(nodes))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root != root[root]).any():
+                    root = root[root]
+            lowest = by_draw[root]
+            yield pa.record_batch(
+                {"node": nodes.take(by_draw), "draw": draws[lowest], "label": nodes.take(lowest)}
+            )
+
     return (
-        links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*draws).alias("lowest"))
+        links.withColumns({f"draw_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+        .mapInArrow(lowest_in_reach, "node string, draw bigint, label string")
         .groupBy("node")
-        .agg(F.min("lowest")["at"].alias("label"))
+        .agg(F.min(F.struct("draw", "label"))["label"].alias("label"))
     )
 
 
 def _follow(rows: DataFrame, moves: DataFrame, name: str = "label") -> DataFrame:
     """Replace the nodes in one column of ``rows`` by where they went, if they moved."""
-    targets = moves.select(F.col("node").alias(name), F.col("label").alias("_target"))
-    followed = lookup_join(rows, targets, name, "left")
+    followed = lookup_join(rows, moves.select("node", "label").toDF(name, "_target"), name, "left")
     return followed.withColumn(name, F.coalesce("_target", name)).drop("_target")

@@ -9,13 +9,12 @@ from hitparade.functions.columns import columns, name_list
 
 _KEY_HASH = "_key_hash"
 
-# Rows of a few fixed-width values: about 200 MB as a hash table.
-MAX_BROADCAST_ROWS = 4_000_000
+MAX_BROADCAST_BYTES = 512 * 2**20
 
 
-def broadcast_if_small(df: DataFrame, n_rows: int) -> DataFrame:
-    """Mark a narrow table of ``n_rows`` counted rows for broadcast, or else for a shuffled join."""
-    return F.broadcast(df) if n_rows <= MAX_BROADCAST_ROWS else df.hint("shuffle_hash")
+def broadcast_if_small(df: DataFrame, n_bytes: int) -> DataFrame:
+    """Mark a table of measured size for broadcast if it fits, and otherwise for a shuffled join."""
+    return F.broadcast(df) if n_bytes <= MAX_BROADCAST_BYTES else df.hint("merge")
 
 
 def lookup_join(

@@ -6,7 +6,6 @@ listed one by one. So a huge group costs one row per member, and every partner s
 """
 
 from dataclasses import dataclass
-from itertools import count
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -15,121 +14,57 @@ from pyspark.sql import functions as F
 from hitparade.operators.joins import lookup_join
 from hitparade.sources.scratch import materialize
 
-_STEPS_PER_CHECK = 4
-
 
 @dataclass(frozen=True)
 class PartnerGraph:
-    """``members`` has ``group`` and ``node``; ``outside`` has ``node`` and ``partner``; ``nodes``
-    has ``node``, ``home`` and ``n_partners``."""
+    """Three tables that refer to nodes by a numeric ``id``.
+
+    ``nodes``: ``node``, ``id``, ``home`` and ``n_partners``.
+    ``members``: ``group`` and ``id``.
+    ``outside``: ``id`` and ``partner``, for partners who are not in the node's home.
+    """
 
+    nodes: DataFrame
     members: DataFrame
     outside: DataFrame
-    nodes: DataFrame
 
     @classmethod
-    def of(cls, members: DataFrame) -> Self:
-        """Build the graph from stored, distinct rows of ``group``, ``group_size`` and ``node``."""
-        homes = materialize(
-            members.groupBy("node")
-            .agg(F.max(F.struct("group_size", "group")).alias("largest"))
-            .select("node", F.col("largest.group").alias("home"), "largest.group_size"),
-            "homes",
+    def of(cls, groups: DataFrame) -> Self:
+        """Build the graph from one row per group, whose ``nodes`` lists its distinct members."""
+        new_id = F.monotonically_increasing_id
+        seats = materialize(
+            groups.select("nodes", F.size("nodes").alias("size"), new_id().alias("group"))
+            .select("size", "group", F.explode("nodes").alias("node"))
+            .withColumn("seat", new_id()),
+            "seats",
         )
-        members = members.select("group", "node")
-        visits = lookup_join(members, homes, "node").where(F.col("group") != F.col("home"))
 
-        # Nodes that share a home and another group meet the same outsiders there; find them once.
-        outsiders = (
-            visits.select("home", "group")
-            .distinct()
-            .join(members.toDF("group", "partner"), "group")
-            .join(members.toDF("home", "partner"), ["home", "partner"], "left_anti")
+        # A node's id is the number of its seat at home.
+        homes = seats.groupBy("node").agg(F.max(F.struct("size", "group", "seat")).alias("home"))
+        members = materialize(
+            lookup_join(seats, homes, "node").withColumns(
+                {"id": F.col("home.seat"), "home": F.col("home.group")}
+            ),
+            "members",
         )
-        outside = materialize(
-            visits.join(outsiders, ["home", "group"]).select("node", "partner").distinct(), "partners"
+        at_home = F.col("group") == F.col("home")
+        outside = materialize(_outside_partners(members, members.where(~at_home)), "partners")
+        n_partners = F.col("size") - 1 + F.zeroifnull("count")
+        nodes = (
+            members.where(at_home)
+            .join(outside.groupBy("id").count(), "id", "left")
+            .select("node", "id", "home", n_partners.alias("n_partners"))
         )
-        nodes = homes.join(outside.groupBy("node").count(), "node", "left").select(
-            "node", "home", (F.col("group_size") - 1 + F.zeroifnull("count")).alias("n_partners")
-        )
-        return cls(members, outside, nodes)
-
-
-def pagerank(graph: PartnerGraph, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
-    """Each ``node`` with its PageRank ``score``, proven to be within a relative ``tolerance``.
-
-    Nodes without partners spread their score evenly, which only rescales the solution of
-    ``weight = 1 + damping * sum(partner's weight / partner's number of partners)``. Such nodes
-    weigh 1 and the others ``1 / (1 - damping)`` on average, so the scale is known beforehand.
-    """
-    if not 0 < damping < 1 or tolerance < 1e-9:
-        raise ValueError("damping must lie between 0 and 1, and tolerance be at least 1e-9")
-    nodes = materialize(graph.nodes.withColumn("id", F.monotonically_increasing_id()), "nodes")
-    linked = F.col("n_partners") > 0
-    mean_weight = 1 / (1 - damping)
-    n_linked, n_alone = nodes.agg(F.count_if(linked), F.count_if(~linked)).first()
-    start = nodes.where(linked).select(
-        "id", "n_partners", F.lit(mean_weight).alias("weight"), F.lit(0.0).alias("previous")
-    )
-    weights = _solve(start, *_pools(graph, nodes.where(linked)), damping, tolerance)
-    score = F.coalesce("weight", F.lit(1.0)) / (n_alone + n_linked * mean_weight)
-    return nodes.join(weights, "id", "left").select("node", score.alias("score"))
-
-
-def _pools(graph: PartnerGraph, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Who gives to and who takes from each pool, as rows of ``id`` and ``pool``.
-
-    Every home is a pool of its members' shares, under a negative number. Every node is also a pool
-    of its own share, under its id, for itself and for those who have it as an outside partner.
-    """
-    ids = nodes.select("node", "id")
-    own = nodes.select("id", F.col("id").alias("pool"))
-    homes = nodes.groupBy("home").agg((-1 - F.min("id")).alias("pool"))
-    to_homes = lookup_join(graph.members.toDF("home", "node"), homes, "home").join(ids, "node")
-    from_home = lookup_join(nodes, homes, "home")
-    from_outside = graph.outside.join(ids, "node").join(ids.toDF("partner", "pool"), "partner")
-    gives = own.union(to_homes.select("id", "pool"))
-    takes = own.union(from_home.select("id", "pool")).union(from_outside.select("id", "pool"))
-    return materialize(gives, "gives"), materialize(takes, "takes")
-
-
-def _solve(
-    state: DataFrame, gives: DataFrame, takes: DataFrame, damping: float, tolerance: float
-) -> DataFrame:
-    """Iterate until no weight misses its equation by more than ``tolerance``.
-
-    The system's inverse has no negative entry, so that bounds every weight's relative error.
-    Partnership is mutual, so its eigenvalues are real, and Chebyshev extrapolation cuts the number
-    of steps to about a quarter.
-    """
-    factor = 1.0
-    for step in count(1):
-        state = _step(state, gives, takes, damping, factor)
-        factor = 1 / (1 - damping**2 * factor / (2 if step == 1 else 4))
-        if step % _STEPS_PER_CHECK == 0:
-            state = materialize(state, "pagerank")
-            if state.where(F.abs("previous_miss") > tolerance).isEmpty():
-                return state.select("id", F.col("previous").alias("weight"))
-
+        return cls(nodes, members.select("group", "id"), outside)
 
-def _step(
-    state: DataFrame, gives: DataFrame, takes: DataFrame, damping: float, factor: float
-) -> DataFrame:
-    """One step. A node's state travels through its own pool, so the plan reads ``state`` once."""
-    carried = [
-        F.max(F.when(F.col("id") == F.col("pool"), F.col(name))).alias(name)
-        for name in ("n_partners", "weight", "previous")
-    ]
-    share = F.col("weight") / F.col("n_partners")
-    pools = lookup_join(gives, state, "id").groupBy("pool").agg(F.sum(share).alias("sum"), *carried)
-    taken = lookup_join(takes, pools, "pool").groupBy("id").agg(F.sum("sum").alias("sum"), *carried)
 
-    # A node's own share has reached it twice: through its own pool and through its home.
-    target = 1 + damping * (F.col("sum") - 2 * share)
-    return taken.select(
-        "id",
-        "n_partners",
-        (F.col("previous") + factor * (target - F.col("previous"))).alias("weight"),
-        F.col("weight").alias("previous"),
-        (target - F.col("weight")).alias("previous_miss"),
+def _outside_partners(members: DataFrame, visits: DataFrame) -> DataFrame:
+    # Nodes that share a home and another group meet the same outsiders there; find them once.
+    seated = members.select("group", F.col("id").alias("partner"))
+    outsiders = (
+        visits.select("home", "group")
+        .distinct()
+        .join(seated, "group")
+        .join(seated.toDF("home", "partner"), ["home", "partner"], "left_anti")
     )
+    return visits.join(outsiders, ["home", "group"]).select("id", "partner").distinct()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitparade.functions.columns import columns, name_list
-from hitparade.functions.missing import is_missing, present
+from hitparade.functions.missing import is_missing, not_null, present
 from hitparade.operators.ordering import top_per_group
 
 
@@ -109,7 +109,7 @@ def _per_value(df: DataFrame, names: Sequence[str], measures: dict[str, Column])
 
 def column_top_values(df: DataFrame, n: int = 10) -> DataFrame:
     """Each column's ``n`` most frequent present values as text; ties go by that text."""
-    counts = _per_value(df, df.columns, {"n": F.count("*")}).dropna(subset="value_text")
+    counts = _per_value(df, df.columns, {"n": F.count("*")}).where(not_null("value_text"))
     top = top_per_group(counts, "column_name", [F.desc("n"), "value_text"], n)
     return top.select("column_name", "pos", "value_text", "n")
 

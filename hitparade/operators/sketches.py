@@ -13,8 +13,10 @@ from hitparade.functions.columns import column, columns, name_list
 from hitparade.functions.draws import uniform
 from hitparade.functions.missing import present
 from hitparade.operators.filters import drop_missing
+from hitparade.operators.joins import lookup_join
 from hitparade.operators.ordering import top_per_group
 from hitparade.operators.profile import per_column
+from hitparade.sources.scratch import materialize
 
 # 2**14 HyperLogLog registers: a standard error of 0.8 percent in at most 16 KB.
 _HLL_REGISTER_BITS = 14
@@ -22,6 +24,8 @@ _HLL_REGISTER_BITS = 14
 # A KLL sketch of this size misplaces a quantile by about 0.1 percent of the values.
 _KLL_SIZE = 4096
 
+_LOTS_PER_SAMPLED_ROW = 4
+
 
 def distinct_sketch(value: Column) -> Column:
     """The aggregate that builds a mergeable HyperLogLog sketch of a column's non-null values."""
@@ -99,6 +103,19 @@ def sample_per_group(
     """``n`` equally likely rows of each group whose keys are present, or all if it has fewer.
 
     The choice depends only on the seed and the unique ``row_id``, not on how rows are stored.
+
+    To avoid sorting the table, a first pass deals each group's rows into lots and takes each lot's
+    lowest draw. The ``n`` lowest draws of the group cannot lie above the ``n``-th of those, so only
+    the few rows up to it are ranked.
     """
-    order = [uniform(seed, column(row_id)), row_id]
-    return top_per_group(drop_missing(df, keys), keys, order, n, "_draw").drop("_draw")
+    keys = name_list(keys)
+    rows = drop_missing(df, keys).withColumn("_draw", uniform(seed, column(row_id)))
+    lot = F.pmod(F.hash(column(row_id)), F.lit(_LOTS_PER_SAMPLED_ROW * max(n, 1)))
+    lowest = rows.groupBy(*columns(keys), lot).agg(F.min("_draw").alias("_limit"))
+    limits = top_per_group(lowest, keys, "_limit", n, "_nth").where(F.col("_nth") == n)
+    limits = materialize(limits.select(*columns(keys), "_limit"), "sample-limits")
+    candidates = lookup_join(rows, limits, keys, "left").where(
+        F.col("_draw") <= F.coalesce("_limit", F.lit(1.0))
+    )
+    chosen = top_per_group(candidates, keys, ["_draw", row_id], n, "_nth")
+    return chosen.select(*columns(df.columns))

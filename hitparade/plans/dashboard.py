@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitparade.charts import dashboard, kpis
+from hitparade.functions.missing import not_null
 from hitparade.plans.loading import LOADED_SQL, restored_folder
 from hitparade.schema import CHART_DATA, DATA_COLUMNS
 from hitparade.sources import tables
@@ -41,7 +42,7 @@ def cached_table(spark: SparkSession, data_dir: str) -> DataFrame:
     with TableCache(spark, tables.chart_data) as cache:
         choices = [
             cache.get(data_dir)
-            .dropna(subset=name)
+            .where(not_null(name))
             .groupBy(F.lit(name).alias("column_name"), F.col(name).alias("choice"))
             .agg(F.count("*").alias("n"))
             for name in ("chart", "region")

@@ -69,7 +69,7 @@ FROM feed LEFT JOIN stored USING (chart_date, region, chart, chart_rank)
 def incremental_title_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the stored titles once, then keep the counts current batch by batch of the feed."""
     job = LiveTitleCounts(spark, scratch_folder(spark, "title-counts"))
-    job.counts.store(tables.chart_entries(spark, data_dir))
+    job.table.store(tables.chart_entries(spark, data_dir))
     return replay_table(job, tables.chart_updates(spark, data_dir))
 
 

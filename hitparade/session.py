@@ -1,7 +1,9 @@
 """Building a Spark session, and settings that a job needs only while it runs."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -11,10 +13,20 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Chart data compresses to a few bytes a row, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
+    # The JVM does not compile methods above this size; Spark then generates smaller ones instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The jobs run many distinct plans, and iterative ones come back to the same plans often.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# How many open blocks, in any thread, rely on each session's temporary setting.
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_holders_lock = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -29,11 +41,18 @@ def build_session(
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those ``settings`` that the session has left unset."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    with _holders_lock:
+        held = [key for key in settings if _holders[spark, key] or spark.conf.get(key, None) is None]
+        for key in held:
+            if not _holders[spark, key]:
+                spark.conf.set(key, settings[key])
+            _holders[spark, key] += 1
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _holders_lock:
+            for key in held:
+                _holders[spark, key] -= 1
+                if not _holders[spark, key]:
+                    del _holders[spark, key]
+                    spark.conf.unset(key)

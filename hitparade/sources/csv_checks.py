@@ -58,6 +58,7 @@ def audit_records(
             misfits.append(field.isNotNull() & typed_value(field, declared.dataType).isNull())
     return (
         classify_records(records, len(schema))
+        .withColumn("is_ill_typed", reduce(or_, misfits, F.lit(False)))
         .groupBy("file_name")
         .agg(
             F.count("*").alias("n_records"),
@@ -65,7 +66,7 @@ def audit_records(
             F.count_if(status == REJECTED).alias("n_rejected"),
             F.count_if(status == LOADED).alias("n_loaded"),
             F.count_if((status == LOADED) & (F.size("fields") < len(schema))).alias("n_padded"),
-            F.count_if((status == LOADED) & reduce(or_, misfits, F.lit(False))).alias("n_ill_typed"),
+            F.count_if((status == LOADED) & F.col("is_ill_typed")).alias("n_ill_typed"),
         )
     )
 

@@ -1,40 +1,48 @@
 """Load headed CSV files into a typed table, which is stored so that nothing is parsed twice."""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, IntegerType, LongType, StringType, StructField, StructType
 
 from hitparade.functions.columns import require_unused
-from hitparade.functions.csv_fields import MISSING_TOKENS, field_at, split_fields, typed_value
+from hitparade.functions.csv_fields import (
+    MISSING_TOKENS,
+    field_at,
+    is_blank,
+    split_fields,
+    typed_value,
+)
 from hitparade.operators.ordering import with_row_index
 from hitparade.schema import CHART_CSV
 from hitparade.sources.csv_checks import HEADER, LOADED, REJECTED, classify_records, infer_types
 from hitparade.sources.csv_records import (
+    POSITION,
     MalformedCsvError,
-    file_name,
     find_records,
     fixed_splits,
     scan_lines,
-    split_order,
 )
 from hitparade.sources.scratch import materialize, scratch_folder
 from hitparade.sources.stored_table import Partitioning, StoredTable
 
-FILE_ORDER = "_file_order"
-
-# What the stored table records about each record, besides its typed values.
-_BOOKKEEPING = {
-    "_path": StringType(),
-    "_split_start": LongType(),
-    "_line_id": LongType(),
-    "_status": StringType(),
-    "_text": StringType(),
-}
+# The columns that sort loaded rows by file name and place in the file.
+FILE_ORDER = ("_file_name", "_split_no", "_line_id")
+
+# What is stored about each record besides its typed values; the text only if it was not loaded.
+_BOOKKEEPING = StructType(
+    [
+        StructField("_file_name", StringType()),
+        StructField("_split_no", IntegerType()),
+        StructField("_line_id", LongType()),
+        StructField("_status", StringType()),
+        StructField("_text", StringType()),
+    ]
+)
 _STATUS_FOLDER = "record_status"
 
 _log = logging.getLogger(__name__)
@@ -60,54 +68,52 @@ class CsvTable:
     """The records of CSV files as stored at ``path``, in one folder per status."""
 
     def __init__(self, spark: SparkSession, path: str, csv_format: CsvFormat = CsvFormat()) -> None:
-        by_status = Partitioning(_STATUS_FOLDER, F.col("_status"), rebalance=False)
-        columns = None
-        if csv_format.schema is not None:
-            columns = StructType([*csv_format.schema, *starmap(StructField, _BOOKKEEPING.items())])
+        by_status = Partitioning(_STATUS_FOLDER, F.col("_status"))
+        columns = csv_format.schema and StructType([*csv_format.schema, *_BOOKKEEPING])
         self._table = StoredTable(spark, path, by_status, columns)
         self._format = csv_format
 
     def load(self, lines: DataFrame) -> None:
         """Put the records of the scanned files in place of any earlier ones."""
-        with fixed_splits(lines.sparkSession):
-            self._table.replace(_parse(lines, self._format))
+        with _parsed(lines, self._format) as records:
+            self._table.replace(records)
 
     def load_more(self, lines: DataFrame, batch: int | None = None) -> None:
         """Add the records of the scanned files, unless the numbered batch is already in."""
-        if not self._table.has_batch(batch):
-            with fixed_splits(lines.sparkSession):
-                self._table.append(_parse(lines, self._format), batch=batch)
+        with _parsed(lines, self._format) as records:
+            self._table.append(records, batch=batch)
 
-    def rows_with_file_name(self) -> DataFrame:
-        """The rows, each after the ``file_name`` that it came from."""
-        rows = self._table.read([LOADED])
-        require_unused(rows.columns, ["file_name"])
-        return rows.select(file_name(F.col("_path")).alias("file_name"), "*").drop(*_BOOKKEEPING)
+    def has_batch(self, batch: int) -> bool:
+        """Whether the numbered batch is already in."""
+        return self._table.has_batch(batch)
 
     def rows(self) -> DataFrame:
         """The typed rows. Short records are padded; missing and ill-typed values are null."""
-        return self._table.read([LOADED]).drop(*_BOOKKEEPING)
+        return self.ordered_rows().drop(*FILE_ORDER)
 
     def ordered_rows(self) -> DataFrame:
-        """The rows with a ``FILE_ORDER`` column that sorts them by file name and place in the file."""
-        keys = [*split_order(F.col("_path"), F.col("_split_start")), F.col("_line_id")]
-        order = F.struct(*(key.alias(f"key{position}") for position, key in enumerate(keys)))
-        return self._table.read([LOADED]).withColumn(FILE_ORDER, order).drop(*_BOOKKEEPING)
+        """The rows with the ``FILE_ORDER`` columns, for previews that need no numbering."""
+        return self._table.read([LOADED]).drop("_status", "_text")
 
     def indexed_rows(self, name: str = "row_idx") -> DataFrame:
         """The rows numbered from 0 in file order, over all files together."""
-        return with_row_index(self.ordered_rows(), FILE_ORDER, name).drop(FILE_ORDER)
+        return with_row_index(self.ordered_rows(), FILE_ORDER, name).drop(*FILE_ORDER)
+
+    def rows_with_file_name(self) -> DataFrame:
+        """The rows, each after the ``file_name`` that it came from."""
+        rows = self.ordered_rows()
+        require_unused(rows.columns, ["file_name"])
+        return rows.select(F.col("_file_name").alias("file_name"), "*").drop(*FILE_ORDER)
 
     def quarantine(self) -> DataFrame:
         """The over-long records as they were read: ``file_name`` and ``raw_text``."""
-        return self._table.read([REJECTED]).select(
-            file_name(F.col("_path")).alias("file_name"), F.col("_text").alias("raw_text")
-        )
+        rejected = self._table.read([REJECTED])
+        return rejected.select("_file_name", "_text").toDF("file_name", "raw_text")
 
     def header_mismatches(self) -> DataFrame:
         """The files whose ``header`` differs from the ``expected`` column names."""
         headers = self._table.read([HEADER]).select(
-            file_name(F.col("_path")).alias("file_name"),
+            F.col("_file_name").alias("file_name"),
             split_fields(F.col("_text")).alias("header"),
             F.lit(self.rows().columns).alias("expected"),
         )
@@ -123,7 +129,7 @@ def load_csv(
     """
     table = CsvTable(spark, target or scratch_folder(spark, "csv-table"), csv_format)
     table.load(scan_lines(spark.read, path))
-    for mismatch in table.header_mismatches().take(1):
+    for mismatch in table.header_mismatches().orderBy("file_name").take(1):
         _log.warning(
             "%s has the header %s instead of %s; header_mismatches() lists all such files",
             *mismatch,
@@ -146,23 +152,31 @@ def load_charts(
 def read_records(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """The raw records of CSV files, as the load audit and type inference take them."""
     with fixed_splits(spark):
-        records = materialize(find_records(scan_lines(spark.read, path), multiline), "csv-records")
-    return records.select(file_name(F.col("path")).alias("file_name"), "text", "is_header")
+        return materialize(find_records(scan_lines(spark.read, path), multiline), "csv-records")
+
 
+@contextmanager
+def _parsed(lines: DataFrame, csv_format: CsvFormat) -> Iterator[DataFrame]:
+    """The typed records of scanned files, which must be written within the block."""
+    with fixed_splits(lines.sparkSession):
+        records = find_records(lines, csv_format.multiline)
+        schema = csv_format.schema or _infer_schema(records, csv_format.missing_tokens)
+        require_unused(schema.names, [*_BOOKKEEPING.names, _STATUS_FOLDER])
+        records = classify_records(records.where(~is_blank(F.col("text"))), len(schema))
+        if csv_format.strict:
+            _fail_on_rejected(records)
+        yield _typed(records, schema, csv_format.missing_tokens)
 
-def _parse(lines: DataFrame, csv_format: CsvFormat) -> DataFrame:
-    records = find_records(lines, csv_format.multiline)
-    schema = csv_format.schema or _infer_schema(records, csv_format.missing_tokens)
-    require_unused(schema.names, [*_BOOKKEEPING, _STATUS_FOLDER])
-    records = classify_records(records, len(schema))
-    if csv_format.strict:
-        for record in records.where(F.col("status") == REJECTED).take(1):
-            raise MalformedCsvError(
-                f"{record.path} has a record with over {len(schema)} fields: {record.text!r}"
-            )
 
+def _fail_on_rejected(records: DataFrame) -> None:
+    rejected = records.where(F.col("status") == REJECTED).first()
+    if rejected is not None:
+        raise MalformedCsvError(f"{rejected.file_name} has an over-long record: {rejected.text!r}")
+
+
+def _typed(records: DataFrame, schema: StructType, missing_tokens: Collection[str]) -> DataFrame:
     fields = {
-        f"field{position}": field_at(F.col("fields"), position, csv_format.missing_tokens)
+        f"field{position}": field_at(F.col("fields"), position, missing_tokens)
         for position in range(len(schema))
     }
     return records.withColumns(fields).select(
@@ -170,18 +184,14 @@ def _parse(lines: DataFrame, csv_format: CsvFormat) -> DataFrame:
             typed_value(F.col(field), declared.dataType).alias(declared.name)
             for field, declared in zip(fields, schema, strict=True)
         ),
-        *(F.col(name).alias(f"_{name}") for name in ("path", "split_start", "line_id", "status")),
+        *(F.col(name).alias(f"_{name}") for name in (*POSITION, "status")),
         F.when(F.col("status") != LOADED, F.col("text")).alias("_text"),
     )
 
 
 def _infer_schema(records: DataFrame, missing_tokens: Collection[str]) -> StructType:
-    header = (
-        records.where("is_header")
-        .orderBy(*split_order(F.col("path"), F.col("split_start")))
-        .select(split_fields(F.col("text")))
-        .first()
-    )
+    headers = records.where("is_header").orderBy(*POSITION)
+    header = headers.select(split_fields(F.col("text"))).first()
     if header is None:
         raise MalformedCsvError("no file has a header to take the columns from")
     names = _usable_names(header[0])

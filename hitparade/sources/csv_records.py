@@ -10,8 +10,7 @@ A file is either an ordinary file, or a folder ``file_name=<name>`` whose parts
 pieces of it, which is how Spark writes one file with many tasks.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,11 +19,17 @@ from pyspark.sql.streaming import DataStreamReader
 from hitparade.functions.csv_fields import has_odd_quotes, is_blank
 from hitparade.operators.joins import broadcast_if_small
 from hitparade.session import default_settings
-from hitparade.sources.scratch import materialize
+from hitparade.sources.scratch import checkpoint
 
+# Where a record stands: sorting by these gives file order over all files.
+POSITION = ("file_name", "split_no", "line_id")
+
+_SPLIT = ["path", "split_start"]
 _PART_OF_FILE = r"/file_name=([^/]*)/part-(\d+)[^/]*\z"
 _EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
-_SPLIT = ["path", "split_start"]
+
+# What a broadcast row takes besides its text.
+_ROW_BYTES = 64
 
 
 class MalformedCsvError(ValueError):
@@ -41,80 +46,46 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     )
 
 
-@contextmanager
-def fixed_splits(spark: SparkSession) -> Iterator[None]:
+def fixed_splits(spark: SparkSession) -> AbstractContextManager[None]:
     """Cut files the same way in every scan within the block, even if executors come or go."""
     cores = str(spark.sparkContext.defaultParallelism)
-    with default_settings(spark, {"spark.sql.files.minPartitionNum": cores}):
-        yield
-
-
-def _unescape(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-
-def _whole_file(path: Column) -> Column:
-    """The path of the file that ``path`` is, or is a part of."""
-    return F.regexp_replace(path, _PART_OF_FILE, "/file_name=$1")
-
-
-def file_name(path: Column) -> Column:
-    """The name, without any folder, of the file that ``path`` is, or is a part of."""
-    tail = F.concat(F.lit("/"), F.substring_index(path, "/", -2))
-    folder_value = F.regexp_extract(tail, _PART_OF_FILE, 1)
-    return (
-        F.when(folder_value == "", _unescape(F.substring_index(path, "/", -1)))
-        .when(folder_value == _EMPTY_FOLDER_VALUE, "")
-        .otherwise(_unescape(_unescape(folder_value)))
-    )
-
-
-def split_order(path: Column, split_start: Column) -> list[Column]:
-    """Sort keys that put splits in reading order: by file name, then by place in the file."""
-    part_number = F.regexp_extract(path, _PART_OF_FILE, 2).try_cast("bigint")
-    return [file_name(path), _whole_file(path), part_number, path, split_start]
+    return default_settings(spark, {"spark.sql.files.minPartitionNum": cores})
 
 
 def find_records(lines: DataFrame, multiline: bool = True) -> DataFrame:
     """Turn the result of ``scan_lines`` into records; call and use this within ``fixed_splits``.
 
-    Gives ``path``, ``split_start``, ``line_id`` (rising within a split), ``text`` without the line
-    end, and ``is_header``, which marks each file's first record that is not blank. Without
-    ``multiline`` every line is a record, and a stray quote is an ordinary character.
+    Gives the ``POSITION`` columns, ``text`` without the line end, and ``is_header``, which marks
+    each file's first record that is not blank. Without ``multiline`` every line is a record, and
+    a stray quote is an ordinary character.
     """
     lines = lines.withColumn("line_id", F.monotonically_increasing_id())
     is_edge = has_odd_quotes(F.col("text")) if multiline else F.lit(False)
-    outline = materialize(_outline(lines, is_edge), "csv-outline")
-    splits = materialize(_splits(outline), "csv-splits")
-    stretches = _stretches(outline, splits)
-
-    totals = stretches.agg(
-        F.count_if(F.col("edges_in_split") == 0).alias("n_splits"),
-        F.zeroifnull(F.sum("n_inner_lines")).alias("n_inner_lines"),
-        F.min(F.when(F.col("edges_in_file") % 2 == 1, F.col("file"))).alias("unclosed"),
+    outline = checkpoint(_outline(lines, is_edge))
+    splits = checkpoint(_splits(outline))
+    split_bytes, n_inner_lines, unclosed = splits.agg(
+        F.zeroifnull(F.sum(2 * F.octet_length("path") + _ROW_BYTES)),
+        F.sum("n_inner_lines"),
+        F.min(F.when(F.col("is_unclosed"), F.col("file_name"))),
     ).first()
-    if totals.unclosed is not None:
-        raise MalformedCsvError(f"{totals.unclosed} ends inside a quoted field")
+    if unclosed is not None:
+        raise MalformedCsvError(f"{unclosed} ends inside a quoted field")
+    splits = broadcast_if_small(splits, split_bytes)
 
-    single_lines = lines.where(~is_edge)
-    pieces = stretches.where(F.col("line_id").isNotNull()).select(*lines.columns, "file", "record")
-    if totals.n_inner_lines:
-        inner = broadcast_if_small(_inner_lines(stretches), totals.n_inner_lines)
+    located = _locate(lines, splits)
+    stretches = outline.join(splits, _SPLIT).withColumn(
+        "n_edges", F.col("edges_before") + F.col("edge_no")
+    )
+    single_lines = located.where(~is_edge)
+    pieces = stretches.where(F.col("edge_no") > 0).select(*located.columns, "n_edges")
+    if n_inner_lines:
+        inner = broadcast_if_small(_inner_lines(stretches), n_inner_lines * _ROW_BYTES)
         single_lines = single_lines.join(inner, "line_id", "left_anti")
-        pieces = pieces.unionByName(
-            lines.join(inner, "line_id").withColumn("file", _whole_file(F.col("path")))
-        )
-
-    headers = splits.select(F.col("header_line").alias("line_id"), F.lit(True).alias("is_header"))
-    return (
-        single_lines.unionByName(_join_pieces(pieces))
-        .join(broadcast_if_small(headers, totals.n_splits), "line_id", "left")
-        .select(
-            *_SPLIT,
-            "line_id",
-            _without_carriage_return(F.col("text")).alias("text"),
-            F.col("is_header").isNotNull().alias("is_header"),
-        )
+        pieces = pieces.unionByName(located.join(inner, "line_id"))
+    return single_lines.unionByName(_join_pieces(pieces)).select(
+        *POSITION,
+        _without_carriage_return(F.col("text")).alias("text"),
+        F.col("line_id").eqNullSafe(F.col("header_line")).alias("is_header"),
     )
 
 
@@ -123,93 +94,105 @@ def _without_carriage_return(text: Column) -> Column:
 
 
 def _outline(lines: DataFrame, is_edge: Column) -> DataFrame:
-    """The edges of each split, and one row without a ``line_id`` that stands for its other lines."""
-    line = F.col("line")
-    filled = ~is_blank(_without_carriage_return(F.col("content")))
+    """Each split's start (``edge_no`` 0) and edges, with the stretch of other lines after each.
+
+    A split's other lines collapse into its start row before anything is shuffled.
+    """
+    line, text = F.col("line_id"), F.col("text")
+    filled_line = F.when(~is_blank(_without_carriage_return(text)), line)
+    in_split = Window.partitionBy(*_SPLIT).orderBy(line.asc_nulls_first())
+    whole_split = in_split.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         lines.withColumn("is_edge", is_edge)
-        .withColumnsRenamed({"line_id": "line", "text": "content"})
-        .groupBy(
-            *_SPLIT,
-            F.when(F.col("is_edge"), line).alias("line_id"),
-            F.when(F.col("is_edge"), F.col("content")).alias("text"),
-        )
-        .agg(
-            F.min(line).alias("first_line"),
-            F.max(line).alias("last_line"),
-            F.min(F.when(filled, line)).alias("first_filled_line"),
+        .groupBy(*_SPLIT, F.when(F.col("is_edge"), line), F.when(F.col("is_edge"), text))
+        .agg(F.min(line), F.max(line), F.min(filled_line))
+        .toDF(*_SPLIT, "line_id", "text", "first", "last", "first_filled")
+        .withColumns(
+            {
+                "edge_no": F.count(line).over(in_split),
+                "from_line": F.coalesce(line + 1, F.min("first").over(whole_split)),
+                "until_line": F.coalesce(
+                    F.lead(line).over(in_split), F.max("last").over(whole_split) + 1
+                ),
+            }
         )
     )
 
 
 def _splits(outline: DataFrame) -> DataFrame:
-    """One row per split: its lines, the edges before it in its file, and its header if it has one."""
-    in_file = Window.partitionBy("file").orderBy(*split_order(F.col("path"), F.col("split_start")))
-    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    whole = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    starts_file = F.count("first_filled_line").over(before) == 0
+    """One row per split: its place in file order, the edges before it, and any header in it."""
+    path = F.col("path")
+    file = F.regexp_replace(path, _PART_OF_FILE, "/file_name=$1")
+    part = F.regexp_extract(path, _PART_OF_FILE, 2).try_cast("bigint")
+
+    # Files in different folders may share a name; they follow each other in the order of their paths.
+    same_name = Window.partitionBy("file_name").orderBy("file", "part", *_SPLIT)
+    same_file = same_name.partitionBy("file_name", "file")
+    first, last = Window.unboundedPreceding, Window.unboundedFollowing
+    edges_before = F.zeroifnull(F.sum("n_edges").over(same_name.rowsBetween(first, -1)))
+    starts_file = F.count("first_filled").over(same_file.rowsBetween(first, -1)) == 0
+    n_lines = F.col("until_line") - F.col("from_line")
     return (
         outline.groupBy(*_SPLIT)
         .agg(
-            F.min("first_line").alias("first_line"),
-            F.max("last_line").alias("last_line"),
-            F.min("first_filled_line").alias("first_filled_line"),
-            F.count("line_id").alias("n_edges"),
+            F.max("edge_no").alias("n_edges"),
+            F.min("first_filled").alias("first_filled"),
+            F.sum(n_lines * (F.col("edge_no") % 2)).alias("after_odd"),
+            F.sum(n_lines * (1 - F.col("edge_no") % 2)).alias("after_even"),
         )
-        .withColumn("file", _whole_file(F.col("path")))
-        .withColumns(
-            {
-                "edges_before_split": F.zeroifnull(F.sum("n_edges").over(before)),
-                "edges_in_file": F.sum("n_edges").over(whole),
-                "header_line": F.when(starts_file, F.col("first_filled_line")),
-            }
+        .withColumns({"file_name": _file_name(path), "file": file, "part": part})
+        .select(
+            *_SPLIT,
+            "file_name",
+            F.row_number().over(same_name).alias("split_no"),
+            edges_before.alias("edges_before"),
+            F.array("after_odd", "after_even")[edges_before % 2].alias("n_inner_lines"),
+            F.when(starts_file, F.col("first_filled")).alias("header_line"),
+            (F.sum("n_edges").over(same_file.rowsBetween(first, last)) % 2 == 1).alias("is_unclosed"),
         )
     )
 
 
-def _stretches(outline: DataFrame, splits: DataFrame) -> DataFrame:
-    """The stretch of lines after the start of each split, and after each edge, up to the next.
+def _file_name(path: Column) -> Column:
+    """The name, without any folder, of the file that ``path`` is, or is a part of."""
+
+    def unescaped(text: Column) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    After an odd number of a file's edges, the stretch is inside a record. ``record`` numbers each
-    file's records of several lines.
-    """
-    edges = outline.where(F.col("line_id").isNotNull()).select(*_SPLIT, "line_id", "text")
-    in_split = Window.partitionBy(*_SPLIT).orderBy(F.asc_nulls_first("line_id"))
-    edges_so_far = F.col("edges_before_split") + F.col("edges_in_split")
+    folder_value = F.regexp_extract(path, _PART_OF_FILE, 1)
     return (
-        edges.unionByName(splits.select(*_SPLIT), allowMissingColumns=True)
-        .join(splits, _SPLIT)
-        .withColumns(
-            {
-                "edges_in_split": F.count("line_id").over(in_split),
-                "from_line": F.coalesce(F.col("line_id") + 1, "first_line"),
-                "to_line": F.coalesce(F.lead("line_id").over(in_split) - 1, "last_line"),
-            }
-        )
-        .withColumns(
-            {
-                "record": F.shiftright(edges_so_far + 1, 1),
-                "n_inner_lines": edges_so_far % 2 * (F.col("to_line") - F.col("from_line") + 1),
-            }
-        )
+        F.when(folder_value == "", unescaped(F.substring_index(path, "/", -1)))
+        .when(folder_value == _EMPTY_FOLDER_VALUE, "")
+        .otherwise(unescaped(unescaped(folder_value)))
     )
 
 
-def _inner_lines(stretches: DataFrame) -> DataFrame:
-    return stretches.where(F.col("n_inner_lines") > 0).select(
-        "record", F.explode(F.sequence("from_line", "to_line")).alias("line_id")
+def _locate(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """Give each line its position. A split that the first scan did not see fails the load."""
+    recut = F.raise_error("the CSV files were split differently in two scans of one load")
+    return (
+        lines.join(splits, _SPLIT, "left")
+        .withColumn("file_name", F.coalesce("file_name", recut))
+        .select(*POSITION, "header_line", "text")
     )
 
 
+def _inner_lines(stretches: DataFrame) -> DataFrame:
+    """The lines that follow an odd number of edges, and so lie inside a record."""
+    inside = (F.col("n_edges") % 2 == 1) & (F.col("from_line") < F.col("until_line"))
+    line_ids = F.sequence("from_line", F.col("until_line") - 1)
+    return stretches.where(inside).select("n_edges", F.explode(line_ids).alias("line_id"))
+
+
 def _join_pieces(pieces: DataFrame) -> DataFrame:
     """Put the lines of each record together, at the position of its first line."""
-    order = F.struct(*split_order(F.col("path"), F.col("split_start"))).alias("order")
-    lines = F.sort_array(F.collect_list(F.struct(order, "line_id", *_SPLIT, "text")))
+    place = ("split_no", "line_id", "header_line")
     return (
-        pieces.groupBy("file", "record")
-        .agg(lines.alias("lines"))
+        pieces.groupBy("file_name", F.shiftright(F.col("n_edges") + 1, 1))
+        .agg(F.sort_array(F.collect_list(F.struct(*place, "text"))).alias("lines"))
         .select(
-            *(F.col("lines")[0][name].alias(name) for name in (*_SPLIT, "line_id")),
+            "file_name",
+            *(F.col("lines")[0][name].alias(name) for name in place),
             F.array_join("lines.text", "\n").alias("text"),
         )
     )

@@ -20,22 +20,24 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hitparade.session import default_settings
 from hitparade.sources.filesystem import FileSystem
 
 _WHOLE_TABLE = ""
 
+# A task that meets only a few partitions keeps a file open for each instead of sorting its rows.
+_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "5"}
+
 
 @dataclass(frozen=True)
 class Partitioning:
     """How rows are sorted into folders named ``<name>=<value>``.
 
-    ``value`` is a non-empty text with few distinct values, such as a month. With ``rebalance``
-    rows are shuffled first, so that small partitions get few files and large ones many writers.
+    ``value`` is a non-empty text with few distinct values, such as a month.
     """
 
     name: str
     value: Column
-    rebalance: bool = True
 
 
 @dataclass(frozen=True)
@@ -70,6 +72,11 @@ class StoredTable:
         schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
         self._manifest = _Manifest(schema=schema.jsonValue() if schema else None)
 
+    @property
+    def is_partitioned(self) -> bool:
+        """Whether writes are sorted into partition folders."""
+        return self._partitioning is not None
+
     def exists(self) -> bool:
         """Whether any write has finished."""
         return self._current().version > 0
@@ -101,6 +108,13 @@ class StoredTable:
             return [_WHOLE_TABLE]
         return sorted(row[0] for row in df.select(self._partitioning.value).distinct().collect())
 
+    def rebalanced(self, df: DataFrame) -> DataFrame:
+        """Shuffle rows for writing: small partitions get few files, and large ones many writers."""
+        if self._partitioning is None:
+            return df.hint("rebalance")
+        name = self._partitioning.name
+        return df.withColumn(name, self._partitioning.value).hint("rebalance", name).drop(name)
+
     def replace(
         self,
         df: DataFrame,
@@ -155,10 +169,8 @@ class StoredTable:
             written = {_WHOLE_TABLE: folder}
         else:
             name = self._partitioning.name
-            labelled = df.withColumn(name, self._partitioning.value)
-            if self._partitioning.rebalance:
-                labelled = labelled.hint("rebalance", name)
-            labelled.write.partitionBy(name).parquet(target)
+            with default_settings(df.sparkSession, _WRITE_SETTINGS):
+                df.withColumn(name, self._partitioning.value).write.parquet(target, partitionBy=name)
             written = {
                 unquote(child.removeprefix(f"{name}=")): f"{folder}/{child}"
                 for child in self._files.names(target)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hitparade.charts.slots import TitleCounts
+from hitparade.functions.missing import not_null
 from hitparade.operators.filters import filter_above
 from hitparade.operators.joins import lookup_join
 from hitparade.schema import CHART_UPDATES, EDITION, HIT_STREAMS, SLOT
@@ -17,17 +18,17 @@ class HitFeed(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, min_streams: int = HIT_STREAMS) -> None:
         super().__init__(spark, folder)
-        self._hits = StoredTable(spark, f"{folder}/hits", columns=CHART_UPDATES)
+        self.table = StoredTable(spark, f"{folder}/hits", columns=CHART_UPDATES)
         self._min_streams = min_streams
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return first_deliveries(filter_above(stream, "streams", self._min_streams))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self._hits.append(rows, batch=batch)
+        self.table.append(rows, batch=batch)
 
     def result(self) -> DataFrame:
-        return self._hits.read().drop("sent_at")
+        return self.table.read().drop("sent_at")
 
 
 class CurrentCharts(StreamJob):
@@ -42,36 +43,36 @@ class CurrentCharts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         columns = StructType([CHART_UPDATES[name] for name in (*SLOT, *self._MESSAGE)])
-        self._places = StoredTable(spark, f"{folder}/places", columns=columns)
+        self.table = StoredTable(spark, f"{folder}/places", columns=columns)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropna(subset=SLOT).select(*SLOT, *self._MESSAGE)
+        return stream.where(not_null(*SLOT)).select(*SLOT, *self._MESSAGE)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        known = self._places.read().unionByName(rows)
+        known = self.table.read().unionByName(rows)
         newest = known.groupBy("region", "chart").agg(F.max("chart_date").alias("chart_date"))
         places = (
             lookup_join(known, newest, EDITION)
             .groupBy(*SLOT)
             .agg(F.max(F.struct(*self._MESSAGE)).alias("winner"))
         )
-        self._places.replace(places.select(*SLOT, "winner.*"), batch=batch)
+        self.table.replace(places.select(*SLOT, "winner.*"), batch=batch)
 
     def result(self) -> DataFrame:
-        return self._places.read().select(
+        return self.table.read().select(
             "region", "chart", "chart_rank", "chart_date", "update_id", "title", "artist", "streams"
         )
 
 
 class LiveTitleCounts(StreamJob):
-    """Applies the feed to title counts, which ``counts.store`` must have started from an export."""
+    """Applies the feed to title counts, which ``table.store`` must have started from an export."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.counts = TitleCounts(spark, folder)
+        self.table = TitleCounts(spark, folder)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.counts.apply(rows, batch)
+        self.table.apply(rows, batch)
 
     def result(self) -> DataFrame:
-        return self.counts.read()
+        return self.table.read()

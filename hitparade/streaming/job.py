@@ -1,7 +1,9 @@
 """The frame that the streaming jobs share."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,14 +21,23 @@ _STATE_SETTINGS = {
 }
 
 
+class BatchLog(Protocol):
+    """Stored data that knows which numbered batches it holds."""
+
+    def has_batch(self, batch: int) -> bool:
+        """Whether the batch is in."""
+
+
 class StreamJob(ABC):
     """A streaming query whose results and progress live in ``folder``.
 
     Spark replays a batch that was cut short with the same number and rows, and stored tables skip
-    a number that they already hold. So every input row takes effect exactly once.
+    a number that they already hold. So every input row takes effect exactly once. ``table`` is
+    what ``store`` writes last.
     """
 
     output_mode = "append"
+    table: BatchLog
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -60,12 +71,20 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
 
     def _store_batch(self, rows: DataFrame, batch: int) -> None:
-        # State is saved only as rows are read, so read them all even if ``store`` skips the batch.
-        rows.persist().count()
-        try:
+        if self.table.has_batch(batch):
+            # Spark saves a batch's state only as its rows are read, so they must be read again.
+            rows.write.format("noop").mode("append").save()
+        else:
             self.store(rows, batch)
-        finally:
-            rows.unpersist()
+
+
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch's rows at hand while the block reads them more than once."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 def first_deliveries(messages: DataFrame) -> DataFrame:
@@ -75,7 +94,15 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
 
 def add_to_totals(table: StoredTable, terms: DataFrame, keys: Sequence[str], batch: int) -> None:
     """Add a batch's ``terms`` to a table of sums by ``keys``, rewriting only touched partitions."""
-    touched = table.partitions_of(terms)
-    sums = (F.sum(name).alias(name) for name in terms.drop(*keys).columns)
-    totals = table.read(touched).unionByName(terms).groupBy(*keys).agg(*sums)
-    table.replace(totals, touched, batch=batch)
+    sums = [F.sum(name).alias(name) for name in terms.drop(*keys).columns]
+
+    def added_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*sums)
+
+    if not table.is_partitioned:
+        table.replace(added_up(table.read().unionByName(terms)), batch=batch)
+        return
+    with held(added_up(terms)) as increments:
+        touched = table.partitions_of(increments)
+        totals = added_up(table.read(touched).unionByName(increments))
+        table.replace(table.rebalanced(totals), touched, batch=batch)

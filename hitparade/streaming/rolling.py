@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hitparade.functions.missing import finite
+from hitparade.functions.missing import finite, not_null
 from hitparade.operators.joins import lookup_join
 from hitparade.operators.ordering import with_row_index
 from hitparade.operators.rolling import WINDOW_ROWS, full_window_mean, over_trailing_rows
@@ -26,16 +26,14 @@ class LiveRollingMean(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         columns = "user_name string, step bigint, reading double, smoothed double, revision bigint"
-        self._revisions = StoredTable(spark, f"{folder}/revisions", columns=columns)
+        self.table = StoredTable(spark, f"{folder}/revisions", columns=columns)
         self._window = window
         self._compact_every = compact_every
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropna(subset=_CELL).select(*_CELL, finite(F.col("reading")).alias("added"))
+        return stream.where(not_null(*_CELL)).select(*_CELL, finite(F.col("reading")).alias("added"))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        if self._revisions.has_batch(batch):
-            return
         before, added = F.max_by("reading", "revision"), F.sum("added")
         cells = (
             self._surroundings(rows)
@@ -50,11 +48,11 @@ class LiveRollingMean(StreamJob):
             with_row_index(cells, _CELL), "row_idx", self._measures, ["user_name"], self._window
         )
         revision = F.lit(batch).cast("bigint").alias("revision")
-        self._revisions.append(
+        self.table.append(
             revised.where("changed").select(*_CELL, "reading", "smoothed", revision), batch=batch
         )
         if (batch + 1) % self._compact_every == 0:
-            self._revisions.replace(self._newest())
+            self.table.replace(self._newest())
 
     def result(self) -> DataFrame:
         return self._newest().drop("revision")
@@ -68,7 +66,7 @@ class LiveRollingMean(StreamJob):
     def _surroundings(self, points: DataFrame) -> DataFrame:
         """The stored rows from one window before each user's earliest new point onwards."""
         earliest = points.groupBy("user_name").agg(F.min("step").alias("earliest"))
-        stored = lookup_join(self._revisions.read(), earliest, "user_name")
+        stored = lookup_join(self.table.read(), earliest, "user_name")
         backwards = Window.partitionBy("user_name").orderBy(F.desc("step"))
         lead_in = (
             stored.where(F.col("step") < F.col("earliest"))
@@ -80,7 +78,7 @@ class LiveRollingMean(StreamJob):
 
     def _newest(self) -> DataFrame:
         return (
-            self._revisions.read()
+            self.table.read()
             .groupBy(*_CELL)
             .agg(
                 F.max_by("reading", "revision").alias("reading"),

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from hitparade.charts.kpis import counted_values
 from hitparade.charts.publishing import by_month
 from hitparade.functions.dates import utc_date
+from hitparade.functions.missing import not_null
 from hitparade.operators.profile import missing_by_group
 from hitparade.schema import CHART_UPDATES, DATA_COLUMNS
 from hitparade.sources.stored_table import StoredTable
-from hitparade.streaming.job import StreamJob, add_to_totals, first_deliveries
+from hitparade.streaming.job import StreamJob, add_to_totals, first_deliveries, held
 
 
 class LiveTiles(StreamJob):
@@ -27,13 +28,13 @@ class LiveTiles(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         columns = ", ".join(f"{name} bigint" for name in (*self._COUNTED, "total_streams"))
-        self._tiles = StoredTable(spark, f"{folder}/tiles", columns=columns)
+        self.table = StoredTable(spark, f"{folder}/tiles", columns=columns)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
             stream.withColumn("message", F.col("update_id").cast("string"))
             .select("streams", F.current_timestamp().alias("seen"), counted_values(**self._COUNTED))
-            .dropna(subset="value")
+            .where(not_null("value"))
             .groupBy("tile", "value")
             .agg(
                 (F.min("seen") == F.max("seen")).alias("is_new"),
@@ -47,10 +48,10 @@ class LiveTiles(StreamJob):
             *((F.col("tile") == tile).cast("bigint").alias(tile) for tile in self._COUNTED),
             F.col("streams").alias("total_streams"),
         )
-        add_to_totals(self._tiles, terms, [], batch)
+        add_to_totals(self.table, terms, [], batch)
 
     def result(self) -> DataFrame:
-        return self._tiles.read().agg(
+        return self.table.read().agg(
             *(F.zeroifnull(F.sum(tile)).alias(tile) for tile in self._COUNTED),
             F.sum("total_streams").alias("total_streams"),
         )
@@ -65,17 +66,17 @@ class WeeklyTitleCounts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         columns = "week_start date, chart string, title string, n bigint"
-        self._counts = StoredTable(spark, f"{folder}/counts", by_month("week_start"), columns)
+        self.table = StoredTable(spark, f"{folder}/counts", by_month("week_start"), columns)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         week_start = F.trunc("chart_date", "week").alias("week_start")
         return stream.select(week_start, "chart", "title").dropna()
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        add_to_totals(self._counts, rows.withColumn("n", F.lit(1)), rows.columns, batch)
+        add_to_totals(self.table, rows.withColumn("n", F.lit(1)), rows.columns, batch)
 
     def result(self) -> DataFrame:
-        return self._counts.read()
+        return self.table.read()
 
 
 class DailyTotals(StreamJob):
@@ -91,12 +92,12 @@ class DailyTotals(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, max_delay_days: int = 7) -> None:
         super().__init__(spark, folder)
         columns = "region string, chart_date date, n_on_time bigint, n_late bigint, total_streams bigint"
-        self._totals = StoredTable(spark, f"{folder}/totals", columns=columns)
+        self.table = StoredTable(spark, f"{folder}/totals", columns=columns)
         self._late = StoredTable(spark, f"{folder}/late", columns=CHART_UPDATES)
         self._max_delay_days = max_delay_days
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(stream.dropna(subset=self._DAY))
+        return first_deliveries(stream.where(not_null(*self._DAY)))
 
     def store(self, rows: DataFrame, batch: int) -> None:
         late = F.datediff(utc_date("sent_at"), "chart_date") > self._max_delay_days
@@ -106,11 +107,12 @@ class DailyTotals(StreamJob):
             late.cast("bigint").alias("n_late"),
             F.when(~late, F.col("streams")).alias("total_streams"),
         )
-        self._late.append(rows.where(late), batch=batch)
-        add_to_totals(self._totals, terms, self._DAY, batch)
+        with held(rows):
+            self._late.append(rows.where(late), batch=batch)
+            add_to_totals(self.table, terms, self._DAY, batch)
 
     def result(self) -> DataFrame:
-        return self._totals.read()
+        return self.table.read()
 
     def late_messages(self) -> DataFrame:
         """The messages that were set aside, each once."""
@@ -123,7 +125,7 @@ class MissingMonitor(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         columns = "sent_date date, column_name string, n_messages bigint, n_missing bigint"
-        self._report = StoredTable(spark, f"{folder}/report", columns=columns)
+        self.table = StoredTable(spark, f"{folder}/report", columns=columns)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return first_deliveries(stream).select(utc_date("sent_at").alias("sent_date"), *DATA_COLUMNS)
@@ -134,7 +136,7 @@ class MissingMonitor(StreamJob):
             .where(F.col("column_name") != "sent_date")
             .select("sent_date", "column_name", F.col("n_rows").alias("n_messages"), "n_missing")
         )
-        add_to_totals(self._report, terms, ["sent_date", "column_name"], batch)
+        add_to_totals(self.table, terms, ["sent_date", "column_name"], batch)
 
     def result(self) -> DataFrame:
-        return self._report.read()
+        return self.table.read()
