@@ -56,6 +56,6 @@ def collaboration_groups(entries: DataFrame) -> DataFrame:
 
 
 def artist_centrality(entries: DataFrame, damping: float = 0.85) -> DataFrame:
-    """Each artist's PageRank among partners, however often they worked together. Scores sum to 1."""
+    """Each artist's PageRank in the network of partners. The scores sum to 1."""
     graph = PartnerGraph.of(_credits(entries))
     return pagerank(graph, damping).withColumnRenamed("node", "artist_name")

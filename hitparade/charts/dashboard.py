@@ -36,7 +36,7 @@ def _chart_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class Dashboard:
-    """Answers page requests. All roles share one cached table per folder, of CSV files by default."""
+    """Answers page requests from one cached table per folder, of CSV files by default."""
 
     def __init__(self, spark: SparkSession, loader: Loader = _chart_rows) -> None:
         self._cache = TableCache(spark, loader)

@@ -19,7 +19,7 @@ from hitparade.sources.stored_table import StoredTable
 def sections(
     charts: CsvTable, min_streams: int = HIT_STREAMS, title: str = FEATURED_TITLE
 ) -> dict[str, DataFrame]:
-    """The report's nine results by name. Each reads the whole loaded table, never another result."""
+    """The report's nine results by name. Each reads the whole table, never another result."""
     rows, ordered = charts.rows(), charts.ordered_rows()
     return {
         "shape": table_shape(rows),

@@ -29,7 +29,7 @@ def title_variants(entries: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_spellings"), _most_frequent("title").alias("usual_title"))
         .where(F.col("n_spellings") > 1)
     )
-    return lookup_join(titles, groups, "key").select(
+    return lookup_join(titles, groups, "key", "inner").select(
         "title", F.col("n").alias("n_rows"), "n_spellings", "usual_title"
     )
 
@@ -67,7 +67,7 @@ def song_identity_groups(entries: DataFrame) -> DataFrame:
         .agg(F.min("song").alias("first_song"), F.count("*").alias("n_songs"))
         .where(F.col("n_songs") > 1)
     )
-    links = lookup_join(recordings, first_songs, "track_id").select(
+    links = lookup_join(recordings, first_songs, "track_id", "inner").select(
         F.col("song").alias("a"), F.col("first_song").alias("b")
     )
     songs = recordings.select(F.col("song").alias("node")).distinct()

@@ -1,5 +1,6 @@
 """The dashboard's tiles by filter and over time."""
 
+from collections.abc import Callable
 from functools import partial, reduce
 from itertools import combinations
 
@@ -10,6 +11,7 @@ from hitparade.functions.missing import not_null
 from hitparade.operators.sketches import distinct_sketch
 
 _CUBE = ("region", "chart", "chart_month")
+_UNFILTERED = "all"
 _WEEK_DAYS = 7
 
 # Days are packed 64 to a word: bit i of word w is day 64 * w + i since 1970.
@@ -39,27 +41,32 @@ def kpi_cube(entries: DataFrame) -> DataFrame:
     ``level`` names the filtered columns, or is ``all``. A row with a null in a filtered column is
     left out of that level only. The table is reduced before it is copied for the eight levels.
     """
-    songs = entries.groupBy(
-        "region", "chart", F.trunc("chart_date", "month").alias("chart_month"), "title", "artist"
-    ).agg(F.sum("streams").alias("streams"))
-    grouped = [F.when(F.grouping(name) == 0, name) for name in _CUBE]
-    filled = [F.when(F.col(name).isNotNull(), name) for name in _CUBE]
+    counted = {"songs": "title", "artists": "artist", "regions": "region"}
+    month = F.trunc("chart_date", "month").alias("chart_month")
+    subsets = [subset for size in range(len(_CUBE) + 1) for subset in combinations(_CUBE, size)]
+    level = _level_name(lambda name: F.grouping(name) == 0)
     values = (
-        songs.select(*_CUBE, "streams", counted_values(songs="title", artists="artist", regions="region"))
-        .groupingSets(
-            [[*subset, "tile", "value"] for subset in _subsets(_CUBE)], *_CUBE, "tile", "value"
-        )
-        .agg(F.concat_ws(",", *grouped).alias("level"), F.sum("streams").alias("streams"))
-        .where(F.col("level") == F.concat_ws(",", *filled))
+        entries.groupBy("region", "chart", month, "title", "artist")
+        .agg(F.sum("streams").alias("streams"))
+        .select(*_CUBE, "streams", counted_values(**counted))
+        .groupingSets([[*subset, "tile", "value"] for subset in subsets], *_CUBE, "tile", "value")
+        .agg(level.alias("level"), F.sum("streams").alias("streams"))
+        .where(F.col("level") == _level_name(not_null))
     )
-    return values.groupBy(F.coalesce(F.nullif("level", F.lit("")), F.lit("all")).alias("level"), *_CUBE).agg(
-        *map(_n_values, ("songs", "artists", "regions")),
-        F.sum(F.when(F.col("tile") == "regions", F.col("streams"))).alias("total_streams"),
+
+    # Every entry has one row per tile, so its streams are summed over the rows of just one.
+    streams = F.sum(F.when(F.col("tile") == "regions", F.col("streams")))
+    even_if_empty = entries.sparkSession.range(1).select(F.lit(_UNFILTERED).alias("level"))
+    return (
+        values.unionByName(even_if_empty, allowMissingColumns=True)
+        .groupBy("level", *_CUBE)
+        .agg(*map(_n_values, counted), streams.alias("total_streams"))
     )
 
 
-def _subsets(names: tuple[str, ...]) -> list[tuple[str, ...]]:
-    return [subset for size in range(len(names) + 1) for subset in combinations(names, size)]
+def _level_name(is_filtered: Callable[[str], Column]) -> Column:
+    names = F.concat_ws(",", *(F.when(is_filtered(name), name) for name in _CUBE))
+    return F.when(names == "", _UNFILTERED).otherwise(names)
 
 
 def kpi_growth(entries: DataFrame) -> DataFrame:
@@ -161,7 +168,8 @@ def kpi_rollup(sketches: DataFrame) -> DataFrame:
     """Estimated songs and artists per region, per month and in all, from the summaries alone."""
     figures = [
         F.zeroifnull(F.sum("n_rows")).alias("n_rows"),
-        *(F.hll_sketch_estimate(F.hll_union_agg(tile)).alias(tile) for tile in ("songs", "artists")),
+        F.hll_sketch_estimate(F.hll_union_agg("songs")).alias("songs"),
+        F.hll_sketch_estimate(F.hll_union_agg("artists")).alias("artists"),
     ]
     levels = [
         sketches.groupBy(*keys).agg(*figures).withColumn("level", F.lit(level))

@@ -73,7 +73,8 @@ def region_similarities(entries: DataFrame, item: Sequence[str] = SONG) -> DataF
         .groupBy(*item)
         .agg(F.collect_list("region").alias("sets"))
     )
-    overlaps = materialize(set_overlaps(items).toDF("region", "other_region", "n_shared"), "overlaps")
+    overlaps = materialize(set_overlaps(items), "overlaps")
+    overlaps = overlaps.toDF("region", "other_region", "n_shared")
     same = F.col("region") == F.col("other_region")
     sizes = overlaps.where(same).select("region", "n_shared")
     n_either = F.col("n_own") + F.col("n_other") - F.col("n_shared")
@@ -81,7 +82,7 @@ def region_similarities(entries: DataFrame, item: Sequence[str] = SONG) -> DataF
         overlaps.where(~same)
         .join(sizes.toDF("region", "n_own"), "region")
         .join(sizes.toDF("other_region", "n_other"), "other_region")
-        .select("region", "other_region", "n_shared", (F.col("n_shared") / n_either).alias("similarity"))
+        .select(*overlaps.columns, (F.col("n_shared") / n_either).alias("similarity"))
     )
 
 

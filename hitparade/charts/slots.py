@@ -89,8 +89,11 @@ class ChartStore:
         self._slots.replace(untouched.unionByName(self._slots.rebalanced(winners)), months)
 
     def read(self) -> DataFrame:
-        """The current rows. ``outcome`` is ``kept`` until a message wins a slot, and then tells what
-        that message did: ``inserted``, ``updated`` or ``unchanged``."""
+        """The current rows, each with its ``outcome``.
+
+        That is ``kept`` until a message wins the slot, and then tells what the message did:
+        ``inserted``, ``updated`` or ``unchanged``.
+        """
         return self._slots.read().select(*DATA_COLUMNS, "outcome")
 
     def quarantine(self) -> DataFrame:

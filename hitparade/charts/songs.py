@@ -12,6 +12,7 @@ from hitparade.functions.ranks import valid_rank
 from hitparade.operators.joins import lookup_join
 from hitparade.operators.ordering import top_per_group
 from hitparade.schema import EDITION, HIT_STREAMS, SONG
+from hitparade.sources.scratch import materialize
 
 _SONG_IN_CHART = ("region", "chart", *SONG)
 
@@ -89,18 +90,12 @@ def chart_runs(entries: DataFrame) -> DataFrame:
 
     An edition without the song ends a stay; a day without an edition does not.
     """
-    places = daily_places(entries)
-    editions = (
-        places.select(*EDITION)
-        .distinct()
-        .withColumn(
-            "edition",
-            F.row_number().over(Window.partitionBy("region", "chart").orderBy("chart_date")),
-        )
-    )
+    number = F.row_number().over(Window.partitionBy("region", "chart").orderBy("chart_date"))
+    editions = entries.where(not_null(*EDITION, *SONG)).select(*EDITION).distinct()
+    editions = materialize(editions.withColumn("edition", number), "editions")
     listing = F.row_number().over(Window.partitionBy(*_SONG_IN_CHART).orderBy("chart_date"))
     return (
-        lookup_join(places, editions, EDITION)
+        lookup_join(daily_places(entries), editions, EDITION)
         .withColumn("editions_missed", F.col("edition") - listing)
         .groupBy(*_SONG_IN_CHART, "editions_missed")
         .agg(

@@ -39,6 +39,7 @@ _FIELD = r'"?((?<=")[^"]*+(?:""[^"]*+)*+(?=",)|(?<!")[^,]*+)"?,'
 
 _INTEGER = r"\A *+[+-]?+\d++ *+\z"
 _NUMERAL = r"\A *+([+-]?+)(?=\.?\d)(\d*+)\.?+(\d*+)(?:[eE]([+-]?+\d++))?+ *+\z"
+_INFINITY = r"(?i)\A[+-]?inf(?:inity)?\z"
 
 _BIGINT_DIGITS = 19
 
@@ -98,7 +99,7 @@ def whole_number(field: Column) -> Column:
 
 
 def _without_point(numeral: Column) -> Column:
-    """A numeral as plain digits, or null if it is not whole. Unlike a double, this loses nothing."""
+    """A numeral as plain digits, or null if it is not whole. A double would lose digits."""
     sign, whole, fraction, exponent = (F.regexp_extract(numeral, _NUMERAL, i) for i in range(1, 5))
     digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
     shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
@@ -114,7 +115,7 @@ def typed_value(field: Column, data_type: DataType) -> Column:
     if isinstance(data_type, IntegralType):
         return whole_number(field).try_cast(data_type)
     if isinstance(data_type, FractionalType):
-        return F.when(is_numeral(field), field.try_cast(data_type))
+        return F.when(is_numeral(field) | field.rlike(_INFINITY), field.try_cast(data_type))
     if isinstance(data_type, BooleanType):
         return F.when(is_flag(field), field.try_cast(data_type))
     return field.try_cast(data_type)

@@ -10,7 +10,8 @@ _SECONDS_PER_DAY = 86_400
 
 def month_label(date: Column | str) -> Column:
     """A date's month as ``yyyy-MM``, or ``unknown`` for null."""
-    return F.coalesce(F.substring_index(F.to_date(date).cast("string"), "-", 2), F.lit(UNKNOWN_MONTH))
+    text = F.to_date(date).cast("string")
+    return F.coalesce(F.left(text, F.length(text) - len("-dd")), F.lit(UNKNOWN_MONTH))
 
 
 def utc_date(timestamp: Column | str) -> Column:

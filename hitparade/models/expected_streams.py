@@ -47,7 +47,7 @@ class StreamsModel:
 
     @classmethod
     def fit(cls, entries: DataFrame) -> Self:
-        """Learn from the placed top-chart entries with positive streams, in two passes over them."""
+        """Learn from the placed top-chart entries with positive streams, in two passes."""
         rows = _with_factors(entries.where(_is_placed() & (F.col("streams") > 0)))
         n = F.count("*").alias("n")
 
@@ -73,7 +73,7 @@ class StreamsModel:
         rows = rows.withColumn("log_expected", F.lit(self.base))
         for effects in self.effects:
             rows = (
-                lookup_join(rows, effects, effects.drop("effect").columns, "left")
+                lookup_join(rows, effects, effects.drop("effect").columns)
                 .withColumn("log_expected", F.col("log_expected") + F.zeroifnull("effect"))
                 .drop("effect")
             )
@@ -93,10 +93,10 @@ def _mean(value: Column) -> Column:
 def _nearby(days: DataFrame) -> DataFrame:
     """Lend each day to the days around it, at half the weight for each day of distance."""
     offset = F.col("offset")
-    return days.withColumn(
-        "offset", F.explode(F.sequence(F.lit(-_NEARBY_DAYS), F.lit(_NEARBY_DAYS)))
-    ).withColumns(
-        {"chart_date": F.date_add("chart_date", offset), "n": F.col("n") * F.pow(0.5, F.abs(offset))}
+    return (
+        days.withColumn("offset", F.explode(F.sequence(F.lit(-_NEARBY_DAYS), F.lit(_NEARBY_DAYS))))
+        .withColumn("chart_date", F.date_add("chart_date", offset))
+        .withColumn("n", F.col("n") * F.pow(0.5, F.abs(offset)))
     )
 
 
@@ -144,7 +144,7 @@ def suspicious_streams(
         .when(unusual, "deflated")
     )
     return (
-        lookup_join(reported, spreads, "band", "left")
+        lookup_join(reported, materialize(spreads, "spreads"), "band")
         .select(
             "entry_id",
             *SONG,

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitparade.functions.missing import not_null
@@ -24,36 +24,47 @@ def song_shape_clusters(
     life to the longest.
     """
     weeks = [f"week{week}" for week in range(n_weeks)]
-    age = F.datediff("chart_date", "debut_date")
-    lives = materialize(
-        entries.where(F.col("chart") == TOP_CHART)
-        .where(not_null(*_SERIES, "chart_date"))
-        .select(*_SERIES, "chart_date")
-        .distinct()
-        .withColumn("debut_date", F.min("chart_date").over(Window.partitionBy(*_SERIES)))
-        .groupBy(*_SERIES, "debut_date")
-        .agg(
-            F.max("chart_date").alias("last_date"),
-            *(F.count_if(F.floor(age / 7) == week).alias(name) for week, name in enumerate(weeks)),
-        ),
-        "song-lives",
-    )
+    lives = materialize(_lives(entries, weeks), "song-lives")
     last_day = lives.agg(F.max(F.unix_date("last_date"))).first()[0] or 0
     complete = lives.where(F.unix_date("debut_date") + (7 * n_weeks - 1) <= last_day)
     centres = _centres(complete, weeks, n_clusters, seed)
     return complete.select(
         *_SERIES,
         "debut_date",
-        sum(map(F.col, weeks)).alias("n_days"),
+        sum(map(F.col, weeks)).cast("bigint").alias("n_days"),
         _nearest(centres, weeks).alias("cluster"),
     )
 
 
-def _centres(lives: DataFrame, weeks: list[str], n_clusters: int, seed: int) -> list[list[float]]:
-    """Weighted k-means on the distinct shapes, whose number is bounded however many songs there are."""
-    shapes = checkpoint(
-        lives.groupBy(*weeks).count().repartition(_SHAPE_PARTITIONS, *weeks).sortWithinPartitions(*weeks)
+def _lives(entries: DataFrame, weeks: list[str]) -> DataFrame:
+    """Each song's first and last date in each region, and its listed days in each early week.
+
+    A song's distinct dates, no more than the calendar has, are gathered before the one shuffle.
+    """
+    week_of_day = F.transform("dates", lambda date: F.floor(F.datediff(date, "debut_date") / 7))
+    return (
+        entries.where((F.col("chart") == TOP_CHART) & not_null(*_SERIES, "chart_date"))
+        .groupBy(*_SERIES)
+        .agg(
+            F.min("chart_date").alias("debut_date"),
+            F.max("chart_date").alias("last_date"),
+            F.collect_set("chart_date").alias("dates"),
+        )
+        .withColumn("listed", week_of_day)
+        .withColumns(
+            {
+                name: F.size("listed") - F.size(F.array_remove("listed", week))
+                for week, name in enumerate(weeks)
+            }
+        )
+        .drop("dates", "listed")
     )
+
+
+def _centres(lives: DataFrame, weeks: list[str], n_clusters: int, seed: int) -> list[list[float]]:
+    """Weighted k-means on the distinct shapes, which are bounded however many songs there are."""
+    shapes = lives.groupBy(*weeks).count().repartition(_SHAPE_PARTITIONS, *weeks)
+    shapes = checkpoint(shapes.sortWithinPartitions(*weeks))
     some = shapes.select(*weeks).take(n_clusters + 1)
     if len(some) <= n_clusters:
         centres = [list(shape) for shape in some]
@@ -65,7 +76,8 @@ def _centres(lives: DataFrame, weeks: list[str], n_clusters: int, seed: int) ->
 
 
 def _nearest(centres: list[list[float]], weeks: list[str]) -> Column:
-    distances = F.array(
-        *(sum((F.col(week) - days) ** 2 for week, days in zip(weeks, centre, strict=True)) for centre in centres)
-    ).cast("array<double>")
+    def distance(centre: list[float]) -> Column:
+        return sum((F.col(week) - days) ** 2 for week, days in zip(weeks, centre, strict=True))
+
+    distances = F.array(*map(distance, centres)).cast("array<double>")
     return F.array_position(distances, F.array_min(distances)) - 1

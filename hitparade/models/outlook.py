@@ -9,7 +9,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hitparade.charts.songs import daily_places, daily_streams
+from hitparade.charts.songs import daily_streams
+from hitparade.functions.missing import not_null
+from hitparade.functions.ranks import valid_rank
 from hitparade.models.regression import clipped, fit_linear, fit_logistic
 from hitparade.operators.joins import lookup_join
 from hitparade.schema import SONG, TOP_CHART
@@ -37,7 +39,8 @@ def forecast_streams(entries: DataFrame, start: date) -> DataFrame:
     level, day = F.col("level"), F.col("day")
     earlier = {lag: F.lag(level, lag).over(by_day) for lag in _LAGS}
     unbroken = F.lag(day, max(_LAGS)).over(by_day).eqNullSafe(day - max(_LAGS))
-    is_spike = (F.abs(level - earlier[1]) > _MAX_CHANGE) & (F.abs(earlier[1] - earlier[2]) < _MAX_CHANGE)
+    was_steady = _plausible(earlier[1] - earlier[2]).isNotNull()
+    is_spike = was_steady & _plausible(level - earlier[1]).isNull()
     next_change = F.when(F.lead(day).over(by_day) == day + 1, F.lead(level).over(by_day) - level)
     changes = {f"change{lag}": F.when(unbroken, level - earlier[lag]) for lag in _LAGS}
     points = materialize(
@@ -62,7 +65,8 @@ def forecast_streams(entries: DataFrame, start: date) -> DataFrame:
     known = (F.date_add("chart_date", 1) < start) & _plausible(F.col("next_change")).isNotNull()
     model = fit_linear(points.where(known), list(features), "next_change")
     forecast = F.exp(level + clipped(model.score(), _MAX_CHANGE)).alias("next_day_streams")
-    return points.where(F.col("chart_date") >= start).select(*_SERIES, "chart_date", "streams", forecast)
+    answered = points.where(F.col("chart_date") >= start)
+    return answered.select(*_SERIES, "chart_date", "streams", forecast)
 
 
 def _plausible(change: Column) -> Column:
@@ -72,40 +76,63 @@ def _plausible(change: Column) -> Column:
 def predict_stays(entries: DataFrame, start: date, days_ahead: int = 7) -> DataFrame:
     """Each listed song's probability of being in the same top chart ``days_ahead`` days later.
 
-    A logistic regression on how far down the chart it stands, its trend over the last week, how
-    steadily it was listed and its age. A day whose later edition is missing teaches nothing.
+    A logistic regression on how far down the chart it stands, its streams against the edition's
+    and their trend over the last week, how steadily it was listed, and its age. A day whose later
+    edition is missing teaches nothing.
     """
-    places = daily_places(entries.where(F.col("chart") == TOP_CHART))
-    places = places.withColumn("day", F.unix_date("chart_date"))
-    later_edition = Window.partitionBy("region").orderBy("day").rangeBetween(days_ahead, days_ahead)
-    editions = (
-        places.groupBy("region", "day")
-        .agg(F.count("*").alias("n_songs"))
-        .withColumn("is_followed", F.count("*").over(later_edition) > 0)
-    )
-
     by_day = _series_by_day()
     last_week = by_day.rangeBetween(-7, -1)
-    depth, depth_before = F.col("depth"), F.avg("depth").over(last_week)
-    best_guess = F.coalesce(depth, depth_before, F.lit(0.5))
-    features = {
-        "depth": best_guess,
-        "near_exit": best_guess**3,
-        "trend": F.zeroifnull(clipped(F.log(depth / depth_before), 0.5)) * 2,
+    age = F.col("day") - F.min("day").over(by_day)
+    depth, strength, youth = F.col("depth"), F.col("strength"), F.col("youth")
+    measured = {
+        "depth": F.coalesce(depth, F.avg(depth).over(last_week), F.lit(0.5)),
+        "strength": F.zeroifnull(clipped(strength, 1.5)),
+        "trend": F.zeroifnull(clipped(2 * (strength - F.avg(strength).over(last_week)), 1.0)),
         "steadiness": F.count("*").over(last_week) / 7,
-        "youth": F.exp((F.min("day").over(by_day) - F.col("day")) / 30),
+        "novelty": F.exp(-age / 3),
+        "youth": F.exp(-age / 30),
     }
+    combined = {
+        "near_exit": depth**3,
+        "early_depth": youth * depth,
+        "early_trend": youth * F.col("trend"),
+    }
+    stays = F.count("*").over(by_day.rangeBetween(days_ahead, days_ahead))
     cases = materialize(
-        lookup_join(places, editions, ["region", "day"])
-        .withColumn("depth", clipped(F.col("chart_rank") / F.col("n_songs"), 1.1))
-        .withColumns(
-            {"stays": F.count("*").over(by_day.rangeBetween(days_ahead, days_ahead)), **features}
-        )
-        .select(*_SERIES, "chart_date", "is_followed", "stays", *features),
+        _standings(entries, days_ahead)
+        .withColumns({"stays": stays, **measured})
+        .select(*_SERIES, "chart_date", "is_followed", "stays", *measured),
         "stay-cases",
-    )
+    ).withColumns(combined)
     known = F.col("is_followed") & (F.date_add("chart_date", days_ahead) < start)
-    model = fit_logistic(cases.where(known), list(features), "stays")
+    model = fit_logistic(cases.where(known), [*measured, *combined], "stays")
     return cases.where(F.col("chart_date") >= start).select(
         *_SERIES, "chart_date", model.probability().alias("stay_probability")
     )
+
+
+def _standings(entries: DataFrame, days_ahead: int) -> DataFrame:
+    """How each song stands in each top chart that lists it, on scales common to all regions.
+
+    ``depth`` is its rank as a share of the chart's length, and ``strength`` its log streams above
+    the chart's mean. ``is_followed`` tells whether there is an edition ``days_ahead`` days later.
+    """
+    listed = entries.where((F.col("chart") == TOP_CHART) & not_null(*_SERIES, "chart_date"))
+    day = F.unix_date("chart_date")
+    later_edition = Window.partitionBy("region").orderBy(day).rangeBetween(days_ahead, days_ahead)
+    editions = (
+        listed.groupBy("region", "chart_date")
+        .agg(F.max(valid_rank()).alias("length"), F.avg(F.log("streams")).alias("mean_level"))
+        .withColumn("is_followed", F.count("*").over(later_edition) > 0)
+    )
+    songs = listed.groupBy(*_SERIES, "chart_date").agg(
+        F.min(valid_rank()).alias("rank"), F.log(F.max("streams")).alias("level")
+    )
+    return lookup_join(songs, materialize(editions, "editions"), ["region", "chart_date"]).select(
+        *_SERIES,
+        "chart_date",
+        "is_followed",
+        day.alias("day"),
+        (F.col("rank") / F.col("length")).alias("depth"),
+        (F.col("level") - F.col("mean_level")).alias("strength"),
+    )

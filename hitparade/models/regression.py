@@ -68,11 +68,14 @@ def fit_logistic(
 
 
 def _vector(features: Sequence[str]) -> Column:
-    return array_to_vector(F.array(*(F.col(name).cast("double") for name in features))).alias("features")
+    return array_to_vector(F.array(*features).cast("array<double>")).alias("features")
 
 
 def _extract(
     fitted: LinearRegressionModel | LogisticRegressionModel, features: Sequence[str]
 ) -> LinearModel:
-    weights = (round(float(weight), _DECIMALS) for weight in fitted.coefficients.toArray())
-    return LinearModel(round(fitted.intercept, _DECIMALS), dict(zip(features, weights, strict=True)))
+    weights = dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True))
+    return LinearModel(
+        round(fitted.intercept, _DECIMALS),
+        {name: round(weight, _DECIMALS) for name, weight in weights.items()},
+    )

@@ -30,7 +30,8 @@ def taste_segments(entries: DataFrame) -> DataFrame:
     typical one. Each row has the ``segment`` (named after its first region), its size, and the
     region's mean similarity to the regions inside and outside it, from 0 to 1.
     """
-    listings = materialize(entries.where(not_null("region")).select("region", *SONG).distinct(), "listings")
+    listings = entries.where(not_null("region")).select("region", *SONG).distinct()
+    listings = materialize(listings, "listings")
     pairs = (
         region_similarities(listings, SONG)
         .union(region_similarities(listings, ["artist"]))
@@ -66,14 +67,19 @@ def _kindred(pairs: DataFrame) -> DataFrame:
     is_nearest = F.row_number().over(own.orderBy(similarity.desc(), "other_region")) == 1
     return (
         pairs.withColumns({"is_nearest": is_nearest, "is_close": similarity >= halfway})
-        .groupBy(F.least("region", "other_region").alias("a"), F.greatest("region", "other_region").alias("b"))
+        .groupBy(
+            F.least("region", "other_region").alias("a"),
+            F.greatest("region", "other_region").alias("b"),
+        )
         .agg((F.bool_or("is_nearest") | F.bool_and("is_close")).alias("is_linked"))
         .where("is_linked")
     )
 
 
-def suggest_songs(entries: DataFrame, start: date, n: int = 10, n_neighbours: int = 10) -> DataFrame:
-    """For each region, the ``n`` songs it has never charted that are likeliest to from ``start`` on.
+def suggest_songs(
+    entries: DataFrame, start: date, n: int = 10, n_neighbours: int = 10
+) -> DataFrame:
+    """For each region, the ``n`` songs from elsewhere most likely to reach it from ``start`` on.
 
     A nearest-neighbour model learned from the rows before ``start``. A song has momentum where it
     is new, current and highly placed. Its score is its momentum in the most similar regions,
@@ -118,6 +124,7 @@ def _first_uncharted(charted: DataFrame, n: int) -> DataFrame:
     region has to be paired with every song.
     """
     after_own = F.explode(F.array(F.lit(0), F.col("song") + 1)).alias("song")
-    gaps = charted.select("region", after_own).distinct().join(charted, ["region", "song"], "left_anti")
+    starts = charted.select("region", after_own).distinct()
+    gaps = starts.join(charted, ["region", "song"], "left_anti")
     numbers = F.explode(F.sequence("song", F.col("song") + (n - 1))).alias("song")
     return top_per_group(gaps, "region", "song", n).select("region", numbers)

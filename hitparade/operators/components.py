@@ -86,5 +86,5 @@ def _moves(links: DataFrame, seed: int) -> DataFrame:
 
 def _follow(rows: DataFrame, moves: DataFrame, name: str = "label") -> DataFrame:
     """Replace the nodes in one column of ``rows`` by where they went, if they moved."""
-    followed = lookup_join(rows, moves.select("node", "label").toDF(name, "_target"), name, "left")
+    followed = lookup_join(rows, moves.select("node", "label").toDF(name, "_target"), name)
     return followed.withColumn(name, F.coalesce("_target", name)).drop("_target")

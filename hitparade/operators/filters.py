@@ -35,7 +35,7 @@ def drop_missing(df: DataFrame, subset: str | Sequence[str] | None = None) -> Da
 
 
 def missing_mask(df: DataFrame, keep: str | Sequence[str] = ()) -> DataFrame:
-    """A table of the same shape, true where a cell is missing. Columns in ``keep`` are unchanged."""
+    """A table of the same shape, true where a cell is missing; ``keep`` columns pass through."""
     keep = name_list(keep)
     require_columns(df, keep)
     return df.select(

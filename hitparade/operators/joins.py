@@ -18,13 +18,16 @@ def broadcast_if_small(df: DataFrame, n_bytes: int) -> DataFrame:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join ``rows``, most of which may share one key, to a table aggregated by that key.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle. An
     aggregate is already partitioned by its key, so a plain join would skip that shuffle and send
     the hot key to one task. Joining on the key's hash as well brings the shuffle back.
+
+    Materialize a lookup that is usually small: Spark then knows its size in advance, and if it can
+    be broadcast, does not shuffle ``rows`` at all.
     """
     keys = name_list(keys)
     key_hash = F.hash(*columns(keys))

@@ -109,13 +109,12 @@ def with_group_sums(
         )
         .where(F.col("_n_pieces") > 1)
     )
+    complete = {name: column(name) + F.zeroifnull(F.col("_elsewhere")[name]) for name in terms}
     return (
         sliced.withColumns(own)
         .join(F.broadcast(cut_groups), piece == F.col("_piece"), "left")
-        .select(
-            *columns(df.columns),
-            *((column(name) + F.zeroifnull(F.col("_elsewhere")[name])).alias(name) for name in terms),
-        )
+        .withColumns(complete)
+        .select(*columns([*df.columns, *terms]))
     )
 
 

@@ -15,6 +15,9 @@ from hitparade.operators.rolling import WINDOW_ROWS, rolling_mean
 # The users whose series are shown unless others are chosen.
 DEFAULT_USERS = ("Alice", "Bob", "Charly")
 
+# A pivot shuffles twice. Testing each point against each name shuffles once, which suits a few.
+_MAX_NAMES_WITHOUT_PIVOT = 16
+
 
 def normal_series(
     spark: SparkSession,
@@ -54,7 +57,10 @@ def select_series(
     require_unused(names, [index])
     if not names:
         return points.select(column(index)).distinct()
-    return points.groupBy(column(index)).pivot(quoted(key), names).agg(F.sum(finite(column(value))))
+    steps, reading = points.groupBy(column(index)), finite(column(value))
+    if len(names) > _MAX_NAMES_WITHOUT_PIVOT:
+        return steps.pivot(quoted(key), names).agg(F.sum(reading))
+    return steps.agg(*(F.sum(F.when(column(key) == name, reading)).alias(name) for name in names))
 
 
 def _all_names(points: DataFrame, key: str) -> list[str]:

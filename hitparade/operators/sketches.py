@@ -54,8 +54,8 @@ def approx_frequent_values(
     with under half that share is reported. ``group_rows`` is exact.
     """
     keys = name_list(keys)
-    n_candidates, n_counters = math.ceil(2 / min_share), math.ceil(8 / min_share)
-    candidates = F.call_function("approx_top_k", column(name), F.lit(n_candidates), F.lit(n_counters))
+    n_candidates, n_counters = F.lit(math.ceil(2 / min_share)), F.lit(math.ceil(8 / min_share))
+    candidates = F.call_function("approx_top_k", column(name), n_candidates, n_counters)
     return (
         drop_missing(df, [*keys, name])
         .groupBy(*columns(keys))
@@ -114,7 +114,7 @@ def sample_per_group(
     lowest = rows.groupBy(*columns(keys), lot).agg(F.min("_draw").alias("_limit"))
     limits = top_per_group(lowest, keys, "_limit", n, "_nth").where(F.col("_nth") == n)
     limits = materialize(limits.select(*columns(keys), "_limit"), "sample-limits")
-    candidates = lookup_join(rows, limits, keys, "left").where(
+    candidates = lookup_join(rows, limits, keys).where(
         F.col("_draw") <= F.coalesce("_limit", F.lit(1.0))
     )
     chosen = top_per_group(candidates, keys, ["_draw", row_id], n, "_nth")

@@ -66,7 +66,7 @@ _PRESENCE_SQL = " UNION ALL ".join(
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each data column of the chart and series tables its position, type and present values."""
+    """List position, type and present values of each data column of the chart and series tables."""
     return _of_both_tables(spark, data_dir, profile.table_profile)
 
 

@@ -42,7 +42,8 @@ STREAM_KPIS_SQL = f"SELECT count(*) AS n_messages, {TILES_SQL} FROM {_MESSAGES_S
 def stream_title_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep weekly title frequencies per chart current as entries arrive."""
     job = WeeklyTitleCounts(spark, scratch_folder(spark, "weekly-titles"))
-    return replay_table(job, tables.chart_entries(spark, data_dir).select("chart_date", "chart", "title"))
+    entries = tables.chart_entries(spark, data_dir)
+    return replay_table(job, entries.select("chart_date", "chart", "title"))
 
 
 STREAM_TITLE_COUNTS_SQL = """

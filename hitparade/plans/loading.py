@@ -31,7 +31,8 @@ WITH split AS (
     SELECT file_name, record_id, raw_text,
            [CASE WHEN field NOT IN ({_TOKENS_SQL}) THEN field END FOR field IN texts] AS fields,
            CASE WHEN is_blank THEN 'blank'
-                WHEN record_id = min(record_id) OVER (PARTITION BY file_name, is_blank) THEN 'header'
+                WHEN record_id = min(record_id) OVER (PARTITION BY file_name, is_blank)
+                    THEN 'header'
                 WHEN len(texts) > 9 THEN 'rejected'
                 ELSE 'loaded' END AS status
     FROM split

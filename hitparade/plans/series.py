@@ -20,7 +20,7 @@ def _lower_case_names(df: DataFrame) -> DataFrame:
 
 
 def normal_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a repeatable normal series per user, as long as the stored one, with its trailing mean."""
+    """Draw a repeatable normal series per user, as long as the stored one, and smooth it."""
     n_rows = tables.user_series(spark, data_dir).count()
     return _lower_case_names(series.normal_series(spark, n_rows=n_rows, smooth=True))
 

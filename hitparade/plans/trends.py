@@ -144,7 +144,8 @@ WITH songs AS (
     WHERE own.region <> other.region
     GROUP BY own.region, other.region, own.n_songs, other.n_songs
 )
-SELECT region, row_number() OVER (PARTITION BY region ORDER BY similarity DESC, other_region) AS pos,
+SELECT region,
+       row_number() OVER (PARTITION BY region ORDER BY similarity DESC, other_region) AS pos,
        other_region, n_shared, similarity
 FROM pairs QUALIFY pos <= 5
 """

@@ -42,7 +42,9 @@ def build_session(
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those ``settings`` that the session has left unset."""
     with _holders_lock:
-        held = [key for key in settings if _holders[spark, key] or spark.conf.get(key, None) is None]
+        held = [
+            key for key in settings if _holders[spark, key] or spark.conf.get(key, None) is None
+        ]
         for key in held:
             if not _holders[spark, key]:
                 spark.conf.set(key, settings[key])

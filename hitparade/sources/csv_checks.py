@@ -32,7 +32,7 @@ _TYPE_BITS = {"bigint": 1, "double": 2, "boolean": 4}
 
 
 def classify_records(records: DataFrame, n_columns: int) -> DataFrame:
-    """Add each record's ``fields`` and its ``status``. Over-long records are rejected, never cut."""
+    """Add each record's ``fields`` and ``status``. Over-long records are rejected, never cut."""
     status = (
         F.when(F.col("is_header"), HEADER)
         .when(is_blank(F.col("text")), BLANK)
@@ -72,11 +72,11 @@ def audit_records(
 
 
 def _fitting_types(field: Column) -> Column:
+    # Every numeral sorts before "A" and every flag after it, which spares most text the patterns.
     return (
-        F.when(is_bigint(field), _TYPE_BITS["bigint"] | _TYPE_BITS["double"])
-        .when(is_numeral(field), _TYPE_BITS["double"])
-        .when(is_flag(field), _TYPE_BITS["boolean"])
-        .when(field.isNotNull(), 0)
+        F.when(field >= "A", is_flag(field).cast("int") * _TYPE_BITS["boolean"])
+        .when(is_bigint(field), _TYPE_BITS["bigint"] | _TYPE_BITS["double"])
+        .otherwise(is_numeral(field).cast("int") * _TYPE_BITS["double"])
     )
 
 

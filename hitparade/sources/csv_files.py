@@ -27,7 +27,8 @@ def export_csv(df: DataFrame, folder: str) -> None:
 
     Nulls become empty fields. Text that is empty or spells a missing-value token reads back null.
     """
-    df.write.options(**_EXPORT_OPTIONS).csv(folder)
+    # With a single column, an empty or all-space field would pass for a blank line unless quoted.
+    df.write.options(**_EXPORT_OPTIONS).csv(folder, quoteAll=len(df.columns) == 1)
 
 
 def restore_files(archive: DataFrame, folder: str, subfolders: Sequence[str] = ()) -> None:
@@ -37,7 +38,8 @@ def restore_files(archive: DataFrame, folder: str, subfolders: Sequence[str] = (
     written by many tasks. The loader reads such a folder as one file.
     """
     file = [*subfolders, "file_name"]
-    in_order = archive.repartitionByRange(*file, "record_id").sortWithinPartitions(*file, "record_id")
+    order = [*file, "record_id"]
+    in_order = archive.repartitionByRange(*order).sortWithinPartitions(*order)
     in_order.select(*file, "raw_text").write.partitionBy(*file).text(folder, lineSep="\n")
 
 

@@ -203,7 +203,7 @@ def _infer_schema(records: DataFrame, missing_tokens: Collection[str]) -> Struct
 
 
 def _usable_names(header: Sequence[str]) -> list[str]:
-    """Header fields as column names: ``Unnamed: 2`` for an empty one, ``a.1`` for a second ``a``."""
+    """Header fields as names: ``Unnamed: 2`` for an empty one, ``a.1`` for a second ``a``."""
     names: dict[str, str] = {}
     for position, field in enumerate(header):
         name = stem = field or f"Unnamed: {position}"

@@ -125,11 +125,12 @@ def _splits(outline: DataFrame) -> DataFrame:
     file = F.regexp_replace(path, _PART_OF_FILE, "/file_name=$1")
     part = F.regexp_extract(path, _PART_OF_FILE, 2).try_cast("bigint")
 
-    # Files in different folders may share a name; they follow each other in the order of their paths.
+    # Files in different folders may share a name; they follow each other in path order.
     same_name = Window.partitionBy("file_name").orderBy("file", "part", *_SPLIT)
     same_file = same_name.partitionBy("file_name", "file")
     first, last = Window.unboundedPreceding, Window.unboundedFollowing
     edges_before = F.zeroifnull(F.sum("n_edges").over(same_name.rowsBetween(first, -1)))
+    edges_in_file = F.sum("n_edges").over(same_file.rowsBetween(first, last))
     starts_file = F.count("first_filled").over(same_file.rowsBetween(first, -1)) == 0
     n_lines = F.col("until_line") - F.col("from_line")
     return (
@@ -148,7 +149,7 @@ def _splits(outline: DataFrame) -> DataFrame:
             edges_before.alias("edges_before"),
             F.array("after_odd", "after_even")[edges_before % 2].alias("n_inner_lines"),
             F.when(starts_file, F.col("first_filled")).alias("header_line"),
-            (F.sum("n_edges").over(same_file.rowsBetween(first, last)) % 2 == 1).alias("is_unclosed"),
+            (edges_in_file % 2 == 1).alias("is_unclosed"),
         )
     )
 

@@ -10,11 +10,11 @@ from hitparade.operators.filters import filter_above
 from hitparade.operators.joins import lookup_join
 from hitparade.schema import CHART_UPDATES, EDITION, HIT_STREAMS, SLOT
 from hitparade.sources.stored_table import StoredTable
-from hitparade.streaming.job import StreamJob, first_deliveries
+from hitparade.streaming.job import StreamJob, first_arrivals
 
 
 class HitFeed(StreamJob):
-    """Appends each message above ``min_streams`` to a table, in the batch where it first arrives."""
+    """Appends each message above ``min_streams`` to a table in the batch of its first arrival."""
 
     def __init__(self, spark: SparkSession, folder: str, min_streams: int = HIT_STREAMS) -> None:
         super().__init__(spark, folder)
@@ -22,7 +22,7 @@ class HitFeed(StreamJob):
         self._min_streams = min_streams
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(filter_above(stream, "streams", self._min_streams))
+        return first_arrivals(filter_above(stream, "streams", self._min_streams))
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.table.append(rows, batch=batch)
@@ -52,7 +52,7 @@ class CurrentCharts(StreamJob):
         known = self.table.read().unionByName(rows)
         newest = known.groupBy("region", "chart").agg(F.max("chart_date").alias("chart_date"))
         places = (
-            lookup_join(known, newest, EDITION)
+            lookup_join(known, newest, EDITION, "inner")
             .groupBy(*SLOT)
             .agg(F.max(F.struct(*self._MESSAGE)).alias("winner"))
         )

@@ -36,7 +36,6 @@ class StreamJob(ABC):
     what ``store`` writes last.
     """
 
-    output_mode = "append"
     table: BatchLog
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -59,7 +58,7 @@ class StreamJob(ABC):
         """Start, or resume from saved progress. Keywords go to ``DataStreamWriter.trigger``."""
         writer = (
             self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/progress")
             .foreachBatch(self._store_batch)
         )
@@ -87,9 +86,20 @@ def held(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Each feed message once, however late a copy comes. The state holds only the ids."""
-    return messages.dropDuplicates(["update_id"])
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch where it first arrives, however late its copies come.
+
+    ``dropDuplicates`` would send all copies of a hot row to one task; an aggregation merges them
+    before the shuffle. A row is new while all its sightings carry the same batch time, which Spark
+    keeps the same when it replays a batch. The rows are the state, so pass only needed columns.
+    """
+    return (
+        stream.withColumn("_seen", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_seen") == F.max("_seen")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
 
 
 def add_to_totals(table: StoredTable, terms: DataFrame, keys: Sequence[str], batch: int) -> None:

@@ -32,7 +32,7 @@ def replay_table(job: StreamJob, table: DataFrame, waves: int = WAVES) -> DataFr
 
 
 def replay_csv_files(job: StreamJob, archive: DataFrame, waves: int = 2) -> DataFrame:
-    """Feed the files of a CSV archive, each whole within one wave, to a new job as scanned lines."""
+    """Feed the files of a CSV archive to a new job as scanned lines, each file in one wave."""
     files = with_row_index(archive.select("file_name").distinct(), "file_name", _WAVE)
     dealt = lookup_join(archive, files.withColumn(_WAVE, F.col(_WAVE) % waves), "file_name")
     restore_files(dealt, _waiting(job), subfolders=[_WAVE])

@@ -1,88 +1,116 @@
 """Trailing means that stay right while points arrive out of order."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from hitparade.functions.missing import finite, not_null
-from hitparade.operators.joins import lookup_join
 from hitparade.operators.ordering import with_row_index
 from hitparade.operators.rolling import WINDOW_ROWS, full_window_mean, over_trailing_rows
-from hitparade.sources.stored_table import StoredTable
+from hitparade.sources.scratch import materialize
+from hitparade.sources.stored_table import Partitioning, StoredTable
 from hitparade.streaming.job import StreamJob
 
 _CELL = ("user_name", "step")
 
+# Steps are indexed in spans of 2**10, and stored in runs of 2**20 that take turns among 64 folders.
+_SPAN_BITS = 10
+_RUN_BITS = 20
+_N_FOLDERS = 64
+
+
+def _span_start() -> Column:
+    return F.shiftleft(F.shiftright("step", _SPAN_BITS), _SPAN_BITS)
+
 
 class LiveRollingMean(StreamJob):
     """Each user's summed ``reading`` per step, and its mean over the user's last ``window`` rows.
 
     A point may come at any time and revises the means that it falls into. A user's history is too
-    long for one key of streaming state, so it lives in a table. Each batch appends new revisions
-    of the rows that it changes, and every ``compact_every`` batches the older ones are dropped.
+    long for one key of streaming state, so it lives in a table, with an index of the spans of steps
+    in which each user has rows. A batch reads only the spans around its points and appends new
+    revisions of the rows that change. Every ``compact_every`` batches, older revisions are dropped
+    from the folders in use.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, window: int = WINDOW_ROWS, compact_every: int = 16
     ) -> None:
         super().__init__(spark, folder)
+        run = F.pmod(F.shiftright("step", _RUN_BITS), F.lit(_N_FOLDERS)).cast("string")
         columns = "user_name string, step bigint, reading double, smoothed double, revision bigint"
-        self.table = StoredTable(spark, f"{folder}/revisions", columns=columns)
+        self.table = StoredTable(spark, f"{folder}/revisions", Partitioning("run", run), columns)
+        self._spans = StoredTable(spark, f"{folder}/spans", columns="user_name string, span bigint")
         self._window = window
         self._compact_every = compact_every
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(not_null(*_CELL)).select(*_CELL, finite(F.col("reading")).alias("added"))
+        points = stream.where(not_null(*_CELL))
+        return points.select(*_CELL, finite(F.col("reading")).alias("added"))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        before, added = F.max_by("reading", "revision"), F.sum("added")
-        cells = (
-            self._surroundings(rows)
-            .unionByName(rows, allowMissingColumns=True)
-            .groupBy(*_CELL)
-            .agg(
-                F.coalesce(before + added, before, added).alias("reading"),
-                F.bool_or(F.col("revision").isNull()).alias("changed"),
-            )
-        )
-        revised = over_trailing_rows(
-            with_row_index(cells, _CELL), "row_idx", self._measures, ["user_name"], self._window
-        )
-        revision = F.lit(batch).cast("bigint").alias("revision")
-        self.table.append(
-            revised.where("changed").select(*_CELL, "reading", "smoothed", revision), batch=batch
+        spans = self._numbered_spans(rows)
+        nearby = materialize(self._nearby(spans), "nearby-spans")
+        folders = self.table.partitions_of(nearby.toDF(*_CELL))
+        surroundings = (
+            self.table.read(folders)
+            .withColumn("span", _span_start())
+            .join(nearby, nearby.columns, "left_semi")
         )
+        revision = F.lit(batch).cast("bigint")
+        revised = self._revised(surroundings, rows).withColumn("revision", revision)
+        self._spans.replace(spans.select("user_name", "span"), batch=batch)
+        self.table.append(revised, batch=batch)
         if (batch + 1) % self._compact_every == 0:
-            self.table.replace(self._newest())
+            self.table.replace(self.table.rebalanced(_newest(self.table.read(folders))), folders)
 
     def result(self) -> DataFrame:
-        return self._newest().drop("revision")
-
-    def _measures(self, frame: WindowSpec) -> dict[str, Column]:
-        return {
-            "smoothed": full_window_mean(F.col("reading"), frame, self._window),
-            "changed": F.max("changed").over(frame),
-        }
-
-    def _surroundings(self, points: DataFrame) -> DataFrame:
-        """The stored rows from one window before each user's earliest new point onwards."""
-        earliest = points.groupBy("user_name").agg(F.min("step").alias("earliest"))
-        stored = lookup_join(self.table.read(), earliest, "user_name")
-        backwards = Window.partitionBy("user_name").orderBy(F.desc("step"))
-        lead_in = (
-            stored.where(F.col("step") < F.col("earliest"))
-            .withColumn("distance", F.dense_rank().over(backwards))
-            .where(F.col("distance") < self._window)
-            .drop("distance")
+        return _newest(self.table.read()).drop("revision")
+
+    def _numbered_spans(self, points: DataFrame) -> DataFrame:
+        """The index with the points' spans added and marked, numbered by user and step."""
+        touched = points.select("user_name", _span_start().alias("span"), F.lit(True))
+        spans = (
+            self._spans.read()
+            .withColumn("is_touched", F.lit(False))
+            .union(touched)
+            .groupBy("user_name", "span")
+            .agg(F.bool_or("is_touched").alias("is_touched"))
         )
-        return lead_in.union(stored.where(F.col("step") >= F.col("earliest")))
+        return with_row_index(spans, ["user_name", "span"])
+
+    def _nearby(self, spans: DataFrame) -> DataFrame:
+        """The spans around the touched ones. Each holds a row, so they cover every window."""
+        reach = self._window - 1
+        around = F.sequence(F.col("row_idx") - reach, F.col("row_idx") + reach)
+        wanted = spans.where("is_touched").select(F.explode(around).alias("row_idx"))
+        return spans.join(wanted, "row_idx", "left_semi").select("user_name", "span")
+
+    def _revised(self, stored: DataFrame, points: DataFrame) -> DataFrame:
+        """The rows that have one of the new points in their window."""
+
+        def measures(frame: WindowSpec) -> dict[str, Column]:
+            return {
+                "smoothed": full_window_mean(F.col("reading"), frame, self._window),
+                "is_revised": F.max("has_new_point").over(frame),
+            }
 
-    def _newest(self) -> DataFrame:
-        return (
-            self.table.read()
+        before, added = F.max_by("reading", "revision"), F.sum("added")
+        cells = (
+            stored.unionByName(points, allowMissingColumns=True)
             .groupBy(*_CELL)
             .agg(
-                F.max_by("reading", "revision").alias("reading"),
-                F.max_by("smoothed", "revision").alias("smoothed"),
-                F.max("revision").alias("revision"),
+                F.coalesce(before + added, before, added).alias("reading"),
+                F.bool_or(F.col("revision").isNull()).alias("has_new_point"),
             )
         )
+        numbered = with_row_index(cells, _CELL)
+        smoothed = over_trailing_rows(numbered, "row_idx", measures, ["user_name"], self._window)
+        return smoothed.where("is_revised").select(*_CELL, "reading", "smoothed")
+
+
+def _newest(revisions: DataFrame) -> DataFrame:
+    return revisions.groupBy(*_CELL).agg(
+        F.max_by("reading", "revision").alias("reading"),
+        F.max_by("smoothed", "revision").alias("smoothed"),
+        F.max("revision").alias("revision"),
+    )

@@ -10,19 +10,15 @@ from hitparade.functions.missing import not_null
 from hitparade.operators.profile import missing_by_group
 from hitparade.schema import CHART_UPDATES, DATA_COLUMNS
 from hitparade.sources.stored_table import StoredTable
-from hitparade.streaming.job import StreamJob, add_to_totals, first_deliveries, held
+from hitparade.streaming.job import StreamJob, add_to_totals, first_arrivals, held
 
 
 class LiveTiles(StreamJob):
     """The dashboard's exact tiles over the feed, and its number of distinct messages.
 
-    The state has one key per message id, title, artist and region. It is built by an aggregation,
-    which unlike ``dropDuplicates`` merges the rows of a hot value before the shuffle. A key is new
-    in the batch whose time it was first seen at, and only new keys are added to the tiles.
+    A message id, title, artist or region adds 1 to its tile in the batch where it first arrives.
     """
 
-    output_mode = "update"
-
     _COUNTED = {"n_messages": "message", "songs": "title", "artists": "artist", "regions": "region"}
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -31,16 +27,12 @@ class LiveTiles(StreamJob):
         self.table = StoredTable(spark, f"{folder}/tiles", columns=columns)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
+        streams_of_message = F.when(F.col("tile") == "n_messages", F.col("streams"))
+        return first_arrivals(
             stream.withColumn("message", F.col("update_id").cast("string"))
-            .select("streams", F.current_timestamp().alias("seen"), counted_values(**self._COUNTED))
+            .select("streams", counted_values(**self._COUNTED))
             .where(not_null("value"))
-            .groupBy("tile", "value")
-            .agg(
-                (F.min("seen") == F.max("seen")).alias("is_new"),
-                F.max(F.when(F.col("tile") == "n_messages", F.col("streams"))).alias("streams"),
-            )
-            .where("is_new")
+            .withColumn("streams", streams_of_message)
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
@@ -91,16 +83,21 @@ class DailyTotals(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, max_delay_days: int = 7) -> None:
         super().__init__(spark, folder)
-        columns = "region string, chart_date date, n_on_time bigint, n_late bigint, total_streams bigint"
+        columns = (
+            "region string, chart_date date, n_on_time bigint, n_late bigint, total_streams bigint"
+        )
         self.table = StoredTable(spark, f"{folder}/totals", columns=columns)
         self._late = StoredTable(spark, f"{folder}/late", columns=CHART_UPDATES)
         self._max_delay_days = max_delay_days
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(stream.where(not_null(*self._DAY)))
+        is_late = F.datediff(utc_date("sent_at"), "chart_date") > self._max_delay_days
+        late_message = F.when(is_late, F.struct(*CHART_UPDATES.names)).alias("late_message")
+        dated = stream.where(not_null(*self._DAY))
+        return first_arrivals(dated.select("update_id", *self._DAY, "streams", late_message))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        late = F.datediff(utc_date("sent_at"), "chart_date") > self._max_delay_days
+        late = not_null("late_message")
         terms = rows.select(
             *self._DAY,
             (~late).cast("bigint").alias("n_on_time"),
@@ -108,7 +105,7 @@ class DailyTotals(StreamJob):
             F.when(~late, F.col("streams")).alias("total_streams"),
         )
         with held(rows):
-            self._late.append(rows.where(late), batch=batch)
+            self._late.append(rows.where(late).select("late_message.*"), batch=batch)
             add_to_totals(self.table, terms, self._DAY, batch)
 
     def result(self) -> DataFrame:
@@ -128,7 +125,9 @@ class MissingMonitor(StreamJob):
         self.table = StoredTable(spark, f"{folder}/report", columns=columns)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(stream).select(utc_date("sent_at").alias("sent_date"), *DATA_COLUMNS)
+        marks = (F.when(not_null(name), True).alias(name) for name in DATA_COLUMNS)
+        messages = stream.select("update_id", utc_date("sent_at").alias("sent_date"), *marks)
+        return first_arrivals(messages).drop("update_id")
 
     def store(self, rows: DataFrame, batch: int) -> None:
         terms = (

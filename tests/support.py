@@ -5,12 +5,15 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, timedelta
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from hitparade.sources.filesystem import FileSystem
+
 TABLES = ("chart_entries", "chart_updates", "chart_csv", "user_series", "series_points")
 
 
@@ -77,3 +80,21 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+class Outage(Exception):
+    """A failure that a test has brought about."""
+
+
+@contextmanager
+def outage_at(table_name: str) -> Iterator[None]:
+    """Make the stored table in a folder of that name fail after it has written its data files."""
+    create_text = FileSystem.create_text
+
+    def failing(files: FileSystem, path: str, text: str) -> None:
+        if f"/{table_name}/versions/" in path:
+            raise Outage(path)
+        create_text(files, path, text)
+
+    with patch.object(FileSystem, "create_text", failing):
+        yield
