@@ -18,6 +18,7 @@ SortKeys = str | Sequence[str | Column]
 
 _SLICE = "_slice"
 _RANK = "_rank"
+_RUN = "_run"
 
 # monotonically_increasing_id() keeps the row's number within its partition in the low 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
@@ -63,6 +64,26 @@ def with_row_index(
     return sliced.select((slice_start + column(name)).alias(name), *columns(df.columns))
 
 
+def with_row_index_by_runs(
+    df: DataFrame, run: Column, order_by: SortKeys, name: str = "row_idx"
+) -> DataFrame:
+    """Number the rows from 0 by ``run``, and within a run in the given order.
+
+    For a stored table whose runs are known to be small enough for a task. They serve as slices,
+    so unlike in ``with_row_index`` the rows are neither sampled nor stored again.
+    """
+    require_unused(df.columns, [name])
+    sliced = df.withColumn(_RUN, run)
+    runs = with_group_sums(sliced.groupBy(_RUN).count(), [], _RUN, {"end": F.col("count")})
+    starts = runs.select(_RUN, (F.col("end") - F.col("count")).alias("_start"))
+    in_run = Window.partitionBy(_RUN).orderBy(*_sort_columns(order_by))
+    return (
+        sliced.withColumn(_RANK, F.row_number().over(in_run))
+        .join(starts, _RUN, "left")
+        .select((F.col("_start") + F.col(_RANK) - 1).alias(name), *columns(df.columns))
+    )
+
+
 def with_group_sums(
     df: DataFrame,
     keys: str | Sequence[str],

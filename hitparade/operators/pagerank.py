@@ -7,8 +7,6 @@ Nodes without partners spread their score evenly, which only rescales the soluti
 Such nodes weigh 1 and the others 1 / (1 - damping) on average, so the scale is known beforehand.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,13 +14,16 @@ from hitparade.operators.joins import lookup_join
 from hitparade.operators.partners import PartnerGraph
 from hitparade.sources.scratch import materialize
 
-_STEPS_PER_CHECK = 5
+_STEPS_PER_CHECK = 4
+
+# Far more than any graph needs: at the usual damping, each step nearly halves the error.
+_MAX_STEPS = 400
 
 
-def pagerank(graph: PartnerGraph, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
+def pagerank(graph: PartnerGraph, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Each ``node`` with its ``score``, within a relative ``tolerance``. The scores sum to 1."""
-    if not 0 < damping < 1 or tolerance < 1e-7:
-        raise ValueError("damping must lie between 0 and 1, and tolerance be at least 1e-7")
+    if not 0 < damping < 1:
+        raise ValueError(f"damping must lie between 0 and 1, not at {damping}")
     nodes = materialize(graph.nodes, "nodes")
     is_linked = F.col("n_partners") > 0
     n_linked, n_alone = nodes.agg(F.count_if(is_linked), F.count_if(~is_linked)).first()
@@ -46,20 +47,35 @@ def pagerank(graph: PartnerGraph, damping: float = 0.85, tolerance: float = 5e-4
 def _solve(
     state: DataFrame, gives: DataFrame, takes: DataFrame, damping: float, tolerance: float
 ) -> DataFrame:
-    """Iterate until no weight misses its equation by more than ``tolerance``.
+    """Iterate until the weights are accurate.
 
-    The system's inverse has no negative entry, so that bounds every weight's relative error.
-    Partnership is mutual, so its eigenvalues are real, and Chebyshev extrapolation cuts the number
-    of steps to about a quarter.
+    Partnership is mutual, so the system's eigenvalues are real, and Chebyshev extrapolation cuts
+    the number of steps to about a quarter.
     """
     factor = 1.0
-    for step in count(1):
+    for step in range(1, _MAX_STEPS + 1):
         state = _step(state, gives, takes, damping, factor)
         factor = 1 / (1 - damping**2 * factor / (2 if step == 1 else 4))
         if step % _STEPS_PER_CHECK == 0:
             state = materialize(state, "pagerank")
-            if state.where(F.abs("previous_miss") > tolerance).isEmpty():
+            if _is_accurate(state, damping, tolerance):
                 return state.select("id", F.col("previous").alias("weight"))
+    raise ArithmeticError(f"PageRank did not get within {tolerance} in {_MAX_STEPS} steps")
+
+
+def _is_accurate(state: DataFrame, damping: float, tolerance: float) -> bool:
+    """Whether every ``previous`` weight is provably within a relative ``tolerance``.
+
+    The system's inverse has no negative entry. So if no weight misses its equation by more than
+    a + b * n_partners, none is off by more than a * weight + b * n_partners / (1 - damping).
+    Each term gets just under half of the tolerance.
+    """
+    allowance = tolerance / (2 + tolerance)
+    n_partners = F.col("n_partners")
+    miss_per_partner = F.max((F.abs("previous_miss") - allowance) / n_partners)
+    partners_per_weight = F.max(n_partners / F.greatest("previous", F.lit(1.0)))
+    error = F.zeroifnull(miss_per_partner * partners_per_weight / (1 - damping))
+    return state.agg(error).first()[0] <= allowance
 
 
 def _step(

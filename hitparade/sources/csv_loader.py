@@ -17,7 +17,7 @@ from hitparade.functions.csv_fields import (
     split_fields,
     typed_value,
 )
-from hitparade.operators.ordering import with_row_index
+from hitparade.operators.ordering import with_row_index_by_runs
 from hitparade.schema import CHART_CSV
 from hitparade.sources.csv_checks import HEADER, LOADED, REJECTED, classify_records, infer_types
 from hitparade.sources.csv_records import (
@@ -97,7 +97,9 @@ class CsvTable:
 
     def indexed_rows(self, name: str = "row_idx") -> DataFrame:
         """The rows numbered from 0 in file order, over all files together."""
-        return with_row_index(self.ordered_rows(), FILE_ORDER, name).drop(*FILE_ORDER)
+        # A compressed file is a single split of any size, so runs also end every 2**20 lines.
+        run = F.struct("_file_name", "_split_no", F.shiftright("_line_id", 20))
+        return with_row_index_by_runs(self.ordered_rows(), run, "_line_id", name).drop(*FILE_ORDER)
 
     def rows_with_file_name(self) -> DataFrame:
         """The rows, each after the ``file_name`` that it came from."""

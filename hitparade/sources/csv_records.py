@@ -137,6 +137,8 @@ def _splits(outline: DataFrame) -> DataFrame:
         outline.groupBy(*_SPLIT)
         .agg(
             F.max("edge_no").alias("n_edges"),
+            F.min("first").alias("first_line"),
+            F.max("last").alias("last_line"),
             F.min("first_filled").alias("first_filled"),
             F.sum(n_lines * (F.col("edge_no") % 2)).alias("after_odd"),
             F.sum(n_lines * (1 - F.col("edge_no") % 2)).alias("after_even"),
@@ -144,6 +146,8 @@ def _splits(outline: DataFrame) -> DataFrame:
         .withColumns({"file_name": _file_name(path), "file": file, "part": part})
         .select(
             *_SPLIT,
+            "first_line",
+            "last_line",
             "file_name",
             F.row_number().over(same_name).alias("split_no"),
             edges_before.alias("edges_before"),
@@ -169,11 +173,12 @@ def _file_name(path: Column) -> Column:
 
 
 def _locate(lines: DataFrame, splits: DataFrame) -> DataFrame:
-    """Give each line its position. A split that the first scan did not see fails the load."""
+    """Give each line its position. A line that the first scan saw elsewhere fails the load."""
+    as_before = F.col("line_id").between(F.col("first_line"), F.col("last_line"))
     recut = F.raise_error("the CSV files were split differently in two scans of one load")
     return (
         lines.join(splits, _SPLIT, "left")
-        .withColumn("file_name", F.coalesce("file_name", recut))
+        .withColumn("file_name", F.when(as_before, F.col("file_name")).otherwise(recut))
         .select(*POSITION, "header_line", "text")
     )
 

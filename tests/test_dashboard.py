@@ -36,6 +36,19 @@ def test_all_roles_share_one_load_until_a_refresh(spark, tmp_path):
         assert board.page(str(tmp_path), "user").first() == (2, 1, 1, 30)
 
 
+def test_lost_blocks_are_rebuilt_from_the_files_of_the_first_load(spark, tmp_path):
+    (tmp_path / "first.txt").write_text("one line")
+    with TableCache(spark, lambda session, path: session.read.text(path)) as cache:
+        assert cache.get(str(tmp_path)).count() == 1
+        (tmp_path / "second.txt").write_text("another")
+        context = spark.sparkContext._jsc
+        for cached in context.getPersistentRDDs():
+            context.env().blockManager().master().removeRdd(cached, True)
+        assert cache.get(str(tmp_path)).count() == 1
+        cache.refresh(str(tmp_path))
+        assert cache.get(str(tmp_path)).count() == 2
+
+
 def test_a_refresh_drops_only_its_own_table_and_leaving_drops_all(spark, tmp_path):
     one, other = str(tmp_path / "one"), str(tmp_path / "other")
     loader = Mock(side_effect=lambda session, path: session.range(len(path)))
