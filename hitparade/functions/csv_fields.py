@@ -33,9 +33,14 @@ MISSING_TOKENS = (
     "null",
 )
 
-# A quoted or bare field with the comma after it; group 1 is the field without its outer quotes.
 # The quantifiers are possessive, so a field of any length is matched without backtracking.
-_FIELD = r'"?((?<=")[^"]*+(?:""[^"]*+)*+(?=",)|(?<!")[^,]*+)"?,'
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+
+# A quoted or bare field with the comma after it; group 1 is the field without its outer quotes.
+_FIELD = rf'"?((?<="){_QUOTED_TEXT}(?=",)|(?<!")[^,]*+)"?,'
+
+# Whole fields, and then a quoted one that the line does not close.
+_OPEN_ENDED = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
 
 _INTEGER = r"\A *+[+-]?+\d++ *+\z"
 _NUMERAL = r"\A *+([+-]?+)(?=\.?\d)(\d*+)\.?+(\d*+)(?:[eE]([+-]?+\d++))?+ *+\z"
@@ -50,11 +55,16 @@ def is_blank(record: Column) -> Column:
 
 
 def has_odd_quotes(line: Column) -> Column:
-    """True for a line that opens a quoted field it does not close, or closes an earlier one."""
+    """True for a line with an odd number of quotes."""
     n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"'), F.lit("")))
     return line.contains('"') & (n_quotes % 2 == 1)
 
 
+def is_open_ended(line: Column) -> Column:
+    """True for a line that, read as the start of a record, ends inside a quoted field."""
+    return line.rlike(_OPEN_ENDED)
+
+
 def split_fields(record: Column) -> Column:
     """All fields of a record, unquoted, as an array. A backslash is an ordinary character."""
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
@@ -66,10 +76,11 @@ def split_fields(record: Column) -> Column:
     )
 
 
-def field_at(fields: Column, position: int, missing_tokens: Collection[str]) -> Column:
-    """The field at a 0-based position; null if the record is too short or the field is missing."""
-    field = F.get(fields, position)
-    return F.when(~field.isin(*missing_tokens), field) if missing_tokens else field
+def present_fields(fields: Column, n_columns: int, missing_tokens: Collection[str]) -> list[Column]:
+    """One expression per column: its field, or null if that is missing or the record too short."""
+    tokens = [F.lit(token) for token in missing_tokens]
+    padded = (F.get(fields, position) for position in range(n_columns))
+    return [F.when(~field.isin(tokens), field) for field in padded]
 
 
 def is_bigint(field: Column) -> Column:

@@ -13,11 +13,11 @@ from pyspark.sql.types import StringType, StructType
 
 from hitparade.functions.csv_fields import (
     MISSING_TOKENS,
-    field_at,
     is_bigint,
     is_blank,
     is_flag,
     is_numeral,
+    present_fields,
     split_fields,
     typed_value,
 )
@@ -51,11 +51,12 @@ def audit_records(
     fit its column's type.
     """
     status = F.col("status")
-    misfits = []
-    for position, declared in enumerate(schema):
-        if not isinstance(declared.dataType, StringType):
-            field = field_at(F.col("fields"), position, missing_tokens)
-            misfits.append(field.isNotNull() & typed_value(field, declared.dataType).isNull())
+    fields = present_fields(F.col("fields"), len(schema), missing_tokens)
+    misfits = [
+        field.isNotNull() & typed_value(field, declared.dataType).isNull()
+        for field, declared in zip(fields, schema, strict=True)
+        if not isinstance(declared.dataType, StringType)
+    ]
     return (
         classify_records(records, len(schema))
         .withColumn("is_ill_typed", reduce(or_, misfits, F.lit(False)))
@@ -98,17 +99,16 @@ def infer_types(
     ``dtype`` is the first of bigint, double, boolean and string that fits every present field.
     Dates stay text, and a column without any value is double.
     """
-    verdicts = []
-    for position, name in enumerate(names):
-        field = field_at(F.col("fields"), position, missing_tokens)
-        verdicts.append(
-            F.struct(
-                F.lit(position).cast("bigint").alias("ordinal"),
-                F.lit(name).alias("column_name"),
-                _preferred_type(F.bit_and(_fitting_types(field))).alias("dtype"),
-                F.count(field).alias("n_present"),
-            )
+    fields = present_fields(F.col("fields"), len(names), missing_tokens)
+    verdicts = [
+        F.struct(
+            F.lit(position).cast("bigint").alias("ordinal"),
+            F.lit(names[position]).alias("column_name"),
+            _preferred_type(F.bit_and(_fitting_types(field))).alias("dtype"),
+            F.count(field).alias("n_present"),
         )
+        for position, field in enumerate(fields)
+    ]
 
     # A filter on the status would be pushed below the splitting, and so split each record twice.
     loaded_fields = F.when(F.col("status") == LOADED, F.col("fields"))

@@ -40,7 +40,11 @@ def restore_files(archive: DataFrame, folder: str, subfolders: Sequence[str] = (
     file = [*subfolders, "file_name"]
     order = [*file, "record_id"]
     in_order = archive.repartitionByRange(*order).sortWithinPartitions(*order)
-    in_order.select(*file, "raw_text").write.partitionBy(*file).text(folder, lineSep="\n")
+
+    # Readers drop a byte order mark from the start of a part; a blank line before it protects it.
+    text = F.col("raw_text")
+    text = F.when(text.startswith("\ufeff"), F.concat(F.lit("\n"), text)).otherwise(text)
+    in_order.select(*file, text.alias("text")).write.partitionBy(*file).text(folder, lineSep="\n")
 
 
 def archived_records(archive: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql.types import DataType, IntegerType, LongType, StringType, Struc
 from hitparade.functions.columns import require_unused
 from hitparade.functions.csv_fields import (
     MISSING_TOKENS,
-    field_at,
     is_blank,
+    present_fields,
     split_fields,
     typed_value,
 )
@@ -54,14 +54,12 @@ class CsvFormat:
 
     ``schema`` gives the columns by position; without one they are named by the first file's header
     and typed by inference, at the cost of another pass. With ``strict``, an over-long record fails
-    the load instead of going to the quarantine. Switch ``multiline`` off for files that have no
-    line breaks in fields but may have stray quotes.
+    the load instead of going to the quarantine.
     """
 
     schema: StructType | None = None
     missing_tokens: Collection[str] = MISSING_TOKENS
     strict: bool = False
-    multiline: bool = True
 
 
 class CsvTable:
@@ -151,17 +149,17 @@ def load_charts(
     return load_csv(spark, folder, CsvFormat(schema, missing_tokens, strict), target)
 
 
-def read_records(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The raw records of CSV files, as the load audit and type inference take them."""
     with fixed_splits(spark):
-        return materialize(find_records(scan_lines(spark.read, path), multiline), "csv-records")
+        return materialize(find_records(scan_lines(spark.read, path)), "csv-records")
 
 
 @contextmanager
 def _parsed(lines: DataFrame, csv_format: CsvFormat) -> Iterator[DataFrame]:
     """The typed records of scanned files, which must be written within the block."""
     with fixed_splits(lines.sparkSession):
-        records = find_records(lines, csv_format.multiline)
+        records = find_records(lines)
         schema = csv_format.schema or _infer_schema(records, csv_format.missing_tokens)
         require_unused(schema.names, [*_BOOKKEEPING.names, _STATUS_FOLDER])
         records = classify_records(records.where(~is_blank(F.col("text"))), len(schema))
@@ -177,10 +175,8 @@ def _fail_on_rejected(records: DataFrame) -> None:
 
 
 def _typed(records: DataFrame, schema: StructType, missing_tokens: Collection[str]) -> DataFrame:
-    fields = {
-        f"field{position}": field_at(F.col("fields"), position, missing_tokens)
-        for position in range(len(schema))
-    }
+    present = present_fields(F.col("fields"), len(schema), missing_tokens)
+    fields = {f"field{position}": field for position, field in enumerate(present)}
     return records.withColumns(fields).select(
         *(
             typed_value(F.col(field), declared.dataType).alias(declared.name)

@@ -1,10 +1,10 @@
 """Find the records of CSV files, reading even a single huge file in parallel.
 
 A quoted field may hold line breaks. Spark's ``multiLine`` mode copes by giving each file to one
-task. Here files are read as splittable lines instead. In well-formed CSV, a record of several lines
-opens and closes with a line that has an odd number of quotes (an edge), so counting the edges
-before a line tells whether it lies inside such a record. Only the lines of these records are
-shuffled; every other line is a record as it stands and stays in the task that read it.
+task. Here files are read as splittable lines instead. A record of several lines opens and closes
+with a line that has an odd number of quotes (an edge), so the edges before a line tell whether it
+lies inside such a record. A first scan finds the edges. Only they and the lines inside records are
+shuffled; every other line is a record as it stands, and stays in the task that reads it.
 
 A file is either an ordinary file, or a folder ``file_name=<name>`` whose parts are consecutive
 pieces of it, which is how Spark writes one file with many tasks.
@@ -12,11 +12,11 @@ pieces of it, which is how Spark writes one file with many tasks.
 
 from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from hitparade.functions.csv_fields import has_odd_quotes, is_blank
+from hitparade.functions.csv_fields import has_odd_quotes, is_blank, is_open_ended
 from hitparade.operators.joins import broadcast_if_small
 from hitparade.session import default_settings
 from hitparade.sources.scratch import checkpoint
@@ -24,6 +24,7 @@ from hitparade.sources.scratch import checkpoint
 # Where a record stands: sorting by these gives file order over all files.
 POSITION = ("file_name", "split_no", "line_id")
 
+_LINE = (*POSITION, "header_line", "text")
 _SPLIT = ["path", "split_start"]
 _PART_OF_FILE = r"/file_name=([^/]*)/part-(\d+)[^/]*\z"
 _EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -52,17 +53,17 @@ def fixed_splits(spark: SparkSession) -> AbstractContextManager[None]:
     return default_settings(spark, {"spark.sql.files.minPartitionNum": cores})
 
 
-def find_records(lines: DataFrame, multiline: bool = True) -> DataFrame:
+def find_records(lines: DataFrame) -> DataFrame:
     """Turn the result of ``scan_lines`` into records; call and use this within ``fixed_splits``.
 
     Gives the ``POSITION`` columns, ``text`` without the line end, and ``is_header``, which marks
-    each file's first record that is not blank. Without ``multiline`` every line is a record, and
-    a stray quote is an ordinary character.
+    each file's first record that is not blank.
     """
-    lines = lines.withColumn("line_id", F.monotonically_increasing_id())
-    is_edge = has_odd_quotes(F.col("text")) if multiline else F.lit(False)
-    outline = checkpoint(_outline(lines, is_edge))
-    splits = checkpoint(_splits(outline))
+    lines = lines.withColumns(
+        {"line_id": F.monotonically_increasing_id(), "is_edge": has_odd_quotes(F.col("text"))}
+    )
+    outline = checkpoint(_outline(lines))
+    splits = checkpoint(_chain_splits(_summarize_splits(outline)))
     split_bytes, n_inner_lines, unclosed = splits.agg(
         F.zeroifnull(F.sum(2 * F.octet_length("path") + _ROW_BYTES)),
         F.sum("n_inner_lines"),
@@ -72,17 +73,18 @@ def find_records(lines: DataFrame, multiline: bool = True) -> DataFrame:
         raise MalformedCsvError(f"{unclosed} ends inside a quoted field")
     splits = broadcast_if_small(splits, split_bytes)
 
-    located = _locate(lines, splits)
-    stretches = outline.join(splits, _SPLIT).withColumn(
-        "n_edges", F.col("edges_before") + F.col("edge_no")
+    # A record that has edges is known by the number of its first one.
+    record = F.col("edges_before") + F.col("edge_no")
+    marks = outline.join(splits, _SPLIT).withColumn("record", record)
+    pieces = marks.where(F.col("edge_no") > 0).select(
+        *_LINE, (record - _closes(F.col("starts_inside"))).alias("record")
     )
-    single_lines = located.where(~is_edge)
-    pieces = stretches.where(F.col("edge_no") > 0).select(*located.columns, "n_edges")
+    other_lines = _locate(lines.where(~F.col("is_edge")), splits)
     if n_inner_lines:
-        inner = broadcast_if_small(_inner_lines(stretches), n_inner_lines * _ROW_BYTES)
-        single_lines = single_lines.join(inner, "line_id", "left_anti")
-        pieces = pieces.unionByName(located.join(inner, "line_id"))
-    return single_lines.unionByName(_join_pieces(pieces)).select(
+        inner = broadcast_if_small(_inner_lines(marks), n_inner_lines * _ROW_BYTES)
+        pieces = pieces.unionByName(other_lines.join(inner, "line_id"))
+        other_lines = other_lines.join(inner, "line_id", "left_anti")
+    return other_lines.unionByName(_join_pieces(pieces)).select(
         *POSITION,
         _without_carriage_return(F.col("text")).alias("text"),
         F.col("line_id").eqNullSafe(F.col("header_line")).alias("is_header"),
@@ -93,68 +95,88 @@ def _without_carriage_return(text: Column) -> Column:
     return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
-def _outline(lines: DataFrame, is_edge: Column) -> DataFrame:
-    """Each split's start (``edge_no`` 0) and edges, with the stretch of other lines after each.
+def _outline(lines: DataFrame) -> DataFrame:
+    """The marks of each split: its start (``edge_no`` 0) and its edges, numbered from 1.
 
-    A split's other lines collapse into its start row before anything is shuffled.
+    Each comes with the stretch of other lines after it. Those lines collapse into the start mark
+    before anything is shuffled. An edge that cannot open a record is a ``reset``: it closes one or
+    merely has a stray quote, so the lines after it are outside whatever came before.
     """
-    line, text = F.col("line_id"), F.col("text")
+    line, text, is_edge = F.col("line_id"), F.col("text"), F.col("is_edge")
     filled_line = F.when(~is_blank(_without_carriage_return(text)), line)
     in_split = Window.partitionBy(*_SPLIT).orderBy(line.asc_nulls_first())
     whole_split = in_split.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    split_end = F.max("last").over(whole_split) + 1
     return (
-        lines.withColumn("is_edge", is_edge)
-        .groupBy(*_SPLIT, F.when(F.col("is_edge"), line), F.when(F.col("is_edge"), text))
+        lines.groupBy(*_SPLIT, F.when(is_edge, line), F.when(is_edge, text))
         .agg(F.min(line), F.max(line), F.min(filled_line))
         .toDF(*_SPLIT, "line_id", "text", "first", "last", "first_filled")
         .withColumns(
             {
                 "edge_no": F.count(line).over(in_split),
                 "from_line": F.coalesce(line + 1, F.min("first").over(whole_split)),
-                "until_line": F.coalesce(
-                    F.lead(line).over(in_split), F.max("last").over(whole_split) + 1
-                ),
+                "until_line": F.coalesce(F.lead(line).over(in_split), split_end),
             }
         )
+        .withColumn("reset", F.when(~is_open_ended(text), F.col("edge_no")))
+        .withColumn("last_reset", F.max("reset").over(_earlier(in_split)))
     )
 
 
-def _splits(outline: DataFrame) -> DataFrame:
-    """One row per split: its place in file order, the edges before it, and any header in it."""
+def _earlier(order: WindowSpec) -> WindowSpec:
+    return order.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _closes(starts_inside: Column) -> Column:
+    """1 for an edge that closes a record, else 0. After a reset, edges open and close in turn."""
+    return F.pmod(F.col("edge_no") - F.coalesce("last_reset", -starts_inside) - 1, F.lit(2))
+
+
+def _n_inner_lines(starts_inside: Column) -> Column:
+    """The length of the stretch after a mark if it lies inside a record, else 0."""
+    is_inside = F.col("reset").isNull() & (_closes(starts_inside) == 0)
+    return F.when(is_inside, F.col("until_line") - F.col("from_line")).otherwise(0)
+
+
+def _summarize_splits(outline: DataFrame) -> DataFrame:
+    """One row per split, with its inner lines both for a start outside and inside a record."""
     path = F.col("path")
-    file = F.regexp_replace(path, _PART_OF_FILE, "/file_name=$1")
-    part = F.regexp_extract(path, _PART_OF_FILE, 2).try_cast("bigint")
+    return outline.groupBy(*_SPLIT).agg(
+        _file_name(path).alias("file_name"),
+        F.regexp_replace(path, _PART_OF_FILE, "/file_name=$1").alias("file"),
+        F.regexp_extract(path, _PART_OF_FILE, 2).try_cast("bigint").alias("part"),
+        F.min("first").alias("first_line"),
+        F.max("last").alias("last_line"),
+        F.min("first_filled").alias("first_filled"),
+        F.max("edge_no").alias("n_edges"),
+        F.max("reset").alias("reset"),
+        F.array(*(F.sum(_n_inner_lines(F.lit(start))) for start in (0, 1))).alias("inner_by_start"),
+    )
+
 
+def _chain_splits(splits: DataFrame) -> DataFrame:
+    """Order each file's splits, and settle which start inside a record or hold the header."""
     # Files in different folders may share a name; they follow each other in path order.
     same_name = Window.partitionBy("file_name").orderBy("file", "part", *_SPLIT)
     same_file = same_name.partitionBy("file_name", "file")
-    first, last = Window.unboundedPreceding, Window.unboundedFollowing
-    edges_before = F.zeroifnull(F.sum("n_edges").over(same_name.rowsBetween(first, -1)))
-    edges_in_file = F.sum("n_edges").over(same_file.rowsBetween(first, last))
-    starts_file = F.count("first_filled").over(same_file.rowsBetween(first, -1)) == 0
-    n_lines = F.col("until_line") - F.col("from_line")
-    return (
-        outline.groupBy(*_SPLIT)
-        .agg(
-            F.max("edge_no").alias("n_edges"),
-            F.min("first").alias("first_line"),
-            F.max("last").alias("last_line"),
-            F.min("first_filled").alias("first_filled"),
-            F.sum(n_lines * (F.col("edge_no") % 2)).alias("after_odd"),
-            F.sum(n_lines * (1 - F.col("edge_no") % 2)).alias("after_even"),
-        )
-        .withColumns({"file_name": _file_name(path), "file": file, "part": part})
-        .select(
-            *_SPLIT,
-            "first_line",
-            "last_line",
-            "file_name",
-            F.row_number().over(same_name).alias("split_no"),
-            edges_before.alias("edges_before"),
-            F.array("after_odd", "after_even")[edges_before % 2].alias("n_inner_lines"),
-            F.when(starts_file, F.col("first_filled")).alias("header_line"),
-            (edges_in_file % 2 == 1).alias("is_unclosed"),
-        )
+    starts_file = F.count("first_filled").over(_earlier(same_file)) == 0
+    ends_file = F.lead("path").over(same_file).isNull()
+    edges_before = F.col("edges_before")
+    last_reset = F.max(edges_before + F.col("reset"))
+    starts_inside = (edges_before - F.zeroifnull(last_reset.over(_earlier(same_name)))) % 2
+    ends_inside = (edges_before + F.col("n_edges") - F.zeroifnull(last_reset.over(same_name))) % 2
+    edges_so_far = F.zeroifnull(F.sum("n_edges").over(_earlier(same_name)))
+    return splits.withColumn("edges_before", edges_so_far).select(
+        *_SPLIT,
+        "file_name",
+        "first_line",
+        "last_line",
+        "edges_before",
+        F.row_number().over(same_name).alias("split_no"),
+        starts_inside.alias("starts_inside"),
+        F.col("inner_by_start")[starts_inside].alias("n_inner_lines"),
+        F.when(starts_file, F.col("first_filled")).alias("header_line"),
+        (ends_file & (ends_inside == 1)).alias("is_unclosed"),
     )
 
 
@@ -179,22 +201,22 @@ def _locate(lines: DataFrame, splits: DataFrame) -> DataFrame:
     return (
         lines.join(splits, _SPLIT, "left")
         .withColumn("file_name", F.when(as_before, F.col("file_name")).otherwise(recut))
-        .select(*POSITION, "header_line", "text")
+        .select(*_LINE)
     )
 
 
-def _inner_lines(stretches: DataFrame) -> DataFrame:
-    """The lines that follow an odd number of edges, and so lie inside a record."""
-    inside = (F.col("n_edges") % 2 == 1) & (F.col("from_line") < F.col("until_line"))
+def _inner_lines(marks: DataFrame) -> DataFrame:
+    """The ``line_id`` and ``record`` of every line between an opening and a closing edge."""
     line_ids = F.sequence("from_line", F.col("until_line") - 1)
-    return stretches.where(inside).select("n_edges", F.explode(line_ids).alias("line_id"))
+    inside = marks.where(_n_inner_lines(F.col("starts_inside")) > 0)
+    return inside.select("record", F.explode(line_ids).alias("line_id"))
 
 
 def _join_pieces(pieces: DataFrame) -> DataFrame:
     """Put the lines of each record together, at the position of its first line."""
     place = ("split_no", "line_id", "header_line")
     return (
-        pieces.groupBy("file_name", F.shiftright(F.col("n_edges") + 1, 1))
+        pieces.groupBy("file_name", "record")
         .agg(F.sort_array(F.collect_list(F.struct(*place, "text"))).alias("lines"))
         .select(
             "file_name",

@@ -21,7 +21,7 @@ TEXTS = [
     " STAR\tBOY",
     "star  boy",
     "Été",
-    "été",
+    "e\u0301te\u0301",
     "",
     " ",
     "NA",

@@ -10,8 +10,9 @@ from pyspark.sql.types import StructType
 
 from hitparade.operators import joins
 from hitparade.plans import loading
+from hitparade.schema import CSV_ARCHIVE
 from hitparade.sources.csv_checks import audit_records, infer_types
-from hitparade.sources.csv_files import export_csv
+from hitparade.sources.csv_files import export_csv, restore_files
 from hitparade.sources.csv_loader import CsvFormat, CsvTable, load_csv, read_records
 from hitparade.sources.csv_records import MalformedCsvError, find_records, scan_lines
 from tests.awkward import csv_record
@@ -124,7 +125,7 @@ def test_missing_tokens_can_be_replaced(spark, tmp_path):
 
 def test_windows_files_compressed_files_and_equal_names_in_subfolders(spark, tmp_path):
     files = {
-        "1/a.csv": '﻿name,n\r\n\r\n"x\r\ny",1\r\nz,2\r\n',
+        "1/a.csv": '\ufeffname,n\r\n\r\n"x\r\ny",1\r\nz,2\r\n',
         "2/a.csv": 'name,n\n"p\nq",3',
         "b.csv.gz": gzip.compress(b"name,n\npacked,4\n"),
     }
@@ -133,12 +134,30 @@ def test_windows_files_compressed_files_and_equal_names_in_subfolders(spark, tmp
     assert loaded.header_mismatches().isEmpty()
 
 
-def test_a_stray_quote_is_an_error_unless_records_are_single_lines(spark, tmp_path):
-    folder = write_files(tmp_path, {"a.csv": 'name,n\n12" single,1\n"a,b",2\n'})
+@pytest.mark.parametrize("split_bytes", [17, 64, 2**20])
+def test_a_stray_quote_in_a_bare_field_is_an_ordinary_character(spark, tmp_path, split_bytes):
+    names = ['12" single', "plain", '"a,b"', '"two\nlines"', '"x\n\ny"', '"ends,\n"', '"\n,"']
+    rng = random.Random(split_bytes)
+    text = "name,n\n" + "".join(f"{rng.choice(names)},{n}\n" for n in range(150))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        loaded = load_csv(spark, write_files(tmp_path, {"a.csv": text}), DECLARED)
+    assert in_file_order(loaded) == pandas_rows(pd.read_csv(io.StringIO(text)))
+
+
+def test_a_quote_that_is_never_closed_is_an_error(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": 'name,n\n"a\nb",1\n"cut off,2\nmore,3\n'})
     with pytest.raises(MalformedCsvError, match="a.csv ends inside a quoted field"):
         load_csv(spark, folder, DECLARED)
-    loaded = load_csv(spark, folder, CsvFormat(NAME_AND_COUNT, multiline=False))
-    assert in_file_order(loaded) == [('12" single', 1), ("a,b", 2)]
+
+
+def test_restored_files_keep_a_byte_order_mark_that_starts_a_record(spark, table, tmp_path):
+    rows = [("\ufeffmarked", n) for n in range(40)]
+    records = ["name,n", *(f"{name},{n}" for name, n in rows)]
+    archive = table(CSV_ARCHIVE, [(n, "a.csv", text) for n, text in enumerate(records)])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        restore_files(archive, str(tmp_path / "files"))
+    assert len(list(tmp_path.glob("files/*/part-*"))) > 1
+    assert in_file_order(load_csv(spark, str(tmp_path / "files"), DECLARED)) == rows
 
 
 def test_a_load_without_a_schema_agrees_with_pandas(spark, tmp_path):
