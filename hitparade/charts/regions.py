@@ -64,7 +64,8 @@ def viral_to_top(entries: DataFrame) -> DataFrame:
 def region_similarities(entries: DataFrame, item: Sequence[str] = SONG) -> DataFrame:
     """The Jaccard similarity of every two regions that share an item, a song by default.
 
-    Gives ``region``, ``other_region``, ``n_shared`` and ``similarity`` in both directions.
+    Gives ``region``, ``other_region``, ``n_shared`` and ``similarity`` in both directions. An
+    item's list of regions is built from distinct rows, so it cannot outgrow the number of markets.
     """
     items = (
         entries.where(not_null("region", *item))

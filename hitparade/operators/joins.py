@@ -30,6 +30,9 @@ def lookup_join(
     be broadcast, does not shuffle ``rows`` at all.
     """
     keys = name_list(keys)
+    unlike = [key for key in keys if dict(rows.dtypes)[key] != dict(lookup.dtypes)[key]]
+    if unlike:
+        raise TypeError(f"the keys {unlike} need the same type on both sides to hash alike")
     key_hash = F.hash(*columns(keys))
     return (
         rows.withColumn(_KEY_HASH, key_hash)

@@ -69,13 +69,15 @@ def with_row_index_by_runs(
 ) -> DataFrame:
     """Number the rows from 0 by ``run``, and within a run in the given order.
 
-    For a stored table whose runs are known to be small enough for a task. They serve as slices,
-    so unlike in ``with_row_index`` the rows are neither sampled nor stored again.
+    For a stored table whose runs are each about one task's share of it, such as the splits of its
+    source files. They serve as slices, so the rows are neither sampled nor stored again, and the
+    one unpartitioned window sees just a row per run.
     """
     require_unused(df.columns, [name])
     sliced = df.withColumn(_RUN, run)
-    runs = with_group_sums(sliced.groupBy(_RUN).count(), [], _RUN, {"end": F.col("count")})
-    starts = runs.select(_RUN, (F.col("end") - F.col("count")).alias("_start"))
+    earlier_runs = Window.orderBy(_RUN).rowsBetween(Window.unboundedPreceding, -1)
+    start = F.zeroifnull(F.sum("count").over(earlier_runs))
+    starts = sliced.groupBy(_RUN).count().select(_RUN, start.alias("_start"))
     in_run = Window.partitionBy(_RUN).orderBy(*_sort_columns(order_by))
     return (
         sliced.withColumn(_RANK, F.row_number().over(in_run))

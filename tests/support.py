@@ -9,6 +9,7 @@ from unittest.mock import patch
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,13 +33,18 @@ def bag(rows: DataFrame | Iterable) -> Counter:
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+def pandas_rows(frame: pd.DataFrame) -> list[tuple]:
+    """A pandas table's rows as tuples, with None for missing values."""
+    return list(frame.astype(object).where(frame.notna(), None).itertuples(index=False, name=None))
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables in ``folder``."""
     with duckdb.connect() as connection:
         for name in TABLES:
-            path = f"{folder}/{name}.parquet"
-            files = f"{path}/*.parquet" if os.path.isdir(path) else path
-            connection.read_parquet(files).create_view(name)
+            # Parquet statistics leave out NaN, and DuckDB trusts them unless it is told not to.
+            source = f"read_parquet('{folder}/{name}.parquet', can_have_nan = true)"
+            connection.sql(f"CREATE VIEW {name} AS FROM {source}")
         return connection.sql(sql).to_arrow_table()
 
 

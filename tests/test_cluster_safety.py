@@ -44,6 +44,11 @@ def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark):
     assert re.search(r"Join\(skew=true\)", physical_plan(joined))
 
 
+def test_lookup_keys_of_different_types_are_refused_rather_than_missed(spark):
+    with pytest.raises(TypeError, match="same type"):
+        lookup_join(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), "id")
+
+
 def test_only_a_table_measured_as_small_is_broadcast(spark):
     def plan(n_bytes):
         return physical_plan(spark.range(9).join(broadcast_if_small(spark.range(3), n_bytes), "id"))

@@ -16,7 +16,7 @@ from hitparade.sources.csv_files import export_csv, restore_files
 from hitparade.sources.csv_loader import CsvFormat, CsvTable, load_csv, read_records
 from hitparade.sources.csv_records import MalformedCsvError, find_records, scan_lines
 from tests.awkward import csv_record
-from tests.support import bag, data_dir, run_sql, settings
+from tests.support import bag, data_dir, pandas_rows, run_sql, settings
 
 NAME_AND_COUNT = StructType().add("name", "string").add("n", "long")
 DECLARED = CsvFormat(NAME_AND_COUNT)
@@ -35,10 +35,6 @@ def in_file_order(loaded):
     return [row[1:] for row in rows]
 
 
-def pandas_rows(frame):
-    return list(frame.astype(object).where(frame.notna(), None).itertuples(index=False, name=None))
-
-
 @pytest.mark.parametrize(
     ("split_bytes", "broadcast_bytes"), [(40, 2**20), (333, 0), (2**20, 2**20)]
 )
