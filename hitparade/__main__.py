@@ -1,58 +1,146 @@
-"""Command line: list the jobs, run one, or load a folder of chart CSV files."""
+"""Music-chart analytics on Apache Spark."""
 
-import argparse
 import inspect
-from collections.abc import Sequence
-
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+
+from hitparade import schema
+from hitparade.charts.dashboard import Dashboard
+from hitparade.charts.exploration import sections, write_report
+from hitparade.charts.publishing import month_summary, publish_months
+from hitparade.charts.slots import ChartStore
 from hitparade.plans.catalog import JOBS
 from hitparade.session import build_session
 from hitparade.sources.csv_loader import load_charts
-
-
-def _list_jobs(_: argparse.Namespace) -> None:
+from hitparade.sources.csv_records import scan_lines
+from hitparade.streaming.feed import CurrentCharts, HitFeed
+from hitparade.streaming.ingest import CsvIngest
+from hitparade.streaming.rolling import LiveRollingMean
+from hitparade.streaming.totals import DailyTotals, LiveTiles, MissingMonitor, WeeklyTitleCounts
+
+# The streaming jobs that follow a folder of Parquet files, each with the schema of those files.
+_FOLLOWERS = {
+    "tiles": (LiveTiles, schema.CHART_UPDATES),
+    "hits": (HitFeed, schema.CHART_UPDATES),
+    "daily-totals": (DailyTotals, schema.CHART_UPDATES),
+    "missing-values": (MissingMonitor, schema.CHART_UPDATES),
+    "current-charts": (CurrentCharts, schema.CHART_UPDATES),
+    "weekly-titles": (WeeklyTitleCounts, schema.CHART_DATA),
+    "rolling-means": (LiveRollingMean, schema.SERIES_POINTS),
+}
+
+
+def _list(_: Namespace) -> None:
+    """List the ready-made jobs."""
     width = max(map(len, JOBS))
     for name, job in JOBS.items():
         print(f"{name:{width}}  {inspect.getdoc(job).splitlines()[0]}")
 
 
-def _run_job(arguments: argparse.Namespace) -> None:
-    result = JOBS[arguments.job](build_session(), arguments.tables)
-    if arguments.output is None:
+def _run(given: Namespace) -> None:
+    """Run a ready-made job, and show or store its result."""
+    result = JOBS[given.job](build_session(), given.tables)
+    if given.output is None:
         result.show(truncate=40)
     else:
-        result.write.parquet(arguments.output)
+        result.write.parquet(given.output)
 
 
-def _load_files(arguments: argparse.Namespace) -> None:
-    charts = load_charts(
-        build_session(), arguments.files, strict=arguments.strict, target=arguments.target
-    )
+def _load(given: Namespace) -> None:
+    """Load chart CSV files into a typed table, in place of an earlier load."""
+    charts = load_charts(build_session(), given.files, strict=given.strict, target=given.target)
     print(f"rows loaded: {charts.rows().count()}")
     print(f"records quarantined: {charts.quarantine().count()}")
     print(f"files with another header: {charts.header_mismatches().count()}")
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command in ``argv``, by default the process's own arguments."""
-    parser = argparse.ArgumentParser(prog="hitparade", description=__doc__)
-    commands = parser.add_subparsers(required=True)
+def _dashboard(given: Namespace) -> None:
+    """Show a role's dashboard page for chart CSV files."""
+    with Dashboard(build_session()) as board:
+        board.page(given.files, given.role).show(truncate=40)
 
-    commands.add_parser("list", help="list the jobs").set_defaults(action=_list_jobs)
 
-    run = commands.add_parser("run", help="run a job and show or store its result")
-    run.add_argument("job", choices=JOBS, metavar="job", help="a name from 'list'")
-    run.add_argument("tables", help="folder of the input tables")
-    run.add_argument("--output", help="new folder for the whole result, as Parquet")
-    run.set_defaults(action=_run_job)
+def _explore(given: Namespace) -> None:
+    """Write the exploration report of chart CSV files, in place of an earlier one."""
+    write_report(sections(load_charts(build_session(), given.files)), given.target).show()
+
+
+def _publish(given: Namespace) -> None:
+    """Store chart entries in folders by month, replacing only the months published."""
+    entries = build_session().read.schema(schema.CHART_ENTRIES).parquet(given.entries)
+    summary = month_summary(publish_months(entries, given.target, given.month).read())
+    summary.orderBy("chart_month", ascending=False).show()
+
+
+def _merge(given: Namespace) -> None:
+    """Merge feed messages into the table of current chart places."""
+    spark = build_session()
+    store = ChartStore(spark, given.target)
+    if given.start_from is not None:
+        store.store(spark.read.schema(schema.CHART_ENTRIES).parquet(given.start_from))
+    store.merge(spark.read.schema(schema.CHART_UPDATES).parquet(given.messages))
+    store.read().groupBy("outcome").count().show()
 
-    load = commands.add_parser("load", help="load chart CSV files into a typed table")
-    load.add_argument("files", help="CSV file or folder")
-    load.add_argument("target", help="folder of the table; an earlier load is superseded")
+
+def _ingest(given: Namespace) -> None:
+    """Load the chart CSV files that have landed since the last run."""
+    spark = build_session()
+    job = CsvIngest(spark, given.target)
+    job.catch_up(scan_lines(spark.readStream, given.files))
+    print(f"rows loaded so far: {job.result().count()}")
+
+
+def _follow(given: Namespace) -> None:
+    """Update a live result with the Parquet files that have landed since the last run."""
+    spark = build_session()
+    job_class, columns = _FOLLOWERS[given.result]
+    job = job_class(spark, given.target)
+    job.catch_up(spark.readStream.schema(columns).parquet(given.source))
+    job.result().show(truncate=40)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="hitparade", description=__doc__)
+    commands = parser.add_subparsers(required=True)
+    positionals = {
+        "job": {"choices": JOBS, "metavar": "job", "help": "a name from 'list'"},
+        "result": {"choices": _FOLLOWERS},
+        "tables": {"help": "folder of the input tables"},
+        "files": {"help": "folder of CSV files"},
+        "entries": {"help": "Parquet table of chart entries"},
+        "messages": {"help": "Parquet table of feed messages"},
+        "source": {"help": "folder in which Parquet files land"},
+        "target": {"help": "folder that holds the result from run to run"},
+    }
+
+    def command(name: str, action: Callable[[Namespace], None], *needs: str) -> ArgumentParser:
+        added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        added.set_defaults(action=action)
+        for needed in needs:
+            added.add_argument(needed, **positionals[needed])
+        return added
+
+    command("list", _list)
+    run = command("run", _run, "job", "tables")
+    run.add_argument("--output", help="new folder for the whole result, as Parquet")
+    load = command("load", _load, "files", "target")
     load.add_argument("--strict", action="store_true", help="fail on an over-long record")
-    load.set_defaults(action=_load_files)
+    dashboard = command("dashboard", _dashboard, "files")
+    dashboard.add_argument("--role", default="user", help="'pro' gets the table, others the tiles")
+    command("explore", _explore, "files", "target")
+    publish = command("publish", _publish, "entries", "target")
+    publish.add_argument("--month", action="append", help="only this yyyy-MM; may be repeated")
+    merge = command("merge", _merge, "messages", "target")
+    merge.add_argument("--start-from", metavar="ENTRIES", help="start the table from these entries")
+    command("ingest", _ingest, "files", "target")
+    command("follow", _follow, "result", "source", "target")
+    return parser
+
 
-    arguments = parser.parse_args(argv)
-    arguments.action(arguments)
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command in ``argv``, by default the process's own arguments."""
+    given = _parser().parse_args(argv)
+    given.action(given)
 
 
 if __name__ == "__main__":

@@ -28,6 +28,10 @@ class FileSystem:
         """Create ``folder`` and its parents, unless they exist."""
         self._store.mkdirs(self._path(folder))
 
+    def remove_folder(self, folder: str) -> None:
+        """Remove a folder that this run has created, with everything in it."""
+        self._store.delete(self._path(folder), True)
+
     def move(self, source: str, target: str) -> None:
         """Give a file or folder a name that nothing has yet."""
         if self.exists(target):

@@ -2,9 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hitparade.sources.filesystem import FileSystem
+
+# The folders that ``materialize`` has written within the current ``temporary_tables`` block.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -33,9 +41,27 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_folder(df.sparkSession, purpose)
     stored = df.toDF(*(f"c{position}" for position in range(len(df.columns))))
     stored.write.parquet(path)
+    if (written := _written.get()) is not None:
+        written.append(path)
     return df.sparkSession.read.schema(stored.schema).parquet(path).toDF(*df.columns)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving the block, the tables that ``materialize`` created within it.
+
+    A job that runs without end would otherwise fill the scratch space.
+    """
+    written: list[str] = []
+    outer = _written.set(written)
+    try:
+        yield
+    finally:
+        _written.reset(outer)
+        for path in written:
+            FileSystem(spark, path).remove_folder(path)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Fix ``df`` with a reliable checkpoint: lighter than ``materialize``, but row by row."""
     _shared_root(df.sparkSession)

@@ -149,6 +149,10 @@ class StoredTable:
         """Add the rows of ``df``."""
         self.replace(df, partitions=(), batch=batch)
 
+    def compact(self) -> None:
+        """Rewrite the rows of many small appends as one write of well-sized files."""
+        self.replace(self.rebalanced(self.read()))
+
     def current_folders(self) -> list[str]:
         """The data folders in use. Any other folder under ``data`` is safe to expire."""
         folders = self._current().folders.values()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hitparade.session import default_settings
+from hitparade.sources.scratch import temporary_tables
 from hitparade.sources.stored_table import StoredTable
 
 # No message is ever too late, so state cannot expire; RocksDB keeps it off the executors' heaps.
@@ -74,7 +75,8 @@ class StreamJob(ABC):
             # Spark saves a batch's state only as its rows are read, so they must be read again.
             rows.write.format("noop").mode("append").save()
         else:
-            self.store(rows, batch)
+            with temporary_tables(self.spark):
+                self.store(rows, batch)
 
 
 @contextmanager

@@ -28,8 +28,9 @@ _PLAIN_ENTRY = {
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
+    # As on a cluster, a task that fails gets another attempt.
     session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+        "local[*,2]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
     )
     session.sparkContext.setLogLevel("OFF")
     yield session

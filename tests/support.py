@@ -5,6 +5,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, timedelta
+from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
@@ -13,6 +14,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from hitparade.schema import DATA_COLUMNS
 from hitparade.sources.filesystem import FileSystem
 
 TABLES = ("chart_entries", "chart_updates", "chart_csv", "user_series", "series_points")
@@ -28,6 +30,13 @@ def day(number: int) -> date:
     return date(2024, 1, 1) + timedelta(days=number)
 
 
+def write_chart(path: Path, *titles: str) -> None:
+    """Write a chart CSV file with one made-up entry per title."""
+    records = [f"{title},1,2024-01-01,Ann,1,North,top,False,10" for title in titles]
+    path.parent.mkdir(exist_ok=True)
+    path.write_text("\n".join([",".join(DATA_COLUMNS), *records]))
+
+
 def bag(rows: DataFrame | Iterable) -> Counter:
     """Rows as a multiset of tuples."""
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))

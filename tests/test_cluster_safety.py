@@ -4,12 +4,16 @@ import re
 from unittest.mock import Mock
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from hitparade.operators.frequencies import frequency_order
 from hitparade.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, lookup_join
+from hitparade.operators.ordering import with_row_index
 from hitparade.plans.catalog import JOBS
 from hitparade.session import default_settings
-from hitparade.sources.scratch import materialize, scratch_folder
+from hitparade.sources.filesystem import FileSystem
+from hitparade.sources.scratch import materialize, scratch_folder, temporary_tables
 from tests.support import data_dir, physical_plan, settings
 
 
@@ -78,6 +82,32 @@ def test_a_materialized_table_is_fixed_whatever_its_column_names(spark):
     assert sorted(fixed.collect()) == sorted(fixed.repartition(3).collect())
 
 
+def test_only_the_tables_made_within_the_block_are_temporary(spark):
+    def exists(df):
+        return FileSystem(spark, df.inputFiles()[0]).exists(df.inputFiles()[0])
+
+    earlier = materialize(spark.range(3), "test")
+    with temporary_tables(spark):
+        temporary = materialize(earlier, "test")
+        assert exists(temporary)
+    assert exists(earlier) and not exists(temporary)
+
+
+def test_positions_stay_dense_when_every_task_dies_halfway_once(spark):
+    def die_once(batches):
+        for position, batch in enumerate(batches):
+            if position == 1 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("this executor is gone")
+            yield batch
+
+    rows = spark.range(0, 45_000, 1, 3).mapInArrow(die_once, "id bigint")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        numbered = with_row_index(rows, "id")
+        ranked = frequency_order(rows.selectExpr("id % 2 AS odd", "id", "1 AS n"), "odd")
+        assert numbered.where("row_idx = id").count() == 45_000
+        assert ranked.where("pos = id div 2 + 1").count() == 45_000
+
+
 def test_default_settings_yield_to_the_sessions_own_and_leave_no_trace(spark):
     unset, own = "spark.sql.files.minPartitionNum", "spark.sql.shuffle.partitions"
     with default_settings(spark, {unset: "3", own: "999"}):

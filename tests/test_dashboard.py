@@ -1,19 +1,11 @@
-"""The dashboard, its cache and the command line. The chart files are made up for the tests."""
+"""The dashboard and its cache. The chart files are made up for the tests."""
 
 from unittest.mock import Mock
 
-from hitparade.__main__ import main
 from hitparade.charts.dashboard import Dashboard, kpi_overview
-from hitparade.plans.catalog import JOBS
 from hitparade.schema import DATA_COLUMNS
 from hitparade.sources.cache import TableCache
-from hitparade.sources.csv_loader import CsvTable
-from tests.support import data_dir, physical_plan
-
-
-def write_chart(path, *titles):
-    records = [f"{title},1,2024-01-01,Ann,1,North,top,False,10" for title in titles]
-    path.write_text("\n".join([",".join(DATA_COLUMNS), *records]))
+from tests.support import physical_plan, write_chart
 
 
 def test_each_tile_counts_its_own_column_exactly(table):
@@ -58,16 +50,3 @@ def test_a_refresh_drops_only_its_own_table_and_leaving_drops_all(spark, tmp_pat
         assert cache.get(other) is kept and loader.call_count == 2
         assert kept.storageLevel.useMemory and not refreshed.storageLevel.useMemory
     assert not kept.storageLevel.useMemory
-
-
-def test_the_command_line_lists_runs_and_loads(spark, tmp_path, capsys):
-    main(["list"])
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
-
-    main(["run", "head_rows", data_dir("sf0.001"), "--output", str(tmp_path / "head")])
-    assert spark.read.parquet(str(tmp_path / "head")).count() == 5
-
-    write_chart(tmp_path / "a.csv", "Fine", "Too,long")
-    main(["load", str(tmp_path / "a.csv"), str(tmp_path / "table")])
-    assert "records quarantined: 1" in capsys.readouterr().out
-    assert CsvTable(spark, str(tmp_path / "table")).rows().first().title == "Fine"

@@ -32,6 +32,8 @@ def test_readers_keep_their_version_and_replayed_batches_are_skipped(spark, tmp_
     assert reader.read().collect() == []
     for batch in (0, 1, 1, 0, 2, 3, 4):
         writer.append(spark.range(batch, batch + 1), batch=batch)
+    writer.compact()
+    assert len(reader.current_folders()) == 1
     earlier = reader.read()
     writer.replace(spark.range(9, 10))
     assert sorted(row.id for row in earlier.collect()) == [0, 1, 2, 3, 4]
