@@ -1,5 +1,6 @@
 """Stored copies of the chart table: without repeats, and in folders by month."""
 
+import json
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
@@ -43,13 +44,26 @@ def publish_months(
     rows_by_month = dict(days.groupBy(month_label("chart_date")).sum("count").collect())
     table = StoredTable(entries.sparkSession, target, by_month())
     table.replace(
-        table.rebalanced(entries),
+        _spread_evenly(entries, rows_by_month),
         rows_by_month if months is None else months,
         expected_rows=sum(rows_by_month.values()),
     )
     return table
 
 
+def _spread_evenly(entries: DataFrame, rows_by_month: dict[str, int]) -> DataFrame:
+    """Shuffle for writing, cutting each month into parts of about an average month's rows.
+
+    Adaptive execution splits by compressed size only, and so overlooks a month full of repeats.
+    """
+    total = sum(rows_by_month.values())
+    parts = {month: n * len(rows_by_month) // total for month, n in rows_by_month.items()}
+    month = month_label("chart_date")
+    n_parts = F.greatest(F.from_json(F.lit(json.dumps(parts)), "map<string,int>")[month], F.lit(1))
+    keys = {"_month": month, "_part": F.pmod(F.hash("entry_id"), n_parts)}
+    return entries.withColumns(keys).hint("rebalance", *keys).drop(*keys)
+
+
 def month_summary(entries: DataFrame) -> DataFrame:
     """Each month's rows, range of entry ids and streams."""
     return entries.groupBy(month_label("chart_date").alias("chart_month")).agg(

@@ -112,7 +112,7 @@ def whole_number(field: Column) -> Column:
 def _without_point(numeral: Column) -> Column:
     """A numeral as plain digits, or null if it is not whole. A double would lose digits."""
     sign, whole, fraction, exponent = (F.regexp_extract(numeral, _NUMERAL, i) for i in range(1, 5))
-    digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+    digits = F.regexp_replace(F.concat(whole, fraction), r"(?<!0)0++\z", "")
     shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
     n_zeros = shift + F.length(whole) - F.length(digits)
     spelled_out = F.concat(sign, digits, F.repeat(F.lit("0"), n_zeros.cast("int")))

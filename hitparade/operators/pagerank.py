@@ -14,7 +14,7 @@ from hitparade.operators.joins import lookup_join
 from hitparade.operators.partners import PartnerGraph
 from hitparade.sources.scratch import materialize
 
-_STEPS_PER_CHECK = 4
+_STEPS_PER_CHECK = 6
 
 # Far more than any graph needs: at the usual damping, each step nearly halves the error.
 _MAX_STEPS = 400
@@ -26,8 +26,10 @@ def pagerank(graph: PartnerGraph, damping: float = 0.85, tolerance: float = 1e-3
         raise ValueError(f"damping must lie between 0 and 1, not at {damping}")
     nodes = materialize(graph.nodes, "nodes")
     is_linked = F.col("n_partners") > 0
-    n_linked, n_alone = nodes.agg(F.count_if(is_linked), F.count_if(~is_linked)).first()
-    mean_weight = 1 / (1 - damping)
+    n_linked, n_alone, n_links = nodes.agg(
+        F.count_if(is_linked), F.count_if(~is_linked), F.sum("n_partners")
+    ).first()
+    linked_weight = n_linked / (1 - damping)
     linked = nodes.where(is_linked)
 
     # Shares travel through pools. Each group is a pool, under a negative number, for those whose
@@ -36,11 +38,13 @@ def pagerank(graph: PartnerGraph, damping: float = 0.85, tolerance: float = 1e-3
     gives = own_pools.union(graph.members.select("id", -1 - F.col("group")))
     takes = own_pools.union(linked.select("id", -1 - F.col("home"))).union(graph.outside)
 
-    start = linked.withColumns({"weight": F.lit(mean_weight), "previous": F.lit(0.0)})
+    # The first guess has the right total, and passes the same share along every link.
+    guess = 1 + F.col("n_partners") * (damping * linked_weight / (n_links or 1))
+    start = linked.withColumns({"weight": guess, "previous": F.lit(0.0)})
     weights = _solve(
         start, materialize(gives, "gives"), materialize(takes, "takes"), damping, tolerance
     )
-    score = F.coalesce("weight", F.lit(1.0)) / (n_alone + n_linked * mean_weight)
+    score = F.coalesce("weight", F.lit(1.0)) / (n_alone + linked_weight)
     return nodes.join(weights, "id", "left").select("node", score.alias("score"))
 
 
@@ -87,8 +91,10 @@ def _step(
         for name in ("n_partners", "weight", "previous")
     ]
     share = F.col("weight") / F.col("n_partners")
-    pools = lookup_join(gives, state, "id").groupBy("pool").agg(F.sum(share).alias("sum"), *carried)
-    taken = lookup_join(takes, pools, "pool").groupBy("id").agg(F.sum("sum").alias("sum"), *carried)
+    gathered = [F.sum(share).alias("sum"), *carried]
+    handed_on = [F.sum("sum").alias("sum"), *carried]
+    pools = lookup_join(gives, state, "id", "inner").groupBy("pool").agg(*gathered)
+    taken = lookup_join(takes, pools, "pool", "inner").groupBy("id").agg(*handed_on)
 
     # A node's own share has reached it twice: through its own pool and through its home.
     target = 1 + damping * (F.col("sum") - 2 * share)
