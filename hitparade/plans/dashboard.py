@@ -14,6 +14,10 @@ from hitparade.sources.cache import TableCache
 from hitparade.sources.filesystem import FileSystem
 from hitparade.sources.scratch import materialize, scratch_folder
 
+# A cache holds every column that it is given, so the loaders pass on only those that are served.
+_TILE_COLUMNS = ("title", "artist", "region", "streams")
+_FILTER_COLUMNS = ("chart", "region")
+
 TILES_SQL = """count(DISTINCT title) AS songs, count(DISTINCT artist) AS artists,
        count(DISTINCT region) AS regions, CAST(sum(streams) AS BIGINT) AS total_streams"""
 
@@ -37,15 +41,19 @@ def user_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 USER_DASHBOARD_SQL = f"{LOADED_SQL} SELECT {TILES_SQL} FROM loaded"
 
 
+def _read_filter_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.chart_entries(spark, data_dir).select(*_FILTER_COLUMNS)
+
+
 def cached_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the choices of the dashboard's filters, with their row counts, from one cached read."""
-    with TableCache(spark, tables.chart_data) as cache:
+    with TableCache(spark, _read_filter_columns) as cache:
         choices = [
             cache.get(data_dir)
             .where(not_null(name))
             .groupBy(F.lit(name).alias("column_name"), F.col(name).alias("choice"))
             .agg(F.count("*").alias("n"))
-            for name in ("chart", "region")
+            for name in _FILTER_COLUMNS
         ]
         return materialize(reduce(DataFrame.union, choices), "filter-choices")
 
@@ -57,8 +65,9 @@ GROUP BY ALL
 """
 
 
-def _read_parquet_folder(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(CHART_DATA).parquet(folder, recursiveFileLookup=True)
+def _read_tile_columns(spark: SparkSession, folder: str) -> DataFrame:
+    entries = spark.read.schema(CHART_DATA).parquet(folder, recursiveFileLookup=True)
+    return entries.select(*_TILE_COLUMNS)
 
 
 def cache_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +77,7 @@ def cache_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     tables.chart_data(spark, data_dir).write.parquet(source)
     tables.chart_updates(spark, data_dir).select(*DATA_COLUMNS).write.parquet(incoming)
 
-    with TableCache(spark, _read_parquet_folder) as cache:
+    with TableCache(spark, _read_tile_columns) as cache:
 
         def tiles_now(phase: str) -> DataFrame:
             table = cache.get(source)
