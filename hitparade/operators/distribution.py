@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitparade.functions.columns import columns, name_list
 from hitparade.functions.missing import present
 from hitparade.operators.filters import drop_missing
-from hitparade.operators.ordering import with_group_sums
+from hitparade.operators.ordering import SLICE, sorted_slices, sum_before
 
 
 def describe(
@@ -20,7 +20,7 @@ def describe(
     column ``p<percent>`` per exact quantile, interpolated linearly between neighbours.
 
     Spark's exact ``percentile`` gathers a group's distinct values in one task's memory. Here they
-    are counted, and the quantiles are read off a distributed running total of those counts.
+    are counted and sorted in slices, and only the slices that hold a quantile are searched.
     """
     keys = name_list(keys)
     value, weight = F.col("_value"), F.col("_weight")
@@ -38,16 +38,43 @@ def describe(
         .groupBy(*columns(keys), value)
         .agg(F.count("*").alias("_weight"))
     )
-    cumulative = with_group_sums(counts, keys, "_value", {"_upto": weight}, {"_n": weight})
-    quantiles = cumulative.groupBy(*columns(keys)).agg(
-        *(_quantile(percent).alias(f"p{percent}") for percent in percents)
+    quantiles = (
+        _running_counts(counts, keys, percents)
+        .groupBy(*columns(keys))
+        .agg(*(_quantile(percent).alias(f"p{percent}") for percent in percents))
     )
     return moments.join(quantiles, keys, "left")
 
 
+def _position(percent: int | Column) -> Column:
+    """Where a quantile lies among a group's sorted values, counted from 0."""
+    return (F.col("_n") - 1) * percent / 100
+
+
+def _running_counts(counts: DataFrame, keys: list[str], percents: Sequence[int]) -> DataFrame:
+    """The values near the quantiles, with the group's rows ``_upto`` each and in all (``_n``)."""
+    sliced = sorted_slices(counts, [*keys, "_value"])
+    in_group = Window.partitionBy(*columns(keys))
+    before = F.col("_before")
+
+    def is_near(percent: Column) -> Column:
+        return _position(percent).between(before - 1, before + F.col("_size"))
+
+    pieces = (
+        sliced.groupBy(*columns(keys), SLICE)
+        .agg(F.sum("_weight").alias("_size"))
+        .withColumn("_before", sum_before("_size", in_group.orderBy(SLICE)))
+        .withColumn("_n", F.sum("_size").over(in_group))
+        .where(F.exists(F.lit(list(percents)), is_near))
+    )
+    in_piece = Window.partitionBy(*columns(keys), SLICE).orderBy("_value")
+    searched = sliced.join(pieces, [*keys, SLICE])
+    return searched.withColumn("_upto", before + F.sum("_weight").over(in_piece))
+
+
 def _quantile(percent: int) -> Column:
     """The aggregate that interpolates a quantile from values and their running counts."""
-    position = (F.col("_n") - 1) * percent / 100
+    position = _position(percent)
 
     def value_at(index: Column) -> Column:
         return F.min(F.when(F.col("_upto") > index, F.col("_value"))).cast("double")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hitparade.functions.columns import columns, name_list, require_unused
 from hitparade.operators.filters import drop_missing
-from hitparade.operators.ordering import with_group_sums
+from hitparade.operators.ordering import with_group_positions
 
 
 def group_value_counts(
@@ -37,11 +37,6 @@ def frequency_order(
     """
     keys = name_list(keys)
     values = [name for name in counts.columns if name not in (*keys, "n")]
-    ordered = with_group_sums(
-        counts,
-        keys,
-        order_by=[F.desc("n"), *values],
-        running={"pos": F.lit(1)},
-        totals={"share": F.col("n")} if with_share else None,
-    )
+    totals = {"share": F.col("n")} if with_share else None
+    ordered = with_group_positions(counts, keys, [F.desc("n"), *values], totals=totals)
     return ordered.withColumn("share", F.col("n") / F.col("share")) if with_share else ordered

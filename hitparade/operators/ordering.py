@@ -1,4 +1,4 @@
-"""Positions, running sums and previews, without sorting a whole table or group in one task.
+"""Positions and previews, without sorting a whole table or group in one task.
 
 A window sorts each of its groups in a single task. The operators here cut the sort order into
 ranges of about equal size (slices), work on each slice alone, and add what earlier slices hold.
@@ -7,8 +7,9 @@ Spark picks the ranges from a sample, so the sliced rows are stored before they
 
 import json
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hitparade.functions.columns import column, columns, name_list, require_unused
@@ -16,7 +17,9 @@ from hitparade.sources.scratch import materialize
 
 SortKeys = str | Sequence[str | Column]
 
-_SLICE = "_slice"
+SLICE = "_slice"
+
+_ROW_IN_SLICE = "_row_in_slice"
 _RANK = "_rank"
 _RUN = "_run"
 
@@ -29,10 +32,23 @@ def _sort_columns(order_by: SortKeys) -> list[Column]:
     return [column(key) if isinstance(key, str) else key for key in keys]
 
 
-def _cut_into_slices(df: DataFrame, order: list[Column], n_slices: int | None) -> DataFrame:
-    if n_slices is None:
-        return df.repartitionByRange(*order)
-    return df.repartitionByRange(n_slices, *order)
+def sorted_slices(df: DataFrame, order_by: SortKeys, n_slices: int | None = None) -> DataFrame:
+    """Sort and store ``df``, with the number of each row's ``SLICE`` and its place in the slice.
+
+    Takes one shuffle. Adaptive execution sizes the slices unless ``n_slices`` is given.
+    """
+    order = _sort_columns(order_by)
+    ranges = df.repartitionByRange(n_slices, *order) if n_slices else df.repartitionByRange(*order)
+    place = {
+        SLICE: F.spark_partition_id(),
+        _ROW_IN_SLICE: F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION),
+    }
+    return materialize(ranges.sortWithinPartitions(*order).withColumns(place), "slices")
+
+
+def sum_before(name: str, order: WindowSpec) -> Column:
+    """The sum of a column over the earlier rows of a window; 0 for the first row."""
+    return F.zeroifnull(F.sum(name).over(order.rowsBetween(Window.unboundedPreceding, -1)))
 
 
 def with_row_index(
@@ -40,28 +56,14 @@ def with_row_index(
 ) -> DataFrame:
     """Add a first column that numbers the rows 0, 1, 2, ... in the given order.
 
-    Takes one shuffle. Only one count per slice is collected. Adaptive execution sizes the slices
-    unless ``n_slices`` is given.
+    Only one count per slice is collected.
     """
     require_unused(df.columns, [name])
-    order = _sort_columns(order_by)
-    sliced = materialize(
-        _cut_into_slices(df, order, n_slices)
-        .sortWithinPartitions(*order)
-        .withColumns(
-            {
-                _SLICE: F.spark_partition_id(),
-                name: F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION),
-            }
-        ),
-        "row-index",
-    )
-    sizes = dict(sliced.groupBy(_SLICE).count().collect())
-    starts = [0]
-    for index in range(max(sizes, default=0)):
-        starts.append(starts[-1] + sizes.get(index, 0))
-    slice_start = F.from_json(F.lit(json.dumps(starts)), "array<bigint>")[F.col(_SLICE)]
-    return sliced.select((slice_start + column(name)).alias(name), *columns(df.columns))
+    sliced = sorted_slices(df, order_by, n_slices)
+    sizes = dict(sliced.groupBy(SLICE).count().collect())
+    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
+    slice_start = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[F.col(SLICE)]
+    return sliced.select((slice_start + F.col(_ROW_IN_SLICE)).alias(name), *columns(df.columns))
 
 
 def with_row_index_by_runs(
@@ -75,8 +77,7 @@ def with_row_index_by_runs(
     """
     require_unused(df.columns, [name])
     sliced = df.withColumn(_RUN, run)
-    earlier_runs = Window.orderBy(_RUN).rowsBetween(Window.unboundedPreceding, -1)
-    start = F.zeroifnull(F.sum("count").over(earlier_runs))
+    start = sum_before("count", Window.orderBy(_RUN))
     starts = sliced.groupBy(_RUN).count().select(_RUN, start.alias("_start"))
     in_run = Window.partitionBy(_RUN).orderBy(*_sort_columns(order_by))
     return (
@@ -86,59 +87,43 @@ def with_row_index_by_runs(
     )
 
 
-def with_group_sums(
+def with_group_positions(
     df: DataFrame,
     keys: str | Sequence[str],
     order_by: SortKeys,
-    running: Mapping[str, Column],
+    name: str = "pos",
     totals: Mapping[str, Column] | None = None,
     n_slices: int | None = None,
 ) -> DataFrame:
-    """Add sums within each group of ``keys``, however large a group is.
+    """Number the rows of each group from 1 in the given order, however large a group is.
 
-    ``running`` sums cover the group's rows up to and including the current one, and ``totals``
-    the whole group. Each maps a new column's name to the non-null term that is summed.
+    ``totals`` adds further columns, each the sum of its term over the row's whole group.
     """
-    keys, totals = name_list(keys), totals or {}
-    terms = {**running, **totals}
-    require_unused(df.columns, terms)
-    group, order = columns(keys), _sort_columns(order_by)
-    sliced = materialize(
-        _cut_into_slices(df, group + order, n_slices).withColumn(_SLICE, F.spark_partition_id()),
-        "group-sums",
-    )
-
-    # A piece is the part of a group that lies in one slice.
-    piece = F.struct(_SLICE, *group)
-    in_piece = Window.partitionBy(_SLICE, *group).orderBy(*order)
-    in_group = Window.partitionBy(*group).orderBy(_SLICE)
-    first, last = Window.unboundedPreceding, Window.unboundedFollowing
-    own, elsewhere = {}, {}
-    for name, term in running.items():
-        own[name] = F.sum(term).over(in_piece.rowsBetween(first, 0))
-        elsewhere[name] = F.sum(column(name)).over(in_group.rowsBetween(first, -1))
-    for name, term in totals.items():
-        own[name] = F.sum(term).over(in_piece.rowsBetween(first, last))
-        elsewhere[name] = F.sum(column(name)).over(in_group.rowsBetween(first, last)) - column(name)
-
-    # Only the groups at either end of a slice reach beyond it: at most two rows per slice.
-    cut_groups = (
-        sliced.groupBy(_SLICE, *group)
-        .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+    totals = totals or {}
+    require_unused(df.columns, [name, *totals])
+    group = columns(name_list(keys))
+    sliced = sorted_slices(df, [*group, *_sort_columns(order_by)], n_slices)
+
+    # A piece is the part of a group that lies in one slice. As a struct it matches null keys too,
+    # and it is never hot. Stored, the pieces are broadcast if Spark finds them small enough.
+    piece, in_group = F.struct(SLICE, *group), Window.partitionBy(*group)
+    shift = sum_before("_size", in_group.orderBy(SLICE)) + 1 - F.col("_first")
+    pieces = (
+        sliced.groupBy(SLICE, *group)
+        .agg(
+            F.count("*").alias("_size"),
+            F.min(_ROW_IN_SLICE).alias("_first"),
+            *(F.sum(term).alias(total) for total, term in totals.items()),
+        )
         .select(
             piece.alias("_piece"),
-            F.struct(*(value.alias(name) for name, value in elsewhere.items())).alias("_elsewhere"),
-            F.count("*").over(in_group.rowsBetween(first, last)).alias("_n_pieces"),
+            shift.alias("_shift"),
+            *(F.sum(column(total)).over(in_group).alias(total) for total in totals),
         )
-        .where(F.col("_n_pieces") > 1)
-    )
-    complete = {name: column(name) + F.zeroifnull(F.col("_elsewhere")[name]) for name in terms}
-    return (
-        sliced.withColumns(own)
-        .join(F.broadcast(cut_groups), piece == F.col("_piece"), "left")
-        .withColumns(complete)
-        .select(*columns([*df.columns, *terms]))
     )
+    placed = sliced.join(materialize(pieces, "pieces"), piece == F.col("_piece"), "left")
+    position = (F.col(_ROW_IN_SLICE) + F.col("_shift")).alias(name)
+    return placed.select(*columns(df.columns), position, *columns(totals))
 
 
 def top_per_group(

@@ -31,8 +31,10 @@ def full_window_mean(value: Column, frame: WindowSpec, window: int = WINDOW_ROWS
     """The mean over a trailing frame; null unless it holds ``window`` finite values."""
     # Scaling by a power of two loses no precision, and keeps the sum of huge values finite.
     scale = 2.0 ** window.bit_length()
-    scaled = finite(value) / scale
-    return F.when(F.count(scaled).over(frame) == window, F.sum(scaled).over(frame) / window * scale)
+
+    # A missing value spoils the sum as NaN, so that all columns can share one count of rows.
+    total = F.sum(F.coalesce(finite(value) / scale, F.lit(float("nan")))).over(frame)
+    return F.when((F.count("*").over(frame) == window) & ~F.isnan(total), total / window * scale)
 
 
 def over_trailing_rows(

@@ -1,7 +1,6 @@
-"""Positions, running sums and previews."""
+"""Positions and previews."""
 
 import random
-from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from hitparade.operators.ordering import (
     head_rows,
     tail_rows,
     top_per_group,
-    with_group_sums,
+    with_group_positions,
     with_row_index,
 )
 from tests.support import bag, physical_plan
@@ -30,16 +29,16 @@ def test_tied_rows_get_numbers_of_their_own(table):
 
 
 @pytest.mark.parametrize("n_slices", [None, 5, 30])
-def test_group_sums_carry_over_from_slice_to_slice(table, n_slices):
+def test_group_positions_and_totals_carry_over_from_slice_to_slice(table, n_slices):
     sizes = {"hot": 200, None: 60, "single": 1} | {f"small{n}": 3 for n in range(20)}
     expected = [
-        (group, value, value + 1, running, sum(range(size)))
+        (group, value, value + 1, sum(range(size)))
         for group, size in sizes.items()
-        for value, running in enumerate(accumulate(range(size)))
+        for value in range(size)
     ]
     df = table("`a.b` string, value bigint", [row[:2] for row in reversed(expected)])
-    running, totals = {"pos": F.lit(1), "so_far": F.col("value")}, {"total": F.col("value")}
-    assert bag(with_group_sums(df, "a.b", "value", running, totals, n_slices)) == bag(expected)
+    placed = with_group_positions(df, "a.b", "value", "pos", {"total": F.col("value")}, n_slices)
+    assert bag(placed) == bag(expected)
 
 
 def test_top_per_group_limits_each_task_before_the_shuffle(spark):

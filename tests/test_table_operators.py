@@ -110,6 +110,15 @@ def test_describe_is_exact_when_a_group_spans_many_slices(spark, table):
     assert in_pandas_order.to_numpy() == pytest.approx(expected.to_numpy(), nan_ok=True)
 
 
+@pytest.mark.parametrize("percents", [range(0, 101, 4), [12], [50]])
+def test_quantiles_interpolate_across_the_border_of_two_slices(spark, percents):
+    squares = spark.range(16).selectExpr("'all' AS kind", "id * id AS x")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        described = describe(squares, "kind", "x", percents).first()
+    expected = (pd.Series(range(16)) ** 2).quantile([percent / 100 for percent in percents])
+    assert [described[f"p{percent}"] for percent in percents] == pytest.approx(list(expected))
+
+
 @pytest.mark.parametrize(
     "summary",
     [
