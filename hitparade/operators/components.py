@@ -4,11 +4,10 @@ In each pass every node draws a number and moves to the lowest-drawn node that i
 one task's share of the links; nodes that meet become one. That reach includes all its neighbours,
 so the graph loses a constant share of its nodes on average and even a long chain takes a
 logarithmic number of passes (Boegeholz, Brand and Todor, "In-database connected component
-analysis", ICDE 2020). The reach widens as the graph shrinks, which cuts the last passes short.
+analysis", ICDE 2020). The pass in which the remaining links make a single share is the last.
 """
 
 from collections.abc import Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -16,48 +15,82 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitparade.operators.joins import lookup_join
-from hitparade.sources.scratch import materialize
+from hitparade.sources.scratch import materialize, release, releases_intermediates
 
-# Arrow batches, of 10,000 links by default, that a task holds in memory at a time.
-_BATCHES_AT_ONCE = 50
+# The links that a task holds in memory at a time.
+SHARE_LINKS = 500_000
 
 
-def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
+@releases_intermediates
+def connected_groups(
+    nodes: DataFrame, links: DataFrame, share_links: int = SHARE_LINKS
+) -> DataFrame:
     """Add to each ``node`` its group's smallest node (``group``) and size (``group_size``).
 
     ``links`` holds undirected pairs ``a`` and ``b``, in any order and with repeats allowed. Nodes
     may be texts, numbers or structs of them, and one without links is a group alone.
     """
-    labelled = nodes.withColumn("label", _as_text("node"))
-    labels = _labels(links.select(_as_text("a").alias("a"), _as_text("b").alias("b")))
-    if labels is not None:
-        labelled = materialize(_follow(labelled, labels), "labels")
+    texts = links.select(_as_text("a").alias("a"), _as_text("b").alias("b"))
+    labels = _labels(_stored_links(texts), share_links)
+    labelled = materialize(_follow(nodes.withColumn("label", _as_text("node")), labels), "labels")
     groups = labelled.groupBy("label").agg(
         F.min("node").alias("group"), F.count("*").alias("group_size")
     )
     return lookup_join(labelled, groups, "label").select(*nodes.columns, "group", "group_size")
 
 
+@releases_intermediates
+def smallest_reachable(links: DataFrame, share_links: int = SHARE_LINKS) -> DataFrame:
+    """Each ``node`` that is linked to another, with the smallest that it can reach (``group``).
+
+    ``links`` holds undirected pairs ``a`` and ``b`` of numbers or texts.
+    """
+    labels = _labels(_stored_links(links), share_links)
+    groups = labels.groupBy("label").agg(F.min("node").alias("group"))
+    return materialize(lookup_join(labels, groups, "label").select("node", "group"), "groups")
+
+
 def _as_text(node: str) -> Column:
     return F.to_json(F.array(node))
 
 
-def _labels(links: DataFrame, seed: int = 0) -> DataFrame | None:
-    """Each linked ``node`` with a ``label`` that exactly its component has; None without links."""
+def _stored_links(links: DataFrame) -> DataFrame:
     ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    links = materialize(ordered.where(F.col("a") != F.col("b")).distinct(), "links")
-    if links.isEmpty():
-        return None
-    moves = materialize(_moves(links, seed), "moves")
-    later = _labels(_follow(_follow(links, moves, "a"), moves, "b"), seed + 1)
-    return moves if later is None else _follow(moves, later)
-
-
-def _moves(links: DataFrame, seed: int) -> DataFrame:
-    """Where each linked ``node`` goes in this pass (``label``)."""
+    return materialize(ordered.where(F.col("a") != F.col("b")).distinct(), "links")
+
+
+def _labels(links: DataFrame, share_links: int, seed: int = 0) -> DataFrame:
+    """Trade the stored ``links`` for a stored ``label`` per ``node``, unique to its component."""
+    if links.count() <= share_links:
+        reach = _reach(links.coalesce(1), share_links, seed)
+        labels = materialize(reach.select("node", "label"), "labels")
+        release(links)
+        return labels
+    lowest = F.min(F.struct("draw", "label"))["label"].alias("label")
+    moves = materialize(_reach(links, share_links, seed).groupBy("node").agg(lowest), "moves")
+    contracted = _stored_links(_follow(_follow(links, moves, "a"), moves, "b"))
+    release(links)
+    later = _labels(contracted, share_links, seed + 1)
+    labels = materialize(_follow(moves, later), "labels")
+    release(moves, later)
+    return labels
+
+
+def _reach(links: DataFrame, share_links: int, seed: int) -> DataFrame:
+    """For each share of the links and each ``node`` in it, the lowest-drawn node in its reach."""
+
+    def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= share_links:
+                yield pa.concat_batches(held)
+                held = []
+        if held:
+            yield pa.concat_batches(held)
 
     def lowest_in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for share in map(pa.concat_batches, batched(batches, _BATCHES_AT_ONCE)):
+        for share in shares(batches):
             ends = pa.concat_arrays([share["a"], share["b"]]).dictionary_encode()
             codes, nodes = ends.indices.to_numpy(), ends.dictionary
             draws = np.empty(len(nodes), np.int64)
@@ -76,12 +109,9 @@ def _moves(links: DataFrame, seed: int) -> DataFrame:
                 {"node": nodes.take(by_draw), "draw": draws[lowest], "label": nodes.take(lowest)}
             )
 
-    return (
-        links.withColumns({f"draw_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
-        .mapInArrow(lowest_in_reach, "node string, draw bigint, label string")
-        .groupBy("node")
-        .agg(F.min(F.struct("draw", "label"))["label"].alias("label"))
-    )
+    kind = dict(links.dtypes)["a"]
+    drawn = links.withColumns({f"draw_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    return drawn.mapInArrow(lowest_in_reach, f"node {kind}, draw bigint, label {kind}")
 
 
 def _follow(rows: DataFrame, moves: DataFrame, name: str = "label") -> DataFrame:

@@ -1,26 +1,44 @@
-"""Working folders and intermediate tables in the cluster's shared checkpoint folder."""
+"""Working folders and intermediate tables in the cluster's shared checkpoint folder.
+
+Only folders that ``materialize`` has written in this process are ever removed.
+"""
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from weakref import WeakKeyDictionary
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from hitparade.session import default_settings
 from hitparade.sources.filesystem import FileSystem
 
+# Once a table is written, nothing will read the shuffles that led to it again.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # The folders that ``materialize`` has written within the current ``temporary_tables`` block.
 _written: ContextVar[list[str] | None] = ContextVar("written", default=None)
 
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+# Stand-ins for the shared folder in local sessions that name none. They go when Python exits.
+_local_roots: dict[SparkContext, tempfile.TemporaryDirectory] = {}
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="hitparade-")
+        _local_roots[context] = tempfile.TemporaryDirectory(
+            prefix="hitparade-", ignore_cleanup_errors=True
+        )
+        root = _local_roots[context].name
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")
@@ -32,18 +50,63 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark)}/hitparade-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to shared scratch space as Parquet and read it back.
+def materialize(df: DataFrame, purpose: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Write ``df`` to shared scratch space as Parquet, with the writer's ``options``, and read it.
 
     The result is fixed, outlives any executor, and gives later steps column pruning and a true
     size to plan joins with. Columns are stored by position, so any names will do.
     """
-    path = scratch_folder(df.sparkSession, purpose)
-    stored = df.toDF(*(f"c{position}" for position in range(len(df.columns))))
-    stored.write.parquet(path)
+    spark = df.sparkSession
+    path = scratch_folder(spark, purpose)
     if (written := _written.get()) is not None:
         written.append(path)
-    return df.sparkSession.read.schema(stored.schema).parquet(path).toDF(*df.columns)
+    stored = df.toDF(*(f"c{position}" for position in range(len(df.columns))))
+    with default_settings(spark, _FREE_SHUFFLES):
+        stored.write.options(**(options or {})).parquet(path)
+    table = spark.read.schema(stored.schema).parquet(path).toDF(*df.columns)
+    _folder_of[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` has returned, once nothing needs them any more."""
+    for table in tables:
+        _remove(table.sparkSession, [_folder_of.pop(table)])
+
+
+def _remove(spark: SparkSession, folders: list[str]) -> None:
+    for folder in folders:
+        FileSystem(spark, folder).remove_folder(folder)
+
+
+class ScratchTables:
+    """The owner of the tables that ``materialize`` writes while it is collecting."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: list[str] = []
+
+    @contextmanager
+    def collecting(self) -> Iterator[None]:
+        """Take charge of the tables written within the block; remove them if the block fails."""
+        outer = _written.set(self._folders)
+        try:
+            yield
+        except BaseException:
+            self.release()
+            raise
+        finally:
+            _written.reset(outer)
+
+    def release(self, keep: DataFrame | None = None) -> None:
+        """Remove the tables. Those that ``keep`` reads pass to the enclosing owner instead."""
+        files = keep.inputFiles() if keep is not None and self._folders else []
+        read = {file.split("/")[-2] for file in files}
+        kept = [folder for folder in self._folders if folder.split("/")[-1] in read]
+        _remove(self._spark, [folder for folder in self._folders if folder not in kept])
+        self._folders.clear()
+        if (outer := _written.get()) is not None:
+            outer.extend(kept)
 
 
 @contextmanager
@@ -52,14 +115,25 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
 
     A job that runs without end would otherwise fill the scratch space.
     """
-    written: list[str] = []
-    outer = _written.set(written)
-    try:
+    tables = ScratchTables(spark)
+    with tables.collecting():
         yield
-    finally:
-        _written.reset(outer)
-        for path in written:
-            FileSystem(spark, path).remove_folder(path)
+    tables.release()
+
+
+def releases_intermediates[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function of DataFrames leave behind only the tables that its result reads."""
+
+    @wraps(job)
+    def tidy(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        source = next(value for value in (*args, *kwargs.values()) if isinstance(value, DataFrame))
+        tables = ScratchTables(source.sparkSession)
+        with tables.collecting():
+            result = job(*args, **kwargs)
+        tables.release(keep=result)
+        return result
+
+    return tidy
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
