@@ -1,8 +1,8 @@
-"""Two interpolated Kneser-Ney models over bytes, one per class, that share their counts.
+"""Two interpolated Kneser-Ney models, one per class, that share their counts.
 
 An n-gram's count is divided between the classes. If enough documents show that it belongs to one
 class more than its shorter suffix does, it is divided as those documents are. Otherwise it is
-divided like that suffix. So a rare spelling of an insult inherits from the insult, and a rare
+divided like that suffix. So a rare phrase with an insult inherits from the insult, and a rare
 harmless word is equally likely under both models instead of adding noise.
 """
 
@@ -12,12 +12,16 @@ import numpy as np
 import pandas as pd
 
 from hitparade.llm.kernels.fitting import sigmoid
-from hitparade.llm.kernels.words import last_bytes
 
 DISCOUNT = 0.75
 
 # The log-likelihood gain at which an n-gram's own division is trusted half.
-_EVIDENCE = 8.0
+_EVIDENCE = 7.0
+
+
+def last_symbols(grams: np.ndarray, n: int, symbol_bits: int) -> np.ndarray:
+    """Shorten n-grams, whose symbols are packed into integers with the last lowest, to ``n``."""
+    return grams & np.uint64(2 ** (n * symbol_bits) - 1)
 
 
 @dataclass(frozen=True)
@@ -41,31 +45,40 @@ class ClassModels:
     """
 
     def __init__(
-        self, grams: list[np.ndarray], holders: list[np.ndarray], n_documents: np.ndarray
+        self,
+        symbol_bits: int,
+        grams: list[np.ndarray],
+        holders: list[np.ndarray],
+        n_documents: np.ndarray,
     ) -> None:
+        self._bits = symbol_bits
         self._orders: list[_Order] = []
         overall = (n_documents[1] + 0.5) / (n_documents.sum() + 1)
         shorter, shorter_shares = pd.Index([], np.uint64), np.zeros(0)
         for n, (own, seen) in enumerate(zip(map(pd.Index, grams), holders), 1):
-            suffixes = shorter.get_indexer(last_bytes(own.values, n - 1))
+            suffixes = shorter.get_indexer(last_symbols(own.values, n - 1, symbol_bits))
             shares = _class_shares(seen, np.append(shorter_shares, overall)[suffixes])
-            counts = seen.sum(axis=1) if n == len(grams) else _continuations(own, grams[n], n)
-            self._orders.append(_estimate(own, counts, np.column_stack([1 - shares, shares])))
+            if n == len(grams):
+                counts = seen.sum(axis=1)
+            else:
+                counts = _continuations(own, last_symbols(grams[n], n, symbol_bits))
+            by_class = np.column_stack([1 - shares, shares])
+            self._orders.append(_estimate(own, own.values >> symbol_bits, counts, by_class))
             shorter, shorter_shares = own, shares
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """For both classes, the probability of each n-gram's last byte after its other bytes."""
-        chances = np.full((len(grams), 2), 1 / 256)
+        """For both classes, the probability of each n-gram's last symbol after its others."""
+        chances = np.full((len(grams), 2), 0.5**self._bits)
         for n, order in enumerate(self._orders, 1):
-            own = last_bytes(grams, n)
-            chances *= order.backoff.take(order.contexts.get_indexer(own >> 8), axis=0)
+            own = last_symbols(grams, n, self._bits)
+            chances *= order.backoff.take(order.contexts.get_indexer(own >> self._bits), axis=0)
             chances += order.discounted.take(order.grams.get_indexer(own), axis=0)
         return chances
 
 
-def _continuations(grams: pd.Index, longer: np.ndarray, n: int) -> np.ndarray:
-    """How many different bytes were seen before each n-gram; one at least."""
-    extended = grams.get_indexer(last_bytes(longer, n))
+def _continuations(grams: pd.Index, suffixes: np.ndarray) -> np.ndarray:
+    """Of how many longer n-grams each is the suffix; one at least."""
+    extended = grams.get_indexer(suffixes)
     return np.maximum(np.bincount(extended[extended >= 0], minlength=len(grams)), 1)
 
 
@@ -78,8 +91,10 @@ def _class_shares(holders: np.ndarray, inherited: np.ndarray) -> np.ndarray:
     return inherited + sigmoid(2 * (gain - _EVIDENCE)) * (own - inherited)
 
 
-def _estimate(grams: pd.Index, counts: np.ndarray, shares: np.ndarray) -> _Order:
-    context_of, contexts = pd.factorize(grams.values >> 8)
+def _estimate(
+    grams: pd.Index, contexts: np.ndarray, counts: np.ndarray, shares: np.ndarray
+) -> _Order:
+    context_of, contexts = pd.factorize(contexts)
 
     def by_context(terms: np.ndarray) -> np.ndarray:
         return np.column_stack([np.bincount(context_of, term) for term in terms.T])

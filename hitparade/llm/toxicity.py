@@ -1,9 +1,10 @@
-"""Toxicity from two class-conditional Kneser-Ney models, one of toxic and one of ordinary text.
+"""Toxicity from class-conditional Kneser-Ney models of toxic and of ordinary text.
 
-A text's margin is the difference of its log-likelihoods under the two, per byte. The models work
-on bytes, so they need no word list and recognise inflected insults, and they share the counts that
-rare expressions back off to (``kernels.kneser_ney``). A logistic curve turns margins into
-probabilities; it is fitted on margins from models that had not seen the text (Platt, 1999).
+A text's margin is its toxic less its ordinary log-likelihood, divided by its length. It is taken
+twice: over words, which pin down known insults, and over bytes, which recognise new forms of them.
+The two classes share the counts that rare expressions back off to (``kernels.kneser_ney``). A
+logistic curve turns the margins into a probability; it is fitted on margins from models that had
+not seen the text (Platt, "Probabilistic outputs for support vector machines", 1999).
 """
 
 from dataclasses import dataclass
@@ -16,62 +17,80 @@ from pyspark.sql import functions as F
 
 from hitparade.llm.corpus import training_sample
 from hitparade.llm.kernels.fitting import descend, sigmoid
-from hitparade.llm.kernels.kneser_ney import ClassModels
-from hitparade.llm.kernels.words import byte_ngrams, last_bytes, plain_words
+from hitparade.llm.kernels.kneser_ney import ClassModels, last_symbols
+from hitparade.llm.kernels.ragged import Ragged
+from hitparade.llm.kernels.words import byte_ngrams, plain_words, word_hashes
 from hitparade.llm.tasks import map_pieces, text_function, valid_text
 from hitparade.sources.scratch import materialize, temporary_tables
 
-ORDER = 5
-MAX_TRAINING_ROWS = 12_000
+MAX_TRAINING_ROWS = 10_000
 MAX_NGRAMS = 400_000
 
-_FOLDS = 5
+# The two views of a text, each as the bits of a symbol and the order of its n-grams.
+_WORDS, _BYTES = _VIEWS = (28, 2), (8, 5)
+
+_FOLDS = 4
 _PIECE_BYTES = 2**21
 
-# In the table of counts, an n-gram's order lies in the byte above the longest n-grams.
-_ORDER_SHIFT = 8 * ORDER
+
+def _ngrams(column: pa.Array) -> list[Ragged]:
+    """In each view, the n-gram that ends at each symbol of each text."""
+    texts = plain_words(column, keep_digits=True)
+    words = word_hashes(texts)
+    symbols = words.values >> 64 - _WORDS[0]
+    before = np.roll(symbols, 1)
+    before[words.starts[words.lengths > 0]] = 0
+    return [words.with_values(before << _WORDS[0] | symbols), byte_ngrams(texts, _BYTES[1])]
 
 
-def margins(models: ClassModels, column: pa.Array) -> np.ndarray:
-    """Per text, the toxic less the ordinary log-likelihood per byte; NaN without any word."""
-    grams = byte_ngrams(plain_words(column, keep_digits=True), ORDER)
-    numbers, distinct = pd.factorize(grams.values, size_hint=2**16)
-    ordinary, toxic = models.probabilities(distinct).T
-    totals = grams.sums(np.log(toxic / ordinary)[numbers])
-    return totals / np.where(grams.lengths, grams.lengths, np.nan)
+def margins(models: list[ClassModels], column: pa.Array) -> np.ndarray:
+    """Per text and view, the toxic less the ordinary log-likelihood per symbol; NaN without any."""
+    found = []
+    for view_models, grams in zip(models, _ngrams(column)):
+        numbers, distinct = pd.factorize(grams.values, size_hint=2**16)
+        ordinary, toxic = view_models.probabilities(distinct).T
+        totals = grams.sums(np.log(toxic / ordinary)[numbers])
+        found.append(totals / np.where(grams.lengths, grams.lengths, np.nan))
+    return np.column_stack(found)
 
 
 @dataclass(frozen=True)
 class Calibration:
-    """A logistic curve over margins, which are damped beyond ``unit`` as they have long tails."""
+    """A logistic curve over margins. These have long tails, so they are damped beyond ``unit``."""
 
-    unit: float
-    slope: float
-    offset: float
+    usual: np.ndarray
+    unit: np.ndarray
+    curve: np.ndarray
 
     @staticmethod
-    def fit(margin: np.ndarray, toxic: np.ndarray, toxic_share: float) -> "Calibration":
+    def fit(found: np.ndarray, toxic: np.ndarray, toxic_share: float) -> "Calibration":
         """Fit to labelled margins, weighted as if ``toxic_share`` of them were toxic."""
+        zeros = np.zeros(found.shape[1])
         if toxic.all() or not toxic.any():
-            return Calibration(1.0, 0.0, 5.0 if toxic.any() else -5.0)
-        unit = max(np.median(np.abs(margin[toxic])), np.abs(margin).mean(), 1e-9) / 4
-        rows = np.column_stack([np.arcsinh(margin / unit), np.ones(len(margin))])
+            return Calibration(zeros, zeros + 1, np.append(zeros, 5 if toxic.any() else -5))
+        usual = np.median(found[~toxic], axis=0)
+        unit = np.abs(found[toxic] - usual).mean(axis=0) / 8 + 1e-9
+        rows = np.column_stack([np.arcsinh((found - usual) / unit), np.ones(len(found))])
         n_toxic, n_ordinary = toxic.sum(), (~toxic).sum()
         targets = np.where(toxic, (n_toxic + 1) / (n_toxic + 2), 1 / (n_ordinary + 2))
         weights = np.where(toxic, toxic_share / n_toxic, (1 - toxic_share) / n_ordinary)
-        curve = descend(lambda c: (weights * (sigmoid(rows @ c) - targets)) @ rows, np.zeros(2))
-        return Calibration(unit, *curve)
 
-    def probabilities(self, margin: np.ndarray) -> np.ndarray:
-        """The probability of toxicity at each margin; 0 for NaN."""
-        return np.nan_to_num(sigmoid(self.slope * np.arcsinh(margin / self.unit) + self.offset))
+        def gradient(curve: np.ndarray) -> np.ndarray:
+            return (weights * (sigmoid(rows @ curve) - targets)) @ rows
+
+        return Calibration(usual, unit, descend(gradient, np.append(zeros, 0)))
+
+    def probabilities(self, found: np.ndarray) -> np.ndarray:
+        """The probability of toxicity at each row of margins; 0 for NaN."""
+        damped = np.arcsinh((found - self.usual) / self.unit)
+        return np.nan_to_num(sigmoid((damped * self.curve[:-1]).sum(axis=1) + self.curve[-1]))
 
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
-    """The two language models and their calibration."""
+    """The language models of both views, and their calibration."""
 
-    models: ClassModels
+    models: list[ClassModels]
     calibration: Calibration
 
     def probabilities(self, column: pa.Array) -> pa.Array:
@@ -106,71 +125,74 @@ def fit_toxicity_classifier(
     with temporary_tables(documents.sparkSession):
         sample = training_sample(documents, labels, max_rows).select("label", "text").distinct()
         sample = materialize(sample.withColumn("fold", F.pmod(F.hash("text"), _FOLDS)), "sample")
-        counts = _Counts.of(sample, max_ngrams)
-
-        def unseen_margins(piece: pa.RecordBatch) -> pa.RecordBatch:
-            folds, margin = piece["fold"].to_numpy(), np.zeros(len(piece))
-            for fold in np.unique(folds):
-                own = folds == fold
-                margin[own] = margins(counts.models(without_fold=fold), piece["text"].filter(own))
-            return pa.record_batch({"label": piece["label"], "margin": margin})
-
-        by_fold = sample.sortWithinPartitions("fold")
-        checked = map_pieces(by_fold, unseen_margins, "label boolean, margin double", _PIECE_BYTES)
-        checked = checked.dropna().toArrow().sort_by("margin")
-    margin, toxic = checked["margin"].to_numpy(), checked["label"].to_numpy()
-    return ToxicityClassifier(counts.models(), Calibration.fit(margin, toxic, toxic_share))
+        counts = _count(sample, max_ngrams)
+        found, toxic = _unseen_margins(sample, counts)
+    return ToxicityClassifier(counts.models(), Calibration.fit(found, toxic, toxic_share))
 
 
 @dataclass(frozen=True)
 class _Counts:
-    """How many documents there are, and how many hold each n-gram, by fold and class."""
+    """How many documents hold each n-gram, by fold and class. All hold the one of order 0."""
 
+    views: np.ndarray
+    orders: np.ndarray
     grams: np.ndarray
     holders: np.ndarray
-    n_documents: np.ndarray
 
-    @staticmethod
-    def of(sample: DataFrame, max_ngrams: int) -> "_Counts":
-        """Count in Spark, and fetch only the most widespread n-grams."""
-        cells = [f"cell_{cell}" for cell in range(2 * _FOLDS)]
-
-        def count_piece(piece: pa.RecordBatch) -> pa.RecordBatch:
-            cell = 2 * piece["fold"].to_numpy() + np.array(piece["label"])
-            held = byte_ngrams(plain_words(piece["text"], keep_digits=True), ORDER)
-            grams, tables = [], []
-
-            # The one n-gram of order 0 is held by every document, and so counts them.
-            for n in range(ORDER, -1, -1):
-                held = held.with_values(last_bytes(held.values, n)).distinct()
-                numbers, distinct = pd.factorize(held.values)
+    def models(self, without_fold: int | None = None) -> list[ClassModels]:
+        """Each view's models, from all folds or from all but one."""
+        holders = self.holders[:, np.arange(_FOLDS) != without_fold].sum(axis=1)
+        models = []
+        for view, (bits, order) in enumerate(_VIEWS):
+            seen = (self.views == view) & holders.any(axis=1)
+            empty, *by_order = (seen & (self.orders == n) for n in range(order + 1))
+            grams, held = ([table[rows] for rows in by_order] for table in (self.grams, holders))
+            models.append(ClassModels(bits, grams, held, holders[empty].sum(axis=0)))
+        return models
+
+
+def _count(sample: DataFrame, max_ngrams: int) -> _Counts:
+    """Count in Spark, and fetch only the most widespread n-grams."""
+    keys, cells = ["view", "n", "gram"], [f"cell_{cell}" for cell in range(2 * _FOLDS)]
+
+    def count_piece(piece: pa.RecordBatch) -> pa.RecordBatch:
+        cell, counted = 2 * piece["fold"].to_numpy() + np.array(piece["label"]), []
+        for view, ((bits, order), held) in enumerate(zip(_VIEWS, _ngrams(piece["text"]))):
+            for n in range(order, -1, -1):
+                held = held.with_values(last_symbols(held.values, n, bits)).distinct()
+                numbers, grams = pd.factorize(held.values.view(np.int64))
                 slots = numbers * len(cells) + held.each(cell)
-                tables.append(np.bincount(slots, minlength=len(distinct) * len(cells)))
-                grams.append(distinct.view(np.int64) | n << _ORDER_SHIFT)
-            table = np.concatenate(tables).reshape(-1, len(cells))
-            return pa.record_batch([np.concatenate(grams), *table.T], ["gram", *cells])
-
-        schema = ", ".join(f"{name} bigint" for name in ["gram", *cells])
-        kept = (
-            map_pieces(sample, count_piece, schema, _PIECE_BYTES)
-            .groupBy("gram")
-            .agg(*(F.sum(cell).alias(cell) for cell in cells))
-            .orderBy(F.expr(" + ".join(cells)).desc(), "gram")
-            .limit(max_ngrams)
-            .toArrow()
-        )
-        grams, *columns = (column.to_numpy() for column in kept.columns)
-        holders = np.column_stack(columns).astype(np.int32).reshape(-1, _FOLDS, 2)
-        return _Counts(grams.view(np.uint64), holders, holders[grams == 0].sum(axis=0))
-
-    def models(self, without_fold: int | None = None) -> ClassModels:
-        """The models of all folds, or of all but one."""
-        folds = np.arange(_FOLDS) != without_fold
-        holders = self.holders[:, folds].sum(axis=1)
-        orders = (self.grams >> _ORDER_SHIFT) * holders.any(axis=1)
-        by_order = [orders == n for n in range(1, ORDER + 1)]
-        return ClassModels(
-            [last_bytes(self.grams[rows], ORDER) for rows in by_order],
-            [holders[rows] for rows in by_order],
-            self.n_documents[folds].sum(axis=0),
-        )
+                table = np.bincount(slots, minlength=len(grams) * len(cells))
+                columns = [*np.broadcast_arrays(view, n, grams), *table.reshape(-1, len(cells)).T]
+                counted.append(pa.record_batch(columns, keys + cells))
+        return pa.concat_batches(counted)
+
+    schema = ", ".join(f"{name} bigint" for name in keys + cells)
+    kept = (
+        map_pieces(sample, count_piece, schema)
+        .groupBy(*keys)
+        .agg(*(F.sum(cell).cast("int").alias(cell) for cell in cells))
+        .orderBy(F.expr(" + ".join(cells)).desc(), "n", "view", "gram")
+        .limit(max_ngrams)
+        .toArrow()
+    )
+    views, orders, grams, *columns = (column.to_numpy() for column in kept.columns)
+    holders = np.column_stack(columns).reshape(-1, _FOLDS, 2)
+    return _Counts(views, orders, grams.view(np.uint64), holders)
+
+
+def _unseen_margins(sample: DataFrame, counts: _Counts) -> tuple[np.ndarray, np.ndarray]:
+    """The margins of the sample's texts under the models of the other folds, and their labels."""
+
+    def check_piece(piece: pa.RecordBatch) -> pa.RecordBatch:
+        folds, found = piece["fold"].to_numpy(), np.zeros((len(piece), len(_VIEWS)))
+        for fold in np.unique(folds):
+            own = folds == fold
+            found[own] = margins(counts.models(without_fold=fold), piece["text"].filter(own))
+        return pa.record_batch([piece["label"], *found.T], ["label", "words", "bytes"])
+
+    schema = "label boolean, words double, bytes double"
+    checked = map_pieces(sample.sortWithinPartitions("fold"), check_piece, schema, _PIECE_BYTES)
+    checked = checked.dropna().toArrow().sort_by([(name, "ascending") for name in checked.columns])
+    toxic, *found = (column.to_numpy() for column in checked.columns)
+    return np.column_stack(found), toxic

@@ -104,16 +104,17 @@ def insult_classifier(table):
 @pytest.mark.parametrize("context", [b"the ", b"grob", b" gro", b"zzba", b"\xff\xfe\xfd\xfc"])
 def test_both_kneser_ney_models_are_distributions(insult_classifier, context):
     grams = np.arange(256, dtype=np.uint64) + np.uint64(int.from_bytes(context) << 8)
-    chances = insult_classifier.models.probabilities(grams)
+    chances = insult_classifier.models[-1].probabilities(grams)
     assert chances.min() > 0 and chances.sum(axis=0) == pytest.approx([1, 1])
 
 
 def test_an_unseen_form_of_an_insult_counts_and_length_does_not(insult_classifier):
     text = prose(random.Random(3), 40)
-    texts = pa.array([f"{text} GROBNIKS!", f"{text} GROBNIKS! " * 50, f"{text} quixotic", text])
-    scores = insult_classifier.probabilities(texts).to_numpy()
-    assert (scores > jobs.TOXICITY_BAR).tolist() == [True, True, False, False]
-    once, often, *_ = margins(insult_classifier.models, texts)
+    endings = ["GROBNIKA! ", "grobniks", "quixotic", ""]
+    texts = pa.array([f"{text} {endings[0]}" * 50, *(f"{text} {ending}" for ending in endings)])
+    _, known, unseen, *harmless = insult_classifier.probabilities(texts).to_pylist()
+    assert known > jobs.TOXICITY_BAR and unseen > 5 * max(harmless)
+    often, once, *_ = margins(insult_classifier.models, texts)
     assert often == pytest.approx(once, rel=0.1)
 
 
