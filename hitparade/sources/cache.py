@@ -7,6 +7,8 @@ from typing import Self
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from hitparade.sources.scratch import ScratchTables
+
 Loader = Callable[[SparkSession, str], DataFrame]
 
 
@@ -14,29 +16,34 @@ class TableCache:
     """Persisted tables by path, shared by all requests.
 
     A cached table never expires, and does not show files that land later: blocks lost with an
-    executor are rebuilt from the files that the first load listed. Leaving a ``with`` block
-    releases every table.
+    executor are rebuilt from the files that the first load listed. Whatever a load has written to
+    scratch space goes with its table, so results must be used before a refresh. Leaving a ``with``
+    block releases every table.
     """
 
     def __init__(self, spark: SparkSession, loader: Loader) -> None:
         self._spark = spark
         self._loader = loader
-        self._tables: dict[str, DataFrame] = {}
+        self._tables: dict[str, tuple[DataFrame, ScratchTables]] = {}
         self._lock = RLock()
 
     def get(self, path: str) -> DataFrame:
         """The table at ``path`` as it was when first asked for, or since the last refresh."""
         with self._lock:
             if path not in self._tables:
-                table = self._loader(self._spark, path)
-                self._tables[path] = table.persist(StorageLevel.MEMORY_AND_DISK)
-            return self._tables[path]
+                scratch = ScratchTables(self._spark)
+                with scratch.collecting():
+                    table = self._loader(self._spark, path)
+                self._tables[path] = table.persist(StorageLevel.MEMORY_AND_DISK), scratch
+            return self._tables[path][0]
 
     def refresh(self, path: str) -> None:
         """Drop the table of one path, so that the next ``get`` sees the current files."""
         with self._lock:
             if path in self._tables:
-                self._tables.pop(path).unpersist()
+                table, scratch = self._tables.pop(path)
+                table.unpersist()
+                scratch.release()
             self._spark.catalog.refreshByPath(path)
 
     def clear(self) -> None:

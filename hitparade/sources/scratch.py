@@ -1,6 +1,6 @@
 """Working folders and intermediate tables in the cluster's shared checkpoint folder.
 
-Only folders that ``materialize`` has written in this process are ever removed.
+Only folders that ``scratch_folder`` has named anew in this process are ever removed.
 """
 
 import tempfile
@@ -20,7 +20,7 @@ from hitparade.sources.filesystem import FileSystem
 # Once a table is written, nothing will read the shuffles that led to it again.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-# The folders that ``materialize`` has written within the current ``temporary_tables`` block.
+# The folders of the ``ScratchTables`` that is collecting.
 _written: ContextVar[list[str] | None] = ContextVar("written", default=None)
 
 _folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -47,7 +47,10 @@ def _shared_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path under ``spark.checkpoint.dir``, grouped with the application's other ones."""
     application = spark.sparkContext.applicationId
-    return f"{_shared_root(spark)}/hitparade-{application}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{_shared_root(spark)}/hitparade-{application}/{purpose}-{uuid.uuid4().hex}"
+    if (written := _written.get()) is not None:
+        written.append(path)
+    return path
 
 
 def materialize(df: DataFrame, purpose: str, options: Mapping[str, str] | None = None) -> DataFrame:
@@ -58,8 +61,6 @@ def materialize(df: DataFrame, purpose: str, options: Mapping[str, str] | None =
     """
     spark = df.sparkSession
     path = scratch_folder(spark, purpose)
-    if (written := _written.get()) is not None:
-        written.append(path)
     stored = df.toDF(*(f"c{position}" for position in range(len(df.columns))))
     with default_settings(spark, _FREE_SHUFFLES):
         stored.write.options(**(options or {})).parquet(path)
@@ -80,7 +81,7 @@ def _remove(spark: SparkSession, folders: list[str]) -> None:
 
 
 class ScratchTables:
-    """The owner of the tables that ``materialize`` writes while it is collecting."""
+    """The owner of the scratch folders that are made while it is collecting."""
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
@@ -101,7 +102,7 @@ class ScratchTables:
     def release(self, keep: DataFrame | None = None) -> None:
         """Remove the tables. Those that ``keep`` reads pass to the enclosing owner instead."""
         files = keep.inputFiles() if keep is not None and self._folders else []
-        read = {file.split("/")[-2] for file in files}
+        read = {name for file in files for name in file.split("/")[:-1]}
         kept = [folder for folder in self._folders if folder.split("/")[-1] in read]
         _remove(self._spark, [folder for folder in self._folders if folder not in kept])
         self._folders.clear()
@@ -111,7 +112,7 @@ class ScratchTables:
 
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """Remove, on leaving the block, the tables that ``materialize`` created within it.
+    """Remove, on leaving the block, the scratch tables that were created within it.
 
     A job that runs without end would otherwise fill the scratch space.
     """

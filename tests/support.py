@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import os
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -16,12 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hitparade.schema import DATA_COLUMNS
 from hitparade.sources.filesystem import FileSystem
+from hitparade.sources.scratch import scratch_folder
 
 TABLES = ("chart_entries", "chart_updates", "chart_csv", "user_series", "series_points")
 
 
 def data_dir(scale: str) -> str:
     """The folder of the shared tables at one scale, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -97,6 +101,19 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
+
+
+def shuffles(df: DataFrame) -> list[str]:
+    """How each shuffle in the plan of a query that has not run yet deals its rows."""
+    return re.findall(r"\bExchange (\w+\(?\w*)", physical_plan(df))
+
+
+def scratch_tables(spark: SparkSession) -> set[str]:
+    """The names of the folders that the session now has in scratch space."""
+    return {folder.name for folder in Path(scratch_folder(spark, "any")).parent.glob("*")}
+
+
 class Outage(Exception):
     """A failure that a test has brought about."""
 

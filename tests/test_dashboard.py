@@ -5,7 +5,7 @@ from unittest.mock import Mock
 from hitparade.charts.dashboard import Dashboard, kpi_overview
 from hitparade.schema import DATA_COLUMNS
 from hitparade.sources.cache import TableCache
-from tests.support import physical_plan, write_chart
+from tests.support import physical_plan, scratch_tables, write_chart
 
 
 def test_each_tile_counts_its_own_column_exactly(table):
@@ -28,6 +28,17 @@ def test_all_roles_share_one_load_until_a_refresh(spark, tmp_path):
         assert board.page(str(tmp_path), "user").first() == (2, 1, 1, 30)
 
 
+def test_refreshing_leaves_one_typed_copy_and_closing_none(spark, tmp_path):
+    write_chart(tmp_path / "1.csv", "First")
+    before = scratch_tables(spark)
+    with Dashboard(spark) as board:
+        for _ in range(3):
+            board.refresh(str(tmp_path))
+            assert board.page(str(tmp_path), "user").first().songs == 1
+        assert len(scratch_tables(spark) - before) == 1
+    assert scratch_tables(spark) == before and (tmp_path / "1.csv").exists()
+
+
 def test_lost_blocks_are_rebuilt_from_the_files_of_the_first_load(spark, tmp_path):
     (tmp_path / "first.txt").write_text("one line")
     with TableCache(spark, lambda session, path: session.read.text(path)) as cache:
