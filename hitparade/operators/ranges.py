@@ -1,51 +1,89 @@
-"""Cutting the values of an integer key into ranges that hold about equally many rows.
+"""Ranges of an integer key, fixed once from that column alone.
 
-Unlike ``repartitionByRange``, the ranges are fixed once from the key column alone, so a row can be
-sent to a neighbouring range as well and nothing has to be stored to keep them stable.
+Unlike with ``repartitionByRange``, a row can then be sent to a neighbouring range as well, and
+nothing has to be stored to keep the ranges stable.
 """
 
-import json
+import heapq
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitparade.functions.draws import uniform
+
+MAX_RANGES = 2**20
+
 # Ranges are hashed to partitions, and several to a partition keep those even.
 _RANGES_PER_PARTITION = 8
-MAX_RANGES = 2**18
 
+_MAX_CELLS = 10_000
+_COARSENING_BITS = 10
 
-def default_range_count(spark: SparkSession) -> int:
+
+def even_range_count(spark: SparkSession) -> int:
     """Enough ranges to fill the session's shuffle partitions evenly."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(_RANGES_PER_PARTITION * partitions, MAX_RANGES)
+    return _RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def range_ends(df: DataFrame, key: Column, n_ranges: int, min_rows: float = 1) -> list[int]:
+    """Cut a unique key at about ``n_ranges`` random values, ``min_rows`` or more apart on average.
+
+    Gives the highest key of each range, ascending, so no range is empty.
+    """
+    n_rows, highest = df.agg(F.count(key), F.max(key)).first()
+    if not n_rows:
+        return []
+    is_end = uniform(0, key) < min(min(n_ranges, MAX_RANGES) / n_rows, 1 / min_rows)
+    return sorted({*df.where(is_end).agg(F.collect_set(key)).first()[0], highest})
+
 
+def constants(values: list[int]) -> Column:
+    """An array literal, passed as one text: a list would take a call to the JVM per element."""
+    texts = F.split(F.lit(",".join(map(str, values))), ",") if values else F.array()
+    return texts.cast("array<bigint>")
 
-def range_ends(df: DataFrame, key: Column, n_ranges: int | None = None) -> list[int]:
-    """The highest key of each range, ascending. All occur in ``df``; the last is its maximum."""
-    n_ranges = n_ranges or default_range_count(df.sparkSession)
-    shares = _literal([step / n_ranges for step in range(1, n_ranges + 1)], "double")
-    quantiles, highest = df.agg(F.percentile_approx(key, shares, 4 * n_ranges), F.max(key)).first()
-    return [] if highest is None else sorted({*quantiles, highest})
 
+def _halvings(length: int) -> list[int]:
+    return [1 << bit for bit in reversed(range(length.bit_length()))]
 
-def _literal(values: list, kind: str) -> Column:
-    """A constant array, passed as one text: Spark builds a list's elements one call at a time."""
-    return F.split(F.lit(json.dumps(values, separators=",:")[1:-1]), ",").cast(f"array<{kind}>")
 
+def _advance(ascending: Column, key: Column, found: Column, step: Column | int) -> Column:
+    return F.when(F.get(ascending, found + step - 1) < key, found + step).otherwise(found)
 
-def with_range(df: DataFrame, name: str, key: Column, ends: list[int]) -> DataFrame:
-    """Add the number of each row's range, from 0: how many of ``ends`` lie below its key."""
+
+def range_of(key: Column, ends: list[int]) -> Column:
+    """The number of the key's range, from 0: how many of the ascending ``ends`` lie below it."""
+    steps, table = constants(_halvings(len(ends))).cast("array<int>"), constants(ends)
+    return F.aggregate(steps, F.lit(0), lambda found, step: _advance(table, key, found, step))
+
+
+def with_range(df: DataFrame, name: str, key: Column, ends: Column, max_ends: int) -> DataFrame:
+    """Add ``range_of`` for an array column. The search stays in generated code and copies none."""
     df = df.withColumn(name, F.lit(0))
-    if not ends:
-        return df
-    table, found = _literal(ends, "bigint"), F.col(name)
-    for bit in reversed(range(len(ends).bit_length())):
-        step = 1 << bit
-        beyond = F.get(table, found + (step - 1)) < key
-        df = df.withColumn(name, F.when(beyond, found + step).otherwise(found))
+    for step in _halvings(max_ends):
+        df = df.withColumn(name, _advance(ends, key, F.col(name), step))
     return df
 
 
-def range_end(number: Column, ends: list[int]) -> Column:
-    """The highest key of the range with this number."""
-    return F.get(_literal(ends, "bigint"), number) if ends else F.lit(None).cast("bigint")
+def covering_intervals(
+    df: DataFrame, key: Column, cell_bits: int, max_intervals: int = 32
+) -> list[tuple[int, int]]:
+    """A few closed intervals that hold every key and leave out the widest gaps between keys.
+
+    They are made of cells of ``2**cell_bits`` values, or of larger ones if those are too many.
+    """
+    cells = df.select(F.shiftright(key, cell_bits)).distinct().take(_MAX_CELLS + 1)
+    if len(cells) > _MAX_CELLS:
+        return covering_intervals(df, key, cell_bits + _COARSENING_BITS, max_intervals)
+    cells = sorted(row[0] for row in cells)
+    gaps = [(before, after) for before, after in zip(cells, cells[1:]) if after - before > 1]
+    widest = heapq.nlargest(max_intervals - 1, gaps, key=lambda gap: gap[1] - gap[0])
+    edges = sorted([*cells[:1], *(edge for gap in widest for edge in gap), *cells[-1:]])
+    return [(a << cell_bits, (b + 1 << cell_bits) - 1) for a, b in zip(edges[::2], edges[1::2])]
+
+
+def within(key: Column, intervals: list[tuple[int, int]]) -> Column:
+    """Whether the key lies in one of the closed intervals, in a form that reaches a file scan."""
+    return reduce(or_, (key.between(low, high) for low, high in intervals), F.lit(False))

@@ -1,21 +1,26 @@
 """Trailing windows over series of any length.
 
-Numbered rows are cut into blocks, and each block borrows the rows that its first windows need from
-the blocks before it. The windows then run block by block, in parallel.
+A series is cut into blocks, and each block borrows the rows that its first windows need from the
+blocks before it. The windows then run block by block, in parallel.
 """
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from hitparade.functions.columns import column, columns, name_list, require_columns
 from hitparade.functions.missing import finite
 from hitparade.operators.ordering import with_row_index
+from hitparade.operators.ranges import even_range_count, range_ends, range_of
 
 WINDOW_ROWS = 7
 BLOCK_ROWS = 4096
 
+# A block borrows at most about one row for so many of its own.
+_OWN_PER_BORROWED = 10
+
 _BLOCK = "_block"
 _POSITION = "_position"
 
@@ -44,17 +49,19 @@ def over_trailing_rows(
     keys: Sequence[str] = (),
     window: int = WINDOW_ROWS,
     block_rows: int = BLOCK_ROWS,
+    order_by: str | None = None,
 ) -> DataFrame:
     """Add or replace the columns that ``measures`` computes over a trailing frame.
 
-    ``index`` numbers the rows of each series (group of ``keys``) without gaps or repeats.
+    ``index`` numbers the rows of each series (group of ``keys``) without gaps. Consecutive rows may
+    share a number if ``order_by`` gives their order; a block then has ``block_rows`` numbers.
     """
 
     def block_of(position: Column) -> Column:
         return F.call_function("div", position, F.lit(block_rows))
 
-    position = column(index)
-    frame = trailing(Window.partitionBy(_BLOCK, *columns(keys)).orderBy(position), window)
+    position, order = column(index), column(order_by or index)
+    frame = trailing(Window.partitionBy(_BLOCK, *columns(keys)).orderBy(order), window)
     needed_in = F.sequence(block_of(position), block_of(position + (window - 1)))
     return (
         df.withColumn(_BLOCK, F.explode(needed_in))
@@ -77,8 +84,10 @@ def rolling_mean(
     """Replace each named column by its mean over the last ``window`` rows of its series.
 
     A mean is null unless all its values exist and are finite. ``order_by`` is unique within a
-    series, and gaps in it do not matter. If it counts up in steps of one, ``gapless`` saves the
-    shuffle that numbers the rows.
+    series, and gaps in it do not matter.
+
+    One series with an integer order is shuffled once, after a look at that column alone; if it
+    counts up in steps of one, ``gapless`` saves that look. Other tables are first sorted.
     """
     names = name_list(names)
     require_columns(df, [order_by, *names])
@@ -88,5 +97,13 @@ def rolling_mean(
 
     if gapless:
         return over_trailing_rows(df, order_by, means, keys, window, block_rows)
-    numbered = with_row_index(df, [*keys, order_by], _POSITION)
-    return over_trailing_rows(numbered, _POSITION, means, keys, window, block_rows).drop(_POSITION)
+    if keys or not isinstance(df.schema[order_by].dataType, IntegralType):
+        numbered, per_block = with_row_index(df, [*keys, order_by], _POSITION), block_rows
+    else:
+        # No range is empty, so the ranges before a row hold at least as many rows.
+        per_block = min(_OWN_PER_BORROWED * window, block_rows)
+        n_ranges = per_block * even_range_count(df.sparkSession)
+        ends = range_ends(df, column(order_by), n_ranges, block_rows / per_block)
+        numbered = df.withColumn(_POSITION, range_of(column(order_by), ends))
+    smoothed = over_trailing_rows(numbered, _POSITION, means, keys, window, per_block, order_by)
+    return smoothed.drop(_POSITION)

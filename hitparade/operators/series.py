@@ -67,7 +67,10 @@ def _all_names(points: DataFrame, key: str) -> list[str]:
     limit = int(points.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     found = drop_missing(points, key).select(column(key)).distinct().take(limit + 1)
     if len(found) > limit:
-        raise ValueError(f"{key} has over {limit} values, too many for columns; choose some")
+        raise ValueError(
+            f"{key} has over {limit} values, too many for columns; choose some, or keep the points "
+            f"in long form and smooth them with rolling_mean(keys=[{key!r}])"
+        )
     return sorted(row[0] for row in found)
 
 

@@ -12,6 +12,7 @@ from hitparade.operators.ordering import (
     with_group_positions,
     with_row_index,
 )
+from hitparade.operators.ranges import covering_intervals, range_ends, range_of
 from tests.support import bag, physical_plan
 
 
@@ -54,3 +55,16 @@ def test_previews_come_in_original_order(table):
     assert head_rows(df, n=9).collect() == tail_rows(df, n=9).collect()
     assert head_rows(df, n=0).collect() == []
     assert "TakeOrderedAndProject" in physical_plan(tail_rows(df))
+
+
+def test_no_range_is_empty_and_each_ends_at_its_highest_key(spark):
+    keys, key = spark.range(-500, 500).selectExpr("id * id * id AS key"), F.col("key")
+    ends = range_ends(keys, key, 50)
+    assert 25 < len(ends) < 100
+    assert dict(keys.groupBy(range_of(key, ends)).max("key").collect()) == dict(enumerate(ends))
+
+
+def test_covering_intervals_leave_out_the_widest_gaps(table):
+    keys = table("key bigint", [(key,) for key in (-(2**63), 1, 5, 30, 1000)])
+    intervals = covering_intervals(keys, F.col("key"), cell_bits=2, max_intervals=3)
+    assert intervals == [(-(2**63), -(2**63) + 3), (0, 31), (1000, 1003)]

@@ -10,7 +10,7 @@ import pytest
 from hitparade.operators.rolling import rolling_mean
 from hitparade.operators.series import normal_series, plot_buckets, select_series, smoothed_series
 from hitparade.plans import series as series_jobs
-from tests.support import bag, data_dir, physical_plan, settings
+from tests.support import NO_BROADCASTS, bag, data_dir, physical_plan, settings, shuffles
 
 POINTS = "step bigint, name string, value double"
 WIDE = "row_idx bigint, a double, b double"
@@ -36,6 +36,17 @@ def test_a_gapless_index_takes_one_shuffle_and_may_be_negative(spark):
     assert bag(means) == bag((n, n - 3.0 if n >= -14 else None) for n in range(-20, 20))
 
 
+@pytest.mark.parametrize(
+    ("job", "for_pivot"),
+    [(series_jobs.rolling_mean, []), (series_jobs.smoothed_series, ["hashpartitioning(step"])],
+)
+def test_a_window_over_gaps_takes_one_shuffle_and_no_copy(spark, job, for_pivot):
+    with settings(spark, NO_BROADCASTS):
+        means = job(spark, data_dir("sf0.001"))
+        assert shuffles(means) == ["hashpartitioning(_block", *for_pivot]
+    assert all("sf0.001" in file for file in means.inputFiles())
+
+
 def test_series_with_different_keys_do_not_mix(table):
     rows = [(step, name, value) for step in range(3) for name, value in [("a", 1.0), ("b", 5.0)]]
     means = rolling_mean(table(POINTS, rows), "value", "step", 2, keys=["name"], block_rows=2)
