@@ -2,13 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitparade.functions.columns import columns, name_list, require_unused
 from hitparade.operators.filters import drop_missing
 from hitparade.operators.ordering import with_group_positions
 
+# A group with more rows than this is hot: it is not left to a single task.
+MAX_GROUP_ROWS = 2_000_000
+_MAX_HOT_GROUPS = 10_000
+
 
 def group_value_counts(
     df: DataFrame, keys: str | Sequence[str], values: str | Sequence[str]
@@ -40,3 +44,27 @@ def frequency_order(
     totals = {"share": F.col("n")} if with_share else None
     ordered = with_group_positions(counts, keys, [F.desc("n"), *values], totals=totals)
     return ordered.withColumn("share", F.col("n") / F.col("share")) if with_share else ordered
+
+
+def ranked_row_counts(
+    df: DataFrame, keys: str | Sequence[str], max_group_rows: int = MAX_GROUP_ROWS
+) -> DataFrame:
+    """``group_row_counts`` in ``frequency_order``, for counts nearly as large as the table.
+
+    A count over the keys alone finds the hot groups, which are ranked in slices. All others are
+    counted and ranked after one shuffle by their keys.
+    """
+    keys = name_list(keys)
+    require_unused(df.columns, ["pos"])
+    group = F.xxhash64(*columns(keys))
+    sizes = drop_missing(df, keys).groupBy(group).count()
+    hot = [row[0] for row in sizes.where(F.col("count") > max_group_rows).take(_MAX_HOT_GROUPS + 1)]
+    is_hot = group.isin(hot) if len(hot) <= _MAX_HOT_GROUPS else F.lit(True)
+
+    values = columns(name for name in df.columns if name not in keys)
+    ranking = Window.partitionBy(*columns(keys)).orderBy(F.desc("n"), *values)
+    ordinary = group_row_counts(df.where(~is_hot).repartition(*columns(keys)), keys)
+    ranked = ordinary.withColumn("pos", F.row_number().over(ranking).cast("bigint"))
+    if not hot:
+        return ranked
+    return ranked.union(frequency_order(group_row_counts(df.where(is_hot), keys), keys))

@@ -7,7 +7,7 @@ import pytest
 
 from hitparade.operators import filters, frequencies, profile
 from hitparade.operators.distribution import describe
-from tests.support import bag, physical_plan, settings
+from tests.support import NO_BROADCASTS, bag, physical_plan, settings, shuffles
 
 NAN = float("nan")
 NAMES = ["id", "kind", "a.b", "odd `name"]
@@ -93,6 +93,17 @@ def test_frequency_order_breaks_ties_by_code_point(table):
     ]
 
 
+def test_only_hot_groups_take_more_than_one_shuffle_to_rank(spark):
+    rows = spark.range(900).selectExpr("if(id % 3 = 0, -1, id % 50) AS kind", "id * id % 41 AS x")
+    expected = bag(frequencies.frequency_order(frequencies.group_row_counts(rows, "kind"), "kind"))
+    with settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        ordinary = frequencies.ranked_row_counts(rows, "kind")
+        assert shuffles(ordinary) == ["hashpartitioning(kind"]
+        split = frequencies.ranked_row_counts(rows, "kind", max_group_rows=100)
+        assert len(split.inputFiles()) > 2, "the hot group is stored in several slices"
+        assert bag(ordinary) == bag(split) == expected
+
+
 def test_a_clash_with_an_added_column_is_an_error(table):
     with pytest.raises(ValueError, match="rename"):
         frequencies.group_row_counts(table("kind string, N bigint"), "kind")
