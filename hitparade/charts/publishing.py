@@ -1,6 +1,7 @@
 """Stored copies of the chart table: without repeats, and in folders by month."""
 
 import json
+import uuid
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
@@ -8,12 +9,15 @@ from pyspark.sql import functions as F
 
 from hitparade.functions.dates import month_label
 from hitparade.schema import DATA_COLUMNS
+from hitparade.sources.filesystem import FileSystem
 from hitparade.sources.stored_table import Partitioning, StoredTable
 
+_MONTH = "month"
+
 
 def by_month(date: str = "chart_date") -> Partitioning:
     """One folder per month of a date column, and ``unknown`` for rows without a date."""
-    return Partitioning("month", month_label(date))
+    return Partitioning(_MONTH, month_label(date))
 
 
 def deduplicate_entries(entries: DataFrame, target: str) -> DataFrame:
@@ -32,27 +36,45 @@ def deduplicate_entries(entries: DataFrame, target: str) -> DataFrame:
 
 def publish_months(
     entries: DataFrame, target: str, months: Collection[str] | None = None
-) -> StoredTable:
-    """Store entries unchanged at ``target``, one folder per month (``yyyy-MM`` or ``unknown``).
+) -> DataFrame:
+    """Store entries unchanged in ``<target>/month=<yyyy-MM or unknown>``, and return all stored.
+
+    Any Parquet reader can read ``target``, or one month's folder. The given ``months`` are
+    replaced, by default those that ``entries`` has rows for, and the others are left alone.
 
-    Replaces the given ``months``, by default those that ``entries`` has rows for, and leaves the
-    others alone. Nothing changes unless the written files hold exactly the input's number of rows.
+    New files are staged, and nothing changes unless they hold exactly the input's number of rows.
+    Then each month's folder is exchanged by two renames; if the job stops between them, run it
+    again. A replaced folder is kept under ``_superseded``, which readers ignore.
     """
+    spark = entries.sparkSession
     if months is not None:
         entries = entries.where(month_label("chart_date").isin(*months))
     days = entries.groupBy("chart_date").count()
     rows_by_month = dict(days.groupBy(month_label("chart_date")).sum("count").collect())
-    table = StoredTable(entries.sparkSession, target, by_month())
-    table.replace(
-        _spread_evenly(entries, rows_by_month),
-        rows_by_month if months is None else months,
-        expected_rows=sum(rows_by_month.values()),
-    )
-    return table
+
+    files, run = FileSystem(spark, target), uuid.uuid4().hex
+    staging, superseded = f"{target}/_staging-{run}", f"{target}/_superseded/{run}"
+    reader = spark.read.schema(entries.schema)
+    _spread_evenly(entries, rows_by_month).write.partitionBy(_MONTH).parquet(staging)
+    n_staged, n_given = reader.parquet(staging).count(), sum(rows_by_month.values())
+    if n_staged != n_given:
+        raise OSError(f"{staging} holds {n_staged} rows instead of {n_given}")
+
+    published = set(files.names(target))
+    for month in rows_by_month if months is None else set(months):
+        folder = f"{_MONTH}={month}"
+        if folder in published:
+            files.make_folder(superseded)
+            files.move(f"{target}/{folder}", f"{superseded}/{folder}")
+        if month in rows_by_month:
+            files.move(f"{staging}/{folder}", f"{target}/{folder}")
+    files.remove_folder(staging)
+    spark.catalog.refreshByPath(target)
+    return reader.parquet(target).drop(_MONTH)
 
 
 def _spread_evenly(entries: DataFrame, rows_by_month: dict[str, int]) -> DataFrame:
-    """Shuffle for writing, cutting each month into parts of about an average month's rows.
+    """Label rows by month and shuffle them for writing, in parts of about an average month.
 
     Adaptive execution splits by compressed size only, and so overlooks a month full of repeats.
     """
@@ -60,8 +82,8 @@ def _spread_evenly(entries: DataFrame, rows_by_month: dict[str, int]) -> DataFra
     parts = {month: n * len(rows_by_month) // total for month, n in rows_by_month.items()}
     month = month_label("chart_date")
     n_parts = F.greatest(F.from_json(F.lit(json.dumps(parts)), "map<string,int>")[month], F.lit(1))
-    keys = {"_month": month, "_part": F.pmod(F.hash("entry_id"), n_parts)}
-    return entries.withColumns(keys).hint("rebalance", *keys).drop(*keys)
+    keys = {_MONTH: month, "_part": F.pmod(F.hash("entry_id"), n_parts)}
+    return entries.withColumns(keys).hint("rebalance", *keys).drop("_part")
 
 
 def month_summary(entries: DataFrame) -> DataFrame:

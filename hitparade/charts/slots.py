@@ -27,9 +27,14 @@ def _from_feed(updates: DataFrame) -> DataFrame:
     return updates.select(*DATA_COLUMNS, "sent_at", F.col("update_id").alias("source_id"))
 
 
+def _versioned(rows: DataFrame) -> Column:
+    """All but the slot of a row, as a struct that sorts by version."""
+    return F.struct(*_VERSION, *rows.drop(*SLOT, *_VERSION).columns)
+
+
 def _newest(rows: DataFrame) -> DataFrame:
     """The newest row of each slot."""
-    newest = F.max(F.struct(*_VERSION, *_CONTENT)).alias("newest")
+    newest = F.max(_versioned(rows)).alias("newest")
     return rows.where(not_null(*SLOT)).groupBy(*SLOT).agg(newest).select(*SLOT, "newest.*")
 
 
@@ -45,7 +50,7 @@ def _changes(slots: StoredTable, updates: DataFrame) -> DataFrame:
     """
 
     def packed(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select(*SLOT, F.struct(*_VERSION, *_CONTENT).alias(side))
+        return rows.select(*SLOT, _versioned(rows).alias(side))
 
     new = materialize(_newest(_from_feed(updates)), "feed-batch")
     old = _newest(slots.read(slots.partitions_of(new)).join(new, list(SLOT), "left_semi"))
@@ -55,7 +60,11 @@ def _changes(slots: StoredTable, updates: DataFrame) -> DataFrame:
 
 
 class ChartStore:
-    """The chart table in ``folder``, one row per slot, in monthly partitions."""
+    """The chart table in ``folder``, one row per slot, in monthly partitions.
+
+    When a message first wins a slot, the content that was exported for it is put aside in the row.
+    Outcomes are judged against that, so they do not depend on how the feed is delivered.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._slots = StoredTable(spark, f"{folder}/slots", by_month())
@@ -65,7 +74,8 @@ class ChartStore:
         """Start the table anew from an export. A slot listed several times keeps its last row."""
         rows = _from_entries(entries)
         self._quarantine.replace(rows.where(~not_null(*SLOT)))
-        kept = _newest(rows).withColumn("outcome", F.lit("kept"))
+        nothing_yet = F.when(F.lit(False), F.struct(*_CONTENT))
+        kept = _newest(rows).withColumn("exported", nothing_yet)
         self._slots.replace(self._slots.rebalanced(kept))
 
     def merge(self, updates: DataFrame) -> None:
@@ -78,23 +88,26 @@ class ChartStore:
         self._quarantine.append(set_aside.subtract(self.quarantine()))
 
         changes = _changes(self._slots, updates)
-        outcome = (
-            F.when(F.col("old").isNull(), "inserted")
-            .when(_fields("new", _CONTENT) == _fields("old", _CONTENT), "unchanged")
-            .otherwise("updated")
-        )
+        beats_export = F.col("old").isNotNull() & F.col("old.sent_at").isNull()
+        exported = F.when(beats_export, _fields("old", _CONTENT)).otherwise(F.col("old.exported"))
         months = self._slots.partitions_of(changes)
         untouched = self._slots.read(months).join(changes, list(SLOT), "left_anti")
-        winners = changes.select(*SLOT, "new.*", outcome.alias("outcome"))
+        winners = changes.select(*SLOT, "new.*", exported.alias("exported"))
         self._slots.replace(untouched.unionByName(self._slots.rebalanced(winners)), months)
 
     def read(self) -> DataFrame:
         """The current rows, each with its ``outcome``.
 
-        That is ``kept`` until a message wins the slot, and then tells what the message did:
-        ``inserted``, ``updated`` or ``unchanged``.
+        That is ``kept`` until a message wins the slot, and then tells what the feed has done to the
+        export: ``inserted``, ``updated`` or ``unchanged``.
         """
-        return self._slots.read().select(*DATA_COLUMNS, "outcome")
+        outcome = (
+            F.when(F.col("sent_at").isNull(), "kept")
+            .when(F.col("exported").isNull(), "inserted")
+            .when(F.col("exported") == F.struct(*_CONTENT), "unchanged")
+            .otherwise("updated")
+        )
+        return self._slots.read().select(*DATA_COLUMNS, outcome.alias("outcome"))
 
     def quarantine(self) -> DataFrame:
         """The entries and messages that name no complete slot, each once."""
@@ -104,13 +117,13 @@ class ChartStore:
 class TitleCounts:
     """How many slots each title holds per chart, and their streams, kept current in ``folder``.
 
-    A batch looks up the rows that it replaces, takes them off the counts and adds its own. Slots
-    are only ever appended, so a batch writes no more of them than it brings.
+    A batch looks up the rows that it replaces, and appends its own rows and the differences that
+    they make to the counts. So it writes no more than it brings.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._slots = StoredTable(spark, f"{folder}/slots", by_month())
-        self._counts = StoredTable(spark, f"{folder}/counts")
+        self._counts = StoredTable(spark, f"{folder}/counts", condense=self._added_up)
 
     def store(self, entries: DataFrame) -> None:
         """Count an export. After a restart, whatever is already stored is left as it is."""
@@ -125,10 +138,10 @@ class TitleCounts:
             return
         changes = _changes(self._slots, updates)
         gone, come = (changes.select(*SLOT, f"{side}.*") for side in ("old", "new"))
-        counts = self._counts.read().union(self._weighted(gone, -1)).union(self._weighted(come, 1))
+        differences = self._weighted(gone, -1).union(self._weighted(come, 1))
 
         # The counts go first: until the slots follow, a rerun finds the same changes again.
-        self._counts.replace(self._added_up(counts), batch=batch)
+        self._counts.append(self._added_up(differences), batch=batch)
         self._slots.append(self._slots.rebalanced(come), batch=batch)
 
     def has_batch(self, batch: int) -> bool:
@@ -138,7 +151,8 @@ class TitleCounts:
     def read(self) -> DataFrame:
         """One row per chart and title that holds a slot: ``n`` and ``total_streams``."""
         total = F.when(F.col("n_reported") > 0, F.col("streams")).alias("total_streams")
-        return self._counts.read().select("chart", "title", "n", total)
+        counts = self._added_up(self._counts.read()).where(F.col("n") > 0)
+        return counts.select("chart", "title", "n", total)
 
     @staticmethod
     def _weighted(rows: DataFrame, sign: int) -> DataFrame:
@@ -153,4 +167,4 @@ class TitleCounts:
     @staticmethod
     def _added_up(weighted: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("n", "n_reported", "streams"))
-        return weighted.groupBy("chart", "title").agg(*sums).where(F.col("n") > 0)
+        return weighted.groupBy("chart", "title").agg(*sums)

@@ -9,11 +9,14 @@ small numbered manifest that lists the current folders is added::
 
 Nothing is overwritten or deleted, so readers of an earlier version are never disturbed. A table
 takes one writer at a time.
+
+Appended folders are merged on a schedule: a fixed number of them into one of the next tier, and so
+on. A table thus keeps few folders, and a row is rewritten only a logarithmic number of times.
 """
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
@@ -23,6 +26,8 @@ from pyspark.sql.types import StructType
 from hitparade.session import default_settings
 from hitparade.sources.filesystem import FileSystem
 
+COMPACT_EVERY = 16
+
 _WHOLE_TABLE = ""
 
 # A task that meets only a few partitions keeps a file open for each instead of sorting its rows.
@@ -46,16 +51,20 @@ class _Manifest:
     last_batch: int | None = None
     schema: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
+    tiers: dict[str, int] = field(default_factory=dict)
 
 
 class StoredTable:
     """The table at ``path``.
 
     Only writers need to know its ``partitioning``. If its ``columns`` are declared, it reads as
-    empty before the first write.
+    empty before the first write. ``condense`` rewrites the rows of folders that are being merged,
+    for example by adding up increments; by default they are only rebalanced.
 
     Every write takes an optional ``batch`` number, which is saved together with the data. A write
-    whose number is not above the last saved one is skipped, so replaying a batch is harmless.
+    whose number is not above the last saved one is skipped, so replaying a batch is harmless. A
+    write may also take ``verify``, which is shown the written rows before they become part of the
+    table and prevents that by raising.
     """
 
     def __init__(
@@ -64,10 +73,14 @@ class StoredTable:
         path: str,
         partitioning: Partitioning | None = None,
         columns: StructType | str | None = None,
+        condense: Callable[[DataFrame], DataFrame] | None = None,
+        compact_every: int = COMPACT_EVERY,
     ) -> None:
         self.spark = spark
         self.path = path
         self._partitioning = partitioning
+        self._condense = condense or self.rebalanced
+        self._compact_every = max(compact_every, 2)
         self._files = FileSystem(spark, path)
         schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
         self._manifest = _Manifest(schema=schema.jsonValue() if schema else None)
@@ -77,9 +90,13 @@ class StoredTable:
         """Whether writes are sorted into partition folders."""
         return self._partitioning is not None
 
+    def version(self) -> int:
+        """The number of writes that have finished."""
+        return self._current().version
+
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self._current().version > 0
+        return self.version() > 0
 
     def has_batch(self, batch: int | None) -> bool:
         """Whether the numbered batch is already part of the table."""
@@ -91,13 +108,12 @@ class StoredTable:
         manifest = self._current()
         if manifest.schema is None:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        paths = [
-            f"{self.path}/{folder}"
-            for partition, folders in manifest.folders.items()
-            if partitions is None or partition in partitions
-            for folder in folders
-        ]
-        schema = StructType.fromJson(manifest.schema)
+        chosen = manifest.folders if partitions is None else partitions
+        return self._read({name: manifest.folders.get(name, []) for name in chosen})
+
+    def _read(self, folders: dict[str, list[str]]) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for listed in folders.values() for folder in listed]
+        schema = StructType.fromJson(self._manifest.schema)
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -121,38 +137,69 @@ class StoredTable:
         partitions: Collection[str] | None = None,
         *,
         batch: int | None = None,
-        expected_rows: int | None = None,
+        verify: Callable[[DataFrame], None] | None = None,
     ) -> None:
-        """Put ``df`` in place of the named partitions, or of the whole table if none are named.
+        """Put ``df`` in place of the named partitions, or of the whole table if none are named."""
+        if not self.has_batch(batch):
+            folders = self._current().folders
+            chosen = folders if partitions is None else partitions
+            self._exchange({name: folders.get(name, []) for name in chosen}, df, batch, verify)
+
+    def append(
+        self,
+        df: DataFrame,
+        *,
+        batch: int | None = None,
+        verify: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Add the rows of ``df``, and merge the appended folders that are due."""
+        if not self.has_batch(batch):
+            self._exchange({}, df, batch, verify, tier=0)
+        tier = 0
+        while due := self._due(tier):
+            tier += 1
+            self._exchange(due, self._condense(self._read(due)), tier=tier)
+
+    def compact(self) -> None:
+        """Rewrite all rows as one write of well-sized files."""
+        self.replace(self._condense(self.read()))
+
+    def _due(self, tier: int) -> dict[str, list[str]]:
+        manifest = self._current()
+        in_tier = {
+            partition: [folder for folder in listed if manifest.tiers.get(folder) == tier]
+            for partition, listed in manifest.folders.items()
+        }
+        return {name: due for name, due in in_tier.items() if len(due) >= self._compact_every}
 
-        With ``expected_rows``, the written files are counted and the table stays as it was
-        unless they hold that many rows.
-        """
-        if self.has_batch(batch):
-            return
+    def _exchange(
+        self,
+        outgoing: dict[str, list[str]],
+        df: DataFrame,
+        batch: int | None = None,
+        verify: Callable[[DataFrame], None] | None = None,
+        tier: int | None = None,
+    ) -> None:
+        """Add a version in which ``df`` takes the place of some folders of each partition."""
         before = self._current()
         folders = {
             partition: kept
-            for partition, kept in before.folders.items()
-            if partitions is not None and partition not in partitions
+            for partition, listed in before.folders.items()
+            if (kept := [folder for folder in listed if folder not in outgoing.get(partition, ())])
         }
         if folders:
             self._require_same_columns(df.schema, StructType.fromJson(before.schema))
-        for partition, folder in self._write(df, expected_rows).items():
+        remaining = {folder for listed in folders.values() for folder in listed}
+        tiers = {folder: level for folder, level in before.tiers.items() if folder in remaining}
+        for partition, folder in self._write(df, verify).items():
             folders[partition] = [*folders.get(partition, []), folder]
+            if tier is not None:
+                tiers[folder] = tier
         last_batch = before.last_batch if batch is None else batch
-        after = _Manifest(before.version + 1, last_batch, df.schema.jsonValue(), folders)
+        after = _Manifest(before.version + 1, last_batch, df.schema.jsonValue(), folders, tiers)
         self._files.create_text(self._manifest_path(after.version), json.dumps(asdict(after)))
         self._manifest = after
 
-    def append(self, df: DataFrame, *, batch: int | None = None) -> None:
-        """Add the rows of ``df``."""
-        self.replace(df, partitions=(), batch=batch)
-
-    def compact(self) -> None:
-        """Rewrite the rows of many small appends as one write of well-sized files."""
-        self.replace(self.rebalanced(self.read()))
-
     def current_folders(self) -> list[str]:
         """The data folders in use. Any other folder under ``data`` is safe to expire."""
         folders = self._current().folders.values()
@@ -164,7 +211,7 @@ class StoredTable:
                 f"{self.path} holds {stored.simpleString()}, not {given.simpleString()}"
             )
 
-    def _write(self, df: DataFrame, expected_rows: int | None) -> dict[str, str]:
+    def _write(self, df: DataFrame, verify: Callable[[DataFrame], None] | None) -> dict[str, str]:
         """Write ``df`` to a new folder and return where each partition went."""
         folder = f"data/{uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"
@@ -181,10 +228,9 @@ class StoredTable:
                 for child in self._files.names(target)
                 if child.startswith(f"{name}=")
             }
-        if expected_rows is not None:
-            stored_rows = self.spark.read.schema(df.schema).parquet(target).count()
-            if stored_rows != expected_rows:
-                raise OSError(f"{target} holds {stored_rows} rows instead of {expected_rows}")
+        if verify is not None:
+            paths = [f"{self.path}/{folder}" for folder in written.values()] or [target]
+            verify(self.spark.read.schema(df.schema).parquet(*paths))
         return written
 
     def _manifest_path(self, version: int) -> str:

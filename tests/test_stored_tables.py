@@ -20,8 +20,12 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
     failing = spark.range(100).where(F.assert_true(F.col("id") < 99, "bad row").isNull())
     with pytest.raises(Exception, match="bad row"):
         stored.replace(failing)
-    with pytest.raises(OSError, match="5 rows instead of 6"):
-        stored.replace(spark.range(5), expected_rows=6)
+
+    def refuse(written):
+        raise OSError(f"{written.count()} rows are too few")
+
+    with pytest.raises(OSError, match="5 rows are too few"):
+        stored.replace(spark.range(5), verify=refuse)
     with pytest.raises(ValueError, match="holds"):
         stored.append(spark.range(1).toDF("other"))
     assert StoredTable(spark, str(tmp_path)).read().count() == 3
@@ -41,6 +45,17 @@ def test_readers_keep_their_version_and_replayed_batches_are_skipped(spark, tmp_
     assert reader.has_batch(4) and not reader.has_batch(5)
 
 
+def test_appended_folders_are_merged_tier_by_tier_and_the_base_is_left_alone(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path), compact_every=3)
+    stored.replace(spark.range(100, 200))
+    (base,), n_folders = stored.current_folders(), []
+    for batch in range(10):
+        stored.append(spark.range(batch, batch + 1, 1, 1), batch=batch)
+        n_folders.append(len(stored.current_folders()) - 1)
+    assert n_folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2] and base in stored.current_folders()
+    assert bag(stored.read()) == bag((n,) for n in [*range(10), *range(100, 200)])
+
+
 def test_deduplicating_again_replaces_the_table(entries, tmp_path):
     deduplicate_entries(entries([{"title": "Earlier"}]), str(tmp_path))
     rows = entries([{"streams": None}, {"streams": 5}, {"streams": None}])
@@ -54,25 +69,30 @@ def test_writing_a_report_again_replaces_it(spark, tmp_path):
     assert dict(sizes.collect()) == {"a": 2, "b": 0}
 
 
-def test_publishing_a_month_again_replaces_only_that_month(entries, tmp_path):
-    def streams_by_month(published):
-        summary = month_summary(published.read())
+def test_publishing_a_month_again_replaces_only_that_month(spark, entries, tmp_path):
+    def streams_by_month():
+        summary = month_summary(spark.read.parquet(str(tmp_path)))
+        assert bag(summary) == bag(month_summary(everything.parquet(str(tmp_path))))
         return dict(summary.select("chart_month", "total_streams").collect())
 
+    everything = spark.read.option("recursiveFileLookup", True)
     dates = [day(0), day(1), day(40), None]
-    published = publish_months(entries({"chart_date": date} for date in dates), str(tmp_path))
-    folders = set(published.current_folders())
-    assert published.read().dtypes == entries([]).dtypes
-    assert published.read(["2024-01"]).count() == 2
+    export = entries({"chart_date": date} for date in dates)
+    published = publish_months(export, str(tmp_path))
+    assert published.dtypes == export.dtypes and bag(published) == bag(export)
+    assert spark.read.parquet(f"{tmp_path}/month=2024-01").count() == 2
+    files = set(published.inputFiles())
 
     recounted = entries({"chart_date": date, "streams": 1} for date in dates)
-    publish_months(recounted, str(tmp_path), months=["2024-01"])
-    assert streams_by_month(published) == {"2024-01": 2, "2024-02": 100, "unknown": 100}
-    assert len(folders & set(published.current_folders())) == 2
+    published = publish_months(recounted, str(tmp_path), months=["2024-01"])
+    assert streams_by_month() == {"2024-01": 2, "2024-02": 100, "unknown": 100}
+    assert files & set(published.inputFiles()) == {file for file in files if "2024-01" not in file}
 
     publish_months(entries([{"chart_date": day(41), "streams": 7}]), str(tmp_path))
     publish_months(entries([]), str(tmp_path), months=["unknown"])
-    assert streams_by_month(published) == {"2024-01": 2, "2024-02": 7}
+    assert streams_by_month() == {"2024-01": 2, "2024-02": 7}
+    names = {folder.name for folder in tmp_path.iterdir()}
+    assert names == {"month=2024-01", "month=2024-02", "_superseded"}
 
 
 def test_a_merge_survives_an_outage_and_can_be_repeated(spark, entries, messages, tmp_path):
@@ -110,6 +130,38 @@ def test_a_merge_survives_an_outage_and_can_be_repeated(spark, entries, messages
     assert "month=2024-02" in untouched
 
 
+@pytest.mark.parametrize("deliveries", [[[1, 2, 3]], [[1], [2], [3]], [[3], [2], [1]]])
+def test_outcomes_do_not_depend_on_how_the_feed_arrives(
+    spark, entries, messages, tmp_path, deliveries
+):
+    # Place 1 is recounted and then restored, place 2 recounted alike twice, and place 4 is new.
+    streams_by_place = {1: [7, 8, 100], 2: [100, 5, 5], 4: [1, 2, 2]}
+    store = ChartStore(spark, str(tmp_path))
+    store.store(entries({"chart_rank": place} for place in (1, 2, 3)))
+    for waves in deliveries:
+        store.merge(
+            messages(
+                {"update_id": 10 * wave + place, "chart_rank": place, "streams": streams[wave - 1]}
+                for wave in waves
+                for place, streams in streams_by_place.items()
+            )
+        )
+    final = {1: (100, "unchanged"), 2: (5, "updated"), 3: (100, "kept"), 4: (2, "inserted")}
+    assert bag(store.read()) == bag(
+        ("Song", place, day(0), "Ann", 1, "North", "top", False, *rest)
+        for place, rest in final.items()
+    )
+
+
+def test_a_batch_writes_only_the_counts_that_it_changes(spark, entries, messages, tmp_path):
+    counts = TitleCounts(spark, str(tmp_path))
+    counts.store(entries({"title": f"Song {place}", "chart_rank": place} for place in range(500)))
+    files_before = set(counts.read().inputFiles())
+    counts.apply(messages([{"update_id": 1, "title": "New"}]), 0)
+    assert spark.read.parquet(*set(counts.read().inputFiles()) - files_before).count() == 2
+    assert counts.read().count() == 500
+
+
 @pytest.mark.parametrize("failing_table", ["counts", "slots"])
 def test_a_batch_of_recounts_takes_effect_once(spark, entries, messages, tmp_path, failing_table):
     export = entries([{"title": "Gone"}, {"title": "Stays", "chart_rank": 2}])
