@@ -42,6 +42,9 @@ _FIELD = rf'"?((?<="){_QUOTED_TEXT}(?=",)|(?<!")[^,]*+)"?,'
 # Whole fields, and then a quoted one that the line does not close.
 _OPEN_ENDED = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
 
+# A carriage return outside quotes that does not end the line.
+_BARE_RETURN = r'\A[^"\r]*+(?:"[^"]*+"[^"\r]*+)*+\r++[^\r]'
+
 _INTEGER = r"\A *+[+-]?+\d++ *+\z"
 _NUMERAL = r"\A *+([+-]?+)(?=\.?\d)(\d*+)\.?+(\d*+)(?:[eE]([+-]?+\d++))?+ *+\z"
 _INFINITY = r"(?i)\A[+-]?inf(?:inity)?\z"
@@ -65,6 +68,11 @@ def is_open_ended(line: Column) -> Column:
     return line.rlike(_OPEN_ENDED)
 
 
+def has_bare_return(line: Column) -> Column:
+    """True for a line that, read as the start of a record, goes on after an unquoted CR."""
+    return line.contains("\r") & line.rlike(_BARE_RETURN)
+
+
 def split_fields(record: Column) -> Column:
     """All fields of a record, unquoted, as an array. A backslash is an ordinary character."""
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
@@ -93,6 +101,11 @@ def is_numeral(field: Column) -> Column:
     return field.rlike(_NUMERAL)
 
 
+def is_infinity(field: Column) -> Column:
+    """True for ``inf`` and ``infinity`` in any case, with an optional sign."""
+    return field.rlike(_INFINITY)
+
+
 def is_flag(field: Column) -> Column:
     """True for ``true`` and ``false`` in any case."""
     return F.lower(field).isin("true", "false")
@@ -126,7 +139,7 @@ def typed_value(field: Column, data_type: DataType) -> Column:
     if isinstance(data_type, IntegralType):
         return whole_number(field).try_cast(data_type)
     if isinstance(data_type, FractionalType):
-        return F.when(is_numeral(field) | field.rlike(_INFINITY), field.try_cast(data_type))
+        return F.when(is_numeral(field) | is_infinity(field), field.try_cast(data_type))
     if isinstance(data_type, BooleanType):
         return F.when(is_flag(field), field.try_cast(data_type))
     return field.try_cast(data_type)

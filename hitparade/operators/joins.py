@@ -12,9 +12,14 @@ _KEY_HASH = "_key_hash"
 MAX_BROADCAST_BYTES = 512 * 2**20
 
 
+def fits_broadcast(n_bytes: int) -> bool:
+    """Whether a table of this measured size may be broadcast."""
+    return n_bytes <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(df: DataFrame, n_bytes: int) -> DataFrame:
     """Mark a table of measured size for broadcast if it fits, and otherwise for a shuffled join."""
-    return F.broadcast(df) if n_bytes <= MAX_BROADCAST_BYTES else df.hint("merge")
+    return F.broadcast(df) if fits_broadcast(n_bytes) else df.hint("merge")
 
 
 def lookup_join(

@@ -5,7 +5,6 @@ ranges of about equal size (slices), work on each slice alone, and add what earl
 Spark picks the ranges from a sample, so the sliced rows are stored before they are read twice.
 """
 
-import json
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
@@ -13,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hitparade.functions.columns import column, columns, name_list, require_unused
+from hitparade.operators.joins import broadcast_if_small
+from hitparade.operators.ranges import constants, with_range
 from hitparade.sources.scratch import materialize
 
 SortKeys = str | Sequence[str | Column]
@@ -22,6 +23,10 @@ SLICE = "_slice"
 _ROW_IN_SLICE = "_row_in_slice"
 _RANK = "_rank"
 _RUN = "_run"
+_SHIFTS = "_shifts"
+
+# A part can have any size, so it is worked on in runs of 2**20 serials.
+_RUN_BITS = 20
 
 # monotonically_increasing_id() keeps the row's number within its partition in the low 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
@@ -60,30 +65,64 @@ def with_row_index(
     """
     require_unused(df.columns, [name])
     sliced = sorted_slices(df, order_by, n_slices)
-    sizes = dict(sliced.groupBy(SLICE).count().collect())
+    start = _slice_start(dict(sliced.groupBy(SLICE).count().collect()))
+    return sliced.select((start + F.col(_ROW_IN_SLICE)).alias(name), *columns(df.columns))
+
+
+def _slice_start(sizes: Mapping[int, int]) -> Column:
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
-    slice_start = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[F.col(SLICE)]
-    return sliced.select((slice_start + F.col(_ROW_IN_SLICE)).alias(name), *columns(df.columns))
+    return constants(list(starts))[F.col(SLICE)]
 
 
-def with_row_index_by_runs(
-    df: DataFrame, run: Column, order_by: SortKeys, name: str = "row_idx"
-) -> DataFrame:
-    """Number the rows from 0 by ``run``, and within a run in the given order.
+def with_gaps_closed(df: DataFrame, part: Column, serial: str, name: str = "row_idx") -> DataFrame:
+    """Number the rows from 0 by ``part`` and then by ``serial``, which has few gaps in a part.
 
-    For a stored table whose runs are each about one task's share of it, such as the splits of its
-    source files. They serve as slices, so the rows are neither sampled nor stored again, and the
-    one unpartitioned window sees just a row per run.
+    A row's number is its serial plus a shift that changes only after a gap. The shifts come from
+    bitmaps of the serials, and unless they are too many to broadcast, the rows stay where they are.
     """
     require_unused(df.columns, [name])
-    sliced = df.withColumn(_RUN, run)
-    start = sum_before("count", Window.orderBy(_RUN))
-    starts = sliced.groupBy(_RUN).count().select(_RUN, start.alias("_start"))
-    in_run = Window.partitionBy(_RUN).orderBy(*_sort_columns(order_by))
+    number = column(serial)
+    rows = df.withColumn(_RUN, F.struct(part, F.shiftright(number, _RUN_BITS)))
+    runs = sorted_slices(_unbroken_stretches(rows, number), _RUN)
+    n_bytes = F.octet_length(F.to_json(_RUN)) + 16 * F.size("firsts")
+    sizes = runs.groupBy(SLICE).agg(F.sum("n"), F.sum(n_bytes), F.max(F.size("firsts"))).collect()
+    start = _slice_start({size[0]: size[1] for size in sizes})
+    start += sum_before("n", Window.partitionBy(SLICE).orderBy(_RUN))
+    shifts = runs.select(_RUN, F.struct(start.alias("start"), "firsts", "shifts").alias(_SHIFTS))
+
+    joined = rows.join(broadcast_if_small(shifts, sum(size[2] for size in sizes)), _RUN, "left")
+    run, most = F.col(_SHIFTS), max((size[3] for size in sizes), default=0)
+    placed = with_range(joined, _RANK, number + 1, run["firsts"], most)
+    index = run["start"] + F.get(run["shifts"], F.col(_RANK) - 1) + number
+    return placed.select(index.alias(name), *columns(df.columns))
+
+
+def _unbroken_stretches(rows: DataFrame, number: Column) -> DataFrame:
+    """Per run: its rows (``n``), the first serial after each gap, and the shift from there on."""
+
+    def shifted(pattern: int, position: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(pattern).cast("bigint"), position.cast("int"))
+
+    def stretch(position: Column) -> Column:
+        first, below = word * 64 + position, F.bitwise_not(shifted(-1, position))
+        n_before = F.col("before") + F.bit_count(bits.bitwiseAND(below))
+        is_head = F.bit_get("heads", position) == 1
+        return F.when(is_head, F.struct(first.alias("first"), (n_before - first).alias("shift")))
+
+    word, bits, in_run = F.col("word"), F.col("bits"), Window.partitionBy(_RUN).orderBy("word")
+    top_bit_before = F.shiftrightunsigned(F.lag(bits).over(in_run), 63)
+    carry = F.when(F.lag(word).over(in_run) == word - 1, top_bit_before).otherwise(0)
+    heads = bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1).bitwiseOR(carry)))
+    found = F.array_compact(F.transform(F.sequence(F.lit(0), F.lit(63)), stretch))
+    stretches = F.sort_array(F.flatten(F.collect_list(F.when(F.col("heads") != 0, found))))
     return (
-        sliced.withColumn(_RANK, F.row_number().over(in_run))
-        .join(starts, _RUN, "left")
-        .select((F.col("_start") + F.col(_RANK) - 1).alias(name), *columns(df.columns))
+        rows.groupBy(_RUN, F.shiftright(number, 6).alias("word"))
+        .agg(F.bit_or(shifted(1, number.bitwiseAND(63))).alias("bits"), F.count("*").alias("n"))
+        .withColumns({"heads": heads, "before": sum_before("n", in_run)})
+        .groupBy(_RUN)
+        .agg(F.sum("n").alias("n"), stretches.alias("stretches"))
+        .select(_RUN, "n", "stretches.first", "stretches.shift")
+        .toDF(_RUN, "n", "firsts", "shifts")
     )
 
 

@@ -16,6 +16,7 @@ from hitparade.functions.csv_fields import (
     is_bigint,
     is_blank,
     is_flag,
+    is_infinity,
     is_numeral,
     present_fields,
     split_fields,
@@ -72,13 +73,14 @@ def audit_records(
     )
 
 
-def _fitting_types(field: Column) -> Column:
+def _fitting_types(field: Column, infinities: bool) -> Column:
     # Every numeral sorts before "A" and every flag after it, which spares most text the patterns.
-    return (
+    fits = (
         F.when(field >= "A", is_flag(field).cast("int") * _TYPE_BITS["boolean"])
         .when(is_bigint(field), _TYPE_BITS["bigint"] | _TYPE_BITS["double"])
         .otherwise(is_numeral(field).cast("int") * _TYPE_BITS["double"])
     )
+    return F.when(is_infinity(field), _TYPE_BITS["double"]).otherwise(fits) if infinities else fits
 
 
 def _preferred_type(fits: Column) -> Column:
@@ -93,18 +95,19 @@ def infer_types(
     names: Sequence[str],
     by: Sequence[str] = ("file_name",),
     missing_tokens: Collection[str] = MISSING_TOKENS,
+    infinities: bool = False,
 ) -> DataFrame:
     """Each column's type, per file by default, judged from all of its values.
 
     ``dtype`` is the first of bigint, double, boolean and string that fits every present field.
-    Dates stay text, and a column without any value is double.
+    Dates stay text, and a column without any value is double. So is ``inf``, with ``infinities``.
     """
     fields = present_fields(F.col("fields"), len(names), missing_tokens)
     verdicts = [
         F.struct(
             F.lit(position).cast("bigint").alias("ordinal"),
             F.lit(names[position]).alias("column_name"),
-            _preferred_type(F.bit_and(_fitting_types(field))).alias("dtype"),
+            _preferred_type(F.bit_and(_fitting_types(field, infinities))).alias("dtype"),
             F.count(field).alias("n_present"),
         )
         for position, field in enumerate(fields)

@@ -17,7 +17,7 @@ from hitparade.functions.csv_fields import (
     split_fields,
     typed_value,
 )
-from hitparade.operators.ordering import with_row_index_by_runs
+from hitparade.operators.ordering import with_gaps_closed
 from hitparade.schema import CHART_CSV
 from hitparade.sources.csv_checks import HEADER, LOADED, REJECTED, classify_records, infer_types
 from hitparade.sources.csv_records import (
@@ -30,13 +30,14 @@ from hitparade.sources.csv_records import (
 from hitparade.sources.scratch import materialize, scratch_folder
 from hitparade.sources.stored_table import Partitioning, StoredTable
 
-# The columns that sort loaded rows by file name and place in the file.
-FILE_ORDER = ("_file_name", "_split_no", "_line_id")
+# The columns that sort loaded rows by file name, time of loading and place in the file.
+FILE_ORDER = ("_file_name", "_load", "_split_no", "_line_id")
 
 # What is stored about each record besides its typed values; the text only if it was not loaded.
 _BOOKKEEPING = StructType(
     [
         StructField("_file_name", StringType()),
+        StructField("_load", LongType()),
         StructField("_split_no", IntegerType()),
         StructField("_line_id", LongType()),
         StructField("_status", StringType()),
@@ -44,6 +45,13 @@ _BOOKKEEPING = StructType(
     ]
 )
 _STATUS_FOLDER = "record_status"
+_BROKEN = "broken"
+
+_WARNINGS = {
+    HEADER: "%s has the header %r; %d such file(s) were loaded by position, "
+    "see CsvTable(spark, %r).header_mismatches()",
+    _BROKEN: "%s %s; %d broken file(s) were not loaded, see CsvTable(spark, %r).broken_files()",
+}
 
 _log = logging.getLogger(__name__)
 
@@ -72,14 +80,36 @@ class CsvTable:
         self._format = csv_format
 
     def load(self, lines: DataFrame) -> None:
-        """Put the records of the scanned files in place of any earlier ones."""
-        with _parsed(lines, self._format) as records:
-            self._table.replace(records)
+        """Put the records of the scanned files in place of any earlier ones.
+
+        A broken file fails the load, since the table would then lack rows that it had.
+        """
+        with _parsed(lines, self._format, self._table.version(), skip_broken=False) as records:
+            self._table.replace(records, verify=self._review)
 
     def load_more(self, lines: DataFrame, batch: int | None = None) -> None:
-        """Add the records of the scanned files, unless the numbered batch is already in."""
-        with _parsed(lines, self._format) as records:
-            self._table.append(records, batch=batch)
+        """Add the records of the scanned files, unless the numbered batch is already in.
+
+        A broken file goes to ``broken_files`` and holds up no other, unless the load is strict.
+        """
+        skip_broken = not self._format.strict
+        with _parsed(lines, self._format, self._table.version(), skip_broken) as records:
+            self._table.append(records, batch=batch, verify=self._review)
+
+    def _review(self, staged: DataFrame) -> None:
+        """Refuse or report what is amiss with written records, from those that were not loaded."""
+        status, names = F.col("_status"), staged.drop(*_BOOKKEEPING.names).columns
+        is_amiss = (status != HEADER) | (split_fields(F.col("_text")) != F.lit(names))
+        findings = (
+            staged.where((status != LOADED) & is_amiss)
+            .groupBy(status)
+            .agg(F.count("*"), F.min(F.struct("_file_name", "_text")))
+        )
+        for kind, n, (file_name, text) in findings.collect():
+            if kind == REJECTED and self._format.strict:
+                raise MalformedCsvError(f"{file_name} has an over-long record: {text!r}")
+            if kind in _WARNINGS:
+                _log.warning(_WARNINGS[kind], file_name, text, n, self._table.path)
 
     def has_batch(self, batch: int) -> bool:
         """Whether the numbered batch is already in."""
@@ -95,9 +125,8 @@ class CsvTable:
 
     def indexed_rows(self, name: str = "row_idx") -> DataFrame:
         """The rows numbered from 0 in file order, over all files together."""
-        # A compressed file is a single split of any size, so runs also end every 2**20 lines.
-        run = F.struct("_file_name", "_split_no", F.shiftright("_line_id", 20))
-        return with_row_index_by_runs(self.ordered_rows(), run, "_line_id", name).drop(*FILE_ORDER)
+        *split, line = FILE_ORDER
+        return with_gaps_closed(self.ordered_rows(), F.struct(*split), line, name).drop(*FILE_ORDER)
 
     def rows_with_file_name(self) -> DataFrame:
         """The rows, each after the ``file_name`` that it came from."""
@@ -110,6 +139,11 @@ class CsvTable:
         rejected = self._table.read([REJECTED])
         return rejected.select("_file_name", "_text").toDF("file_name", "raw_text")
 
+    def broken_files(self) -> DataFrame:
+        """The files that ``load_more`` has set aside whole: ``file_name`` and ``problem``."""
+        broken = self._table.read([_BROKEN])
+        return broken.select("_file_name", "_text").toDF("file_name", "problem")
+
     def header_mismatches(self) -> DataFrame:
         """The files whose ``header`` differs from the ``expected`` column names."""
         headers = self._table.read([HEADER]).select(
@@ -129,23 +163,21 @@ def load_csv(
     """
     table = CsvTable(spark, target or scratch_folder(spark, "csv-table"), csv_format)
     table.load(scan_lines(spark.read, path))
-    for mismatch in table.header_mismatches().orderBy("file_name").take(1):
-        _log.warning(
-            "%s has the header %s instead of %s; header_mismatches() lists all such files",
-            *mismatch,
-        )
     return table
 
 
 def load_charts(
     spark: SparkSession,
     folder: str,
-    schema: StructType = CHART_CSV,
+    schema: StructType | None = CHART_CSV,
     missing_tokens: Collection[str] = MISSING_TOKENS,
     strict: bool = False,
     target: str | None = None,
 ) -> CsvTable:
-    """Load a folder of chart CSV files: the table that the dashboards and the exploration use."""
+    """Load a folder of chart CSV files: the table that the dashboards and the exploration use.
+
+    Columns go by position; with a ``schema`` of None, by the names in the header instead.
+    """
     return load_csv(spark, folder, CsvFormat(schema, missing_tokens, strict), target)
 
 
@@ -156,24 +188,20 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 @contextmanager
-def _parsed(lines: DataFrame, csv_format: CsvFormat) -> Iterator[DataFrame]:
+def _parsed(
+    lines: DataFrame, csv_format: CsvFormat, load: int, skip_broken: bool
+) -> Iterator[DataFrame]:
     """The typed records of scanned files, which must be written within the block."""
     with fixed_splits(lines.sparkSession):
-        records = find_records(lines)
+        records = find_records(lines, skip_broken)
         schema = csv_format.schema or _infer_schema(records, csv_format.missing_tokens)
         require_unused(schema.names, [*_BOOKKEEPING.names, _STATUS_FOLDER])
         records = classify_records(records.where(~is_blank(F.col("text"))), len(schema))
-        if csv_format.strict:
-            _fail_on_rejected(records)
+        status = F.when(F.col("is_broken"), _BROKEN).otherwise(F.col("status"))
+        records = records.withColumns({"status": status, "load": F.lit(load).cast("bigint")})
         yield _typed(records, schema, csv_format.missing_tokens)
 
 
-def _fail_on_rejected(records: DataFrame) -> None:
-    rejected = records.where(F.col("status") == REJECTED).first()
-    if rejected is not None:
-        raise MalformedCsvError(f"{rejected.file_name} has an over-long record: {rejected.text!r}")
-
-
 def _typed(records: DataFrame, schema: StructType, missing_tokens: Collection[str]) -> DataFrame:
     present = present_fields(F.col("fields"), len(schema), missing_tokens)
     fields = {f"field{position}": field for position, field in enumerate(present)}
@@ -182,7 +210,7 @@ def _typed(records: DataFrame, schema: StructType, missing_tokens: Collection[st
             typed_value(F.col(field), declared.dataType).alias(declared.name)
             for field, declared in zip(fields, schema, strict=True)
         ),
-        *(F.col(name).alias(f"_{name}") for name in (*POSITION, "status")),
+        *(F.col(name.removeprefix("_")).alias(name) for name in (*FILE_ORDER, "_status")),
         F.when(F.col("status") != LOADED, F.col("text")).alias("_text"),
     )
 
@@ -193,7 +221,7 @@ def _infer_schema(records: DataFrame, missing_tokens: Collection[str]) -> Struct
     if header is None:
         raise MalformedCsvError("no file has a header to take the columns from")
     names = _usable_names(header[0])
-    verdicts = infer_types(records, names, by=(), missing_tokens=missing_tokens)
+    verdicts = infer_types(records, names, by=(), missing_tokens=missing_tokens, infinities=True)
     types = dict(verdicts.select("column_name", "dtype").collect())
     return StructType(
         [StructField(name, DataType.fromDDL(types.get(name, "string"))) for name in names]

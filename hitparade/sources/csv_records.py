@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from hitparade.functions.csv_fields import has_odd_quotes, is_blank, is_open_ended
-from hitparade.operators.joins import broadcast_if_small
+from hitparade.functions.csv_fields import has_bare_return, has_odd_quotes, is_blank, is_open_ended
+from hitparade.operators.joins import broadcast_if_small, fits_broadcast
 from hitparade.session import default_settings
 from hitparade.sources.scratch import checkpoint
 
@@ -32,6 +32,9 @@ _EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 # What a broadcast row takes besides its text.
 _ROW_BYTES = 64
 
+# A line looks for the stretch that it lies in among those that touch its block of 2**6 lines.
+_BLOCK_BITS = 6
+
 
 class MalformedCsvError(ValueError):
     """CSV files that cannot be loaded as they are."""
@@ -53,42 +56,59 @@ def fixed_splits(spark: SparkSession) -> AbstractContextManager[None]:
     return default_settings(spark, {"spark.sql.files.minPartitionNum": cores})
 
 
-def find_records(lines: DataFrame) -> DataFrame:
+def find_records(lines: DataFrame, skip_broken: bool = False) -> DataFrame:
     """Turn the result of ``scan_lines`` into records; call and use this within ``fixed_splits``.
 
     Gives the ``POSITION`` columns, ``text`` without the line end, and ``is_header``, which marks
     each file's first record that is not blank.
+
+    A file is broken if it ends inside a quoted field or ends its lines with carriage returns alone.
+    That is an error, unless ``skip_broken`` is set: then the file has a single record, marked
+    ``is_broken``, whose text says what is wrong.
     """
     lines = lines.withColumns(
         {"line_id": F.monotonically_increasing_id(), "is_edge": has_odd_quotes(F.col("text"))}
     )
     outline = checkpoint(_outline(lines))
-    splits = checkpoint(_chain_splits(_summarize_splits(outline)))
-    split_bytes, n_inner_lines, unclosed = splits.agg(
+    all_splits = checkpoint(_chain_splits(_summarize_splits(outline)))
+    is_sound = F.col("problem").isNull()
+    n_inner_lines = F.when(is_sound, F.col("n_inner_lines")).otherwise(0)
+    n_stretches = F.least(n_inner_lines, F.col("n_edges") + 1)
+    split_bytes, inner_bytes, broken = all_splits.agg(
         F.zeroifnull(F.sum(2 * F.octet_length("path") + _ROW_BYTES)),
-        F.sum("n_inner_lines"),
-        F.min(F.when(F.col("is_unclosed"), F.col("file_name"))),
+        F.sum(2 * n_stretches + F.shiftright(n_inner_lines, _BLOCK_BITS)) * _ROW_BYTES,
+        F.min(F.concat("file_name", F.lit(" "), "problem")),
     ).first()
-    if unclosed is not None:
-        raise MalformedCsvError(f"{unclosed} ends inside a quoted field")
-    splits = broadcast_if_small(splits, split_bytes)
+    if broken is not None and not skip_broken:
+        raise MalformedCsvError(broken)
+    splits = broadcast_if_small(all_splits, split_bytes)
 
     # A record that has edges is known by the number of its first one.
     record = F.col("edges_before") + F.col("edge_no")
-    marks = outline.join(splits, _SPLIT).withColumn("record", record)
+    marks = outline.join(splits, _SPLIT).where(is_sound).withColumn("record", record)
     pieces = marks.where(F.col("edge_no") > 0).select(
         *_LINE, (record - _closes(F.col("starts_inside"))).alias("record")
     )
-    other_lines = _locate(lines.where(~F.col("is_edge")), splits)
-    if n_inner_lines:
-        inner = broadcast_if_small(_inner_lines(marks), n_inner_lines * _ROW_BYTES)
-        pieces = pieces.unionByName(other_lines.join(inner, "line_id"))
-        other_lines = other_lines.join(inner, "line_id", "left_anti")
-    return other_lines.unionByName(_join_pieces(pieces)).select(
-        *POSITION,
-        _without_carriage_return(F.col("text")).alias("text"),
-        F.col("line_id").eqNullSafe(F.col("header_line")).alias("is_header"),
+    other_lines = _locate(lines.where(~F.col("is_edge")), splits).where(is_sound)
+    if inner_bytes:
+        inner_lines, other_lines = _part_inner_lines(other_lines, marks, inner_bytes)
+        pieces = pieces.unionByName(inner_lines.select(*_LINE, "record"))
+    records = (
+        other_lines.select(*_LINE)
+        .unionByName(_join_pieces(pieces))
+        .select(
+            *POSITION,
+            _without_carriage_return(F.col("text")).alias("text"),
+            F.col("line_id").eqNullSafe(F.col("header_line")).alias("is_header"),
+            F.lit(False).alias("is_broken"),
+        )
+    )
+    if broken is None:
+        return records
+    notices = all_splits.where(~is_sound & F.col("header_line").isNotNull()).select(
+        "file_name", "split_no", "header_line", "problem", F.lit(False), F.lit(True)
     )
+    return records.union(notices)
 
 
 def _without_carriage_return(text: Column) -> Column:
@@ -104,13 +124,14 @@ def _outline(lines: DataFrame) -> DataFrame:
     """
     line, text, is_edge = F.col("line_id"), F.col("text"), F.col("is_edge")
     filled_line = F.when(~is_blank(_without_carriage_return(text)), line)
+    run_on_line = F.when(has_bare_return(text), line)
     in_split = Window.partitionBy(*_SPLIT).orderBy(line.asc_nulls_first())
     whole_split = in_split.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     split_end = F.max("last").over(whole_split) + 1
     return (
         lines.groupBy(*_SPLIT, F.when(is_edge, line), F.when(is_edge, text))
-        .agg(F.min(line), F.max(line), F.min(filled_line))
-        .toDF(*_SPLIT, "line_id", "text", "first", "last", "first_filled")
+        .agg(F.min(line), F.max(line), F.min(filled_line), F.min(run_on_line))
+        .toDF(*_SPLIT, "line_id", "text", "first", "last", "first_filled", "first_run_on")
         .withColumns(
             {
                 "edge_no": F.count(line).over(in_split),
@@ -148,6 +169,7 @@ def _summarize_splits(outline: DataFrame) -> DataFrame:
         F.min("first").alias("first_line"),
         F.max("last").alias("last_line"),
         F.min("first_filled").alias("first_filled"),
+        F.min("first_run_on").alias("first_run_on"),
         F.max("edge_no").alias("n_edges"),
         F.max("reset").alias("reset"),
         F.array(*(F.sum(_n_inner_lines(F.lit(start))) for start in (0, 1))).alias("inner_by_start"),
@@ -166,17 +188,24 @@ def _chain_splits(splits: DataFrame) -> DataFrame:
     starts_inside = (edges_before - F.zeroifnull(last_reset.over(_earlier(same_name)))) % 2
     ends_inside = (edges_before + F.col("n_edges") - F.zeroifnull(last_reset.over(same_name))) % 2
     edges_so_far = F.zeroifnull(F.sum("n_edges").over(_earlier(same_name)))
-    return splits.withColumn("edges_before", edges_so_far).select(
+    header_runs_on = starts_file & (F.col("first_run_on") == F.col("first_filled"))
+    problem = F.when(header_runs_on, "ends its lines with carriage returns alone").when(
+        ends_file & (ends_inside == 1), "ends inside a quoted field"
+    )
+    whole_file = same_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    chained = splits.withColumn("edges_before", edges_so_far).withColumn("problem", problem)
+    return chained.select(
         *_SPLIT,
         "file_name",
         "first_line",
         "last_line",
         "edges_before",
+        "n_edges",
         F.row_number().over(same_name).alias("split_no"),
         starts_inside.alias("starts_inside"),
         F.col("inner_by_start")[starts_inside].alias("n_inner_lines"),
         F.when(starts_file, F.col("first_filled")).alias("header_line"),
-        (ends_file & (ends_inside == 1)).alias("is_unclosed"),
+        F.max("problem").over(whole_file).alias("problem"),
     )
 
 
@@ -198,18 +227,35 @@ def _locate(lines: DataFrame, splits: DataFrame) -> DataFrame:
     """Give each line its position. A line that the first scan saw elsewhere fails the load."""
     as_before = F.col("line_id").between(F.col("first_line"), F.col("last_line"))
     recut = F.raise_error("the CSV files were split differently in two scans of one load")
-    return (
-        lines.join(splits, _SPLIT, "left")
-        .withColumn("file_name", F.when(as_before, F.col("file_name")).otherwise(recut))
-        .select(*_LINE)
-    )
+    located = lines.join(splits, _SPLIT, "left")
+    return located.withColumn("file_name", F.when(as_before, F.col("file_name")).otherwise(recut))
+
+
+def _part_inner_lines(
+    lines: DataFrame, marks: DataFrame, n_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """The lines between an opening and a closing edge, each with its ``record``, and the others.
+
+    If the stretches of such lines are too many to broadcast, only the splits that have any are
+    shuffled to meet them.
+    """
 
+    def block(line: Column) -> Column:
+        return F.shiftright(line, _BLOCK_BITS)
 
-def _inner_lines(marks: DataFrame) -> DataFrame:
-    """The ``line_id`` and ``record`` of every line between an opening and a closing edge."""
-    line_ids = F.sequence("from_line", F.col("until_line") - 1)
+    line, first, last = F.col("line_id"), F.col("from_line"), F.col("until_line") - 1
+    blocks = F.explode(F.sequence(block(first), block(last))).alias("block")
     inside = marks.where(_n_inner_lines(F.col("starts_inside")) > 0)
-    return inside.select("record", F.explode(line_ids).alias("line_id"))
+    stretches = inside.select("record", "from_line", "until_line", blocks)
+    stretches = broadcast_if_small(stretches, n_bytes)
+    is_within = (block(line) == F.col("block")) & line.between(first, last)
+
+    is_affected = F.col("n_inner_lines") > 0
+    inner = lines.where(is_affected).join(stretches, is_within)
+    if fits_broadcast(n_bytes):
+        return inner, lines.join(stretches, is_within, "left_anti")
+    unaffected = lines.where(~is_affected.eqNullSafe(True))
+    return inner, unaffected.union(lines.where(is_affected).join(stretches, is_within, "left_anti"))
 
 
 def _join_pieces(pieces: DataFrame) -> DataFrame:

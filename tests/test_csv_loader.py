@@ -16,7 +16,7 @@ from hitparade.sources.csv_files import export_csv, restore_files
 from hitparade.sources.csv_loader import CsvFormat, CsvTable, load_csv, read_records
 from hitparade.sources.csv_records import MalformedCsvError, find_records, scan_lines
 from tests.awkward import csv_record
-from tests.support import bag, data_dir, pandas_rows, run_sql, settings
+from tests.support import NO_BROADCASTS, bag, data_dir, pandas_rows, run_sql, settings, shuffles
 
 NAME_AND_COUNT = StructType().add("name", "string").add("n", "long")
 DECLARED = CsvFormat(NAME_AND_COUNT)
@@ -108,7 +108,7 @@ def test_other_headers_are_reported_and_loaded_by_position(spark, tmp_path, capl
     loaded = load_csv(spark, write_files(tmp_path, files), DECLARED)
     mismatches = dict(loaded.header_mismatches().select("file_name", "header").collect())
     assert mismatches == {"b.csv": ["n", "name"], "c.csv": ["name"]}
-    assert "b.csv has the header" in caplog.text
+    assert "b.csv has the header" in caplog.text and "2 such file(s)" in caplog.text
     assert in_file_order(loaded) == [("a", 1), ("b", 2), ("c", None)]
 
 
@@ -146,6 +146,39 @@ def test_a_quote_that_is_never_closed_is_an_error(spark, tmp_path):
         load_csv(spark, folder, DECLARED)
 
 
+def test_a_file_whose_lines_end_in_carriage_returns_is_refused(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": "name,n\ra,1\rb,2\r"})
+    with pytest.raises(MalformedCsvError, match="a.csv ends its lines with carriage returns"):
+        load_csv(spark, folder, DECLARED)
+
+
+def test_infinities_make_a_column_double_in_a_load_without_a_schema(spark, tmp_path):
+    loaded = load_csv(spark, write_files(tmp_path, {"a.csv": "x\n1.5\ninf\n-Infinity\n"}))
+    assert in_file_order(loaded) == [(1.5,), (float("inf"),), (float("-inf"),)]
+
+
+def test_numbering_moves_no_rows_however_many_lines_are_skipped(spark, tmp_path):
+    rng = random.Random(0)
+    lines = [rng.choice([f"row,{n}"] * 5 + ["", "too,long,", "\n" * 130]) for n in range(900)]
+    lines += [f"row,{n}" for n in range(900, 1200)]
+    folder = write_files(tmp_path, {"a.csv": "\n".join(["name,n", *lines])})
+    with settings(spark, NO_BROADCASTS | {"spark.sql.files.maxPartitionBytes": 9000}):
+        loaded = load_csv(spark, folder, DECLARED)
+        assert shuffles(loaded.indexed_rows()) == ["hashpartitioning(_slice"]
+    assert in_file_order(loaded) == [("row", int(line[4:])) for line in lines if "row" in line]
+
+
+def test_splits_without_inner_lines_stay_in_their_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 5000)
+    files = {"plain.csv": "name,n\n" + "a,1\n" * 500, "tall.csv": "name,n\n" + '"a\nb\nc",2\n' * 99}
+    uncoalesced = NO_BROADCASTS | {"spark.sql.adaptive.coalescePartitions.enabled": False}
+    with settings(spark, uncoalesced):
+        records = find_records(scan_lines(spark.read, write_files(tmp_path, files)))
+        tasks = bag(records.selectExpr("file_name", "spark_partition_id()"))
+    assert [n for (name, _), n in tasks.items() if name == "plain.csv"] == [501]
+    assert tasks.total() == 601
+
+
 def test_restored_files_keep_a_byte_order_mark_that_starts_a_record(spark, table, tmp_path):
     rows = [("\ufeffmarked", n) for n in range(40)]
     records = ["name,n", *(f"{name},{n}" for name, n in rows)]
