@@ -11,7 +11,7 @@ class CsvIngest(StreamJob):
     """Appends every new file to ``table`` by the rules of the batch loader, quarantine included.
 
     Takes the stream ``scan_lines(spark.readStream, folder)``. A file must appear whole, so write it
-    elsewhere and move it in.
+    elsewhere and move it in. One that is cut off inside a quoted field is set aside by name.
     """
 
     def __init__(

@@ -4,86 +4,95 @@ from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from hitparade.functions.missing import finite, not_null
-from hitparade.operators.ordering import with_row_index
+from hitparade.operators.ordering import top_per_group, with_row_index
+from hitparade.operators.ranges import covering_intervals, range_of, within
 from hitparade.operators.rolling import WINDOW_ROWS, full_window_mean, over_trailing_rows
 from hitparade.sources.scratch import materialize
-from hitparade.sources.stored_table import Partitioning, StoredTable
+from hitparade.sources.stored_table import COMPACT_EVERY, StoredTable
 from hitparade.streaming.job import StreamJob
 
 _CELL = ("user_name", "step")
+_SPAN = ["user_name", "span"]
 
-# Steps are indexed in spans of 2**10, and stored in runs of 2**20 that take turns among 64 folders.
+# Steps are indexed in spans of 2**10.
 _SPAN_BITS = 10
-_RUN_BITS = 20
-_N_FOLDERS = 64
 
 
 def _span_start() -> Column:
-    return F.shiftleft(F.shiftright("step", _SPAN_BITS), _SPAN_BITS)
+    return F.shiftleft(F.shiftright("step", _SPAN_BITS), _SPAN_BITS).alias("span")
+
+
+def _in_step_order(rows: DataFrame) -> DataFrame:
+    """Give each file, and each page of it, its own range of steps, so that scans can skip it."""
+    return rows.repartitionByRange("step", "user_name").sortWithinPartitions("step")
 
 
 class LiveRollingMean(StreamJob):
     """Each user's summed ``reading`` per step, and its mean over the user's last ``window`` rows.
 
     A point may come at any time and revises the means that it falls into. A user's history is too
-    long for one key of streaming state, so it lives in a table, with an index of the spans of steps
-    in which each user has rows. A batch reads only the spans around its points and appends new
-    revisions of the rows that change. Every ``compact_every`` batches, older revisions are dropped
-    from the folders in use.
+    long for one key of streaming state, so it lives in a table sorted by step, with an index of the
+    spans of steps in which each user has rows. A batch finds the spans around its points, passes
+    their bounds to the scan, and appends new revisions of the rows that change and its new spans.
+    Every ``compact_every`` batches are merged, which drops the revisions that they have superseded.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, window: int = WINDOW_ROWS, compact_every: int = 16
+        self,
+        spark: SparkSession,
+        folder: str,
+        window: int = WINDOW_ROWS,
+        compact_every: int = COMPACT_EVERY,
     ) -> None:
         super().__init__(spark, folder)
-        run = F.pmod(F.shiftright("step", _RUN_BITS), F.lit(_N_FOLDERS)).cast("string")
-        columns = "user_name string, step bigint, reading double, smoothed double, revision bigint"
-        self.table = StoredTable(spark, f"{folder}/revisions", Partitioning("run", run), columns)
+        self.table = StoredTable(
+            spark,
+            f"{folder}/revisions",
+            columns="user_name string, step bigint, reading double, smoothed double, revision long",
+            condense=lambda revisions: _in_step_order(_newest(revisions)),
+            compact_every=compact_every,
+        )
         self._spans = StoredTable(spark, f"{folder}/spans", columns="user_name string, span bigint")
         self._window = window
-        self._compact_every = compact_every
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         points = stream.where(not_null(*_CELL))
         return points.select(*_CELL, finite(F.col("reading")).alias("added"))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        spans = self._numbered_spans(rows)
-        nearby = materialize(self._nearby(spans), "nearby-spans")
-        folders = self.table.partitions_of(nearby.toDF(*_CELL))
+        touched = materialize(rows.select("user_name", _span_start()).distinct(), "touched-spans")
+        nearby = materialize(self._nearby(touched), "nearby-spans")
         surroundings = (
-            self.table.read(folders)
+            self.table.read()
+            .where(within(F.col("step"), covering_intervals(nearby, F.col("span"), _SPAN_BITS)))
             .withColumn("span", _span_start())
-            .join(nearby, nearby.columns, "left_semi")
+            .join(nearby, _SPAN, "left_semi")
         )
         revision = F.lit(batch).cast("bigint")
         revised = self._revised(surroundings, rows).withColumn("revision", revision)
-        self._spans.replace(spans.select("user_name", "span"), batch=batch)
-        self.table.append(revised, batch=batch)
-        if (batch + 1) % self._compact_every == 0:
-            self.table.replace(self.table.rebalanced(_newest(self.table.read(folders))), folders)
+        self._spans.append(touched.join(nearby, _SPAN, "left_anti"), batch=batch)
+        self.table.append(_in_step_order(revised), batch=batch)
 
     def result(self) -> DataFrame:
         return _newest(self.table.read()).drop("revision")
 
-    def _numbered_spans(self, points: DataFrame) -> DataFrame:
-        """The index with the points' spans added and marked, numbered by user and step."""
-        touched = points.select("user_name", _span_start().alias("span"), F.lit(True))
-        spans = (
-            self._spans.read()
-            .withColumn("is_touched", F.lit(False))
-            .union(touched)
-            .groupBy("user_name", "span")
-            .agg(F.bool_or("is_touched").alias("is_touched"))
+    def _nearby(self, touched: DataFrame) -> DataFrame:
+        """The stored spans among and around the touched ones.
+
+        Each holds a row, so a window's length of them on either side covers every window.
+        """
+        span, zone = F.col("span"), F.col("zone")
+        intervals = covering_intervals(touched, span, _SPAN_BITS)
+        spans = self._spans.read().join(touched.select("user_name"), "user_name", "left_semi")
+        between = spans.where(~within(span, intervals)).withColumn(
+            "zone", range_of(span, [high for _, high in intervals])
+        )
+        sides = (zone > 0, span.asc()), (zone < len(intervals), span.desc())
+        after, before = (
+            top_per_group(between.where(borders), ["user_name", "zone"], [order], self._window - 1)
+            for borders, order in sides
         )
-        return with_row_index(spans, ["user_name", "span"])
-
-    def _nearby(self, spans: DataFrame) -> DataFrame:
-        """The spans around the touched ones. Each holds a row, so they cover every window."""
-        reach = self._window - 1
-        around = F.sequence(F.col("row_idx") - reach, F.col("row_idx") + reach)
-        wanted = spans.where("is_touched").select(F.explode(around).alias("row_idx"))
-        return spans.join(wanted, "row_idx", "left_semi").select("user_name", "span")
+        return spans.where(within(span, intervals)).union(after.union(before).select(*_SPAN))
 
     def _revised(self, stored: DataFrame, points: DataFrame) -> DataFrame:
         """The rows that have one of the new points in their window."""

@@ -86,7 +86,7 @@ class DailyTotals(StreamJob):
         columns = (
             "region string, chart_date date, n_on_time bigint, n_late bigint, total_streams bigint"
         )
-        self.table = StoredTable(spark, f"{folder}/totals", columns=columns)
+        self.table = StoredTable(spark, f"{folder}/totals", by_month(), columns)
         self._late = StoredTable(spark, f"{folder}/late", columns=CHART_UPDATES)
         self._max_delay_days = max_delay_days
 

@@ -125,6 +125,51 @@ def test_a_late_point_revises_only_the_means_that_it_falls_into(spark, table, tm
     add({-1: 4.0})
 
 
+def test_a_batch_of_points_scans_about_as_much_however_long_the_history(spark, tmp_path):
+    def rows_scanned(stored):
+        plan = stored._jdf.queryExecution().sparkPlan().collectLeaves().head()
+        return plan.executeColumnar().count() * batch_rows
+
+    def points(first, end):
+        return spark.range(first, end).selectExpr("id AS step", "'Al' user_name", "1d reading")
+
+    batch_rows, costs = int(spark.conf.get("spark.sql.parquet.columnarReaderBatchSize")), []
+    for history in (50_000, 500_000):
+        job = LiveRollingMean(spark, f"{tmp_path}/{history}")
+        deliver(job, points(0, history))
+        revised = job._revised
+
+        def measured(stored, new):
+            costs.append(rows_scanned(stored))
+            return revised(stored, new)
+
+        with patch.object(job, "_revised", measured):
+            assert deliver(job, points(history, history + 10)).count() == history + 10
+        assert job.table.read().where("revision = 1").count() == 10
+    assert max(costs) < 40_000
+
+
+def test_a_late_message_rewrites_only_its_own_month_of_totals(spark, messages, tmp_path):
+    job = DailyTotals(spark, str(tmp_path))
+    deliver(job, messages({"update_id": n, "chart_date": day(31 * n)} for n in range(10)))
+    folders = set(job.table.current_folders())
+    deliver(job, messages([{"update_id": 10}]))
+    assert len(folders - set(job.table.current_folders())) == 1 < len(folders)
+
+
+def test_a_broken_file_holds_up_no_other(spark, tmp_path, caplog):
+    # The files, two of them broken, are made up for the test.
+    files = {"cut.csv": 'name,n\na,1\n"cut off', "old.csv": "name,n\rb,2\r", "ok.csv": "x\nok,3"}
+    (tmp_path / "landing").mkdir()
+    for name, text in files.items():
+        (tmp_path / "landing" / name).write_text(text)
+    job = CsvIngest(spark, f"{tmp_path}/job", CsvFormat(StructType.fromDDL("name string, n int")))
+    job.catch_up(scan_lines(spark.readStream, f"{tmp_path}/landing"))
+    assert job.result().collect() == [("ok.csv", "ok", 3)]
+    assert {row.file_name for row in job.table.broken_files().collect()} == {"cut.csv", "old.csv"}
+    assert "2 broken file(s)" in caplog.text and "ok.csv has the header" in caplog.text
+
+
 def test_files_are_ingested_once_across_a_failure(spark, tmp_path):
     # The files, with their over-long record, are made up for the test.
     landing = tmp_path / "landing"
