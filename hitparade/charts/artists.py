@@ -8,7 +8,7 @@ from hitparade.functions.text import credit_names
 from hitparade.operators.components import connected_groups
 from hitparade.operators.pagerank import pagerank
 from hitparade.operators.partners import PartnerGraph
-from hitparade.sources.scratch import materialize
+from hitparade.sources.scratch import materialize, releases_intermediates
 
 
 def credited_artist_totals(entries: DataFrame) -> DataFrame:
@@ -39,6 +39,7 @@ def _credits(entries: DataFrame) -> DataFrame:
     return credits.select(credit_names("artist").alias("nodes"))
 
 
+@releases_intermediates
 def collaboration_groups(entries: DataFrame) -> DataFrame:
     """Each artist's number of partners, and the group that chains of joint credits put them in.
 
@@ -46,7 +47,7 @@ def collaboration_groups(entries: DataFrame) -> DataFrame:
     """
     credits = materialize(_credits(entries), "credits")
     links = credits.withColumn("a", F.get("nodes", 0)).select("a", F.explode("nodes").alias("b"))
-    artists = PartnerGraph.of(credits).nodes.select("node", "n_partners")
+    artists = PartnerGraph.of(credits).nodes
     return connected_groups(artists, links).select(
         F.col("node").alias("artist_name"),
         "n_partners",
@@ -55,6 +56,7 @@ def collaboration_groups(entries: DataFrame) -> DataFrame:
     )
 
 
+@releases_intermediates
 def artist_centrality(entries: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each artist's PageRank in the network of partners. The scores sum to 1."""
     graph = PartnerGraph.of(_credits(entries))

@@ -1,6 +1,7 @@
 """How songs travel between regions and charts, and which regions are alike."""
 
 from collections.abc import Sequence
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -66,6 +67,7 @@ def region_similarities(entries: DataFrame, item: Sequence[str] = SONG) -> DataF
 
     Gives ``region``, ``other_region``, ``n_shared`` and ``similarity`` in both directions. An
     item's list of regions is built from distinct rows, so it cannot outgrow the number of markets.
+    The pairs are never stored: they flow from the last sum into whatever reduces them.
     """
     items = (
         entries.where(not_null("region", *item))
@@ -74,16 +76,19 @@ def region_similarities(entries: DataFrame, item: Sequence[str] = SONG) -> DataF
         .groupBy(*item)
         .agg(F.collect_list("region").alias("sets"))
     )
-    overlaps = materialize(set_overlaps(items), "overlaps")
-    overlaps = overlaps.toDF("region", "other_region", "n_shared")
-    same = F.col("region") == F.col("other_region")
-    sizes = overlaps.where(same).select("region", "n_shared")
+    items = materialize(items.select("sets"), "items")
+    sizes = materialize(items.select(F.explode("sets")).groupBy("col").count(), "region-sizes")
     n_either = F.col("n_own") + F.col("n_other") - F.col("n_shared")
+    directions = [
+        F.struct(F.col(own).alias("region"), F.col(other).alias("other_region"))
+        for own, other in permutations(("set", "other_set"))
+    ]
     return (
-        overlaps.where(~same)
-        .join(sizes.toDF("region", "n_own"), "region")
-        .join(sizes.toDF("other_region", "n_other"), "other_region")
-        .select(*overlaps.columns, (F.col("n_shared") / n_either).alias("similarity"))
+        set_overlaps(items)
+        .join(sizes.toDF("set", "n_own"), "set")
+        .join(sizes.toDF("other_set", "n_other"), "other_set")
+        .withColumn("similarity", F.col("n_shared") / n_either)
+        .select(F.inline(F.array(*directions)), "n_shared", "similarity")
     )
 
 

@@ -2,61 +2,70 @@
 
 Joining the memberships to themselves would emit a row for every two sets of every item. With A the
 0/1 matrix of items by sets, the counts are the entries of A'A, which is a sum over blocks of items.
-Each task multiplies its own blocks and emits one partial count per block and two sets that meet.
+It is symmetric, so each task multiplies one triangle, adds up all its blocks, and only then emits
+a partial count for each two sets that have met.
 """
 
 from collections.abc import Iterator
-from itertools import product
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Sets per side of one product. It bounds a task's matrices however many sets there are.
+# Sets per side of one product, and the products that a task adds up before it emits them. Both
+# bound its matrices however many sets there are.
 TILE_SETS = 256
+_MAX_TILES = 256
 
 
 def set_overlaps(items: DataFrame, tile_sets: int = TILE_SETS) -> DataFrame:
     """Count shared items from one row per item, whose ``sets`` lists the distinct sets holding it.
 
-    Gives ``set``, ``other_set`` and ``n_shared`` in both directions, for sets that share an item.
-    A set's row with itself holds its size.
+    Gives ``set`` < ``other_set`` and ``n_shared``, for sets that share an item.
     """
 
+    def products(rows: np.ndarray, codes: np.ndarray, weights: np.ndarray) -> Iterator[tuple]:
+        tiles = {
+            start: np.flatnonzero((codes >= start) & (codes < start + tile_sets))
+            for start in np.unique(codes - codes % tile_sets)
+        }
+        for corner in combinations_with_replacement(tiles, 2):
+            shared_rows = np.intersect1d(*(rows[tiles[start]] for start in corner))
+            sides = np.zeros((2, len(shared_rows), tile_sets))
+            for side, start in zip(sides, corner):
+                cells = tiles[start][np.isin(rows[tiles[start]], shared_rows)]
+                side[np.searchsorted(shared_rows, rows[cells]), codes[cells] - start] = 1
+            yield corner, (sides[0].T * weights[shared_rows]) @ sides[1]
+
+    def emptied(totals: dict, names: pa.Array) -> Iterator[pa.RecordBatch]:
+        while totals:
+            (left, right), counts = totals.popitem()
+            a, b = np.nonzero(np.triu(counts, 1) if left == right else counts)
+            pairs = {"a": names.take(a + left), "b": names.take(b + right)}
+            yield pa.record_batch(pairs | {"n": counts[a, b].astype(np.int64)})
+
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals, names = {}, None
         for batch in batches:
-            listed = batch["sets"].flatten().dictionary_encode()
-            codes, rows = listed.indices.to_numpy(), batch["sets"].value_parent_indices().to_numpy()
-            weights = batch["n_items"].to_numpy().astype(np.float64)
-            n_sets = len(listed.dictionary)
-            tiles = {
-                start: np.flatnonzero((codes >= start) & (codes < start + tile_sets))
-                for start in range(0, n_sets, tile_sets)
-            }
-            for left, right in product(tiles, repeat=2):
-                shared_rows = np.intersect1d(rows[tiles[left]], rows[tiles[right]])
-                sides = []
-                for start in (left, right):
-                    cells = tiles[start][np.isin(rows[tiles[start]], shared_rows)]
-                    side = np.zeros((len(shared_rows), min(tile_sets, n_sets - start)))
-                    side[np.searchsorted(shared_rows, rows[cells]), codes[cells] - start] = 1
-                    sides.append(side)
-                counts = (sides[0].T * weights[shared_rows]) @ sides[1]
-                first, second = np.nonzero(counts)
-                yield pa.record_batch(
-                    {
-                        "set": listed.dictionary.take(first + left),
-                        "other_set": listed.dictionary.take(second + right),
-                        "n_shared": counts[first, second].astype(np.int64),
-                    }
-                )
+            # Sets keep their numbers from batch to batch.
+            listed = batch["sets"].flatten()
+            coded = pa.concat_arrays([names or listed[:0], listed]).dictionary_encode()
+            names, codes = coded.dictionary, coded.indices.to_numpy()[len(coded) - len(listed) :]
+            rows = batch["sets"].value_parent_indices().to_numpy()
+            for corner, counts in products(rows, codes, batch["n_items"].to_numpy()):
+                totals[corner] = totals.get(corner, 0) + counts
+                if len(totals) > _MAX_TILES:
+                    yield from emptied(totals, names)
+        yield from emptied(totals, names)
 
     set_type = items.schema["sets"].dataType.elementType.simpleString()
     return (
-        items.groupBy(F.sort_array("sets").alias("sets"))
+        items.where(F.size("sets") > 1)
+        .groupBy(F.sort_array("sets").alias("sets"))
         .agg(F.count("*").alias("n_items"))
-        .mapInArrow(multiply, f"set {set_type}, other_set {set_type}, n_shared bigint")
-        .groupBy("set", "other_set")
-        .agg(F.sum("n_shared").alias("n_shared"))
+        .mapInArrow(multiply, f"a {set_type}, b {set_type}, n bigint")
+        .groupBy(F.least("a", "b").alias("set"), F.greatest("a", "b").alias("other_set"))
+        .agg(F.sum("n").alias("n_shared"))
     )

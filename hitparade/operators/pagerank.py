@@ -5,6 +5,7 @@ Nodes without partners spread their score evenly, which only rescales the soluti
     weight = 1 + damping * sum over partners of (their weight / their number of partners).
 
 Such nodes weigh 1 and the others 1 / (1 - damping) on average, so the scale is known beforehand.
+Twins weigh the same, so there is one unknown for each class of them.
 """
 
 from pyspark.sql import DataFrame
@@ -24,16 +25,15 @@ def pagerank(graph: PartnerGraph, damping: float = 0.85, tolerance: float = 1e-3
     """Each ``node`` with its ``score``, within a relative ``tolerance``. The scores sum to 1."""
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie between 0 and 1, not at {damping}")
-    nodes = materialize(graph.nodes, "nodes")
     is_linked = F.col("n_partners") > 0
-    n_linked, n_alone, n_links = nodes.agg(
-        F.count_if(is_linked), F.count_if(~is_linked), F.sum("n_partners")
-    ).first()
+    per_twin = is_linked.cast("int"), (~is_linked).cast("int"), F.col("n_partners")
+    totals = (F.zeroifnull(F.sum(term * F.col("n_twins"))) for term in per_twin)
+    n_linked, n_alone, n_links = graph.classes.agg(*totals).first()
     linked_weight = n_linked / (1 - damping)
-    linked = nodes.where(is_linked)
+    linked = graph.classes.where(is_linked)
 
     # Shares travel through pools. Each group is a pool, under a negative number, for those whose
-    # home it is. Each node is one too, for itself and for those whose outside partner it is.
+    # home it is. Each class is one too, for itself and for those whose outside partner it is.
     own_pools = linked.select("id", F.col("id").alias("pool"))
     gives = own_pools.union(graph.members.select("id", -1 - F.col("group")))
     takes = own_pools.union(linked.select("id", -1 - F.col("home"))).union(graph.outside)
@@ -45,7 +45,7 @@ def pagerank(graph: PartnerGraph, damping: float = 0.85, tolerance: float = 1e-3
         start, materialize(gives, "gives"), materialize(takes, "takes"), damping, tolerance
     )
     score = F.coalesce("weight", F.lit(1.0)) / (n_alone + linked_weight)
-    return nodes.join(weights, "id", "left").select("node", score.alias("score"))
+    return graph.per_node(weights).select("node", score.alias("score"))
 
 
 def _solve(
@@ -85,21 +85,22 @@ def _is_accurate(state: DataFrame, damping: float, tolerance: float) -> bool:
 def _step(
     state: DataFrame, gives: DataFrame, takes: DataFrame, damping: float, factor: float
 ) -> DataFrame:
-    """One step. A node's state travels through its own pool, so the plan reads ``state`` once."""
+    """One step. A class's state travels through its own pool, so ``state`` is read once."""
     carried = [
         F.expr(f"max({name}) FILTER (WHERE id = pool) AS {name}")
-        for name in ("n_partners", "weight", "previous")
+        for name in ("n_twins", "n_partners", "weight", "previous")
     ]
     share = F.col("weight") / F.col("n_partners")
-    gathered = [F.sum(share).alias("sum"), *carried]
+    gathered = [F.sum(share * F.col("n_twins")).alias("sum"), *carried]
     handed_on = [F.sum("sum").alias("sum"), *carried]
     pools = lookup_join(gives, state, "id", "inner").groupBy("pool").agg(*gathered)
     taken = lookup_join(takes, pools, "pool", "inner").groupBy("id").agg(*handed_on)
 
-    # A node's own share has reached it twice: through its own pool and through its home.
-    target = 1 + damping * (F.col("sum") - 2 * share)
+    # Too much has arrived: all twins' shares through their own pool, and a node's own from home.
+    target = 1 + damping * (F.col("sum") - (F.col("n_twins") + 1) * share)
     return taken.select(
         "id",
+        "n_twins",
         "n_partners",
         (F.col("previous") + factor * (target - F.col("previous"))).alias("weight"),
         F.col("weight").alias("previous"),

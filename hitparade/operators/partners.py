@@ -1,8 +1,10 @@
 """The graph in which nodes are partners if some group holds both, kept without listing the pairs.
 
-A group of k nodes stands for k * (k - 1) links. Instead of spelling them out, each node has a home,
-its largest group, whose members are its partners in bulk. Only partners from outside the home are
-listed one by one. So a huge group costs one row per member, and every partner still counts once.
+A group of k nodes stands for k * (k - 1) links. Two things keep them from being spelled out. Nodes
+that are in exactly the same groups are twins, and the graph holds one weighted class for all of
+them. And each class has a home, its largest group, whose members are its partners in bulk; only
+classes outside the home are listed one by one. So huge groups cost a row per member, however they
+overlap each other, and every partner still counts once.
 """
 
 from dataclasses import dataclass
@@ -17,14 +19,16 @@ from hitparade.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class PartnerGraph:
-    """Three tables that refer to nodes by a numeric ``id``.
+    """Four tables that refer to classes of twins by a numeric ``id``.
 
-    ``nodes``: ``node``, ``id``, ``home`` and ``n_partners``.
+    ``twins``: ``node`` and ``id``.
+    ``classes``: ``id``, ``n_twins``, ``home``, and the ``n_partners`` of each of its nodes.
     ``members``: ``group`` and ``id``.
-    ``outside``: ``id`` and ``partner``, for partners who are not in the node's home.
+    ``outside``: ``id`` and ``partner``, for partner classes that are not in the class's home.
     """
 
-    nodes: DataFrame
+    twins: DataFrame
+    classes: DataFrame
     members: DataFrame
     outside: DataFrame
 
@@ -38,33 +42,63 @@ class PartnerGraph:
             .withColumn("seat", new_id()),
             "seats",
         )
+        twins = materialize(_twins(seats), "twins")
 
-        # A node's id is the number of its seat at home.
-        homes = seats.groupBy("node").agg(F.max(F.struct("size", "group", "seat")).alias("home"))
-        members = materialize(
-            lookup_join(seats, homes, "node").withColumns(
-                {"id": F.col("home.seat"), "home": F.col("home.group")}
-            ),
-            "members",
+        # The twin whose first seat names the class stands for it.
+        leaders = twins.where(F.col("seat") == F.col("id")).drop("seat")
+        members = materialize(lookup_join(seats, leaders, "node", "inner"), "members")
+        visits = members.where(F.col("group") != F.col("home"))
+        outside = materialize(_outside_partners(members, visits), "partners")
+        n_outside = outside.groupBy("id").agg(F.sum("n_outside").alias("n_outside"))
+        n_partners = F.col("home_size") - 1 + F.zeroifnull("n_outside")
+        classes = leaders.join(n_outside, "id", "left").select(
+            "id", "n_twins", "home", n_partners.alias("n_partners")
         )
-        at_home = F.col("group") == F.col("home")
-        outside = materialize(_outside_partners(members, members.where(~at_home)), "partners")
-        n_partners = F.col("size") - 1 + F.zeroifnull("count")
-        nodes = (
-            members.where(at_home)
-            .join(outside.groupBy("id").count(), "id", "left")
-            .select("node", "id", "home", n_partners.alias("n_partners"))
+        return cls(
+            twins.select("node", "id"),
+            materialize(classes, "classes"),
+            members.select("group", "id"),
+            outside.select("id", "partner"),
         )
-        return cls(nodes, members.select("group", "id"), outside)
+
+    def per_node(self, per_class: DataFrame) -> DataFrame:
+        """Every ``node`` with the columns that ``per_class`` has for its ``id``, if any."""
+        return lookup_join(self.twins, per_class, "id")
+
+    @property
+    def nodes(self) -> DataFrame:
+        """Every ``node`` with its ``n_partners``."""
+        return self.per_node(self.classes).select("node", "n_partners")
+
+
+def _twins(seats: DataFrame) -> DataFrame:
+    """Each node with its home and its class. A group of one sets no node apart from its twins."""
+    hashes = (F.when(F.col("size") > 1, F.xxhash64(F.lit(seed), "group")) for seed in range(2))
+    nodes = seats.groupBy("node").agg(
+        F.min("seat").alias("seat"),
+        F.max(F.struct("size", "group")).alias("largest"),
+        F.array(*map(F.bit_xor, hashes)).alias("digest"),
+    )
+    has_partners = F.col("largest.size") > 1
+    nodes = nodes.select(
+        "node",
+        "seat",
+        F.col("largest.group").alias("home"),
+        F.col("largest.size").alias("home_size"),
+        F.when(has_partners, F.col("digest")).otherwise(F.array("seat")).alias("digest"),
+    )
+    classes = nodes.groupBy("digest").agg(F.min("seat").alias("id"), F.count("*").alias("n_twins"))
+    return lookup_join(nodes, classes, "digest").drop("digest")
 
 
 def _outside_partners(members: DataFrame, visits: DataFrame) -> DataFrame:
-    # Nodes that share a home and another group meet the same outsiders there; find them once.
-    seated = members.select("group", F.col("id").alias("partner"))
+    # Classes that share a home and another group meet the same outsiders there; find them once.
+    seated = members.select("group", "id", "n_twins").toDF("group", "partner", "n_outside")
+    at_home = seated.select(F.col("group").alias("home"), "partner")
     outsiders = (
         visits.select("home", "group")
         .distinct()
         .join(seated, "group")
-        .join(seated.toDF("home", "partner"), ["home", "partner"], "left_anti")
+        .join(at_home, ["home", "partner"], "left_anti")
     )
-    return visits.join(outsiders, ["home", "group"]).select("id", "partner").distinct()
+    return visits.join(outsiders, ["home", "group"]).select("id", "partner", "n_outside").distinct()

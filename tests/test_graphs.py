@@ -2,17 +2,17 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import product
+from itertools import combinations
 
 import numpy as np
 import pytest
 
-from hitparade.operators.components import connected_groups
+from hitparade.operators.components import connected_groups, smallest_reachable
 from hitparade.operators.overlap import set_overlaps
 from hitparade.operators.pagerank import pagerank
 from hitparade.operators.partners import PartnerGraph
 from hitparade.plans.networks import artist_centrality
-from tests.support import bag, data_dir, run_sql, settings
+from tests.support import bag, data_dir, run_sql, scratch_tables, settings
 
 
 def random_groups():
@@ -21,7 +21,8 @@ def random_groups():
     mixed = [rng.sample(names, rng.choice([1, 2, 2, 3, 6])) for _ in range(50)]
     star = [["hub", f"guest{number}"] for number in range(200)]
     chain = [[f"link{number}", f"link{number + 1}"] for number in range(30)]
-    return mixed + mixed[:5] + star + chain + [["alone"], []]
+    bands = [[f"player{number}" for number in range(first, first + 9)] for first in (0, 4, 7)]
+    return mixed + mixed[:5] + star + chain + bands + [["alone"], ["player5"], []]
 
 
 def partners_in(groups):
@@ -55,7 +56,9 @@ def test_components_of_links_spread_over_many_tasks(spark, table):
     expected += [(node, node, 1) for node in (1001, 1002, 1003)]
     nodes = table("node bigint", [row[:1] for row in expected])
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        assert bag(connected_groups(nodes, table("a bigint, b bigint", links))) == bag(expected)
+        links = table("a bigint, b bigint", links)
+        assert bag(connected_groups(nodes, links, share_links=50)) == bag(expected)
+    assert bag(smallest_reachable(links)) == bag(row[:2] for row in expected if row[2] > 1)
 
 
 def test_every_partner_counts_once(table):
@@ -69,7 +72,15 @@ def test_huge_overlapping_groups_are_not_spelled_out_in_pairs(table):
     graph = graph_of(table, [[*choir, "piano", "harp"], [*choir, "soloist"]])
     counts = dict(graph.nodes.groupBy("n_partners").count().collect())
     assert counts == {20_002: 20_000, 20_001: 2, 20_000: 1}
-    assert graph.outside.count() == 20_000
+    assert graph.outside.count() == 1
+
+
+def test_half_overlapping_groups_take_linear_space(table):
+    names = [f"singer{number}" for number in range(30_000)]
+    graph = graph_of(table, [names[:20_000], names[10_000:], *([name] for name in names[::7])])
+    counts = dict(graph.nodes.groupBy("n_partners").count().collect())
+    assert counts == {29_999: 10_000, 19_999: 20_000}
+    assert (graph.classes.count(), graph.outside.count()) == (3, 1)
 
 
 def test_pagerank_is_within_its_tolerance(table):
@@ -84,15 +95,18 @@ def test_artist_centrality_solves_the_network_of_real_credits(spark):
     credits = run_sql(folder, "SELECT DISTINCT artist FROM chart_entries WHERE artist IS NOT NULL")
     pieces = (credit.split(",") for credit in credits["artist"].to_pylist())
     groups = [{name.strip(" ") for name in names} - {""} for names in pieces]
+    before = scratch_tables(spark)
     scores = dict(artist_centrality(spark, folder).collect())
+    assert {name.split("-")[0] for name in scratch_tables(spark) - before} == {"twins", "pagerank"}
     assert scores == pytest.approx(exact_pagerank(partners_in(groups)), rel=1e-3)
 
 
 @pytest.mark.parametrize("tile_sets", [4, 256])
-def test_set_overlaps_for_any_tile_size(table, tile_sets):
+def test_set_overlaps_for_any_tile_size(spark, table, tile_sets):
     rng = random.Random(0)
     names = [f"set{number}" for number in range(14)]
     items = [rng.sample(names, rng.choice([0, 1, 2, 3, 14])) for _ in range(400)] + [["apart"]]
-    expected = Counter(pair for sets in items for pair in product(sets, sets))
+    expected = Counter(pair for sets in items for pair in combinations(sorted(sets), 2))
     overlaps = set_overlaps(table("sets array<string>", [(sets,) for sets in items]), tile_sets)
-    assert bag(overlaps) == bag((*pair, n) for pair, n in expected.items())
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 9}):
+        assert bag(overlaps) == bag((*pair, n) for pair, n in expected.items())
