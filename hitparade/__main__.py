@@ -4,6 +4,8 @@ import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import SparkSession
+
 from hitparade import schema
 from hitparade.charts.dashboard import Dashboard
 from hitparade.charts.exploration import sections, write_report
@@ -11,7 +13,7 @@ from hitparade.charts.publishing import month_summary, publish_months
 from hitparade.charts.slots import ChartStore
 from hitparade.plans.catalog import JOBS
 from hitparade.session import build_session
-from hitparade.sources.csv_loader import load_charts
+from hitparade.sources.csv_loader import CsvTable, load_charts
 from hitparade.sources.csv_records import scan_lines
 from hitparade.streaming.feed import CurrentCharts, HitFeed
 from hitparade.streaming.ingest import CsvIngest
@@ -46,9 +48,13 @@ def _run(given: Namespace) -> None:
         result.write.parquet(given.output)
 
 
+def _charts(spark: SparkSession, given: Namespace, **options: str | bool) -> CsvTable:
+    return load_charts(spark, given.files, None if given.by_header else schema.CHART_CSV, **options)
+
+
 def _load(given: Namespace) -> None:
     """Load chart CSV files into a typed table, in place of an earlier load."""
-    charts = load_charts(build_session(), given.files, strict=given.strict, target=given.target)
+    charts = _charts(build_session(), given, strict=given.strict, target=given.target)
     print(f"rows loaded: {charts.rows().count()}")
     print(f"records quarantined: {charts.quarantine().count()}")
     print(f"files with another header: {charts.header_mismatches().count()}")
@@ -56,19 +62,19 @@ def _load(given: Namespace) -> None:
 
 def _dashboard(given: Namespace) -> None:
     """Show a role's dashboard page for chart CSV files."""
-    with Dashboard(build_session()) as board:
+    with Dashboard(build_session(), lambda spark, _: _charts(spark, given).rows()) as board:
         board.page(given.files, given.role).show(truncate=40)
 
 
 def _explore(given: Namespace) -> None:
     """Write the exploration report of chart CSV files, in place of an earlier one."""
-    write_report(sections(load_charts(build_session(), given.files)), given.target).show()
+    write_report(sections(_charts(build_session(), given)), given.target).show()
 
 
 def _publish(given: Namespace) -> None:
     """Store chart entries in folders by month, replacing only the months published."""
     entries = build_session().read.schema(schema.CHART_ENTRIES).parquet(given.entries)
-    summary = month_summary(publish_months(entries, given.target, given.month).read())
+    summary = month_summary(publish_months(entries, given.target, given.month))
     summary.orderBy("chart_month", ascending=False).show()
 
 
@@ -88,6 +94,7 @@ def _ingest(given: Namespace) -> None:
     job = CsvIngest(spark, given.target)
     job.catch_up(scan_lines(spark.readStream, given.files))
     print(f"rows loaded so far: {job.result().count()}")
+    print(f"broken files so far: {job.table.broken_files().count()}")
 
 
 def _follow(given: Namespace) -> None:
@@ -127,7 +134,11 @@ def _parser() -> ArgumentParser:
     load.add_argument("--strict", action="store_true", help="fail on an over-long record")
     dashboard = command("dashboard", _dashboard, "files")
     dashboard.add_argument("--role", default="user", help="'pro' gets the table, others the tiles")
-    command("explore", _explore, "files", "target")
+    explore = command("explore", _explore, "files", "target")
+    for reader in (load, dashboard, explore):
+        reader.add_argument(
+            "--by-header", action="store_true", help="take columns from the header, not by place"
+        )
     publish = command("publish", _publish, "entries", "target")
     publish.add_argument("--month", action="append", help="only this yyyy-MM; may be repeated")
     merge = command("merge", _merge, "messages", "target")

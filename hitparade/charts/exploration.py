@@ -4,36 +4,46 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitparade.operators.filters import filter_above, filter_equals
-from hitparade.operators.frequencies import group_row_counts, group_value_counts
-from hitparade.operators.ordering import head_rows, tail_rows
+from hitparade.operators.frequencies import frequency_order, group_value_counts, ranked_row_counts
+from hitparade.operators.ordering import head_rows, tail_rows, with_row_index
 from hitparade.operators.profile import missing_counts, table_profile, table_shape
 from hitparade.schema import FEATURED_TITLE, HIT_STREAMS
-from hitparade.sources.csv_loader import FILE_ORDER, CsvTable
+from hitparade.sources.csv_loader import CsvTable
 from hitparade.sources.stored_table import StoredTable
 
+_FINDINGS = ("above", "lookup", "head", "tail", "title_counts", "row_counts")
+
 
 def sections(
     charts: CsvTable, min_streams: int = HIT_STREAMS, title: str = FEATURED_TITLE
 ) -> dict[str, DataFrame]:
-    """The report's nine results by name. Each reads the whole table, never another result."""
-    rows, ordered = charts.rows(), charts.ordered_rows()
+    """The report's nine results by name. Each reads the whole table, never another result.
+
+    Rows keep their ``row_idx`` in the table. ``pos`` gives their order within a section, and that
+    of each group of a frequency table, most frequent first.
+    """
+    rows, indexed = charts.rows(), charts.indexed_rows()
     return {
         "shape": table_shape(rows),
-        "above": filter_above(rows, "streams", min_streams),
+        "above": _in_table_order(filter_above(indexed, "streams", min_streams)),
         "profile": table_profile(rows),
-        "title_counts": group_value_counts(rows, "chart", "title"),
-        "lookup": filter_equals(rows, "title", title),
-        "row_counts": group_row_counts(rows, "title"),
-        "head": head_rows(ordered, FILE_ORDER).drop(*FILE_ORDER),
-        "tail": tail_rows(ordered, FILE_ORDER).drop(*FILE_ORDER),
+        "title_counts": frequency_order(group_value_counts(rows, "chart", "title"), "chart"),
+        "lookup": _in_table_order(filter_equals(indexed, "title", title)),
+        "row_counts": ranked_row_counts(rows, "title"),
+        "head": head_rows(indexed),
+        "tail": tail_rows(indexed),
         "missing": missing_counts(rows),
     }
 
 
+def _in_table_order(rows: DataFrame) -> DataFrame:
+    return with_row_index(rows, "row_idx", "pos").withColumn("pos", F.col("pos") + 1)
+
+
 def write_report(results: dict[str, DataFrame], folder: str) -> DataFrame:
     """Store each result in ``<folder>/<section>``, replacing an earlier one, and list their sizes.
 
@@ -51,3 +61,15 @@ def write_report(results: dict[str, DataFrame], folder: str) -> DataFrame:
             for section, result in results.items()
         ]
     return reduce(DataFrame.union, (write.result() for write in writes))
+
+
+def read_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows and frequencies of a stored report in one table, each under its ``section``.
+
+    A column that a section lacks is null there.
+    """
+    parts = (
+        StoredTable(spark, f"{folder}/{name}").read().select(F.lit(name).alias("section"), "*")
+        for name in _FINDINGS
+    )
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

@@ -9,7 +9,7 @@ from hitparade.operators.components import connected_groups
 from hitparade.operators.frequencies import group_value_counts
 from hitparade.operators.joins import lookup_join
 from hitparade.schema import SONG
-from hitparade.sources.scratch import materialize
+from hitparade.sources.scratch import materialize, releases_intermediates
 
 
 def _most_frequent(name: str) -> Column:
@@ -17,20 +17,20 @@ def _most_frequent(name: str) -> Column:
     return F.min_by(name, F.struct(-F.col("n"), name))
 
 
-def title_variants(entries: DataFrame) -> DataFrame:
-    """The titles that differ from another only in case, spacing or Unicode form.
+def spelling_variants(entries: DataFrame, name: str = "title") -> DataFrame:
+    """The texts of a column that differ from another only in case, spacing or Unicode form.
 
-    Each comes with its rows, the number of spellings, and the most frequent one (``usual_title``).
+    Each comes with its rows, the number of spellings, and the most frequent one (``usual_<name>``).
     """
-    titles = group_value_counts(entries, [], "title").withColumn("key", spelling_key("title"))
-    titles = materialize(titles, "spellings")
+    texts = group_value_counts(entries, [], name).withColumn("key", spelling_key(name))
+    texts, usual = materialize(texts, "spellings"), f"usual_{name}"
     groups = (
-        titles.groupBy("key")
-        .agg(F.count("*").alias("n_spellings"), _most_frequent("title").alias("usual_title"))
+        texts.groupBy("key")
+        .agg(F.count("*").alias("n_spellings"), _most_frequent(name).alias(usual))
         .where(F.col("n_spellings") > 1)
     )
-    return lookup_join(titles, groups, "key", "inner").select(
-        "title", F.col("n").alias("n_rows"), "n_spellings", "usual_title"
+    return lookup_join(texts, groups, "key", "inner").select(
+        name, F.col("n").alias("n_rows"), "n_spellings", usual
     )
 
 
@@ -49,6 +49,7 @@ def shared_titles(entries: DataFrame) -> DataFrame:
     )
 
 
+@releases_intermediates
 def song_identity_groups(entries: DataFrame) -> DataFrame:
     """Group the songs, each a title and an artist, that chains of shared track ids connect.
 

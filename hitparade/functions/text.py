@@ -1,7 +1,5 @@
 """Expressions on titles and artist credits."""
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,14 +12,16 @@ def credit_names(credit: Column | str) -> Column:
     return F.array_distinct(F.array_remove(pieces, ""))
 
 
-def spelling_key(title: Column | str) -> Column:
-    """A text that is equal for titles differing only in case, spacing or Unicode form.
+def spelling_key(name: str) -> Column:
+    """A text that is equal for values of a column differing only in case, spacing or Unicode form.
 
-    Spark has no Unicode normalisation, so this calls Python; apply it to distinct titles only.
+    Spark has no Unicode normalisation, so values beyond ASCII go to Python; pass distinct ones.
     """
 
     @F.pandas_udf(StringType())
-    def lower_composed(titles: pd.Series) -> pd.Series:
-        return titles.map(lambda text: unicodedata.normalize("NFC", text.lower()), "ignore")
+    def lower_composed(texts: pd.Series) -> pd.Series:
+        return texts.str.lower().str.normalize("NFC")
 
-    return F.trim(F.regexp_replace(lower_composed(title), r"[ \t\r\n]+", " "))
+    beyond_ascii = F.when(F.octet_length(name) != F.char_length(name), F.col(name))
+    folded = F.coalesce(lower_composed(beyond_ascii), F.lower(name))
+    return F.trim(F.regexp_replace(folded, r"[ \t\r\n]+", " "))

@@ -5,19 +5,23 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitparade.charts.exploration import sections, write_report
+from hitparade.charts.exploration import read_findings, sections, write_report
 from hitparade.operators import filters, frequencies, ordering, profile
-from hitparade.plans.loading import LOADED_SQL, restored_folder
+from hitparade.plans.loading import LOADED_SQL, ROW_INDEX_SQL, restored_folder
 from hitparade.schema import CHART_DATA, FEATURED_TITLE, HIT_STREAMS, USER_SERIES
 from hitparade.sources import tables
 from hitparade.sources.csv_loader import load_charts
-from hitparade.sources.scratch import scratch_folder
+from hitparade.sources.scratch import scratch_folder, temporary_tables
+
+
+def _explore(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    with temporary_tables(spark):
+        return write_report(sections(load_charts(spark, restored_folder(spark, data_dir))), folder)
 
 
 def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole exploration on one load of the CSV files, store it, and list its sections."""
-    charts = load_charts(spark, restored_folder(spark, data_dir))
-    return write_report(sections(charts), scratch_folder(spark, "exploration"))
+    return _explore(spark, data_dir, scratch_folder(spark, "exploration"))
 
 
 EXPLORATION_REPORT_SQL = f"""{LOADED_SQL}
@@ -33,6 +37,37 @@ UNION ALL SELECT unnest(['head', 'tail']), least(count(*), 5) FROM loaded
 """
 
 
+def exploration_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run and store the exploration, and list its rows and frequencies with their positions."""
+    folder = scratch_folder(spark, "exploration")
+    _explore(spark, data_dir, folder)
+    return read_findings(spark, folder)
+
+
+EXPLORATION_FINDINGS_SQL = f"""
+WITH indexed AS MATERIALIZED ({ROW_INDEX_SQL}), picked AS (
+    SELECT 'above' AS section, * FROM indexed WHERE streams > 2000000
+    UNION ALL SELECT 'lookup', * FROM indexed WHERE title = 'Starboy'
+    UNION ALL (SELECT 'head', * FROM indexed ORDER BY row_idx LIMIT 5)
+    UNION ALL (SELECT 'tail', * FROM indexed ORDER BY row_idx DESC LIMIT 5)
+)
+SELECT section, row_number() OVER (PARTITION BY section ORDER BY row_idx) AS pos,
+       * EXCLUDE (section)
+FROM picked
+UNION ALL BY NAME
+SELECT 'title_counts' AS section, chart, title, count(*) AS n,
+       row_number() OVER (PARTITION BY chart ORDER BY count(*) DESC, title) AS pos
+FROM indexed WHERE chart IS NOT NULL AND title IS NOT NULL GROUP BY chart, title
+UNION ALL BY NAME
+SELECT 'row_counts' AS section, *, row_number() OVER (
+    PARTITION BY title
+    ORDER BY n DESC, chart_rank, chart_date, artist, track_id, region, chart, is_explicit, streams
+) AS pos
+FROM (SELECT * EXCLUDE (row_idx), count(*) AS n
+      FROM indexed WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL)
+"""
+
+
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the chart table's rows and data columns."""
     return profile.table_shape(tables.chart_data(spark, data_dir))
@@ -142,8 +177,7 @@ FROM chart_entries WHERE chart IS NOT NULL AND title IS NOT NULL GROUP BY chart,
 
 def group_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each title's complete rows by how often they occur, which exposes repeats."""
-    counts = frequencies.group_row_counts(tables.chart_data(spark, data_dir), "title")
-    return frequencies.frequency_order(counts, "title")
+    return frequencies.ranked_row_counts(tables.chart_data(spark, data_dir), "title")
 
 
 GROUP_ROW_COUNTS_SQL = """

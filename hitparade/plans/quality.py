@@ -119,7 +119,7 @@ WHERE COLUMNS(*) IS NOT NULL QUALIFY n_days > 0
 
 def title_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the spellings of one title that inflate the song count."""
-    return identity.title_variants(tables.chart_entries(spark, data_dir))
+    return identity.spelling_variants(tables.chart_entries(spark, data_dir), "title")
 
 
 TITLE_VARIANTS_SQL = r"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitparade.charts import publishing
+from hitparade.charts import publishing, repairs
 from hitparade.charts.slots import ChartStore
 from hitparade.schema import DATA_COLUMNS
 from hitparade.sources import tables
@@ -23,11 +23,50 @@ FROM chart_entries GROUP BY ALL
 """
 
 
+def repair_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a copy of the chart table with usual spellings, filled gaps and possible numbers."""
+    entries = tables.chart_entries(spark, data_dir)
+    return repairs.repair_entries(entries, scratch_folder(spark, "repaired-entries"))
+
+
+def _usual_spellings_sql(name: str) -> str:
+    return rf"""
+    SELECT spelling, first_value(spelling) OVER (
+        PARTITION BY trim(
+            regexp_replace(nfc_normalize(lower(spelling)), '[ \t\r\n]+', ' ', 'g'), ' ')
+        ORDER BY n DESC, spelling) AS usual
+    FROM (SELECT {name} AS spelling, count(*) AS n FROM chart_entries GROUP BY 1)"""
+
+
+def _filled_sql(name: str) -> str:
+    return f"""coalesce(e.{name}, (
+        SELECT d.{name} FROM respelled d
+        WHERE e.{name} IS NULL AND d.{name} IS NOT NULL AND d.track_id = e.track_id
+              AND d.chart_date - e.chart_date IS NOT NULL
+        ORDER BY abs(d.chart_date - e.chart_date), d.chart_date, d.entry_id LIMIT 1)) AS {name}"""
+
+
+REPAIR_ENTRIES_SQL = f"""
+WITH respelled AS (
+    SELECT e.* REPLACE (t.usual AS title, r.usual AS region) FROM chart_entries e
+    LEFT JOIN ({_usual_spellings_sql("title")}) t ON t.spelling = e.title
+    LEFT JOIN ({_usual_spellings_sql("region")}) r ON r.spelling = e.region
+), repaired AS (
+    SELECT * REPLACE ({", ".join(map(_filled_sql, ("title", "artist", "is_explicit")))},
+                      CASE WHEN chart_rank >= 1 THEN chart_rank END AS chart_rank,
+                      CASE WHEN streams >= 0 THEN streams END AS streams)
+    FROM respelled e
+)
+SELECT r.*, {" + ".join(f"(r.{c} IS DISTINCT FROM e.{c})::BIGINT" for c in DATA_COLUMNS)} n_changes
+FROM repaired r JOIN chart_entries e USING (entry_id)
+"""
+
+
 def publish_monthly_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the chart table in folders by month, and list what was written."""
     entries = tables.chart_entries(spark, data_dir)
     published = publishing.publish_months(entries, scratch_folder(spark, "monthly-entries"))
-    return publishing.month_summary(published.read())
+    return publishing.month_summary(published)
 
 
 PUBLISH_MONTHLY_FOLDERS_SQL = """

@@ -27,6 +27,14 @@ def test_commands_on_csv_files(spark, tmp_path, capsys):
     assert StoredTable(spark, f"{tmp_path}/report/shape").read().first() == (1, 9)
 
 
+def test_columns_can_be_taken_by_header(spark, tmp_path, capsys):
+    # A file with reordered columns and an extra one, made up for the test.
+    text = "streams,url,region,artist,title,chart\n5,x,North,Ann,One,top\n6,y,North,Ann,Two,top\n"
+    (tmp_path / "charts.csv").write_text(text)
+    main(["dashboard", f"{tmp_path}/charts.csv", "--by-header"])
+    assert "|2|1|1|11|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_each_ingest_takes_only_the_new_files(spark, tmp_path, capsys):
     for number in (1, 2):
         write_chart(tmp_path / "in" / f"{number}.csv", "Same")
@@ -40,7 +48,7 @@ def test_commands_on_entries_and_messages(spark, entries, messages, tmp_path):
     messages([{"update_id": 1, "streams": 7}]).write.parquet(feed)
 
     main(["publish", export, f"{tmp_path}/months", "--month", "2024-02"])
-    assert StoredTable(spark, f"{tmp_path}/months").read().select("entry_id").collect() == [(1,)]
+    assert spark.read.parquet(f"{tmp_path}/months").select("entry_id").collect() == [(1,)]
     main(["merge", feed, f"{tmp_path}/slots", "--start-from", export])
     merged = ChartStore(spark, f"{tmp_path}/slots").read().select("streams", "outcome")
     assert bag(merged) == bag([(7, "updated"), (100, "kept")])

@@ -38,17 +38,20 @@ def test_summaries(section):
     assert dict(section("missing").collect()) == (len(FRAME) - FRAME.count()).to_dict()
 
 
-def test_filters(section):
-    assert bag(section("above")) == bag(pandas_rows(FRAME.loc[[0, 1, 5]]))
-    assert bag(section("lookup")) == bag(pandas_rows(FRAME.loc[[0, 1, 2, 4]]))
-
-
-def test_frequencies(section):
-    by_title = FRAME.value_counts(["chart", "title"]).reset_index()
-    assert bag(section("title_counts")) == bag(pandas_rows(by_title))
-    assert bag(section("row_counts")) == bag(pandas_rows(FRAME.value_counts().reset_index()))
-
-
-def test_previews(section):
-    assert section("head").orderBy("pos").drop("pos").collect() == pandas_rows(FRAME[:5])
-    assert section("tail").orderBy("pos").drop("pos").collect() == pandas_rows(FRAME[-5:])
+@pytest.mark.parametrize(
+    ("name", "labels"),
+    [("above", [0, 1, 5]), ("lookup", [0, 1, 2, 4]), ("head", range(5)), ("tail", range(3, 8))],
+)
+def test_rows_come_in_order_under_their_labels(section, name, labels):
+    expected = pandas_rows(FRAME.loc[labels].reset_index())
+    assert bag(section(name)) == bag((pos, *row) for pos, row in enumerate(expected, 1))
+
+
+def test_frequencies_come_most_frequent_first(section):
+    for name, group, counts in (
+        ("title_counts", "chart", FRAME.groupby("chart")["title"].value_counts()),
+        ("row_counts", "title", FRAME.groupby("title").value_counts()),
+    ):
+        expected = counts.reset_index()
+        expected["pos"] = expected.groupby(group).cumcount() + 1
+        assert bag(section(name)) == bag(pandas_rows(expected))
