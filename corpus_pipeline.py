@@ -17,6 +17,9 @@ from hitparade.llm.quality import score_quality
 from hitparade.llm.repeats import remove_repeats
 from hitparade.sources.scratch import ScratchTables, materialize, release
 
+# Over 50 words of prose take more bytes than this, and stock phrases or a licence line fewer.
+PASSAGE_BYTES = 256
+
 
 def _shielded(docs: DataFrame) -> DataFrame:
     """Ids and texts beside the whole rows, whose other columns no operator can then replace."""
@@ -36,7 +39,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def cut_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out repeated passages, and drop the documents of which that leaves nothing."""
-    cut, text = remove_repeats(_shielded(docs)), F.col("kept_text")
+    cut, text = remove_repeats(_shielded(docs), PASSAGE_BYTES), F.col("kept_text")
     row = F.col(ROW).withField("text", text)
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.char_length(text).cast("bigint"))
