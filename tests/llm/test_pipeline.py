@@ -37,7 +37,7 @@ def test_one_document_of_each_group_stays(results):
 
 def test_repeated_passages_are_cut(results):
     texts = {key: row.text for key, row in by_id(results[2]).items()}
-    spans = repeated_spans(texts, 400)
+    spans = repeated_spans(texts, corpus_pipeline.PASSAGE_BYTES)
     left = {key: without_spans(texts[key], spans[key]).decode(errors="ignore") for key in texts}
     expected = [(key, text, len(text)) for key, text in left.items() if text]
     assert left != texts and bag(results[3].select("doc_id", "text", "n_chars")) == bag(expected)
