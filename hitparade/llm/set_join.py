@@ -261,6 +261,9 @@ def _join_tiles(members: DataFrame, rule: PrefixRule) -> DataFrame:
         if len(tile) < 2:
             return _LINKS.empty_table()
         _, low, high = (part.as_py() for part in key)
+
+        # A task that is run again must choose the same links, as some may have been read already.
+        tile = tile.sort_by("doc_id")
         ids, sizes, n_listed, matches, parts = (
             tile[name].to_numpy() for name in ("doc_id", "size", "n_listed", "matches", "part")
         )
