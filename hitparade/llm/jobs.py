@@ -18,6 +18,7 @@ from hitparade.llm.mixing import cyclic_weights, length_quality, plan_mix
 from hitparade.llm.near_duplicates import near_duplicate_groups
 from hitparade.llm.quality import QualityClassifier, fit_quality_classifier, score_quality
 from hitparade.llm.repeats import remove_repeats
+from hitparade.llm.spotsigs import matching_groups
 from hitparade.llm.toxicity import fit_toxicity_classifier, score_toxicity
 
 QUALITY_BAR = 0.3
@@ -136,6 +137,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose prose is nearly the same, whatever menus and banners frame it."""
+    return matching_groups(tables.documents(spark, data_dir))
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are connected by near-equal sets of word shingles."""
     return near_duplicate_groups(tables.documents(spark, data_dir))
