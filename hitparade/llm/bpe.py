@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 
 from hitparade.llm.kernels.merges import Merges
 from hitparade.llm.kernels.ragged import Ragged
-from hitparade.llm.tasks import PIECE_BYTES, pieces, text_function, valid_text
+from hitparade.llm.tasks import PIECE_BYTES, bound_batches, pieces, text_function, valid_text
 
 # How token ids are stored: one after the other, as training loaders map them into memory.
 ID_TYPE = "<u4"
 
 # The more text shares one list of distinct words, the fewer words there are to encode.
-_SHARED_BYTES = 2**24
-_WORDS_AT_ONCE = 20_000
+_SHARED_BYTES = 2**23
+_WORDS_AT_ONCE = 10_000
 
 # The settings that make a vocabulary file one of the word-end kind.
 _NORMALIZERS = [
@@ -168,6 +168,7 @@ def encode(documents: DataFrame, tokenizer: WordBpe, with_decoded: bool = False)
                 yield pa.record_batch(row)
 
     schema = "doc_id bigint, n_tokens bigint, token_ids binary" + ", decoded string" * with_decoded
+    bound_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("bigint"), valid_text())
     return texts.toDF("doc_id", "text").mapInArrow(encode_batches, schema)
 

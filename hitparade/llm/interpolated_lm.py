@@ -28,11 +28,11 @@ from hitparade.llm.kernels import interpolation, varint
 from hitparade.llm.kernels.hashing import bucket, chain
 from hitparade.llm.kernels.ragged import Ragged, offsets_of, run_offsets
 from hitparade.llm.kernels.words import lower_ascii, word_hashes
-from hitparade.llm.tasks import PIECE_BYTES, pieces
+from hitparade.llm.tasks import PIECE_BYTES, bound_batches, pieces
 from hitparade.sources.scratch import materialize, releases_intermediates
 
 ORDER = 3
-BLOCK_BYTES = 6 * 2**20
+BLOCK_BYTES = 2**23
 
 _TUNING_STRIDE = 10
 
@@ -153,6 +153,7 @@ def _blocks(documents: DataFrame, training: Column, block_bytes: int) -> DataFra
                     }
                 )
 
+    bound_batches(documents.sparkSession)
     tunes = F.xxhash64("text") % _TUNING_STRIDE == 0
     role = F.when(training & tunes, _TUNING).when(training, _COUNTED).otherwise(_SCORED)
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), role)

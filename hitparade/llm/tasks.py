@@ -1,15 +1,20 @@
 """Running array code on a table's texts in pieces of bounded size."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hitparade.functions.columns import column
+from hitparade.llm.kernels.ragged import offsets_of, run_offsets
+
+BATCH_BYTES = 5 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Array code needs some dozens of times a piece's bytes, and is fastest while those stay in cache.
 PIECE_BYTES = 2**19
@@ -18,15 +23,25 @@ PIECE_BYTES = 2**19
 _ROW_BYTES = 512
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark pass Python at most ``BATCH_BYTES`` at a time, unless the session says otherwise.
+
+    A task holds several copies of a batch outside the heap, which at Spark's default size come to
+    hundreds of megabytes. The setting is read when a result is computed, so it has to stay.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def pieces(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that no piece has more than ``max_bytes`` of ``text`` before its last row."""
-    for batch in batches:
+    """Cut batches evenly, so that no piece has over ``max_bytes`` of text before its last row."""
+    for batch in filter(len, batches):
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64)
-        sizes += _ROW_BYTES
-        _, starts, lengths = np.unique(
-            (np.cumsum(sizes) - sizes) // max_bytes, return_index=True, return_counts=True
-        )
-        yield from map(batch.slice, starts, lengths)
+        before = offsets_of(sizes + _ROW_BYTES)
+        piece_of = before[:-1] * math.ceil(before[-1] / max_bytes) // before[-1]
+        bounds = run_offsets(piece_of)
+        yield from map(batch.slice, bounds[:-1], np.diff(bounds))
+        pa.default_memory_pool().release_unused()
 
 
 def map_pieces(
@@ -36,6 +51,7 @@ def map_pieces(
     max_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
     """Turn each piece of ``df``, which has a ``text`` column, into rows of ``schema``."""
+    bound_batches(df.sparkSession)
     return df.mapInArrow(lambda batches: map(work, pieces(batches, max_bytes)), schema)
 
 
@@ -48,6 +64,7 @@ def text_function(
         whole = [pa.record_batch({"text": texts})]
         return pa.concat_arrays([work(piece["text"]) for piece in pieces(whole, max_bytes)])
 
+    bound_batches(SparkSession.active())
     return F.arrow_udf(in_pieces, data_type)
 
 
