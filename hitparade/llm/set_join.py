@@ -84,7 +84,8 @@ def linked_components(documents: DataFrame, join: SetJoin) -> DataFrame:
     )
     groups = smallest_reachable(links.unionByName(_join_tiles(tiles, join.rule)))
     if not crowded.isEmpty():
-        in_crowds = _with_component(members.join(crowded, "bucket", "left_semi"), groups)
+        in_crowds = members.join(crowded, "bucket").where(_may_link_smallest(join.rule))
+        in_crowds = _with_component(in_crowds.select(members.columns), groups)
         missed = _join_tiles(_unsettled_tiles(store(in_crowds, "crowds"), join), join.rule)
         groups = smallest_reachable(groups.toDF("a", "b").unionByName(missed.select("a", "b")))
     return _with_component(sets, groups).select(
@@ -215,10 +216,17 @@ def _part(n_parts: Column, seed: int = 0) -> Column:
 
 
 def _crowded_buckets(members: DataFrame, join: SetJoin) -> DataFrame:
-    parts = members.groupBy("bucket").agg(_parts_for(_load(), join).alias("n_parts"))
+    n_parts = _parts_for(_load(), join).alias("n_parts")
+    parts = members.groupBy("bucket").agg(n_parts, F.min("size").alias("least_size"))
     return materialize(parts.where(F.col("n_parts") > 1), "crowded")
 
 
+def _may_link_smallest(rule: PrefixRule) -> Column:
+    """Whether a set shares enough tokens for even the smallest set of its bucket."""
+    top, bottom = rule.threshold.as_integer_ratio()
+    return F.col("n_listed") * (top + bottom) >= (F.col("size") + F.col("least_size")) * top
+
+
 def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
     grouped = rows.join(groups.toDF("doc_id", "component"), "doc_id", "left")
     return grouped.withColumn("component", F.coalesce("component", "doc_id"))
