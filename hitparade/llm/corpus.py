@@ -86,7 +86,7 @@ def training_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> D
         .where(F.col("nth") <= quota)
     )
     return (
-        documents.select("doc_id", "text")
+        texts_of(documents)
         .where(F.col("text") != "")
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "label")
