@@ -25,7 +25,7 @@ from hitparade.llm.exchange import VARINT, Packets, hot_keys, shard_count, store
 from hitparade.llm.kernels.hashing import GOLDEN, bucket, eight_bytes, hash_spans, mix
 from hitparade.llm.kernels.prefix_free import parse, sorted_windows
 from hitparade.llm.kernels.ragged import Ragged, offsets_of, run_heads, run_offsets, spread
-from hitparade.llm.tasks import map_pieces
+from hitparade.llm.tasks import array_function, map_pieces
 from hitparade.sources.scratch import materialize, release, releases_intermediates
 
 MIN_BYTES = 400
@@ -66,7 +66,7 @@ def remove_repeats(
     documents = one_row_per_id(documents)
     spans = _repeated_spans(texts_of(documents), min_bytes, hot_regions)
     text, cut = F.col(ROW)["text"].cast("string"), F.col("cut")
-    cut_out = F.arrow_udf(_cut_out, f"struct<spans: {_SPANS}, bytes: binary, text: string>")
+    cut_out = array_function(_cut_out, f"struct<spans: {_SPANS}, bytes: binary, text: string>")
     affected = F.when(F.col("spans").isNotNull(), text.cast("binary"))
     joined = (
         documents.select(whole_row(documents))

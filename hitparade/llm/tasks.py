@@ -64,8 +64,16 @@ def text_function(
         whole = [pa.record_batch({"text": texts})]
         return pa.concat_arrays([work(piece["text"]) for piece in pieces(whole, max_bytes)])
 
+    return array_function(in_pieces, data_type)
+
+
+def array_function(work: Callable[..., pa.Array], data_type: str) -> Callable[..., Column]:
+    """A column function from code on Arrow arrays, which runs once per row.
+
+    Spark would evaluate a deterministic function a second time for a filter on its result.
+    """
     bound_batches(SparkSession.active())
-    return F.arrow_udf(in_pieces, data_type)
+    return F.arrow_udf(work, data_type).asNondeterministic()
 
 
 def valid_text(name: str = "text") -> Column:
