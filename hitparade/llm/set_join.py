@@ -47,6 +47,9 @@ _LINKS = pa.schema({"a": pa.int64(), "b": pa.int64(), "similarity": pa.float64()
 # A set weighs on a tile like this many tokens besides its own.
 _SET_LOAD = 500
 
+# Connecting a large group takes only a few of its members in each part, so those parts are smaller.
+_FIRST_PARTS_PER_PART = 8
+
 
 @dataclass(frozen=True)
 class SetJoin:
@@ -74,7 +77,7 @@ def linked_components(documents: DataFrame, join: SetJoin) -> DataFrame:
     """
     sets = _ranked_sets(documents, join)
     members, links = _bucket_members(sets)
-    crowded = _crowded_buckets(members, join)
+    crowded = _crowded_buckets(members, max(join.part_sets // _FIRST_PARTS_PER_PART, 1))
     n_parts = F.coalesce("n_parts", F.lit(1))
     two_parts = F.array_distinct(F.array(_part(n_parts, seed=0), _part(n_parts, seed=1)))
     tiles = (
@@ -86,8 +89,9 @@ def linked_components(documents: DataFrame, join: SetJoin) -> DataFrame:
     if not crowded.isEmpty():
         in_crowds = members.join(crowded, "bucket").where(_may_link_smallest(join.rule))
         in_crowds = _with_component(in_crowds.select(members.columns), groups)
-        missed = _join_tiles(_unsettled_tiles(store(in_crowds, "crowds"), join), join.rule)
-        groups = smallest_reachable(groups.toDF("a", "b").unionByName(missed.select("a", "b")))
+        tiles = _unsettled_tiles(store(in_crowds, "crowds"), join.part_sets)
+        missed = _join_tiles(tiles, join.rule).select("a", "b")
+        groups = smallest_reachable(groups.toDF("a", "b").unionByName(missed))
     return _with_component(sets, groups).select(
         "doc_id", "size", F.col("component").alias("component_id")
     )
@@ -103,7 +107,7 @@ def linked_pairs(documents: DataFrame, join: SetJoin) -> DataFrame:
     members, copies = _bucket_members(_ranked_sets(documents, join))
     n_parts = F.coalesce("n_parts", F.lit(1))
     tiles = (
-        lookup_join(members, _crowded_buckets(members, join), "bucket")
+        lookup_join(members, _crowded_buckets(members, join.part_sets), "bucket")
         .withColumn("part", _part(n_parts))
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_parts - 1)))
     )
@@ -200,23 +204,25 @@ def _bucket_members(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
         .select("a", "b", F.lit(1.0).alias("similarity"))
     )
     members = distinct.withColumn("bucket", F.explode("buckets")).drop("digest", "buckets")
-    return members.withColumnRenamed("a", "doc_id"), copies
+    return members.withColumnRenamed("a", "doc_id"), materialize(copies, "copies")
 
 
-def _load() -> Column:
-    return F.sum(F.col("n_listed") + _SET_LOAD)
+def _load(part_sets: int) -> Column:
+    """How many parts some sets fill, summed exactly. However long, two of them fit into one."""
+    share = (F.col("n_listed") + _SET_LOAD) / (part_sets * _SET_LOAD)
+    return F.sum(F.least(share, F.lit(0.5)).cast("decimal(9, 8)"))
 
 
-def _parts_for(load: Column, join: SetJoin) -> Column:
-    return F.ceil(load / (join.part_sets * _SET_LOAD))
+def _whole(parts: Column) -> Column:
+    return F.ceil(parts).cast("bigint")
 
 
 def _part(n_parts: Column, seed: int = 0) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), "bucket", "doc_id"), n_parts)
 
 
-def _crowded_buckets(members: DataFrame, join: SetJoin) -> DataFrame:
-    n_parts = _parts_for(_load(), join).alias("n_parts")
+def _crowded_buckets(members: DataFrame, part_sets: int) -> DataFrame:
+    n_parts = _whole(_load(part_sets)).alias("n_parts")
     parts = members.groupBy("bucket").agg(n_parts, F.min("size").alias("least_size"))
     return materialize(parts.where(F.col("n_parts") > 1), "crowded")
 
@@ -232,20 +238,20 @@ def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return grouped.withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def _unsettled_tiles(members: DataFrame, join: SetJoin) -> DataFrame:
+def _unsettled_tiles(members: DataFrame, part_sets: int) -> DataFrame:
     """Tiles in which all members of a bucket meet, unless both are in its largest component."""
     largest = F.col("largest")
     plans = (
         members.groupBy("bucket", "component")
-        .agg(_load().alias("load"))
+        .agg(_load(part_sets).alias("load"))
         .groupBy("bucket")
         .agg(F.max(F.struct("load", "component")).alias("largest"), F.sum("load").alias("load"))
         .where(F.col("load") > largest["load"])
         .select(
             "bucket",
             largest["component"].alias("settled"),
-            _parts_for(largest["load"], join).alias("n_settled"),
-            _parts_for(F.col("load") - largest["load"], join).alias("n_open"),
+            _whole(largest["load"]).alias("n_settled"),
+            _whole(F.col("load") - largest["load"]).alias("n_open"),
         )
     )
     n_open, n_settled = F.col("n_open"), F.col("n_settled")
