@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hitparade.functions.columns import column, columns, name_list, require_unused
 from hitparade.operators.joins import broadcast_if_small
-from hitparade.operators.ranges import constants, with_range
+from hitparade.operators.ranges import constants
 from hitparade.sources.scratch import materialize
 
 SortKeys = str | Sequence[str | Column]
@@ -23,10 +23,9 @@ SLICE = "_slice"
 _ROW_IN_SLICE = "_row_in_slice"
 _RANK = "_rank"
 _RUN = "_run"
-_SHIFTS = "_shifts"
 
-# A part can have any size, so it is worked on in runs of 2**20 serials.
-_RUN_BITS = 20
+# A run of 2**16 serials has a bitmap that is small enough to travel with a joined row.
+_RUN_BITS = 16
 
 # monotonically_increasing_id() keeps the row's number within its partition in the low 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
@@ -77,52 +76,56 @@ def _slice_start(sizes: Mapping[int, int]) -> Column:
 def with_gaps_closed(df: DataFrame, part: Column, serial: str, name: str = "row_idx") -> DataFrame:
     """Number the rows from 0 by ``part`` and then by ``serial``, which has few gaps in a part.
 
-    A row's number is its serial plus a shift that changes only after a gap. The shifts come from
-    bitmaps of the serials, and unless they are too many to broadcast, the rows stay where they are.
+    Serials are taken in runs of fixed length. A side table tells where each run starts and, if it
+    has gaps, holds a bitmap of its serials. Unless that table is too large to broadcast, the rows
+    stay where they are.
     """
     require_unused(df.columns, [name])
     number = column(serial)
+    word = F.shiftright(number.bitwiseAND(2**_RUN_BITS - 1), 6).cast("int")
     rows = df.withColumn(_RUN, F.struct(part, F.shiftright(number, _RUN_BITS)))
-    runs = sorted_slices(_unbroken_stretches(rows, number), _RUN)
-    n_bytes = F.octet_length(F.to_json(_RUN)) + 16 * F.size("firsts")
-    sizes = runs.groupBy(SLICE).agg(F.sum("n"), F.sum(n_bytes), F.max(F.size("firsts"))).collect()
+    runs = sorted_slices(_run_bitmaps(rows, number, word), _RUN)
+    n_bytes = F.octet_length(F.to_json(_RUN)) + 8 * F.zeroifnull(F.array_size("bitmap"))
+    sizes = runs.groupBy(SLICE).agg(F.sum("n"), F.sum(n_bytes)).collect()
     start = _slice_start({size[0]: size[1] for size in sizes})
     start += sum_before("n", Window.partitionBy(SLICE).orderBy(_RUN))
-    shifts = runs.select(_RUN, F.struct(start.alias("start"), "firsts", "shifts").alias(_SHIFTS))
+    starts = runs.select(_RUN, start, "first", "bitmap").toDF(_RUN, "_start", "_first", "_bitmap")
 
-    joined = rows.join(broadcast_if_small(shifts, sum(size[2] for size in sizes)), _RUN, "left")
-    run, most = F.col(_SHIFTS), max((size[3] for size in sizes), default=0)
-    placed = with_range(joined, _RANK, number + 1, run["firsts"], most)
-    index = run["start"] + F.get(run["shifts"], F.col(_RANK) - 1) + number
-    return placed.select(index.alias(name), *columns(df.columns))
+    bits, before = (F.get("_bitmap", 2 * word + half) for half in (0, 1))
+    lower_bits = bits.bitwiseAND(F.bitwise_not(_shifted(-1, number)))
+    in_run = F.coalesce(before + F.bit_count(lower_bits), number - F.col("_first"))
+    joined = rows.join(broadcast_if_small(starts, sum(size[2] for size in sizes)), _RUN, "left")
+    return joined.select((F.col("_start") + in_run).alias(name), *columns(df.columns))
 
 
-def _unbroken_stretches(rows: DataFrame, number: Column) -> DataFrame:
-    """Per run: its rows (``n``), the first serial after each gap, and the shift from there on."""
+def _shifted(pattern: int, number: Column) -> Column:
+    """A 64-bit pattern moved to the place of ``number`` in its word."""
+    place = number.bitwiseAND(63).cast("int")
+    return F.call_function("shiftleft", F.lit(pattern).cast("bigint"), place)
 
-    def shifted(pattern: int, position: Column) -> Column:
-        return F.call_function("shiftleft", F.lit(pattern).cast("bigint"), position.cast("int"))
 
-    def stretch(position: Column) -> Column:
-        first, below = word * 64 + position, F.bitwise_not(shifted(-1, position))
-        n_before = F.col("before") + F.bit_count(bits.bitwiseAND(below))
-        is_head = F.bit_get("heads", position) == 1
-        return F.when(is_head, F.struct(first.alias("first"), (n_before - first).alias("shift")))
+def _run_bitmaps(rows: DataFrame, number: Column, word: Column) -> DataFrame:
+    """Per run: its rows (``n``), its ``first`` serial, and a ``bitmap`` if it has gaps.
 
-    word, bits, in_run = F.col("word"), F.col("bits"), Window.partitionBy(_RUN).orderBy("word")
-    top_bit_before = F.shiftrightunsigned(F.lag(bits).over(in_run), 63)
-    carry = F.when(F.lag(word).over(in_run) == word - 1, top_bit_before).otherwise(0)
-    heads = bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1).bitwiseOR(carry)))
-    found = F.array_compact(F.transform(F.sequence(F.lit(0), F.lit(63)), stretch))
-    stretches = F.sort_array(F.flatten(F.collect_list(F.when(F.col("heads") != 0, found))))
+    That lists, for each word of 64 serials, its bits and the rows in the words before it.
+    """
+
+    def slots(entry: Column) -> Column:
+        return F.flatten(F.array_repeat(F.array(entry["bits"], entry["before"]), entry["n_slots"]))
+
+    # A word also fills the slots of the empty words before it, which no row looks up.
+    in_run = Window.partitionBy(_RUN).orderBy("word")
+    n_slots = F.col("word") - F.lag("word", default=-1).over(in_run)
+    entries = F.sort_array(F.collect_list(F.struct("word", "n_slots", "bits", "before")))
+    has_gaps = F.sum("n") <= F.max("last") - F.min("first")
     return (
-        rows.groupBy(_RUN, F.shiftright(number, 6).alias("word"))
-        .agg(F.bit_or(shifted(1, number.bitwiseAND(63))).alias("bits"), F.count("*").alias("n"))
-        .withColumns({"heads": heads, "before": sum_before("n", in_run)})
+        rows.groupBy(_RUN, word)
+        .agg(F.bit_or(_shifted(1, number)), F.count("*"), F.min(number), F.max(number))
+        .toDF(_RUN, "word", "bits", "n", "first", "last")
+        .withColumns({"n_slots": n_slots, "before": sum_before("n", in_run)})
         .groupBy(_RUN)
-        .agg(F.sum("n").alias("n"), stretches.alias("stretches"))
-        .select(_RUN, "n", "stretches.first", "stretches.shift")
-        .toDF(_RUN, "n", "firsts", "shifts")
+        .agg(F.sum("n"), F.min("first"), F.when(has_gaps, F.flatten(F.transform(entries, slots))))
+        .toDF(_RUN, "n", "first", "bitmap")
     )
 
 

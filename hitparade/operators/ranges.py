@@ -45,26 +45,15 @@ def constants(values: list[int]) -> Column:
     return texts.cast("array<bigint>")
 
 
-def _halvings(length: int) -> list[int]:
-    return [1 << bit for bit in reversed(range(length.bit_length()))]
-
-
-def _advance(ascending: Column, key: Column, found: Column, step: Column | int) -> Column:
-    return F.when(F.get(ascending, found + step - 1) < key, found + step).otherwise(found)
-
-
 def range_of(key: Column, ends: list[int]) -> Column:
     """The number of the key's range, from 0: how many of the ascending ``ends`` lie below it."""
-    steps, table = constants(_halvings(len(ends))).cast("array<int>"), constants(ends)
-    return F.aggregate(steps, F.lit(0), lambda found, step: _advance(table, key, found, step))
 
+    def advance(found: Column, step: Column) -> Column:
+        is_beyond = F.get(constants(ends), found + step - 1) < key
+        return F.when(is_beyond, found + step).otherwise(found)
 
-def with_range(df: DataFrame, name: str, key: Column, ends: Column, max_ends: int) -> DataFrame:
-    """Add ``range_of`` for an array column. The search stays in generated code and copies none."""
-    df = df.withColumn(name, F.lit(0))
-    for step in _halvings(max_ends):
-        df = df.withColumn(name, _advance(ends, key, F.col(name), step))
-    return df
+    halvings = [1 << bit for bit in reversed(range(len(ends).bit_length()))]
+    return F.aggregate(constants(halvings).cast("array<int>"), F.lit(0), advance)
 
 
 def covering_intervals(

@@ -9,6 +9,7 @@ from hitparade.operators.ordering import (
     head_rows,
     tail_rows,
     top_per_group,
+    with_gaps_closed,
     with_group_positions,
     with_row_index,
 )
@@ -42,6 +43,13 @@ def test_group_positions_and_totals_carry_over_from_slice_to_slice(table, n_slic
     assert bag(placed) == bag(expected)
 
 
+def test_gaps_are_closed_in_runs_with_many_few_or_none(spark):
+    serial = "CASE WHEN id < 70000 THEN 2 * id WHEN id < 70100 THEN 300 * id ELSE id + 1e9 END"
+    rows = spark.range(220_000).selectExpr("id", f"bigint({serial}) AS serial")
+    numbered = with_gaps_closed(rows, F.col("id") >= 100_000, "serial")
+    assert numbered.where("row_idx = id").count() == 220_000
+
+
 def test_top_per_group_limits_each_task_before_the_shuffle(spark):
     top = top_per_group(spark.range(1000).withColumn("odd", F.col("id") % 2), "odd", "id", 2)
     assert bag(top) == bag([(0, 0, 1), (2, 0, 2), (1, 1, 1), (3, 1, 2)])
