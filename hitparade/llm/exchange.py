@@ -3,6 +3,10 @@
 A task sends all its records for one shard as a single row, with a binary cell for each field.
 Spark partitions, moves and recovers those rows like any others, but pays its cost per row once
 for all their records. There are as many shards as it takes for each to fit a task's memory.
+
+With millions of shards, a sender would have a single record for each that it writes to. So beyond
+``MAX_FAN_OUT`` shards it writes to zones of them, where relays pool the records of many senders
+and pass them on. Packets thus stay full at any size; one relay is enough for 268 million shards.
 """
 
 import math
@@ -17,12 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitparade.llm.kernels import varint
+from hitparade.llm.kernels.hashing import bucket, mix
 from hitparade.llm.kernels.ragged import Ragged, run_offsets
 from hitparade.llm.tasks import map_pieces
 from hitparade.sources.scratch import materialize
 
 SHARD_RECORDS = 500_000
 
+# Up to here a packet holds dozens of records, and its row costs less than a further shuffle would.
+MAX_FAN_OUT = 2**14
+
 # The kind of field for non-negative integers that are mostly small.
 VARINT = "varint"
 
@@ -60,6 +68,10 @@ class Packets:
         cells = ", ".join(f"{name} binary" for name in fields)
         self.schema = f"shard bigint, sender bigint, n_records bigint, {cells}"
 
+    def between(self, n_shards: int) -> "Packets":
+        """The layout in which these records reach so many shards."""
+        return self if n_shards <= MAX_FAN_OUT else _RelayedPackets(self._fields, n_shards)
+
     def pack(self, shards: np.ndarray, sender: int = 0, **fields: np.ndarray) -> pa.RecordBatch:
         """One row for each shard that gets records. They keep their order."""
         narrow = shards.astype(np.min_scalar_type(shards.max(initial=0)))
@@ -87,6 +99,10 @@ class Packets:
             fields[name] = varint.decode(data) if kind == VARINT else data.view(kind)
         return SimpleNamespace(**fields)
 
+    def relayed(self, packets: DataFrame) -> DataFrame:
+        """``packets`` after their last relay, if any: each row then names its final ``shard``."""
+        return packets
+
     def reduce(
         self,
         packets: DataFrame,
@@ -98,7 +114,46 @@ class Packets:
         def reduce_shard(key, rows):
             return pa.Table.from_batches([work(key[0].as_py(), self.unpack(rows))])
 
-        return packets.groupBy("shard").applyInArrow(reduce_shard, schema)
+        return self.relayed(packets).groupBy("shard").applyInArrow(reduce_shard, schema)
+
+
+class _RelayedPackets(Packets):
+    """Packets that go through ever smaller zones of shards. Each record bears both its addresses."""
+
+    def __init__(self, fields: dict[str, type | str], n_shards: int) -> None:
+        super().__init__(**fields, origin=VARINT, target=VARINT)
+        n_hops = math.ceil(math.log(n_shards, MAX_FAN_OUT))
+        fan_out = math.ceil(n_shards ** (1 / n_hops))
+        self._n_shards, self._n_zones = n_shards, [fan_out**hop for hop in range(1, n_hops)]
+
+    def pack(self, shards: np.ndarray, sender: int = 0, **fields: np.ndarray) -> pa.RecordBatch:
+        return self._send(0, fields | {"origin": np.full(len(shards), sender), "target": shards})
+
+    def _send(self, hop: int, records: dict[str, np.ndarray]) -> pa.RecordBatch:
+        stops = records["target"]
+        if hop < len(self._n_zones):
+            stops = bucket(mix(stops), self._n_zones[hop])
+        return super().pack(stops, **{name: records[name] for name in self._fields})
+
+    def unpack(self, rows: pa.Table) -> SimpleNamespace:
+        records = super().unpack(rows)
+        records.sender, order = records.origin, np.argsort(records.origin, kind="stable")
+        return SimpleNamespace(**{name: values[order] for name, values in vars(records).items()})
+
+    def relayed(self, packets: DataFrame) -> DataFrame:
+        for hop in range(len(self._n_zones)):
+            packets = self._relay(packets, hop)
+        return packets
+
+    def _relay(self, packets: DataFrame, hop: int) -> DataFrame:
+        def pass_on(rows):
+            return pa.Table.from_batches([self._send(hop + 1, vars(self.unpack(rows)))])
+
+        # A zone has a lane for each of its shards, so a relay holds about as much as a shard. The
+        # lane goes by task: one that is run again takes the same, however its rows are batched.
+        lane = F.spark_partition_id() % math.ceil(self._n_shards / self._n_zones[hop])
+        lanes = packets.withColumn("lane", lane).groupBy("shard", "lane")
+        return lanes.applyInArrow(pass_on, self.schema)
 
 
 @dataclass(frozen=True)

@@ -29,7 +29,7 @@ from hitparade.llm.kernels.hashing import bucket, chain
 from hitparade.llm.kernels.ragged import Ragged, offsets_of, run_offsets
 from hitparade.llm.kernels.words import lower_ascii, word_hashes
 from hitparade.llm.tasks import PIECE_BYTES, bound_batches, pieces
-from hitparade.sources.scratch import materialize, releases_intermediates
+from hitparade.sources.scratch import materialize, release, releases_intermediates
 
 ORDER = 3
 BLOCK_BYTES = 2**23
@@ -92,19 +92,20 @@ def score_documents(
     blocks = _blocks(documents, F.lit(True) if training is None else training, block_bytes)
     is_counted = F.col("role") != _SCORED
     sizes = [F.when(is_counted, F.col(name)) for name in ("n_docs", "n_tokens")]
-    n_docs, n_counted, n_words, n_tokens = blocks.agg(
-        *(F.zeroifnull(F.sum(size)) for size in [*sizes, "n_words", "n_tokens"])
+    n_blocks, n_docs, n_counted, n_words, n_tokens = blocks.agg(
+        F.count("*"), *(F.zeroifnull(F.sum(size)) for size in [*sizes, "n_words", "n_tokens"])
     ).first()
-    replies = [_totals(blocks, n, n_tokens if n > 1 else n_words) for n in range(1, order + 1)]
-    by_shard = replies[0].select("sender", "n_seen").distinct()
-    counted = _Training(n_docs, n_counted, by_shard.agg(F.zeroifnull(F.sum("n_seen"))).first()[0])
+    to_blocks = _REPLIES.between(n_blocks)
+    n_requests = enumerate([n_words] + [n_tokens] * (order - 1), 1)
+    replies, n_distinct = zip(*(_totals(blocks, n, asked, to_blocks) for n, asked in n_requests))
+    counted = _Training(n_docs, n_counted, n_distinct[0])
     replies = reduce(DataFrame.unionByName, replies).withColumnRenamed("shard", "block")
     if weights is None:
-        weights = _learn_weights(blocks, replies, counted, order)
+        weights = _learn_weights(blocks, replies, to_blocks, counted, order)
 
     def score_block(block, answers):
         tokens = _tokens(block)
-        counts = _corpus_counts(tokens, answers, order)
+        counts = _corpus_counts(tokens, answers, to_blocks, order)
         contexts = _contexts(tokens, counts, np.array([counted.n_tokens]), counted.n_docs)
         model = interpolation.probabilities(counts, contexts, counted.n_types, weights)
         base = (counts[0] + 1) / (counted.n_tokens + counted.n_types + 1)
@@ -184,9 +185,15 @@ def _grams(tokens: Ragged, order: int) -> list[np.ndarray]:
     return grams
 
 
-def _totals(blocks: DataFrame, order: int, n_requests: int) -> DataFrame:
-    """Store for each block the corpus counts of its n-grams of one order, in hash order."""
+def _totals(
+    blocks: DataFrame, order: int, n_requests: int, to_blocks: Packets
+) -> tuple[DataFrame, int]:
+    """Store for each block the corpus counts of its n-grams of one order, in hash order.
+
+    Also gives the number of distinct n-grams that were counted.
+    """
     n_shards = shard_count(blocks.sparkSession, n_requests)
+    to_shards = _REQUESTS.between(n_shards)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
@@ -194,24 +201,32 @@ def _totals(blocks: DataFrame, order: int, n_requests: int) -> DataFrame:
             runs = run_offsets(grams)
             counts = np.diff(runs) * (block["role"][0].as_py() != _SCORED)
             grams, sender = grams[runs[:-1]], block["block"][0].as_py()
-            yield _REQUESTS.pack(bucket(grams, n_shards), sender, gram=grams, count=counts)
+            yield to_shards.pack(bucket(grams, n_shards), sender, gram=grams, count=counts)
 
     def answer(shard: int, asked: SimpleNamespace) -> pa.RecordBatch:
         numbers, _ = pd.factorize(asked.gram)
         totals = np.bincount(numbers, asked.count).astype(np.int64)
-        replies = _REPLIES.pack(asked.sender, shard, count=totals[numbers])
-        return replies.append_column("n_seen", pa.repeat(np.count_nonzero(totals), len(replies)))
-
-    requests = blocks.drop("doc_ids").mapInArrow(ask, _REQUESTS.schema)
-    replies = _REQUESTS.reduce(requests, answer, f"{_REPLIES.schema}, n_seen bigint")
-    return store(replies, "counts").withColumn("order", F.lit(order))
-
-
-def _corpus_counts(tokens: Ragged, answers: pa.Table, order: int) -> list[np.ndarray]:
+        replies = to_blocks.pack(asked.sender, shard, count=totals[numbers])
+        is_first = np.arange(len(replies)) == 0
+        return replies.append_column("n_seen", pa.array(is_first * np.count_nonzero(totals)))
+
+    requests = blocks.drop("doc_ids").mapInArrow(ask, to_shards.schema)
+    sent = store(to_shards.reduce(requests, answer, f"{to_blocks.schema}, n_seen bigint"), "counts")
+    n_seen = sent.agg(F.zeroifnull(F.sum("n_seen"))).first()[0]
+    replies = to_blocks.relayed(sent)
+    if replies is not sent:
+        replies = store(replies, "counts")
+        release(sent)
+    return replies.drop("n_seen").withColumn("order", F.lit(order)), n_seen
+
+
+def _corpus_counts(
+    tokens: Ragged, answers: pa.Table, to_blocks: Packets, order: int
+) -> list[np.ndarray]:
     """For each order, how often the n-gram that ends at each token was counted."""
     counts = []
     for n, grams in enumerate(_grams(tokens, order), 1):
-        totals = _REPLIES.unpack(answers.filter(pc.equal(answers["order"], n))).count
+        totals = to_blocks.unpack(answers.filter(pc.equal(answers["order"], n))).count
         counts.append(totals[np.unique(grams, return_inverse=True)[1]])
     return counts
 
@@ -227,13 +242,13 @@ def _contexts(
 
 
 def _learn_weights(
-    blocks: DataFrame, replies: DataFrame, counted: _Training, order: int
+    blocks: DataFrame, replies: DataFrame, to_blocks: Packets, counted: _Training, order: int
 ) -> np.ndarray:
     """Hold out each tuning document from the counts, and fit the weights to all their tokens."""
 
     def list_events(block, answers):
         tokens = _tokens(block)
-        counts = _corpus_counts(tokens, answers, order)
+        counts = _corpus_counts(tokens, answers, to_blocks, order)
         for total, grams in zip(counts, _grams(tokens, order)):
             in_document, _ = pd.factorize(chain(grams, tokens.rows().view(np.uint64)))
             total -= np.bincount(in_document)[in_document]

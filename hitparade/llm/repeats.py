@@ -119,6 +119,7 @@ def _repetitive_regions(texts: DataFrame, length: int) -> DataFrame:
     spacing = length // _PHRASES_PER_WINDOW
     texts = texts.where(F.octet_length("text") >= length)
     n_shards = shard_count(texts.sparkSession, text_bytes(texts) // spacing)
+    to_phrases, to_documents = _PHRASES.between(n_shards), _UNIQUE.between(n_shards)
 
     def list_phrases(piece: pa.RecordBatch) -> pa.RecordBatch:
         data = Ragged.from_arrow(piece["text"])
@@ -129,7 +130,7 @@ def _repetitive_regions(texts: DataFrame, length: int) -> DataFrame:
         before, after = starts - data.starts[rows], data.ends[rows] - ends
 
         # A phrase that the edge of its text cuts short may recur as part of a longer one.
-        return _PHRASES.pack(
+        return to_phrases.pack(
             bucket(hashes, n_shards),
             phrase=hashes,
             repeats=(counts > 1) | (before == 0) | (after == 0),
@@ -143,7 +144,7 @@ def _repetitive_regions(texts: DataFrame, length: int) -> DataFrame:
         _, firsts, counts = np.unique(seen.phrase, return_index=True, return_counts=True)
         once = firsts[(counts == 1) & ~seen.repeats[firsts]]
         fields = {name: getattr(seen, name)[once] for name in ("doc", "start", "length", "after")}
-        return _UNIQUE.pack(bucket(mix(fields["doc"]), n_shards), **fields)
+        return to_documents.pack(bucket(mix(fields["doc"]), n_shards), **fields)
 
     def find_gaps(_: int, unique: SimpleNamespace) -> pa.RecordBatch:
         order = np.lexsort((unique.start, unique.doc))
@@ -168,9 +169,9 @@ def _repetitive_regions(texts: DataFrame, length: int) -> DataFrame:
         ids = piece["doc_id"].take(rows)
         return pa.record_batch({"doc_id": ids, "offset": lows, "text": cut.to_arrow()})
 
-    phrases = map_pieces(texts, list_phrases, _PHRASES.schema, _PARSE_BYTES)
-    unique = _PHRASES.reduce(phrases, keep_unique, _UNIQUE.schema)
-    gaps = materialize(_UNIQUE.reduce(unique, find_gaps, "doc_id bigint, gaps binary"), "gaps")
+    phrases = map_pieces(texts, list_phrases, to_phrases.schema, _PARSE_BYTES)
+    unique = to_phrases.reduce(phrases, keep_unique, to_documents.schema)
+    gaps = materialize(to_documents.reduce(unique, find_gaps, "doc_id bigint, gaps binary"), "gaps")
 
     # A text without any unique phrase has no row in ``gaps`` and is one region as a whole.
     repetitive = texts.join(gaps, "doc_id", "left").where(~F.col("gaps").eqNullSafe(F.lit(b"")))

@@ -118,6 +118,7 @@ def _ranked_sets(documents: DataFrame, join: SetJoin) -> DataFrame:
     """A stored row for each document. Only those that may have a link list tokens and buckets."""
     texts = texts_of(one_row_per_id(documents))
     n_shards = shard_count(texts.sparkSession, text_bytes(texts) // join.bytes_per_token)
+    to_tokens, to_documents = _POSTINGS.between(n_shards), _SHARED.between(n_shards)
     hot = hot_keys(texts, join.sets_of, join.hot_texts)
 
     def post(piece: pa.RecordBatch) -> pa.RecordBatch:
@@ -128,7 +129,7 @@ def _ranked_sets(documents: DataFrame, join: SetJoin) -> DataFrame:
         salted, _ = hot.find(sets.values)
         routes[salted] = mix(docs[salted])
         is_size = np.arange(len(docs)) >= len(sets.values)
-        return _POSTINGS.pack(bucket(routes, n_shards), token=tokens, doc=docs, is_size=is_size)
+        return to_tokens.pack(bucket(routes, n_shards), token=tokens, doc=docs, is_size=is_size)
 
     def count_holders(shard: int, postings: SimpleNamespace) -> pa.RecordBatch:
         sizes, order = np.flatnonzero(postings.is_size), np.flatnonzero(~postings.is_size)
@@ -155,11 +156,12 @@ def _ranked_sets(documents: DataFrame, join: SetJoin) -> DataFrame:
         }
         by_document = np.argsort(sent)
         fields = {name: values[by_document] for name, values in fields.items()}
-        return _SHARED.pack(bucket(mix(fields["doc"]), n_shards), **fields)
+        return to_documents.pack(bucket(mix(fields["doc"]), n_shards), **fields)
 
-    postings = map_pieces(texts, post, _POSTINGS.schema, _PIECE_BYTES)
-    shared = _POSTINGS.reduce(postings, count_holders, _SHARED.schema)
-    return store(_SHARED.reduce(shared, lambda _, found: _assemble(found, join), _SETS), "sets")
+    postings = map_pieces(texts, post, to_tokens.schema, _PIECE_BYTES)
+    shared = to_tokens.reduce(postings, count_holders, to_documents.schema)
+    sets = to_documents.reduce(shared, lambda _, found: _assemble(found, join), _SETS)
+    return store(sets, "sets")
 
 
 def _assemble(shared: SimpleNamespace, join: SetJoin) -> pa.RecordBatch:
