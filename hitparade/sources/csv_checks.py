@@ -33,14 +33,22 @@ _TYPE_BITS = {"bigint": 1, "double": 2, "boolean": 4}
 
 
 def classify_records(records: DataFrame, n_columns: int) -> DataFrame:
-    """Add each record's ``fields`` and ``status``. Over-long records are rejected, never cut."""
+    """Add each record's ``fields`` and ``status``. Over-long records are rejected, never cut.
+
+    Records from ``match_headers`` are measured by their own header, and give fields by column.
+    """
+    by_name = "places" in records.columns
     status = (
         F.when(F.col("is_header"), HEADER)
         .when(is_blank(F.col("text")), BLANK)
-        .when(F.size("fields") > n_columns, REJECTED)
+        .when(F.size("fields") > (F.col("width") if by_name else n_columns), REJECTED)
         .otherwise(LOADED)
     )
-    return records.withColumn("fields", split_fields(F.col("text"))).withColumn("status", status)
+    records = records.withColumn("fields", split_fields(F.col("text"))).withColumn("status", status)
+    if not by_name:
+        return records
+    placed = (F.get("fields", F.get("places", column)) for column in range(n_columns))
+    return records.withColumn("fields", F.array(*placed))
 
 
 def audit_records(

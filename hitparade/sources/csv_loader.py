@@ -20,13 +20,8 @@ from hitparade.functions.csv_fields import (
 from hitparade.operators.ordering import with_gaps_closed
 from hitparade.schema import CHART_CSV
 from hitparade.sources.csv_checks import HEADER, LOADED, REJECTED, classify_records, infer_types
-from hitparade.sources.csv_records import (
-    POSITION,
-    MalformedCsvError,
-    find_records,
-    fixed_splits,
-    scan_lines,
-)
+from hitparade.sources.csv_headers import match_headers
+from hitparade.sources.csv_records import MalformedCsvError, find_records, fixed_splits, scan_lines
 from hitparade.sources.scratch import materialize, scratch_folder
 from hitparade.sources.stored_table import Partitioning, StoredTable
 
@@ -48,7 +43,7 @@ _STATUS_FOLDER = "record_status"
 _BROKEN = "broken"
 
 _WARNINGS = {
-    HEADER: "%s has the header %r; %d such file(s) were loaded by position, "
+    HEADER: "%s has the header %r; %d such file(s) were loaded all the same, "
     "see CsvTable(spark, %r).header_mismatches()",
     _BROKEN: "%s %s; %d broken file(s) were not loaded, see CsvTable(spark, %r).broken_files()",
 }
@@ -60,9 +55,9 @@ _log = logging.getLogger(__name__)
 class CsvFormat:
     """How files are read.
 
-    ``schema`` gives the columns by position; without one they are named by the first file's header
-    and typed by inference, at the cost of another pass. With ``strict``, an over-long record fails
-    the load instead of going to the quarantine.
+    ``schema`` gives the columns by position. Without one, each file's header names them, a column
+    that a file lacks is null there, and types are inferred at the cost of another pass. With
+    ``strict``, an over-long record fails the load instead of going to the quarantine.
     """
 
     schema: StructType | None = None
@@ -159,7 +154,7 @@ def load_csv(
 ) -> CsvTable:
     """Load a CSV file or a folder of them into ``target``, or into scratch space without one.
 
-    Files whose header does not match are still loaded by position, and reported in the log.
+    Files whose header differs from the table's columns are still loaded, and reported in the log.
     """
     table = CsvTable(spark, target or scratch_folder(spark, "csv-table"), csv_format)
     table.load(scan_lines(spark.read, path))
@@ -193,8 +188,10 @@ def _parsed(
 ) -> Iterator[DataFrame]:
     """The typed records of scanned files, which must be written within the block."""
     with fixed_splits(lines.sparkSession):
-        records = find_records(lines, skip_broken)
-        schema = csv_format.schema or _infer_schema(records, csv_format.missing_tokens)
+        records, schema = find_records(lines, skip_broken), csv_format.schema
+        if schema is None:
+            records, names = match_headers(records)
+            schema = _infer_schema(records, names, csv_format.missing_tokens)
         require_unused(schema.names, [*_BOOKKEEPING.names, _STATUS_FOLDER])
         records = classify_records(records.where(~is_blank(F.col("text"))), len(schema))
         status = F.when(F.col("is_broken"), _BROKEN).otherwise(F.col("status"))
@@ -215,27 +212,11 @@ def _typed(records: DataFrame, schema: StructType, missing_tokens: Collection[st
     )
 
 
-def _infer_schema(records: DataFrame, missing_tokens: Collection[str]) -> StructType:
-    headers = records.where("is_header").orderBy(*POSITION)
-    header = headers.select(split_fields(F.col("text"))).first()
-    if header is None:
-        raise MalformedCsvError("no file has a header to take the columns from")
-    names = _usable_names(header[0])
+def _infer_schema(
+    records: DataFrame, names: Sequence[str], missing_tokens: Collection[str]
+) -> StructType:
     verdicts = infer_types(records, names, by=(), missing_tokens=missing_tokens, infinities=True)
     types = dict(verdicts.select("column_name", "dtype").collect())
     return StructType(
         [StructField(name, DataType.fromDDL(types.get(name, "string"))) for name in names]
     )
-
-
-def _usable_names(header: Sequence[str]) -> list[str]:
-    """Header fields as names: ``Unnamed: 2`` for an empty one, ``a.1`` for a second ``a``."""
-    names: dict[str, str] = {}
-    for position, field in enumerate(header):
-        name = stem = field or f"Unnamed: {position}"
-        repeats = 0
-        while name.lower() in names:
-            repeats += 1
-            name = f"{stem}.{repeats}"
-        names[name.lower()] = name
-    return list(names.values())

@@ -24,7 +24,10 @@ from hitparade.sources.scratch import checkpoint
 # Where a record stands: sorting by these gives file order over all files.
 POSITION = ("file_name", "split_no", "line_id")
 
-_LINE = (*POSITION, "header_line", "text")
+# Which file a record is in; the number tells apart files of one name in different folders.
+FILE = ("file_name", "file_no")
+
+_LINE = (*POSITION, "file_no", "header_line", "text")
 _SPLIT = ["path", "split_start"]
 _PART_OF_FILE = r"/file_name=([^/]*)/part-(\d+)[^/]*\z"
 _EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -59,8 +62,8 @@ def fixed_splits(spark: SparkSession) -> AbstractContextManager[None]:
 def find_records(lines: DataFrame, skip_broken: bool = False) -> DataFrame:
     """Turn the result of ``scan_lines`` into records; call and use this within ``fixed_splits``.
 
-    Gives the ``POSITION`` columns, ``text`` without the line end, and ``is_header``, which marks
-    each file's first record that is not blank.
+    Gives the ``POSITION`` and ``FILE`` columns, ``text`` without the line end, and ``is_header``,
+    which marks each file's first record that is not blank.
 
     A file is broken if it ends inside a quoted field or ends its lines with carriage returns alone.
     That is an error, unless ``skip_broken`` is set: then the file has a single record, marked
@@ -98,6 +101,7 @@ def find_records(lines: DataFrame, skip_broken: bool = False) -> DataFrame:
         .unionByName(_join_pieces(pieces))
         .select(
             *POSITION,
+            "file_no",
             _without_carriage_return(F.col("text")).alias("text"),
             F.col("line_id").eqNullSafe(F.col("header_line")).alias("is_header"),
             F.lit(False).alias("is_broken"),
@@ -106,7 +110,7 @@ def find_records(lines: DataFrame, skip_broken: bool = False) -> DataFrame:
     if broken is None:
         return records
     notices = all_splits.where(~is_sound & F.col("header_line").isNotNull()).select(
-        "file_name", "split_no", "header_line", "problem", F.lit(False), F.lit(True)
+        "file_name", "split_no", "header_line", "file_no", "problem", F.lit(False), F.lit(True)
     )
     return records.union(notices)
 
@@ -202,6 +206,7 @@ def _chain_splits(splits: DataFrame) -> DataFrame:
         "edges_before",
         "n_edges",
         F.row_number().over(same_name).alias("split_no"),
+        F.dense_rank().over(same_name.orderBy("file")).alias("file_no"),
         starts_inside.alias("starts_inside"),
         F.col("inner_by_start")[starts_inside].alias("n_inner_lines"),
         F.when(starts_file, F.col("first_filled")).alias("header_line"),
@@ -260,7 +265,7 @@ def _part_inner_lines(
 
 def _join_pieces(pieces: DataFrame) -> DataFrame:
     """Put the lines of each record together, at the position of its first line."""
-    place = ("split_no", "line_id", "header_line")
+    place = ("split_no", "line_id", "file_no", "header_line")
     return (
         pieces.groupBy("file_name", "record")
         .agg(F.sort_array(F.collect_list(F.struct(*place, "text"))).alias("lines"))

@@ -112,6 +112,26 @@ def test_other_headers_are_reported_and_loaded_by_position(spark, tmp_path, capl
     assert in_file_order(loaded) == [("a", 1), ("b", 2), ("c", None)]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_without_a_schema_every_file_is_read_by_its_own_header(
+    spark, tmp_path, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    files = {
+        "1/a.csv": "name,n\n" + "first,1\n" * 20,
+        "2/a.csv": '\n"n",name\r\n' + '2,"two\nlines"\r\n' * 20,
+        "b.csv": "sent.by,n,n,\nme,3.5,7,x\nshort\n",
+        "c.csv": "name\nonly\n",
+    }
+    expected = pd.concat(pd.read_csv(io.StringIO(text)) for text in files.values())
+    files["c.csv"] = "NAME\nonly\ntoo,long\n"
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 64}):
+        loaded = load_csv(spark, write_files(tmp_path, files))
+    assert loaded.rows().columns == list(expected.columns)
+    assert in_file_order(loaded) == pandas_rows(expected)
+    assert bag(loaded.quarantine()) == bag([("c.csv", "too,long")])
+
+
 def test_missing_tokens_can_be_replaced(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": 'name,n\n"NA",1\n-,-\n'})
     assert in_file_order(load_csv(spark, folder, DECLARED)) == [(None, 1), ("-", None)]
