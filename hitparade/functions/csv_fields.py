@@ -42,8 +42,11 @@ _FIELD = rf'"?((?<="){_QUOTED_TEXT}(?=",)|(?<!")[^,]*+)"?,'
 # Whole fields, and then a quoted one that the line does not close.
 _OPEN_ENDED = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
 
-# A carriage return outside quotes that does not end the line.
-_BARE_RETURN = r'\A[^"\r]*+(?:"[^"]*+"[^"\r]*+)*+\r++[^\r]'
+# Whole fields, and then one that goes on after its closing quote.
+_RUNS_ON = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!")[^,]*+),)*+"{_QUOTED_TEXT}"[^,]'
+
+# Any field with its comma; group 1 is its quoted start, if it has one, and group 2 the rest.
+_FIELD_IN_TWO = rf'(?:"({_QUOTED_TEXT})")?+([^,]*+),'
 
 _INTEGER = r"\A *+[+-]?+\d++ *+\z"
 _NUMERAL = r"\A *+([+-]?+)(?=\.?\d)(\d*+)\.?+(\d*+)(?:[eE]([+-]?+\d++))?+ *+\z"
@@ -68,19 +71,23 @@ def is_open_ended(line: Column) -> Column:
     return line.rlike(_OPEN_ENDED)
 
 
-def has_bare_return(line: Column) -> Column:
-    """True for a line that, read as the start of a record, goes on after an unquoted CR."""
-    return line.contains("\r") & line.rlike(_BARE_RETURN)
+def split_fields(record: Column) -> Column:
+    """All fields of a record, unquoted, as an array.
 
+    A backslash is an ordinary character, and text after a closing quote belongs to its field.
+    """
 
-def split_fields(record: Column) -> Column:
-    """All fields of a record, unquoted, as an array. A backslash is an ordinary character."""
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
-    undoubled = F.transform(fields, lambda field: F.replace(field, F.lit('""'), F.lit('"')))
+    def each(pattern: str, group: int) -> Column:
+        return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(pattern), group)
+
+    def undoubled(quoted: Column) -> Column:
+        return F.replace(quoted, F.lit('""'), F.lit('"'))
+
+    starts, rests = each(_FIELD_IN_TWO, 1), each(_FIELD_IN_TWO, 2)
     return (
         F.when(~record.contains('"'), F.split(record, ","))
-        .when(~record.contains('""'), fields)
-        .otherwise(undoubled)
+        .when(~record.contains('""') & ~record.rlike(_RUNS_ON), each(_FIELD, 1))
+        .otherwise(F.zip_with(starts, rests, lambda start, rest: F.concat(undoubled(start), rest)))
     )
 
 

@@ -8,6 +8,9 @@ shuffled; every other line is a record as it stands, and stays in the task that
 
 A file is either an ordinary file, or a folder ``file_name=<name>`` whose parts are consecutive
 pieces of it, which is how Spark writes one file with many tasks.
+
+Lines end in LF, CRLF or CR. Files are split at line feeds only, so one that has none is not split
+and must fit a task's memory.
 """
 
 from contextlib import AbstractContextManager
@@ -16,7 +19,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from hitparade.functions.csv_fields import has_bare_return, has_odd_quotes, is_blank, is_open_ended
+from hitparade.functions.csv_fields import has_odd_quotes, is_blank, is_open_ended
 from hitparade.operators.joins import broadcast_if_small, fits_broadcast
 from hitparade.session import default_settings
 from hitparade.sources.scratch import checkpoint
@@ -65,11 +68,10 @@ def find_records(lines: DataFrame, skip_broken: bool = False) -> DataFrame:
     Gives the ``POSITION`` and ``FILE`` columns, ``text`` without the line end, and ``is_header``,
     which marks each file's first record that is not blank.
 
-    A file is broken if it ends inside a quoted field or ends its lines with carriage returns alone.
-    That is an error, unless ``skip_broken`` is set: then the file has a single record, marked
-    ``is_broken``, whose text says what is wrong.
+    A file is broken if it ends inside a quoted field. That is an error, unless ``skip_broken`` is
+    set: then the file has a single record, marked ``is_broken``, whose text says what is wrong.
     """
-    lines = lines.withColumns(
+    lines = _cut_at_returns(lines).withColumns(
         {"line_id": F.monotonically_increasing_id(), "is_edge": has_odd_quotes(F.col("text"))}
     )
     outline = checkpoint(_outline(lines))
@@ -95,6 +97,7 @@ def find_records(lines: DataFrame, skip_broken: bool = False) -> DataFrame:
     other_lines = _locate(lines.where(~F.col("is_edge")), splits).where(is_sound)
     if inner_bytes:
         inner_lines, other_lines = _part_inner_lines(other_lines, marks, inner_bytes)
+        inner_lines = inner_lines.withColumn("text", F.concat("text", "line_feed"))
         pieces = pieces.unionByName(inner_lines.select(*_LINE, "record"))
     records = (
         other_lines.select(*_LINE)
@@ -102,7 +105,7 @@ def find_records(lines: DataFrame, skip_broken: bool = False) -> DataFrame:
         .select(
             *POSITION,
             "file_no",
-            _without_carriage_return(F.col("text")).alias("text"),
+            _without_last("\r", F.col("text")).alias("text"),
             F.col("line_id").eqNullSafe(F.col("header_line")).alias("is_header"),
             F.lit(False).alias("is_broken"),
         )
@@ -115,8 +118,22 @@ def find_records(lines: DataFrame, skip_broken: bool = False) -> DataFrame:
     return records.union(notices)
 
 
-def _without_carriage_return(text: Column) -> Column:
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+def _cut_at_returns(lines: DataFrame) -> DataFrame:
+    """End a line after each carriage return as well. ``line_feed`` is the LF after it, if any."""
+    text = F.col("text")
+    has_inner_return = text.contains("\r") & (F.instr(text, "\r") < F.length(text))
+    parts = F.when(has_inner_return, F.split(text, r"(?<=\r)(?!\z)")).otherwise(F.array(text))
+    line_feed = F.when(F.col("nth") == F.col("last"), "\n").otherwise("")
+    return (
+        lines.select(*_SPLIT, parts.alias("parts"))
+        .withColumn("last", F.size("parts") - 1)
+        .select(*_SPLIT, "last", F.posexplode_outer("parts").alias("nth", "text"))
+        .select(*_SPLIT, "text", line_feed.alias("line_feed"))
+    )
+
+
+def _without_last(character: str, text: Column) -> Column:
+    return F.when(text.endswith(character), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
 def _outline(lines: DataFrame) -> DataFrame:
@@ -127,15 +144,14 @@ def _outline(lines: DataFrame) -> DataFrame:
     merely has a stray quote, so the lines after it are outside whatever came before.
     """
     line, text, is_edge = F.col("line_id"), F.col("text"), F.col("is_edge")
-    filled_line = F.when(~is_blank(_without_carriage_return(text)), line)
-    run_on_line = F.when(has_bare_return(text), line)
+    filled_line = F.when(~is_blank(_without_last("\r", text)), line)
     in_split = Window.partitionBy(*_SPLIT).orderBy(line.asc_nulls_first())
     whole_split = in_split.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     split_end = F.max("last").over(whole_split) + 1
     return (
-        lines.groupBy(*_SPLIT, F.when(is_edge, line), F.when(is_edge, text))
-        .agg(F.min(line), F.max(line), F.min(filled_line), F.min(run_on_line))
-        .toDF(*_SPLIT, "line_id", "text", "first", "last", "first_filled", "first_run_on")
+        lines.groupBy(*_SPLIT, F.when(is_edge, line), F.when(is_edge, F.concat(text, "line_feed")))
+        .agg(F.min(line), F.max(line), F.min(filled_line))
+        .toDF(*_SPLIT, "line_id", "text", "first", "last", "first_filled")
         .withColumns(
             {
                 "edge_no": F.count(line).over(in_split),
@@ -173,7 +189,6 @@ def _summarize_splits(outline: DataFrame) -> DataFrame:
         F.min("first").alias("first_line"),
         F.max("last").alias("last_line"),
         F.min("first_filled").alias("first_filled"),
-        F.min("first_run_on").alias("first_run_on"),
         F.max("edge_no").alias("n_edges"),
         F.max("reset").alias("reset"),
         F.array(*(F.sum(_n_inner_lines(F.lit(start))) for start in (0, 1))).alias("inner_by_start"),
@@ -192,10 +207,7 @@ def _chain_splits(splits: DataFrame) -> DataFrame:
     starts_inside = (edges_before - F.zeroifnull(last_reset.over(_earlier(same_name)))) % 2
     ends_inside = (edges_before + F.col("n_edges") - F.zeroifnull(last_reset.over(same_name))) % 2
     edges_so_far = F.zeroifnull(F.sum("n_edges").over(_earlier(same_name)))
-    header_runs_on = starts_file & (F.col("first_run_on") == F.col("first_filled"))
-    problem = F.when(header_runs_on, "ends its lines with carriage returns alone").when(
-        ends_file & (ends_inside == 1), "ends inside a quoted field"
-    )
+    problem = F.when(ends_file & (ends_inside == 1), "ends inside a quoted field")
     whole_file = same_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     chained = splits.withColumn("edges_before", edges_so_far).withColumn("problem", problem)
     return chained.select(
@@ -272,6 +284,6 @@ def _join_pieces(pieces: DataFrame) -> DataFrame:
         .select(
             "file_name",
             *(F.col("lines")[0][name].alias(name) for name in place),
-            F.array_join("lines.text", "\n").alias("text"),
+            _without_last("\n", F.array_join("lines.text", "")).alias("text"),
         )
     )

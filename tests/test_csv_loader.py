@@ -1,5 +1,6 @@
 """Loading CSV files. All file contents, the broken records included, are made up for the tests."""
 
+import csv
 import gzip
 import io
 import random
@@ -166,10 +167,31 @@ def test_a_quote_that_is_never_closed_is_an_error(spark, tmp_path):
         load_csv(spark, folder, DECLARED)
 
 
-def test_a_file_whose_lines_end_in_carriage_returns_is_refused(spark, tmp_path):
-    folder = write_files(tmp_path, {"a.csv": "name,n\ra,1\rb,2\r"})
-    with pytest.raises(MalformedCsvError, match="a.csv ends its lines with carriage returns"):
-        load_csv(spark, folder, DECLARED)
+@pytest.mark.parametrize("line_end", ["\r", "\r\n", "\n"])
+def test_any_line_end_and_text_after_a_closing_quote_read_as_in_pandas(spark, tmp_path, line_end):
+    names = ["plain", '"a\rb"', '"a\r\rb\nc\r\nd"', '"\r"', '"a,b"c', '"d" ', '"e,"f', '"g""\r"h']
+    rng = random.Random(line_end)
+    text = line_end.join(["name,n", *(f"{rng.choice(names)},{n}" for n in range(80))])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 100}):
+        loaded = load_csv(spark, write_files(tmp_path, {"a.csv": text}), DECLARED)
+    assert in_file_order(loaded) == pandas_rows(pd.read_csv(io.BytesIO(text.encode())))
+
+
+def test_uploads_of_many_senders_load_as_the_standard_reader_reads_each(spark, tmp_path):
+    uploads = pd.read_parquet(f"{data_dir('sf0.01')}/chart_uploads.parquet")
+    files = uploads.sort_values("record_id").groupby("file_name")["raw_text"].agg("".join).to_dict()
+    loaded = CsvTable(spark, str(tmp_path / "table"), CsvFormat(missing_tokens=[""]))
+    loaded.load_more(scan_lines(spark.read, write_files(tmp_path / "in", files)))
+
+    cut_off = {name for name, text in files.items() if text.count('"') % 2}
+    wanted, expected = ["title", "artist", "region"], []
+    for name in files.keys() - cut_off:
+        records = csv.reader(io.StringIO(files[name].removeprefix("\ufeff"), newline=""))
+        records = [fields for fields in records if ",".join(fields).strip(" ")]
+        rows = (dict(zip(records[0], row)) for row in records[1:] if len(row) <= len(records[0]))
+        expected += [(name, *(row.get(column) or None for column in wanted)) for row in rows]
+    assert bag(loaded.rows_with_file_name().select("file_name", *wanted)) == bag(expected)
+    assert {row.file_name for row in loaded.broken_files().collect()} == cut_off
 
 
 def test_infinities_make_a_column_double_in_a_load_without_a_schema(spark, tmp_path):

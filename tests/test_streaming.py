@@ -159,7 +159,7 @@ def test_a_late_message_rewrites_only_its_own_month_of_totals(spark, messages, t
 
 def test_a_broken_file_holds_up_no_other(spark, tmp_path, caplog):
     # The files, two of them broken, are made up for the test.
-    files = {"cut.csv": 'name,n\na,1\n"cut off', "old.csv": "name,n\rb,2\r", "ok.csv": "x\nok,3"}
+    files = {"cut.csv": 'name,n\na,1\n"cut off', "old.csv": 'name,n\r"b,\r', "ok.csv": "x\rok,3"}
     (tmp_path / "landing").mkdir()
     for name, text in files.items():
         (tmp_path / "landing" / name).write_text(text)
