@@ -118,7 +118,7 @@ class Packets:
 
 
 class _RelayedPackets(Packets):
-    """Packets that go through ever smaller zones of shards. Each record bears both its addresses."""
+    """Packets that pass ever smaller zones of shards. Each record bears both its addresses."""
 
     def __init__(self, fields: dict[str, type | str], n_shards: int) -> None:
         super().__init__(**fields, origin=VARINT, target=VARINT)
