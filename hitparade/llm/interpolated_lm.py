@@ -11,6 +11,7 @@ block sends its distinct n-grams to be summed, and gets back the totals of just
 frequent n-gram costs one record per block. N-grams are identified by 64-bit hashes.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -134,25 +135,32 @@ def _blocks(documents: DataFrame, training: Column, block_bytes: int) -> DataFra
         ended = np.insert(words.values, words.ends, _END)
         return Ragged(ended, offsets_of(words.lengths + 1)).to_arrow()
 
+    def block_of(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ids = pa.concat_arrays([texts["doc_id"] for texts in parts])
+        tokens = Ragged.from_arrow(pa.chunked_array(map(tokenise, parts)), np.uint64)
+        numbers, words = pd.factorize(tokens.values)
+        return pa.record_batch(
+            {
+                "role": parts[0]["role"][:1],
+                "n_docs": [len(tokens)],
+                "n_tokens": [len(numbers)],
+                "n_words": [len(words)],
+                "doc_ids": pa.ListArray.from_arrays([0, len(ids)], ids),
+                "lengths": [tokens.lengths.tobytes()],
+                "words": [words.tobytes()],
+                "tokens": [varint.encode(numbers).values.tobytes()],
+            }
+        )
+
     def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, block_bytes):
-            for role in pc.unique(piece["role"]):
-                texts = piece.filter(pc.equal(piece["role"], role))
-                parts = pa.chunked_array(map(tokenise, pieces([texts], PIECE_BYTES)))
-                tokens = Ragged.from_arrow(parts, np.uint64)
-                numbers, words = pd.factorize(tokens.values)
-                yield pa.record_batch(
-                    {
-                        "role": pa.array([role]),
-                        "n_docs": [len(tokens)],
-                        "n_tokens": [len(numbers)],
-                        "n_words": [len(words)],
-                        "doc_ids": pa.ListArray.from_arrays([0, len(texts)], texts["doc_id"]),
-                        "lengths": [tokens.lengths.tobytes()],
-                        "words": [words.tobytes()],
-                        "tokens": [varint.encode(numbers).values.tobytes()],
-                    }
-                )
+        # Texts wait until their role fills a block, so that rare roles make no small ones.
+        waiting = defaultdict(list)
+        for piece in pieces(batches, min(block_bytes, PIECE_BYTES)):
+            for role in pc.unique(piece["role"]).to_pylist():
+                waiting[role].append(piece.filter(pc.equal(piece["role"], role)))
+                if sum(texts.nbytes for texts in waiting[role]) >= block_bytes:
+                    yield block_of(waiting.pop(role))
+        yield from map(block_of, waiting.values())
 
     bound_batches(documents.sparkSession)
     tunes = F.xxhash64("text") % _TUNING_STRIDE == 0
