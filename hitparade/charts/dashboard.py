@@ -1,12 +1,13 @@
 """The dashboard: four tiles served from one cached load of the chart table."""
 
+from collections.abc import Callable
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitparade.functions.missing import present
-from hitparade.sources.cache import Loader, TableCache
+from hitparade.sources.cache import CacheUsage, Lease, Loader, TableCache
 from hitparade.sources.csv_loader import load_charts
 
 PRO_ROLE = "pro"
@@ -35,23 +36,69 @@ def _chart_rows(spark: SparkSession, folder: str) -> DataFrame:
     return load_charts(spark, folder).rows()
 
 
+def _shown_to(role: str, entries: DataFrame) -> DataFrame:
+    return entries if role == PRO_ROLE else kpi_overview(entries)
+
+
+class Session:
+    """One user's open page. It keeps the table that it opened with, whatever other users do.
+
+    Nothing is computed until a result is read, and results must be read before the session ends.
+    """
+
+    def __init__(self, lease: Lease, role: str, on_logout: Callable[[], None]) -> None:
+        self._lease, self._role, self._on_logout = lease, role, on_logout
+
+    @property
+    def table(self) -> DataFrame:
+        """The chart table behind the page."""
+        return self._lease.table
+
+    def page(self) -> DataFrame:
+        """The table itself for the ``pro`` role, and the tiles for any other."""
+        return _shown_to(self._role, self.table)
+
+    def close(self) -> None:
+        """Leave the page, and the cache as it is."""
+        self._lease.close()
+
+    def log_out(self) -> None:
+        """Leave the page and clear the cache, so that pages opened later show the current files."""
+        if self._lease.is_open:
+            self._on_logout()
+            self.close()
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.close()
+
+
 class Dashboard:
-    """Answers page requests from one cached table per folder, of CSV files by default."""
+    """Serves any number of users from one cached table per folder, of CSV files by default."""
 
     def __init__(self, spark: SparkSession, loader: Loader = _chart_rows) -> None:
         self._cache = TableCache(spark, loader)
 
+    def open(self, folder: str, role: str = "user") -> Session:
+        """Start a session. All that start between two refreshes or logouts share one load."""
+        return Session(self._cache.lease(folder), role, self._cache.clear)
+
     def page(self, folder: str, role: str) -> DataFrame:
-        """The loaded table itself for the ``pro`` role, and the tiles for any other."""
-        table = self._cache.get(folder)
-        return table if role == PRO_ROLE else kpi_overview(table)
+        """A role's page without a session. It answers alike for as long as the caller keeps it."""
+        return self._cache.get(folder, lambda entries: _shown_to(role, entries))
 
     def refresh(self, folder: str) -> None:
-        """Make the next request see the files that are in ``folder`` now."""
+        """Make later requests see the files that are in ``folder`` by then."""
         self._cache.refresh(folder)
 
+    def usage(self, folder: str) -> CacheUsage:
+        """How often ``folder`` has been loaded, and how many tables and pages are still open."""
+        return self._cache.usage(folder)
+
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._cache.clear()
+        self._cache.close()

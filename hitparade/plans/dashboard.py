@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitparade.charts import dashboard, kpis
@@ -34,8 +34,8 @@ def user_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """From CSV files to the tiles: the pro page loads the table, and the user page shares it."""
     folder = restored_folder(spark, data_dir)
     with dashboard.Dashboard(spark) as board:
-        board.page(folder, dashboard.PRO_ROLE)
-        return materialize(board.page(folder, "user"), "tiles")
+        with board.open(folder, dashboard.PRO_ROLE), board.open(folder, "user") as user:
+            return materialize(user.page(), "tiles")
 
 
 USER_DASHBOARD_SQL = f"{LOADED_SQL} SELECT {TILES_SQL} FROM loaded"
@@ -47,10 +47,9 @@ def _read_filter_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cached_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the choices of the dashboard's filters, with their row counts, from one cached read."""
-    with TableCache(spark, _read_filter_columns) as cache:
+    with TableCache(spark, _read_filter_columns) as cache, cache.lease(data_dir) as lease:
         choices = [
-            cache.get(data_dir)
-            .where(not_null(name))
+            lease.table.where(not_null(name))
             .groupBy(F.lit(name).alias("column_name"), F.col(name).alias("choice"))
             .agg(F.count("*").alias("n"))
             for name in _FILTER_COLUMNS
@@ -70,37 +69,81 @@ def _read_tile_columns(spark: SparkSession, folder: str) -> DataFrame:
     return entries.select(*_TILE_COLUMNS)
 
 
+class _SourceFolder:
+    """A new folder that holds the chart table's rows, and in which those of the feed can land."""
+
+    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+        folder = scratch_folder(spark, "dashboard-source")
+        self.path, self._incoming = f"{folder}/source", f"{folder}/incoming"
+        self._files = FileSystem(spark, folder)
+        tables.chart_data(spark, data_dir).write.parquet(self.path)
+        tables.chart_updates(spark, data_dir).select(*DATA_COLUMNS).write.parquet(self._incoming)
+
+    def land_feed(self) -> None:
+        self._files.move(self._incoming, f"{self.path}/feed")
+
+
+def _read_tiles(table: DataFrame, label: Column) -> DataFrame:
+    """Compute the labelled tiles and row count of a cached table now."""
+    figures = F.count("*").alias("n_rows"), *dashboard.tiles(table)
+    return materialize(table.agg(label, *figures), "tiles")
+
+
 def cache_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tiles after a load, after the feed's files land unseen, and after a refresh."""
-    folder = scratch_folder(spark, "dashboard-source")
-    source, incoming = f"{folder}/source", f"{folder}/incoming"
-    tables.chart_data(spark, data_dir).write.parquet(source)
-    tables.chart_updates(spark, data_dir).select(*DATA_COLUMNS).write.parquet(incoming)
-
+    source = _SourceFolder(spark, data_dir)
     with TableCache(spark, _read_tile_columns) as cache:
 
         def tiles_now(phase: str) -> DataFrame:
-            table = cache.get(source)
-            figures = F.count("*").alias("n_rows"), *dashboard.tiles(table)
-            return materialize(table.agg(F.lit(phase).alias("phase"), *figures), "tiles")
+            with cache.lease(source.path) as lease:
+                return _read_tiles(lease.table, F.lit(phase).alias("phase"))
 
         loaded = tiles_now("loaded")
-
-        # Files are moved in, because a write by Spark would refresh the cache on its own.
-        FileSystem(spark, folder).move(incoming, f"{source}/feed")
+        source.land_feed()
         stale = tiles_now("stale")
-        cache.refresh(source)
+        cache.refresh(source.path)
         return loaded.union(stale).union(tiles_now("refreshed"))
 
 
-CACHE_REFRESH_SQL = f"""
-SELECT unnest(['loaded', 'stale']) AS phase, count(*) AS n_rows, {TILES_SQL} FROM chart_entries
+def _before_and_after_sql(label: str, before: list[str], after: list[str]) -> str:
+    return f"""
+SELECT unnest({before}) AS {label}, count(*) AS n_rows, {TILES_SQL} FROM chart_entries
 UNION ALL
-SELECT 'refreshed', count(*), {TILES_SQL}
+SELECT unnest({after}), count(*), {TILES_SQL}
 FROM (FROM chart_entries UNION ALL BY NAME FROM chart_updates)
 """
 
 
+CACHE_REFRESH_SQL = _before_and_after_sql("phase", ["loaded", "stale"], ["refreshed"])
+
+
+def dashboard_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tiles that four overlapping sessions see while files land and users log out.
+
+    Each logout clears the shared cache. Session b opens before the feed lands and reads only after
+    two others have logged out, yet it gets the table that it opened with.
+    """
+    source = _SourceFolder(spark, data_dir)
+
+    def read_and_log_out(**sessions: dashboard.Session) -> list[DataFrame]:
+        seen = []
+        for name, session in sessions.items():
+            seen.append(_read_tiles(session.table, F.lit(name).alias("session")))
+            session.log_out()
+        return seen
+
+    with dashboard.Dashboard(spark, _read_tile_columns) as board:
+        a, b = board.open(source.path), board.open(source.path)
+        source.land_feed()
+        seen = read_and_log_out(a=a)
+        c, d = board.open(source.path), board.open(source.path)
+        seen += read_and_log_out(c=c, b=b, d=d)
+    return reduce(DataFrame.union, seen)
+
+
+DASHBOARD_SESSIONS_SQL = _before_and_after_sql("session", ["a", "b"], ["c", "d"])
+
+
 def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precompute the tiles for every filter by region, chart and month."""
     return kpis.kpi_cube(tables.chart_entries(spark, data_dir))

@@ -1,59 +1,185 @@
-"""Load a table once and serve it until it is refreshed."""
+"""Load a table once, share it among readers, and refresh it without disturbing them.
 
+Each load is a snapshot with its own files in scratch space. So it stays the same when its source
+changes or an executor is lost, and Spark never takes two loads of one path for the same cached
+plan. Readers hold leases on a snapshot. A refresh only retires it: later readers get a new load,
+and the retired one is released with its last lease.
+"""
+
+from collections import defaultdict
 from collections.abc import Callable
-from threading import RLock
+from dataclasses import dataclass, field
+from threading import Lock
 from typing import Self
+from weakref import WeakKeyDictionary, WeakSet
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from hitparade.sources.scratch import ScratchTables
+from hitparade.sources.scratch import ScratchTables, materialize
 
 Loader = Callable[[SparkSession, str], DataFrame]
 
 
+class LeaseEndedError(RuntimeError):
+    """A table was asked for after its lease, or its whole cache, had been closed."""
+
+
+@dataclass(eq=False)
+class _Snapshot:
+    """One load of a path. Its first reader fills in ``table`` while the others wait."""
+
+    path: str
+    scratch: ScratchTables
+    table: DataFrame | None = None
+    leases: WeakSet["Lease"] = field(default_factory=WeakSet)
+    loading: Lock = field(default_factory=Lock)
+
+
+class Lease:
+    """The right to read one snapshot, whatever refreshes follow, until ``close``.
+
+    A lease that is dropped without being closed ends too; the cache notices at its next use.
+    """
+
+    def __init__(self, snapshot: _Snapshot, end: Callable[[_Snapshot, "Lease"], None]) -> None:
+        self._snapshot, self._end = snapshot, end
+
+    @property
+    def is_open(self) -> bool:
+        """Whether the table can still be read."""
+        return self in self._snapshot.leases
+
+    @property
+    def table(self) -> DataFrame:
+        """The table as it was loaded. Use it, and anything derived from it, before closing."""
+        if not self.is_open:
+            raise LeaseEndedError(f"the lease on {self._snapshot.path} has ended")
+        return self._snapshot.table
+
+    def close(self) -> None:
+        """Give the table back. Closing again does nothing."""
+        self._end(self._snapshot, self)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.close()
+
+
+@dataclass(frozen=True)
+class CacheUsage:
+    """For one path: the loads so far, and the snapshots and open leases that are left of them."""
+
+    n_loads: int
+    n_snapshots: int
+    n_leases: int
+
+
 class TableCache:
-    """Persisted tables by path, shared by all requests.
+    """Persisted tables by path, shared by all requests and safe to use from many threads.
 
-    A cached table never expires, and does not show files that land later: blocks lost with an
-    executor are rebuilt from the files that the first load listed. Whatever a load has written to
-    scratch space goes with its table, so results must be used before a refresh. Leaving a ``with``
-    block releases every table.
+    A table never expires, and does not show files that land later until it is refreshed. Readers
+    that arrive during a load share it, and readers of other snapshots do not wait for it. A load
+    that fails is tried again by the next reader. Leaving a ``with`` block closes the cache.
     """
 
     def __init__(self, spark: SparkSession, loader: Loader) -> None:
         self._spark = spark
         self._loader = loader
-        self._tables: dict[str, tuple[DataFrame, ScratchTables]] = {}
-        self._lock = RLock()
+        self._current: dict[str, _Snapshot] = {}
+        self._retired: list[_Snapshot] = []
+        self._lent: WeakKeyDictionary[DataFrame, Lease] = WeakKeyDictionary()
+        self._n_loads: dict[str, int] = defaultdict(int)
+        self._lock = Lock()
 
-    def get(self, path: str) -> DataFrame:
-        """The table at ``path`` as it was when first asked for, or since the last refresh."""
+    def lease(self, path: str) -> Lease:
+        """Hold the table at ``path`` as it was when first asked for since the last refresh."""
         with self._lock:
-            if path not in self._tables:
-                scratch = ScratchTables(self._spark)
-                with scratch.collecting():
-                    table = self._loader(self._spark, path)
-                self._tables[path] = table.persist(StorageLevel.MEMORY_AND_DISK), scratch
-            return self._tables[path][0]
+            if path not in self._current:
+                self._current[path] = _Snapshot(path, ScratchTables(self._spark))
+            snapshot = self._current[path]
+            snapshot.leases.add(lease := Lease(snapshot, self._end))
+        self._release_unread()
+        try:
+            with snapshot.loading:
+                if snapshot.table is None and lease.is_open:
+                    self._load(snapshot)
+        except BaseException:
+            lease.close()
+            raise
+        return lease
+
+    def get(self, path: str, query: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The table at ``path``, or a ``query`` over it, leased for as long as the result is kept.
+
+        A DataFrame that is derived from the result does not keep it; for those, take a ``lease``.
+        """
+        lease = self.lease(path)
+        result = (query(lease.table) if query else lease.table).select("*")
+        with self._lock:
+            self._lent[result] = lease
+        return result
 
     def refresh(self, path: str) -> None:
-        """Drop the table of one path, so that the next ``get`` sees the current files."""
+        """Have later readers of ``path`` see its current files. Open leases keep their table."""
         with self._lock:
-            if path in self._tables:
-                table, scratch = self._tables.pop(path)
-                table.unpersist()
-                scratch.release()
-            self._spark.catalog.refreshByPath(path)
+            if path in self._current:
+                self._retired.append(self._current.pop(path))
+        self._release_unread()
 
     def clear(self) -> None:
-        """Drop every table."""
+        """Refresh every path."""
+        with self._lock:
+            self._retired += self._current.values()
+            self._current.clear()
+        self._release_unread()
+
+    def close(self) -> None:
+        """End all leases and release every table."""
+        with self._lock:
+            for snapshot in (*self._current.values(), *self._retired):
+                snapshot.leases.clear()
+        self.clear()
+
+    def usage(self, path: str) -> CacheUsage:
+        """What the cache has loaded and still holds of ``path``."""
+        self._release_unread()
         with self._lock:
-            for path in list(self._tables):
-                self.refresh(path)
+            held = [one for one in (*self._current.values(), *self._retired) if one.path == path]
+            n_snapshots = sum(snapshot.table is not None for snapshot in held)
+            n_leases = sum(len(snapshot.leases) for snapshot in held)
+            return CacheUsage(self._n_loads[path], n_snapshots, n_leases)
+
+    def _load(self, snapshot: _Snapshot) -> None:
+        # Whatever else the session has cached of the path would otherwise answer for its files.
+        self._spark.catalog.refreshByPath(snapshot.path)
+        with snapshot.scratch.collecting():
+            table = self._loader(self._spark, snapshot.path)
+            if not snapshot.scratch.holds(table):
+                table = materialize(table, "snapshot")
+        snapshot.table = table.persist(StorageLevel.MEMORY_AND_DISK)
+        with self._lock:
+            self._n_loads[snapshot.path] += 1
+
+    def _end(self, snapshot: _Snapshot, lease: Lease) -> None:
+        with self._lock:
+            snapshot.leases.discard(lease)
+        self._release_unread()
+
+    def _release_unread(self) -> None:
+        with self._lock:
+            unread = [snapshot for snapshot in self._retired if not snapshot.leases]
+            self._retired = [snapshot for snapshot in self._retired if snapshot not in unread]
+        for snapshot in unread:
+            with snapshot.loading:
+                if snapshot.table is not None:
+                    snapshot.table.unpersist()
+                snapshot.scratch.release()
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self.clear()
+        self.close()

@@ -99,6 +99,11 @@ class ScratchTables:
         finally:
             _written.reset(outer)
 
+    def holds(self, df: DataFrame) -> bool:
+        """Whether ``df`` reads files, and none but those of these tables."""
+        names, files = {folder.split("/")[-1] for folder in self._folders}, df.inputFiles()
+        return bool(files) and not any(names.isdisjoint(file.split("/")) for file in files)
+
     def release(self, keep: DataFrame | None = None) -> None:
         """Remove the tables. Those that ``keep`` reads pass to the enclosing owner instead."""
         files = keep.inputFiles() if keep is not None and self._folders else []

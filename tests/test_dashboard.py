@@ -1,11 +1,26 @@
 """The dashboard and its cache. The chart files are made up for the tests."""
 
-from unittest.mock import Mock
+from concurrent.futures import ThreadPoolExecutor
+from threading import Event
+from unittest.mock import Mock, patch
+
+import pytest
 
 from hitparade.charts.dashboard import Dashboard, kpi_overview
+from hitparade.plans import dashboard as jobs
 from hitparade.schema import DATA_COLUMNS
-from hitparade.sources.cache import TableCache
-from tests.support import physical_plan, scratch_tables, write_chart
+from hitparade.sources.cache import CacheUsage, LeaseEndedError, TableCache
+from tests.support import Outage, data_dir, physical_plan, scratch_tables, write_chart
+
+
+def read_text(session, path):
+    return session.read.text(path)
+
+
+def lose_cached_blocks(spark):
+    context = spark.sparkContext._jsc
+    for cached in context.getPersistentRDDs():
+        context.env().blockManager().master().removeRdd(cached, True)
 
 
 def test_each_tile_counts_its_own_column_exactly(table):
@@ -41,12 +56,10 @@ def test_refreshing_leaves_one_typed_copy_and_closing_none(spark, tmp_path):
 
 def test_lost_blocks_are_rebuilt_from_the_files_of_the_first_load(spark, tmp_path):
     (tmp_path / "first.txt").write_text("one line")
-    with TableCache(spark, lambda session, path: session.read.text(path)) as cache:
+    with TableCache(spark, read_text) as cache:
         assert cache.get(str(tmp_path)).count() == 1
         (tmp_path / "second.txt").write_text("another")
-        context = spark.sparkContext._jsc
-        for cached in context.getPersistentRDDs():
-            context.env().blockManager().master().removeRdd(cached, True)
+        lose_cached_blocks(spark)
         assert cache.get(str(tmp_path)).count() == 1
         cache.refresh(str(tmp_path))
         assert cache.get(str(tmp_path)).count() == 2
@@ -56,8 +69,106 @@ def test_a_refresh_drops_only_its_own_table_and_leaving_drops_all(spark, tmp_pat
     one, other = str(tmp_path / "one"), str(tmp_path / "other")
     loader = Mock(side_effect=lambda session, path: session.range(len(path)))
     with TableCache(spark, loader) as cache:
-        refreshed, kept = cache.get(one), cache.get(other)
+        refreshed, kept = cache.lease(one).table, cache.lease(other).table
         cache.refresh(one)
-        assert cache.get(other) is kept and loader.call_count == 2
+        assert cache.lease(other).table is kept and loader.call_count == 2
         assert kept.storageLevel.useMemory and not refreshed.storageLevel.useMemory
     assert not kept.storageLevel.useMemory
+
+
+def test_a_page_taken_before_a_refresh_keeps_its_figures_until_it_is_dropped(spark, tmp_path):
+    folder, before = str(tmp_path), scratch_tables(spark)
+    write_chart(tmp_path / "1.csv", "First")
+    with Dashboard(spark) as board:
+        old_page = board.page(folder, "user")
+        write_chart(tmp_path / "1.csv", "Other", "Titles")
+        board.refresh(folder)
+        assert board.page(folder, "user").first() == (2, 1, 1, 20)
+        assert old_page.first() == (1, 1, 1, 10)
+        assert board.usage(folder) == CacheUsage(n_loads=2, n_snapshots=2, n_leases=1)
+        del old_page
+        assert board.usage(folder) == CacheUsage(n_loads=2, n_snapshots=1, n_leases=0)
+        assert len(scratch_tables(spark) - before) == 1
+
+
+def test_a_logout_neither_breaks_nor_changes_another_open_page(spark, tmp_path):
+    folder, before = str(tmp_path), scratch_tables(spark)
+    write_chart(tmp_path / "1.csv", "First")
+    with Dashboard(spark) as board:
+        leaving, staying = board.open(folder), board.open(folder, "pro")
+        first_load = scratch_tables(spark) - before
+        titles = staying.page().select("title")
+        write_chart(tmp_path / "2.csv", "Second")
+        leaving.log_out()
+        with board.open(folder) as later:
+            assert later.page().first().songs == 2
+        leaving.log_out()
+        assert titles.collect() == [("First",)] and first_load <= scratch_tables(spark)
+        staying.close()
+        assert first_load.isdisjoint(scratch_tables(spark))
+        assert board.usage(folder) == CacheUsage(n_loads=2, n_snapshots=1, n_leases=0)
+        with pytest.raises(LeaseEndedError):
+            staying.page()
+
+
+def test_a_lease_outlives_its_source_files_and_its_cached_blocks(spark, tmp_path):
+    source = str(tmp_path / "source")
+    spark.range(3).write.parquet(source)
+    with TableCache(spark, lambda session, path: session.read.parquet(path)) as cache:
+        old = cache.lease(source)
+        spark.range(5).write.mode("overwrite").parquet(source)
+        assert cache.get(source).count() == 3
+        cache.clear()
+        new = cache.lease(source)
+        assert (old.table.count(), new.table.count()) == (3, 5)
+        lose_cached_blocks(spark)
+        assert (old.table.count(), new.table.count()) == (3, 5)
+        old.close()
+        assert new.table.storageLevel.useMemory
+    assert not new.is_open
+
+
+def test_readers_share_a_running_load_and_other_paths_do_not_wait_for_it(spark):
+    started, may_finish = Event(), Event()
+
+    def load(session, path):
+        if path == "slow":
+            started.set()
+            assert may_finish.wait(60)
+        return session.range(len(path))
+
+    with TableCache(spark, load) as cache, ThreadPoolExecutor(4) as pool:
+        waiting = [pool.submit(cache.lease, "slow") for _ in range(4)]
+        assert started.wait(60) and cache.get("quicker").count() == 7
+        may_finish.set()
+        assert len({id(lease.result().table) for lease in waiting}) == 1
+        assert cache.usage("slow") == CacheUsage(n_loads=1, n_snapshots=1, n_leases=4)
+
+
+def test_readers_and_refreshes_in_many_threads_leave_nothing_behind(spark):
+    def read_twice_around_a_refresh(_):
+        with cache.lease("numbers") as lease:
+            first = lease.table.collect()
+            cache.refresh("numbers")
+            return first == lease.table.where("id >= 0").collect()
+
+    before, starts = scratch_tables(spark), iter(range(100))
+    with TableCache(spark, lambda session, _: session.range(next(starts), 100, 1, 1)) as cache:
+        with ThreadPoolExecutor(6) as pool:
+            assert all(pool.map(read_twice_around_a_refresh, range(18)))
+        assert cache.usage("numbers").n_snapshots == 0 and scratch_tables(spark) == before
+
+
+def test_a_failed_load_leaves_nothing_and_is_tried_again(spark):
+    with TableCache(spark, Mock(side_effect=[Outage(), spark.range(2)])) as cache:
+        with pytest.raises(Outage):
+            cache.lease("flaky")
+        assert cache.usage("flaky") == CacheUsage(n_loads=0, n_snapshots=0, n_leases=0)
+        assert cache.get("flaky").count() == 2
+
+
+def test_four_sessions_take_two_loads(spark):
+    with patch.object(jobs, "_read_tile_columns", wraps=jobs._read_tile_columns) as loader:
+        seen = jobs.dashboard_sessions(spark, data_dir("sf0.001"))
+    n_rows = dict(seen.select("session", "n_rows").collect())
+    assert loader.call_count == 2 and n_rows["a"] == n_rows["b"] < n_rows["c"] == n_rows["d"]
