@@ -13,8 +13,9 @@ from hitparade.charts.publishing import month_summary, publish_months
 from hitparade.charts.slots import ChartStore
 from hitparade.plans.catalog import JOBS
 from hitparade.session import build_session
-from hitparade.sources.csv_loader import CsvTable, load_charts
-from hitparade.sources.csv_records import scan_lines
+from hitparade.sources.csv_headers import MAX_COLUMNS
+from hitparade.sources.csv_lines import landing_files
+from hitparade.sources.csv_loader import CsvTable, load_charts, load_csv, load_uploads
 from hitparade.streaming.feed import CurrentCharts, HitFeed
 from hitparade.streaming.ingest import CsvIngest
 from hitparade.streaming.rolling import LiveRollingMean
@@ -52,12 +53,27 @@ def _charts(spark: SparkSession, given: Namespace, **options: str | bool) -> Csv
     return load_charts(spark, given.files, None if given.by_header else schema.CHART_CSV, **options)
 
 
+def _print_outcome(loaded: CsvTable) -> None:
+    print(f"rows loaded: {loaded.rows().count()}")
+    print(f"records quarantined: {loaded.quarantine().count()}")
+    print(f"files with another header: {loaded.header_mismatches().count()}")
+    print(f"files cut off or without a header: {loaded.broken_files().count()}")
+
+
 def _load(given: Namespace) -> None:
     """Load chart CSV files into a typed table, in place of an earlier load."""
-    charts = _charts(build_session(), given, strict=given.strict, target=given.target)
-    print(f"rows loaded: {charts.rows().count()}")
-    print(f"records quarantined: {charts.quarantine().count()}")
-    print(f"files with another header: {charts.header_mismatches().count()}")
+    _print_outcome(_charts(build_session(), given, strict=given.strict, target=given.target))
+
+
+def _load_uploads(given: Namespace) -> None:
+    """Load chart files that differ in columns and line ends, in place of an earlier load."""
+    _print_outcome(load_uploads(build_session(), given.files, given.strict, given.target))
+
+
+def _profile(given: Namespace) -> None:
+    """Load any CSV files without a schema, and show each column's type and counts."""
+    profile = load_csv(build_session(), given.files).column_profile()
+    profile.orderBy("ordinal").show(MAX_COLUMNS, truncate=40)
 
 
 def _dashboard(given: Namespace) -> None:
@@ -92,7 +108,7 @@ def _ingest(given: Namespace) -> None:
     """Load the chart CSV files that have landed since the last run."""
     spark = build_session()
     job = CsvIngest(spark, given.target)
-    job.catch_up(scan_lines(spark.readStream, given.files))
+    job.catch_up(landing_files(spark, given.files))
     print(f"rows loaded so far: {job.result().count()}")
     print(f"broken files so far: {job.table.broken_files().count()}")
 
@@ -131,7 +147,10 @@ def _parser() -> ArgumentParser:
     run = command("run", _run, "job", "tables")
     run.add_argument("--output", help="new folder for the whole result, as Parquet")
     load = command("load", _load, "files", "target")
-    load.add_argument("--strict", action="store_true", help="fail on an over-long record")
+    uploads = command("load-uploads", _load_uploads, "files", "target")
+    for loader in (load, uploads):
+        loader.add_argument("--strict", action="store_true", help="fail instead of quarantining")
+    command("profile", _profile, "files")
     dashboard = command("dashboard", _dashboard, "files")
     dashboard.add_argument("--role", default="user", help="'pro' gets the table, others the tiles")
     explore = command("explore", _explore, "files", "target")

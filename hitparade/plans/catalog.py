@@ -17,12 +17,14 @@ from hitparade.plans import (
     series,
     trends,
     upkeep,
+    uploads,
 )
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (
     loading,
+    uploads,
     dashboard,
     exploration,
     series,

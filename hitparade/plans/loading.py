@@ -10,13 +10,13 @@ from hitparade.sources.csv_files import archived_records, export_csv, restore_fi
 from hitparade.sources.csv_loader import load_charts, load_csv
 from hitparade.sources.scratch import scratch_folder
 
-_TOKENS_SQL = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
-_NUMERAL_SQL = r"' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *'"
+TOKENS_SQL = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
+NUMERAL_SQL = r"' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *'"
 
 
-def _whole_number_sql(field: str) -> str:
+def whole_number_sql(field: str) -> str:
     number = f"TRY_CAST({field} AS DECIMAL(38, 18))"
-    return f"""CASE WHEN regexp_full_match({field}, {_NUMERAL_SQL}) AND {number} % 1 = 0
+    return f"""CASE WHEN regexp_full_match({field}, {NUMERAL_SQL}) AND {number} % 1 = 0
                     THEN TRY_CAST({number} AS BIGINT) END"""
 
 
@@ -29,7 +29,7 @@ WITH split AS (
     FROM chart_csv
 ), records AS (
     SELECT file_name, record_id, raw_text,
-           [CASE WHEN field NOT IN ({_TOKENS_SQL}) THEN field END FOR field IN texts] AS fields,
+           [CASE WHEN field NOT IN ({TOKENS_SQL}) THEN field END FOR field IN texts] AS fields,
            CASE WHEN is_blank THEN 'blank'
                 WHEN record_id = min(record_id) OVER (PARTITION BY file_name, is_blank)
                     THEN 'header'
@@ -37,11 +37,11 @@ WITH split AS (
                 ELSE 'loaded' END AS status
     FROM split
 ), typed AS (
-    SELECT *, fields[1] AS title, {_whole_number_sql("fields[2]")} AS chart_rank,
+    SELECT *, fields[1] AS title, {whole_number_sql("fields[2]")} AS chart_rank,
            fields[3] AS chart_date, fields[4] AS artist,
-           {_whole_number_sql("fields[5]")} AS track_id, fields[6] AS region, fields[7] AS chart,
+           {whole_number_sql("fields[5]")} AS track_id, fields[6] AS region, fields[7] AS chart,
            CASE lower(fields[8]) WHEN 'true' THEN true WHEN 'false' THEN false END AS is_explicit,
-           {_whole_number_sql("fields[9]")} AS streams
+           {whole_number_sql("fields[9]")} AS streams
     FROM records
 ), loaded AS (
     SELECT {", ".join(DATA_COLUMNS)} FROM typed WHERE status = 'loaded'
@@ -70,7 +70,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the over-long records that a load sets aside, with their files, for repair."""
-    return load_charts(spark, restored_folder(spark, data_dir)).quarantine()
+    return load_charts(spark, restored_folder(spark, data_dir)).quarantine().drop("reason")
 
 
 CSV_QUARANTINE_SQL = f"""{LOADED_SQL}
@@ -123,7 +123,7 @@ SELECT file_name, ordinal, column_name,
        CASE WHEN count(field) = 0 THEN 'double'
             WHEN bool_and(regexp_full_match(field, ' *[+-]?[0-9]+ *'))
                  AND count(TRY_CAST(field AS BIGINT)) = count(field) THEN 'bigint'
-            WHEN bool_and(regexp_full_match(field, {_NUMERAL_SQL})) THEN 'double'
+            WHEN bool_and(regexp_full_match(field, {NUMERAL_SQL})) THEN 'double'
             WHEN bool_and(lower(field) IN ('true', 'false')) THEN 'boolean'
             ELSE 'string' END AS dtype,
        count(field) AS n_present
@@ -139,10 +139,10 @@ def chart_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CHART_CSV_EXPORT_SQL = f"""
-SELECT CASE WHEN title NOT IN ({_TOKENS_SQL}) THEN title END AS title, chart_rank,
+SELECT CASE WHEN title NOT IN ({TOKENS_SQL}) THEN title END AS title, chart_rank,
        CAST(chart_date AS VARCHAR) AS chart_date,
-       CASE WHEN artist NOT IN ({_TOKENS_SQL}) THEN artist END AS artist, track_id,
-       CASE WHEN region NOT IN ({_TOKENS_SQL}) THEN region END AS region,
-       CASE WHEN chart NOT IN ({_TOKENS_SQL}) THEN chart END AS chart, is_explicit, streams
+       CASE WHEN artist NOT IN ({TOKENS_SQL}) THEN artist END AS artist, track_id,
+       CASE WHEN region NOT IN ({TOKENS_SQL}) THEN region END AS region,
+       CASE WHEN chart NOT IN ({TOKENS_SQL}) THEN chart END AS chart, is_explicit, streams
 FROM chart_entries
 """

@@ -1,6 +1,7 @@
 """What becomes of each CSV record, and reports on it: the load audit and type inference.
 
-The reports take records with ``file_name``, ``text`` and ``is_header``, from files or an archive.
+The reports take records with ``file_name``, ``text``, ``is_header`` and ``fault``, from files or
+from an archive.
 """
 
 from collections.abc import Collection, Sequence
@@ -22,6 +23,7 @@ from hitparade.functions.csv_fields import (
     split_fields,
     typed_value,
 )
+from hitparade.sources.csv_records import CUT_OFF
 
 HEADER = "header"
 BLANK = "blank"
@@ -35,11 +37,13 @@ _TYPE_BITS = {"bigint": 1, "double": 2, "boolean": 4}
 def classify_records(records: DataFrame, n_columns: int) -> DataFrame:
     """Add each record's ``fields`` and ``status``. Over-long records are rejected, never cut.
 
-    Records from ``match_headers`` are measured by their own header, and give fields by column.
+    Records that come with their file's layout are measured by their own header. They give
+    ``fields`` by column, and ``own_fields`` as they stand.
     """
     by_name = "places" in records.columns
     status = (
-        F.when(F.col("is_header"), HEADER)
+        F.when(F.col("fault").isNotNull(), F.col("fault"))
+        .when(F.col("is_header"), HEADER)
         .when(is_blank(F.col("text")), BLANK)
         .when(F.size("fields") > (F.col("width") if by_name else n_columns), REJECTED)
         .otherwise(LOADED)
@@ -48,7 +52,7 @@ def classify_records(records: DataFrame, n_columns: int) -> DataFrame:
     if not by_name:
         return records
     placed = (F.get("fields", F.get("places", column)) for column in range(n_columns))
-    return records.withColumn("fields", F.array(*placed))
+    return records.withColumns({"own_fields": F.col("fields"), "fields": F.array(*placed)})
 
 
 def audit_records(
@@ -73,7 +77,7 @@ def audit_records(
         .agg(
             F.count("*").alias("n_records"),
             F.count_if(status == BLANK).alias("n_blank"),
-            F.count_if(status == REJECTED).alias("n_rejected"),
+            F.count_if(status.isin(REJECTED, CUT_OFF)).alias("n_rejected"),
             F.count_if(status == LOADED).alias("n_loaded"),
             F.count_if((status == LOADED) & (F.size("fields") < len(schema))).alias("n_padded"),
             F.count_if((status == LOADED) & F.col("is_ill_typed")).alias("n_ill_typed"),

@@ -1,15 +1,18 @@
 """Writing CSV files: exports of typed tables, and files restored from an archive of raw records.
 
 An archive is a table of ``file_name``, ``raw_text`` and a unique ``record_id`` that orders each
-file's records.
+file's records. Its records either lack line ends, or each carry that of their file.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitparade.functions.csv_fields import is_blank
+from hitparade.operators.joins import lookup_join
+from hitparade.sources.csv_lines import CR, CRLF, LF
+from hitparade.sources.scratch import materialize, temporary_tables
 
 # Spark's defaults escape quotes with a backslash and trim text; the loader expects neither.
 _EXPORT_OPTIONS = {
@@ -37,14 +40,40 @@ def restore_files(archive: DataFrame, folder: str, subfolders: Sequence[str] = (
     Each file becomes a folder ``file_name=<name>`` of consecutive parts, so that a large one is
     written by many tasks. The loader reads such a folder as one file.
     """
-    file = [*subfolders, "file_name"]
+    _write_records(archive, folder, [*subfolders, "file_name"], LF, is_first=F.lit(False))
+
+
+def restore_with_own_line_ends(archive: DataFrame, folder: str) -> None:
+    """Lay out an archive whose records end in LF, CRLF or CR, as ``restore_files`` would.
+
+    A file's first record tells its line end, which a last record that lacks it is given too. Spark
+    writes one kind at a time, so each kind of file has a subfolder.
+    """
+    text = F.col("raw_text")
+    own_end = F.when(text.endswith(CRLF), CRLF).when(text.endswith(CR), CR).otherwise(LF)
+    with temporary_tables(archive.sparkSession):
+        files = archive.groupBy("file_name").agg(
+            F.min("record_id").alias("first_id"), F.min_by(own_end, "record_id").alias("line_end")
+        )
+        files, is_first = materialize(files, "line-ends"), F.col("record_id") == F.col("first_id")
+        for kind, line_end in {"lf": LF, "crlf": CRLF, "cr": CR}.items():
+            chosen = files.where(F.col("line_end") == line_end)
+            bare = F.left(text, F.length(text) - len(line_end) * text.endswith(line_end).cast("int"))
+            records = lookup_join(archive, chosen, "file_name", "inner").withColumn("raw_text", bare)
+            _write_records(records, f"{folder}/{kind}", ["file_name"], line_end, is_first)
+
+
+def _write_records(
+    records: DataFrame, folder: str, file: list[str], line_end: str, is_first: Column
+) -> None:
     order = [*file, "record_id"]
-    in_order = archive.repartitionByRange(*order).sortWithinPartitions(*order)
+    in_order = records.repartitionByRange(*order).sortWithinPartitions(*order)
 
     # Readers drop a byte order mark from the start of a part; a blank line before it protects it.
     text = F.col("raw_text")
-    text = F.when(text.startswith("\ufeff"), F.concat(F.lit("\n"), text)).otherwise(text)
-    in_order.select(*file, text.alias("text")).write.partitionBy(*file).text(folder, lineSep="\n")
+    is_at_risk = text.startswith("\ufeff") & ~is_first
+    text = F.when(is_at_risk, F.concat(F.lit(line_end), text)).otherwise(text).alias("text")
+    in_order.select(*file, text).write.partitionBy(*file).text(folder, lineSep=line_end)
 
 
 def archived_records(archive: DataFrame) -> DataFrame:
@@ -59,4 +88,5 @@ def archived_records(archive: DataFrame) -> DataFrame:
         "file_name",
         F.col("raw_text").alias("text"),
         F.col("is_header").isNotNull().alias("is_header"),
+        F.lit(None).cast("string").alias("fault"),
     )

@@ -1,6 +1,7 @@
 """Matching the columns of CSV files by name, when their headers order, lack or add columns."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,19 @@ from hitparade.sources.scratch import materialize
 MAX_COLUMNS = 10_000
 
 
+class NoHeaderError(MalformedCsvError):
+    """Columns were to be taken from the headers, and no file has one."""
+
+
+@dataclass(frozen=True)
+class HeaderColumn:
+    """A column that ``n_files`` headers name. Its ``key`` is the same however they spell it."""
+
+    key: str
+    name: str
+    n_files: int
+
+
 def match_headers(records: DataFrame) -> tuple[DataFrame, list[str]]:
     """The records with their file's layout, and the columns of all headers, as first met.
 
@@ -21,14 +35,10 @@ def match_headers(records: DataFrame) -> tuple[DataFrame, list[str]]:
     header has. Names that differ only in case are one column, as they are to Spark. A name that a
     header repeats is a further column.
     """
-    fields = materialize(_header_fields(records), "csv-headers")
-    first_met = F.min(F.struct(*FILE, "place", "name")).alias("first")
-    met = fields.groupBy("key").agg(first_met).orderBy("first").take(MAX_COLUMNS + 1)
+    fields = materialize(_header_fields(records.where("is_header")), "csv-headers")
+    met = _columns_met(fields)
     if not met:
-        raise MalformedCsvError("no file has a header to take the columns from")
-    if len(met) > MAX_COLUMNS:
-        raise MalformedCsvError(f"the headers name more than {MAX_COLUMNS} different columns")
-
+        raise NoHeaderError("no file has a header to take the columns from")
     place_of = F.map_from_entries(F.collect_list(F.struct("key", "place")))
     places = F.transform(F.lit([column.key for column in met]), lambda key: F.col("place_of")[key])
     layouts = (
@@ -36,20 +46,56 @@ def match_headers(records: DataFrame) -> tuple[DataFrame, list[str]]:
         .agg(place_of.alias("place_of"), F.count("*").alias("width"))
         .select(*FILE, "width", places.alias("places"))
     )
+    return _with_layouts(records, layouts), [column.name for column in met]
+
+
+def match_declared(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The records with their file's layout for the columns with exactly these names.
+
+    Besides ``width`` and ``places``, that has the ``name`` and ``place`` of all ``others``, by name.
+    Of two fields with one name, the first fills the column and the second is among the others.
+    """
+    header = F.col("header")
+    places = F.array(*(F.array_position(header, name).cast("int") - 1 for name in names))
+    named = F.transform(header, lambda name, at: F.struct(name.alias("name"), at.alias("place")))
+    others = F.filter(named, lambda field: ~F.array_contains("places", field["place"]))
+    layouts = (
+        records.where("is_header")
+        .select(*FILE, split_fields(F.col("text")).alias("header"))
+        .withColumns({"width": F.size(header), "places": places})
+        .select(*FILE, "width", "places", F.sort_array(others).alias("others"))
+    )
+    return _with_layouts(records, layouts)
+
+
+def header_columns(headers: DataFrame) -> list[HeaderColumn]:
+    """The columns that ``match_headers`` finds in these headers (``FILE`` and ``text``)."""
+    return _columns_met(_header_fields(headers))
+
+
+def _with_layouts(records: DataFrame, layouts: DataFrame) -> DataFrame:
     layouts = materialize(layouts, "csv-layouts")
-    n_bytes = layouts.agg(F.sum(F.octet_length("file_name") + 8 * (len(met) + 8))).first()[0]
-    matched = records.join(broadcast_if_small(layouts, n_bytes), list(FILE), "left")
-    return matched, _usable_names([column["first"].name for column in met])
+    n_bytes = layouts.agg(F.sum(2 * F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return records.join(broadcast_if_small(layouts, n_bytes or 0), list(FILE), "left")
 
 
-def _header_fields(records: DataFrame) -> DataFrame:
+def _columns_met(fields: DataFrame) -> list[HeaderColumn]:
+    first_met = F.min(F.struct(*FILE, "place", "name")).alias("first")
+    columns = fields.groupBy("key").agg(first_met, F.count("*").alias("n_files"))
+    met = columns.orderBy("first").take(MAX_COLUMNS + 1)
+    if len(met) > MAX_COLUMNS:
+        raise MalformedCsvError(f"the headers name more than {MAX_COLUMNS} different columns")
+    names = _usable_names([column["first"].name for column in met])
+    return [HeaderColumn(column.key, name, column.n_files) for column, name in zip(met, names)]
+
+
+def _header_fields(headers: DataFrame) -> DataFrame:
     """Each field of each header: its ``place``, its ``name``, and the ``key`` of its column."""
     name, place = F.col("name"), F.col("place")
     fields = F.posexplode(split_fields(F.col("text"))).alias("place", "name")
     nth = F.row_number().over(Window.partitionBy(*FILE, F.lower(name)).orderBy(place))
     return (
-        records.where("is_header")
-        .select(*FILE, fields)
+        headers.select(*FILE, fields)
         .withColumn("name", F.when(name == "", F.concat(F.lit("Unnamed: "), place)).otherwise(name))
         .withColumn("key", F.concat_ws(":", nth, F.lower(name)))
     )

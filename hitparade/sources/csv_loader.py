@@ -5,11 +5,19 @@ from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
-from hitparade.functions.columns import require_unused
+from hitparade.functions.columns import column, require_unused
 from hitparade.functions.csv_fields import (
     MISSING_TOKENS,
     is_blank,
@@ -18,11 +26,22 @@ from hitparade.functions.csv_fields import (
     typed_value,
 )
 from hitparade.operators.ordering import with_gaps_closed
+from hitparade.operators.profile import per_column
 from hitparade.schema import CHART_CSV
 from hitparade.sources.csv_checks import HEADER, LOADED, REJECTED, classify_records, infer_types
-from hitparade.sources.csv_headers import match_headers
-from hitparade.sources.csv_records import MalformedCsvError, find_records, fixed_splits, scan_lines
-from hitparade.sources.scratch import materialize, scratch_folder
+from hitparade.sources.csv_headers import header_columns, match_declared, match_headers
+from hitparade.sources.csv_lines import scan_lines
+from hitparade.sources.csv_records import (
+    CUT_OFF,
+    ENDS_IN_QUOTES,
+    FILE,
+    NOTICE,
+    CutOff,
+    MalformedCsvError,
+    find_records,
+    fixed_splits,
+)
+from hitparade.sources.scratch import materialize, scratch_folder, temporary_tables
 from hitparade.sources.stored_table import Partitioning, StoredTable
 
 # The columns that sort loaded rows by file name, time of loading and place in the file.
@@ -40,12 +59,17 @@ _BOOKKEEPING = StructType(
     ]
 )
 _STATUS_FOLDER = "record_status"
-_BROKEN = "broken"
+
+# The column for the fields of a record that no declared column takes.
+EXTRAS = "extras"
+_EXTRAS_TYPE = ArrayType(StructType().add("name", StringType()).add("value", StringType()))
+
+TOO_MANY_FIELDS = "has too many fields"
 
 _WARNINGS = {
     HEADER: "%s has the header %r; %d such file(s) were loaded all the same, "
     "see CsvTable(spark, %r).header_mismatches()",
-    _BROKEN: "%s %s; %d broken file(s) were not loaded, see CsvTable(spark, %r).broken_files()",
+    NOTICE: "%s %s; for all %d broken file(s), see CsvTable(spark, %r).broken_files()",
 }
 
 _log = logging.getLogger(__name__)
@@ -55,14 +79,25 @@ _log = logging.getLogger(__name__)
 class CsvFormat:
     """How files are read.
 
-    ``schema`` gives the columns by position. Without one, each file's header names them, a column
-    that a file lacks is null there, and types are inferred at the cost of another pass. With
-    ``strict``, an over-long record fails the load instead of going to the quarantine.
+    ``schema`` gives the columns by position or, with ``by_name``, by the exact names in each file's
+    header; fields under other names then go to a last column, ``EXTRAS``. Without a schema, all
+    headers together name the columns, and types are inferred at the cost of another pass. A column
+    that a file lacks is null there.
+
+    With ``strict``, an over-long or cut-off record fails the load instead of going to the
+    quarantine. ``line_end`` is a hint for ``scan_lines``; any kind is read right without it.
     """
 
     schema: StructType | None = None
     missing_tokens: Collection[str] = MISSING_TOKENS
     strict: bool = False
+    by_name: bool = False
+    line_end: str | None = None
+
+    @property
+    def has_extras(self) -> bool:
+        """Whether loaded rows have the column ``EXTRAS``."""
+        return self.by_name and self.schema is not None
 
 
 class CsvTable:
@@ -70,30 +105,30 @@ class CsvTable:
 
     def __init__(self, spark: SparkSession, path: str, csv_format: CsvFormat = CsvFormat()) -> None:
         by_status = Partitioning(_STATUS_FOLDER, F.col("_status"))
-        columns = csv_format.schema and StructType([*csv_format.schema, *_BOOKKEEPING])
+        extras = [StructField(EXTRAS, _EXTRAS_TYPE)] if csv_format.has_extras else []
+        columns = csv_format.schema and StructType([*csv_format.schema, *extras, *_BOOKKEEPING])
         self._table = StoredTable(spark, path, by_status, columns)
         self._format = csv_format
 
     def load(self, lines: DataFrame) -> None:
         """Put the records of the scanned files in place of any earlier ones.
 
-        A broken file fails the load, since the table would then lack rows that it had.
+        Of a file that ends inside a quoted field, all records but that last one are loaded.
         """
-        with _parsed(lines, self._format, self._table.version(), skip_broken=False) as records:
+        with _parsed(lines, self._format, self._table.version(), CutOff.RECORD) as records:
             self._table.replace(records, verify=self._review)
 
     def load_more(self, lines: DataFrame, batch: int | None = None) -> None:
         """Add the records of the scanned files, unless the numbered batch is already in.
 
-        A broken file goes to ``broken_files`` and holds up no other, unless the load is strict.
+        A file that ends inside a quoted field adds none, so that it can be sent again whole.
         """
-        skip_broken = not self._format.strict
-        with _parsed(lines, self._format, self._table.version(), skip_broken) as records:
+        with _parsed(lines, self._format, self._table.version(), CutOff.FILE) as records:
             self._table.append(records, batch=batch, verify=self._review)
 
     def _review(self, staged: DataFrame) -> None:
         """Refuse or report what is amiss with written records, from those that were not loaded."""
-        status, names = F.col("_status"), staged.drop(*_BOOKKEEPING.names).columns
+        status, names = F.col("_status"), _field_names(staged.drop(*_BOOKKEEPING.names))
         is_amiss = (status != HEADER) | (split_fields(F.col("_text")) != F.lit(names))
         findings = (
             staged.where((status != LOADED) & is_amiss)
@@ -130,13 +165,14 @@ class CsvTable:
         return rows.select(F.col("_file_name").alias("file_name"), "*").drop(*FILE_ORDER)
 
     def quarantine(self) -> DataFrame:
-        """The over-long records as they were read: ``file_name`` and ``raw_text``."""
-        rejected = self._table.read([REJECTED])
-        return rejected.select("_file_name", "_text").toDF("file_name", "raw_text")
+        """The over-long and cut-off records as read: ``file_name``, ``raw_text`` and ``reason``."""
+        reason = F.when(F.col("_status") == CUT_OFF, ENDS_IN_QUOTES).otherwise(TOO_MANY_FIELDS)
+        rejected = self._table.read([REJECTED, CUT_OFF]).select("_file_name", "_text", reason)
+        return rejected.toDF("file_name", "raw_text", "reason")
 
     def broken_files(self) -> DataFrame:
-        """The files that ``load_more`` has set aside whole: ``file_name`` and ``problem``."""
-        broken = self._table.read([_BROKEN])
+        """The files that are cut off or have no header: ``file_name`` and ``problem``."""
+        broken = self._table.read([NOTICE])
         return broken.select("_file_name", "_text").toDF("file_name", "problem")
 
     def header_mismatches(self) -> DataFrame:
@@ -144,20 +180,49 @@ class CsvTable:
         headers = self._table.read([HEADER]).select(
             F.col("_file_name").alias("file_name"),
             split_fields(F.col("_text")).alias("header"),
-            F.lit(self.rows().columns).alias("expected"),
+            F.lit(_field_names(self.rows())).alias("expected"),
         )
         return headers.where(F.col("header") != F.col("expected"))
 
+    def column_profile(self) -> DataFrame:
+        """What the load came to, column by column, from one pass over the stored rows.
+
+        Gives ``column_name``, its ``ordinal`` from 0 and ``dtype``, the headers that name it
+        (``n_files``), and ``n_present``, ``n_missing`` and ``n_distinct`` of its typed values.
+        """
+        headers = self._table.read([HEADER]).select(
+            "_file_name", F.struct("_load", "_split_no"), "_text"
+        )
+        n_files = {met.name: met.n_files for met in header_columns(headers.toDF(*FILE, "text"))}
+        rows = self.rows()
+        names, types = _field_names(rows), dict(rows.dtypes)
+        return per_column(
+            rows.select(*map(column, names)),
+            lambda name: {
+                "ordinal": F.lit(names.index(name)).cast("bigint"),
+                "dtype": F.lit(types[name]),
+                "n_files": F.lit(n_files.get(name, 0)).cast("bigint"),
+                "n_present": F.count(column(name)),
+                "n_missing": F.count("*") - F.count(column(name)),
+                "n_distinct": F.count_distinct(column(name)),
+            },
+        )
+
+
+def _field_names(rows: DataFrame) -> list[str]:
+    return [field.name for field in rows.schema if field.dataType.typeName() != "array"]
+
 
 def load_csv(
     spark: SparkSession, path: str, csv_format: CsvFormat = CsvFormat(), target: str | None = None
 ) -> CsvTable:
     """Load a CSV file or a folder of them into ``target``, or into scratch space without one.
 
-    Files whose header differs from the table's columns are still loaded, and reported in the log.
+    Files whose header differs from the table's columns are still loaded, and reported in the log,
+    as are files that are cut off or have no header.
     """
     table = CsvTable(spark, target or scratch_folder(spark, "csv-table"), csv_format)
-    table.load(scan_lines(spark.read, path))
+    table.load(scan_lines(spark, path, csv_format.line_end))
     return table
 
 
@@ -176,47 +241,75 @@ def load_charts(
     return load_csv(spark, folder, CsvFormat(schema, missing_tokens, strict), target)
 
 
+def load_uploads(
+    spark: SparkSession, folder: str, strict: bool = False, target: str | None = None
+) -> CsvTable:
+    """Load chart files from senders who agree on neither columns nor line ends.
+
+    The chart columns are taken by name, and whatever else a record holds is kept in ``EXTRAS``.
+    """
+    return load_csv(spark, folder, CsvFormat(CHART_CSV, strict=strict, by_name=True), target)
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The raw records of CSV files, as the load audit and type inference take them."""
     with fixed_splits(spark):
-        return materialize(find_records(scan_lines(spark.read, path)), "csv-records")
+        records = find_records(scan_lines(spark, path))
+        return materialize(records.where(~F.col("fault").eqNullSafe(NOTICE)), "csv-records")
 
 
 @contextmanager
 def _parsed(
-    lines: DataFrame, csv_format: CsvFormat, load: int, skip_broken: bool
+    lines: DataFrame, csv_format: CsvFormat, load: int, cut_off: CutOff
 ) -> Iterator[DataFrame]:
     """The typed records of scanned files, which must be written within the block."""
-    with fixed_splits(lines.sparkSession):
-        records, schema = find_records(lines, skip_broken), csv_format.schema
+    spark, schema = lines.sparkSession, csv_format.schema
+    with fixed_splits(spark), temporary_tables(spark):
+        records = find_records(lines, CutOff.LOAD if csv_format.strict else cut_off)
         if schema is None:
             records, names = match_headers(records)
             schema = _infer_schema(records, names, csv_format.missing_tokens)
+        elif csv_format.by_name:
+            require_unused(schema.names, [EXTRAS])
+            records = match_declared(records, schema.names)
         require_unused(schema.names, [*_BOOKKEEPING.names, _STATUS_FOLDER])
-        records = classify_records(records.where(~is_blank(F.col("text"))), len(schema))
-        status = F.when(F.col("is_broken"), _BROKEN).otherwise(F.col("status"))
-        records = records.withColumns({"status": status, "load": F.lit(load).cast("bigint")})
-        yield _typed(records, schema, csv_format.missing_tokens)
+        records = records.where(~is_blank(F.col("text")) | F.col("fault").isNotNull())
+        records = classify_records(records, len(schema))
+        yield _typed(records.withColumn("load", F.lit(load).cast("bigint")), schema, csv_format)
 
 
-def _typed(records: DataFrame, schema: StructType, missing_tokens: Collection[str]) -> DataFrame:
-    present = present_fields(F.col("fields"), len(schema), missing_tokens)
+def _typed(records: DataFrame, schema: StructType, csv_format: CsvFormat) -> DataFrame:
+    present = present_fields(F.col("fields"), len(schema), csv_format.missing_tokens)
     fields = {f"field{position}": field for position, field in enumerate(present)}
     return records.withColumns(fields).select(
         *(
             typed_value(F.col(field), declared.dataType).alias(declared.name)
             for field, declared in zip(fields, schema, strict=True)
         ),
+        *([_extras(csv_format.missing_tokens)] if csv_format.has_extras else []),
         *(F.col(name.removeprefix("_")).alias(name) for name in (*FILE_ORDER, "_status")),
         F.when(F.col("status") != LOADED, F.col("text")).alias("_text"),
     )
 
 
+def _extras(missing_tokens: Collection[str]) -> Column:
+    """The present fields of a record that belong to no declared column, as text under their names."""
+
+    def entry(other: Column) -> Column:
+        value = F.get("own_fields", other["place"])
+        return F.struct(other["name"].alias("name"), value.alias("value"))
+
+    def is_present(extra: Column) -> Column:
+        return extra["value"].isNotNull() & ~extra["value"].isin(list(missing_tokens))
+
+    return F.filter(F.transform("others", entry), is_present).cast(_EXTRAS_TYPE).alias(EXTRAS)
+
+
 def _infer_schema(
     records: DataFrame, names: Sequence[str], missing_tokens: Collection[str]
 ) -> StructType:
     verdicts = infer_types(records, names, by=(), missing_tokens=missing_tokens, infinities=True)
     types = dict(verdicts.select("column_name", "dtype").collect())
     return StructType(
-        [StructField(name, DataType.fromDDL(types.get(name, "string"))) for name in names]
+        [StructField(name, DataType.fromDDL(types.get(name, "double"))) for name in names]
     )

@@ -8,20 +8,19 @@ shuffled; every other line is a record as it stands, and stays in the task that
 
 A file is either an ordinary file, or a folder ``file_name=<name>`` whose parts are consecutive
 pieces of it, which is how Spark writes one file with many tasks.
-
-Lines end in LF, CRLF or CR. Files are split at line feeds only, so one that has none is not split
-and must fit a task's memory.
 """
 
 from contextlib import AbstractContextManager
+from enum import Enum, auto
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from hitparade.functions.csv_fields import has_odd_quotes, is_blank, is_open_ended
 from hitparade.operators.joins import broadcast_if_small, fits_broadcast
 from hitparade.session import default_settings
+from hitparade.sources.csv_lines import SPLIT
 from hitparade.sources.scratch import checkpoint
 
 # Where a record stands: sorting by these gives file order over all files.
@@ -30,8 +29,14 @@ POSITION = ("file_name", "split_no", "line_id")
 # Which file a record is in; the number tells apart files of one name in different folders.
 FILE = ("file_name", "file_no")
 
+# The faults that a record may have: it is cut short, or it only tells what is wrong with its file.
+CUT_OFF = "cut_off"
+NOTICE = "broken"
+
+ENDS_IN_QUOTES = "ends inside a quoted field"
+NO_HEADER = "has no header"
+
 _LINE = (*POSITION, "file_no", "header_line", "text")
-_SPLIT = ["path", "split_start"]
 _PART_OF_FILE = r"/file_name=([^/]*)/part-(\d+)[^/]*\z"
 _EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -41,19 +46,20 @@ _ROW_BYTES = 64
 # A line looks for the stretch that it lies in among those that touch its block of 2**6 lines.
 _BLOCK_BITS = 6
 
+# A quote that is never closed swallows the rest of its file, which is kept in parts of 2**12 lines.
+_PART_BITS = 12
+
 
 class MalformedCsvError(ValueError):
     """CSV files that cannot be loaded as they are."""
 
 
-def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The lines of a file, or of all files under a folder, each with the split that it is in."""
-    lines = reader.schema("value string").text(path, lineSep="\n", recursiveFileLookup=True)
-    return lines.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("text"),
-    )
+class CutOff(Enum):
+    """What is left out when a file ends inside a quoted field."""
+
+    RECORD = auto()
+    FILE = auto()
+    LOAD = auto()
 
 
 def fixed_splits(spark: SparkSession) -> AbstractContextManager[None]:
@@ -62,74 +68,77 @@ def fixed_splits(spark: SparkSession) -> AbstractContextManager[None]:
     return default_settings(spark, {"spark.sql.files.minPartitionNum": cores})
 
 
-def find_records(lines: DataFrame, skip_broken: bool = False) -> DataFrame:
+def find_records(lines: DataFrame, cut_off: CutOff = CutOff.RECORD) -> DataFrame:
     """Turn the result of ``scan_lines`` into records; call and use this within ``fixed_splits``.
 
-    Gives the ``POSITION`` and ``FILE`` columns, ``text`` without the line end, and ``is_header``,
-    which marks each file's first record that is not blank.
+    Gives the ``POSITION`` and ``FILE`` columns, ``text`` without the line end, ``is_header``, which
+    marks each file's first record that is not blank, and ``fault``, which is null for most.
 
-    A file is broken if it ends inside a quoted field. That is an error, unless ``skip_broken`` is
-    set: then the file has a single record, marked ``is_broken``, whose text says what is wrong.
+    A record that is still inside quotes at the end of its file is ``CUT_OFF``; a very long one comes
+    in several parts. Such a file, and one without a header, also gets a ``NOTICE``.
     """
-    lines = _cut_at_returns(lines).withColumns(
+    files = lines.inputFiles()
+    lines = lines.withColumns(
         {"line_id": F.monotonically_increasing_id(), "is_edge": has_odd_quotes(F.col("text"))}
     )
     outline = checkpoint(_outline(lines))
     all_splits = checkpoint(_chain_splits(_summarize_splits(outline)))
-    is_sound = F.col("problem").isNull()
-    n_inner_lines = F.when(is_sound, F.col("n_inner_lines")).otherwise(0)
+    is_whole = F.col("cut_record").isNull()
+    is_read = is_whole if cut_off is CutOff.FILE else F.lit(True)
+    n_inner_lines = F.when(is_read, F.col("n_inner_lines")).otherwise(0)
     n_stretches = F.least(n_inner_lines, F.col("n_edges") + 1)
-    split_bytes, inner_bytes, broken = all_splits.agg(
+    split_bytes, inner_bytes, first_cut_off, n_problems, n_files_seen = all_splits.agg(
         F.zeroifnull(F.sum(2 * F.octet_length("path") + _ROW_BYTES)),
         F.sum(2 * n_stretches + F.shiftright(n_inner_lines, _BLOCK_BITS)) * _ROW_BYTES,
-        F.min(F.concat("file_name", F.lit(" "), "problem")),
+        F.min(F.when(~is_whole, F.col("file_name"))),
+        F.count("problem"),
+        F.count_if(F.col("split_start") == 0),
     ).first()
-    if broken is not None and not skip_broken:
-        raise MalformedCsvError(broken)
+    if first_cut_off is not None and cut_off is CutOff.LOAD:
+        raise MalformedCsvError(f"{first_cut_off} {ENDS_IN_QUOTES}")
     splits = broadcast_if_small(all_splits, split_bytes)
 
     # A record that has edges is known by the number of its first one.
     record = F.col("edges_before") + F.col("edge_no")
-    marks = outline.join(splits, _SPLIT).where(is_sound).withColumn("record", record)
-    pieces = marks.where(F.col("edge_no") > 0).select(
-        *_LINE, (record - _closes(F.col("starts_inside"))).alias("record")
-    )
-    other_lines = _locate(lines.where(~F.col("is_edge")), splits).where(is_sound)
+    marks = outline.join(splits, SPLIT).where(is_read).withColumn("record", record)
+    edges = marks.where(F.col("edge_no") > 0)
+    pieces = _as_pieces(edges.withColumn("record", record - _closes(F.col("starts_inside"))))
+    other_lines = _locate(lines.where(~F.col("is_edge")), splits).where(is_read)
     if inner_bytes:
         inner_lines, other_lines = _part_inner_lines(other_lines, marks, inner_bytes)
         inner_lines = inner_lines.withColumn("text", F.concat("text", "line_feed"))
-        pieces = pieces.unionByName(inner_lines.select(*_LINE, "record"))
+        pieces = pieces.unionByName(_as_pieces(inner_lines))
+    line, fault = F.col("line_id"), F.col("fault")
+    starts_file = (F.col("split_start") == 0) & line.eqNullSafe(F.col("first_line"))
     records = (
-        other_lines.select(*_LINE)
+        other_lines.where(~F.col("follows_return") | starts_file)
+        .select(*_LINE, F.lit(None).cast("string").alias("fault"))
         .unionByName(_join_pieces(pieces))
         .select(
             *POSITION,
             "file_no",
             _without_last("\r", F.col("text")).alias("text"),
-            F.col("line_id").eqNullSafe(F.col("header_line")).alias("is_header"),
-            F.lit(False).alias("is_broken"),
+            (line.eqNullSafe(F.col("header_line")) & fault.isNull()).alias("is_header"),
+            fault,
         )
     )
-    if broken is None:
+    if not n_problems and n_files_seen == len(files):
         return records
-    notices = all_splits.where(~is_sound & F.col("header_line").isNotNull()).select(
-        "file_name", "split_no", "header_line", "file_no", "problem", F.lit(False), F.lit(True)
-    )
-    return records.union(notices)
-
-
-def _cut_at_returns(lines: DataFrame) -> DataFrame:
-    """End a line after each carriage return as well. ``line_feed`` is the LF after it, if any."""
-    text = F.col("text")
-    has_inner_return = text.contains("\r") & (F.instr(text, "\r") < F.length(text))
-    parts = F.when(has_inner_return, F.split(text, r"(?<=\r)(?!\z)")).otherwise(F.array(text))
-    line_feed = F.when(F.col("nth") == F.col("last"), "\n").otherwise("")
-    return (
-        lines.select(*_SPLIT, parts.alias("parts"))
-        .withColumn("last", F.size("parts") - 1)
-        .select(*_SPLIT, "last", F.posexplode_outer("parts").alias("nth", "text"))
-        .select(*_SPLIT, "text", line_feed.alias("line_feed"))
+    return records.unionByName(_notices(all_splits, files), allowMissingColumns=True)
+
+
+def _notices(splits: DataFrame, paths: list[str]) -> DataFrame:
+    """A record for each file with a problem. Files without any line are known only by their path."""
+    path, file = F.col("path"), _file(F.col("path")).alias("file")
+    listed = splits.sparkSession.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    empty = (
+        listed.select(file, _file_name(path).alias("file_name"))
+        .distinct()
+        .join(splits.select(file), "file", "left_anti")
+        .select("file_name", F.lit(NO_HEADER))
     )
+    problems = splits.select("file_name", F.col("problem").alias("text")).dropna().union(empty)
+    return problems.withColumns({"is_header": F.lit(False), "fault": F.lit(NOTICE)})
 
 
 def _without_last(character: str, text: Column) -> Column:
@@ -145,13 +154,13 @@ def _outline(lines: DataFrame) -> DataFrame:
     """
     line, text, is_edge = F.col("line_id"), F.col("text"), F.col("is_edge")
     filled_line = F.when(~is_blank(_without_last("\r", text)), line)
-    in_split = Window.partitionBy(*_SPLIT).orderBy(line.asc_nulls_first())
+    in_split = Window.partitionBy(*SPLIT).orderBy(line.asc_nulls_first())
     whole_split = in_split.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     split_end = F.max("last").over(whole_split) + 1
     return (
-        lines.groupBy(*_SPLIT, F.when(is_edge, line), F.when(is_edge, F.concat(text, "line_feed")))
+        lines.groupBy(*SPLIT, F.when(is_edge, line), F.when(is_edge, F.concat(text, "line_feed")))
         .agg(F.min(line), F.max(line), F.min(filled_line))
-        .toDF(*_SPLIT, "line_id", "text", "first", "last", "first_filled")
+        .toDF(*SPLIT, "line_id", "text", "first", "last", "first_filled")
         .withColumns(
             {
                 "edge_no": F.count(line).over(in_split),
@@ -182,9 +191,9 @@ def _n_inner_lines(starts_inside: Column) -> Column:
 def _summarize_splits(outline: DataFrame) -> DataFrame:
     """One row per split, with its inner lines both for a start outside and inside a record."""
     path = F.col("path")
-    return outline.groupBy(*_SPLIT).agg(
+    return outline.groupBy(*SPLIT).agg(
         _file_name(path).alias("file_name"),
-        F.regexp_replace(path, _PART_OF_FILE, "/file_name=$1").alias("file"),
+        _file(path).alias("file"),
         F.regexp_extract(path, _PART_OF_FILE, 2).try_cast("bigint").alias("part"),
         F.min("first").alias("first_line"),
         F.max("last").alias("last_line"),
@@ -196,22 +205,29 @@ def _summarize_splits(outline: DataFrame) -> DataFrame:
 
 
 def _chain_splits(splits: DataFrame) -> DataFrame:
-    """Order each file's splits, and settle which start inside a record or hold the header."""
+    """Order each file's splits, and settle which start inside a record or hold the header.
+
+    ``cut_record`` is the record that a file leaves open, and its first split names its ``problem``.
+    """
     # Files in different folders may share a name; they follow each other in path order.
-    same_name = Window.partitionBy("file_name").orderBy("file", "part", *_SPLIT)
+    same_name = Window.partitionBy("file_name").orderBy("file", "part", *SPLIT)
     same_file = same_name.partitionBy("file_name", "file")
-    starts_file = F.count("first_filled").over(_earlier(same_file)) == 0
-    ends_file = F.lead("path").over(same_file).isNull()
-    edges_before = F.col("edges_before")
-    last_reset = F.max(edges_before + F.col("reset"))
-    starts_inside = (edges_before - F.zeroifnull(last_reset.over(_earlier(same_name)))) % 2
-    ends_inside = (edges_before + F.col("n_edges") - F.zeroifnull(last_reset.over(same_name))) % 2
-    edges_so_far = F.zeroifnull(F.sum("n_edges").over(_earlier(same_name)))
-    problem = F.when(ends_file & (ends_inside == 1), "ends inside a quoted field")
     whole_file = same_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    chained = splits.withColumn("edges_before", edges_so_far).withColumn("problem", problem)
-    return chained.select(
-        *_SPLIT,
+    edges_before, n_lines = F.col("edges_before"), F.col("last_line") - F.col("first_line") + 1
+
+    def is_inside(n_edges: Column, splits_so_far: WindowSpec) -> Column:
+        last_reset = F.max(edges_before + F.col("reset")).over(splits_so_far)
+        return (n_edges - F.coalesce(last_reset, F.min(edges_before).over(whole_file))) % 2
+
+    last_edge = F.max(edges_before + F.col("n_edges")).over(whole_file)
+    is_cut_off = is_inside(last_edge, whole_file) == 1
+    starts_inside = is_inside(edges_before, _earlier(same_file))
+    follows_blanks = F.count("first_filled").over(_earlier(same_file)) == 0
+    is_all_blank = F.count("first_filled").over(whole_file) == 0
+    problem = F.when(is_cut_off, ENDS_IN_QUOTES).when(is_all_blank, NO_HEADER)
+    edges_so_far = F.zeroifnull(F.sum("n_edges").over(_earlier(same_name)))
+    return splits.withColumn("edges_before", edges_so_far).select(
+        *SPLIT,
         "file_name",
         "first_line",
         "last_line",
@@ -221,11 +237,19 @@ def _chain_splits(splits: DataFrame) -> DataFrame:
         F.dense_rank().over(same_name.orderBy("file")).alias("file_no"),
         starts_inside.alias("starts_inside"),
         F.col("inner_by_start")[starts_inside].alias("n_inner_lines"),
-        F.when(starts_file, F.col("first_filled")).alias("header_line"),
-        F.max("problem").over(whole_file).alias("problem"),
+        F.when(follows_blanks, F.col("first_filled")).alias("header_line"),
+        F.when(is_cut_off, last_edge).alias("cut_record"),
+        (F.sum(n_lines).over(whole_file) - F.sum(n_lines).over(same_file)).alias("lines_after"),
+        F.when(F.row_number().over(same_file) == 1, problem).alias("problem"),
     )
 
 
+def _file(path: Column) -> Column:
+    """The file that ``path`` is, or is a part of. Listings and scans spell an empty host unlike."""
+    whole = F.regexp_replace(path, _PART_OF_FILE, "/file_name=$1")
+    return F.regexp_replace(whole, r"\A([^/]*:)///", "$1/")
+
+
 def _file_name(path: Column) -> Column:
     """The name, without any folder, of the file that ``path`` is, or is a part of."""
 
@@ -244,7 +268,7 @@ def _locate(lines: DataFrame, splits: DataFrame) -> DataFrame:
     """Give each line its position. A line that the first scan saw elsewhere fails the load."""
     as_before = F.col("line_id").between(F.col("first_line"), F.col("last_line"))
     recut = F.raise_error("the CSV files were split differently in two scans of one load")
-    located = lines.join(splits, _SPLIT, "left")
+    located = lines.join(splits, SPLIT, "left")
     return located.withColumn("file_name", F.when(as_before, F.col("file_name")).otherwise(recut))
 
 
@@ -275,15 +299,23 @@ def _part_inner_lines(
     return inner, unaffected.union(lines.where(is_affected).join(stretches, is_within, "left_anti"))
 
 
+def _as_pieces(lines: DataFrame) -> DataFrame:
+    """Located lines with their ``record`` and, if that is cut off, the part of it that they are in."""
+    lines_to_end = F.col("lines_after") + F.col("last_line") - F.col("line_id")
+    cut_part = F.when(F.col("record") == F.col("cut_record"), F.shiftright(lines_to_end, _PART_BITS))
+    return lines.select(*_LINE, "record", cut_part.alias("cut_part"))
+
+
 def _join_pieces(pieces: DataFrame) -> DataFrame:
     """Put the lines of each record together, at the position of its first line."""
     place = ("split_no", "line_id", "file_no", "header_line")
     return (
-        pieces.groupBy("file_name", "record")
+        pieces.groupBy("file_name", "record", "cut_part")
         .agg(F.sort_array(F.collect_list(F.struct(*place, "text"))).alias("lines"))
         .select(
             "file_name",
             *(F.col("lines")[0][name].alias(name) for name in place),
             _without_last("\n", F.array_join("lines.text", "")).alias("text"),
+            F.when(F.col("cut_part").isNotNull(), CUT_OFF).alias("fault"),
         )
     )

@@ -56,3 +56,16 @@ class FileSystem:
         finally:
             stream.close()
         self.move(draft, path)
+
+
+def read_start(spark: SparkSession, uri: str, n_bytes: int) -> bytes:
+    """The first bytes of the file at an encoded URI, unpacked if its name says that it is packed."""
+    jvm, settings = spark._jvm, spark._jsc.hadoopConfiguration()
+    path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(uri))
+    codecs = getattr(jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(settings)
+    codec, stream = codecs.getCodec(path), path.getFileSystem(settings).open(path)
+    try:
+        stream = stream if codec is None else codec.createInputStream(stream)
+        return bytes(stream.readNBytes(n_bytes))
+    finally:
+        stream.close()

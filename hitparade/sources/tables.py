@@ -30,6 +30,11 @@ def chart_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "chart_csv", schema.CSV_ARCHIVE)
 
 
+def chart_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploaded CSV files kept in the same way, except that each record has its own line end."""
+    return _read(spark, data_dir, "chart_uploads", schema.CSV_ARCHIVE)
+
+
 def user_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three users' readings side by side, one row per unique ``step``."""
     return _read(spark, data_dir, "user_series", schema.USER_SERIES)

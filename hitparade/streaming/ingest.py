@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hitparade.schema import CHART_CSV
+from hitparade.sources.csv_lines import scan_landed
 from hitparade.sources.csv_loader import CsvFormat, CsvTable
 from hitparade.streaming.job import StreamJob
 
@@ -10,7 +11,7 @@ from hitparade.streaming.job import StreamJob
 class CsvIngest(StreamJob):
     """Appends every new file to ``table`` by the rules of the batch loader, quarantine included.
 
-    Takes the stream ``scan_lines(spark.readStream, folder)``. A file must appear whole, so write it
+    Takes the stream ``landing_files(spark, folder)``. A file must appear whole, so write it
     elsewhere and move it in. One that is cut off inside a quoted field is set aside by name.
     """
 
@@ -21,9 +22,10 @@ class CsvIngest(StreamJob):
             raise ValueError("a stream needs a declared schema, since its later files are unknown")
         super().__init__(spark, folder)
         self.table = CsvTable(spark, f"{folder}/records", csv_format)
+        self._line_end = csv_format.line_end
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.table.load_more(rows, batch)
+        self.table.load_more(scan_landed(rows, self._line_end), batch)
 
     def result(self) -> DataFrame:
         return self.table.rows_with_file_name()

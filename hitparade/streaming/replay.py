@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hitparade.operators.joins import lookup_join
 from hitparade.operators.ordering import with_row_index
 from hitparade.sources.csv_files import restore_files
-from hitparade.sources.csv_records import scan_lines
+from hitparade.sources.csv_lines import landing_files
 from hitparade.sources.filesystem import FileSystem
 from hitparade.streaming.job import StreamJob
 
@@ -32,11 +32,11 @@ def replay_table(job: StreamJob, table: DataFrame, waves: int = WAVES) -> DataFr
 
 
 def replay_csv_files(job: StreamJob, archive: DataFrame, waves: int = 2) -> DataFrame:
-    """Feed the files of a CSV archive to a new job as scanned lines, each file in one wave."""
+    """Feed the files of a CSV archive to a new job as they land, each file in one wave."""
     files = with_row_index(archive.select("file_name").distinct(), "file_name", _WAVE)
     dealt = lookup_join(archive, files.withColumn(_WAVE, F.col(_WAVE) % waves), "file_name")
     restore_files(dealt, _waiting(job), subfolders=[_WAVE])
-    return _land_waves(job, scan_lines(job.spark.readStream, _open_landing(job)))
+    return _land_waves(job, landing_files(job.spark, _open_landing(job)))
 
 
 def _waiting(job: StreamJob) -> str:

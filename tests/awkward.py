@@ -50,6 +50,7 @@ SCHEMAS = {
     "chart_entries": schema.CHART_ENTRIES,
     "chart_updates": schema.CHART_UPDATES,
     "chart_csv": schema.CSV_ARCHIVE,
+    "chart_uploads": schema.CSV_ARCHIVE,
     "user_series": schema.USER_SERIES,
     "series_points": schema.SERIES_POINTS,
 }
@@ -72,8 +73,36 @@ def write_tables(folder: Path, rows: dict[str, list[tuple]]) -> str:
     return str(folder)
 
 
+def uploaded_records(rng: random.Random) -> list[tuple[str, str]]:
+    """File names and records, with their line ends, from senders who agree on nothing."""
+    values = {
+        "title": TEXTS + ["\ufeffmarked", "old\rmac"],
+        "artist": CREDITS,
+        "streams": NUMERALS,
+        "is_explicit": FLAGS,
+        "plays": ["12", " +12", "-0", "9223372036854775807"],
+        "sent.by": TEXTS,
+        "Score, raw": ["1.5", "1.50", "inf", "-Infinity", "+INF", "0.0", "-0.0", "1e999"],
+        "é `ok`": FLAGS[:3],
+        "unused": ["", "NA"],
+    }
+    records = [("blank.csv", " \r\n"), ("empty.csv", ""), ("only header.csv", "lonely,title")]
+    for number, file_name in enumerate(FILE_NAMES):
+        names, line_end = rng.sample(list(values), 1 + number), ["\n", "\r\n", "\r"][number % 3]
+        texts = [*[""] * (number % 2), csv_record(names, quote_all=number % 4 == 0)]
+        for _ in range(50):
+            fields = [rng.choice(values[name]) for name in names] + [""]
+            texts.append(csv_record(fields[: rng.choice([len(names)] * 8 + [0, 1, len(fields)])]))
+        if names[0] == "title":
+            texts.append('"a, b" - Demo')
+        lines = [text + line_end for text in texts] + ['"cut\n\r,off\r'] * (number % 4 == 1)
+        lines[0] = "\ufeff" * (number > 4) + lines[0]
+        records += [(file_name, line) for line in lines]
+    return records
+
+
 def awkward_rows(seed: int = 1) -> dict[str, list[tuple]]:
-    """The rows of all five input tables, in no particular order."""
+    """The rows of all input tables, in no particular order."""
     rng = random.Random(seed)
 
     def pick(values: list) -> object:
@@ -119,5 +148,6 @@ def awkward_rows(seed: int = 1) -> dict[str, list[tuple]]:
         "chart_csv": [(2 * n, *row) for n, row in enumerate(records)],
         "user_series": [(step, pick(READINGS), pick(READINGS), pick(READINGS)) for step in steps],
         "series_points": [(pick(steps[-80:]), pick(users), pick(READINGS)) for _ in range(1200)],
+        "chart_uploads": [(5 * n, *row) for n, row in enumerate(uploaded_records(rng))],
     }
     return {name: rng.sample(listed, len(listed)) for name, listed in rows.items()}

@@ -19,7 +19,14 @@ from hitparade.schema import DATA_COLUMNS
 from hitparade.sources.filesystem import FileSystem
 from hitparade.sources.scratch import scratch_folder
 
-TABLES = ("chart_entries", "chart_updates", "chart_csv", "user_series", "series_points")
+TABLES = (
+    "chart_entries",
+    "chart_updates",
+    "chart_csv",
+    "chart_uploads",
+    "user_series",
+    "series_points",
+)
 
 
 def data_dir(scale: str) -> str:
@@ -61,11 +68,21 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def _lists_as_text(table: pa.Table) -> pa.Table:
+    """The table in a form that Arrow can sort."""
+    for place, field in enumerate(table.schema):
+        if pa.types.is_list(field.type):
+            spelled = pa.array(map(repr, table[place].to_pylist()), pa.string())
+            table = table.set_column(place, field.name, spelled)
+    return table
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Assert equal names, types and rows in any order; doubles may differ in their last digits."""
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
+    actual, expected = _lists_as_text(actual), _lists_as_text(expected)
     fields = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
     order = [(field.name, "ascending") for field in fields]
     actual, expected = actual.sort_by(order), expected.sort_by(order)

@@ -55,3 +55,14 @@ def test_commands_on_entries_and_messages(spark, entries, messages, tmp_path):
     for _ in range(2):
         main(["follow", "tiles", feed, f"{tmp_path}/live"])
         assert LiveTiles(spark, f"{tmp_path}/live").result().first() == (1, 1, 1, 1, 7)
+
+
+def test_commands_on_uploads(spark, tmp_path, capsys):
+    # A cut-off file with an extra column, made up for the test.
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text('plays,title\r5,One\r6,"Tw')
+    main(["load-uploads", f"{tmp_path}/in", f"{tmp_path}/table"])
+    assert "files cut off or without a header: 1" in capsys.readouterr().out
+    assert CsvTable(spark, f"{tmp_path}/table").rows().first().extras == [("plays", "5")]
+    main(["profile", f"{tmp_path}/in"])
+    assert "|plays|0|bigint|1|1|0|1|" in capsys.readouterr().out.replace(" ", "")

@@ -14,8 +14,9 @@ from hitparade.plans import loading
 from hitparade.schema import CSV_ARCHIVE
 from hitparade.sources.csv_checks import audit_records, infer_types
 from hitparade.sources.csv_files import export_csv, restore_files
-from hitparade.sources.csv_loader import CsvFormat, CsvTable, load_csv, read_records
-from hitparade.sources.csv_records import MalformedCsvError, find_records, scan_lines
+from hitparade.sources.csv_lines import scan_lines
+from hitparade.sources.csv_loader import TOO_MANY_FIELDS, CsvFormat, CsvTable, load_csv, read_records
+from hitparade.sources.csv_records import MalformedCsvError, find_records
 from tests.awkward import csv_record
 from tests.support import NO_BROADCASTS, bag, data_dir, pandas_rows, run_sql, settings, shuffles
 
@@ -61,7 +62,7 @@ def test_records_of_many_lines_survive_any_cut_into_splits(
 def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
     folder = write_files(tmp_path, {"big.csv": "name,n\n" + ('"a\nb",1\n' + "c,2\n" * 99) * 100})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
-        records = find_records(scan_lines(spark.read, folder))
+        records = find_records(scan_lines(spark, folder))
         sizes = bag(records.selectExpr("spark_partition_id()"))
     assert sizes.total() == 10_001
     assert max(sizes.values()) < 1100
@@ -69,7 +70,7 @@ def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
 
 def test_splits_that_change_between_scans_fail_instead_of_losing_rows(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": "name,n\n" + "a,1\n" * 100})
-    records = find_records(scan_lines(spark.read, folder))
+    records = find_records(scan_lines(spark, folder))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 100}):
         with pytest.raises(Exception, match="split differently"):
             records.collect()
@@ -88,7 +89,7 @@ def test_blank_short_and_over_long_records(spark, tmp_path):
         ("name", None),
     ]
     over_long = [("a.csv", "empty extra,2,"), ("a.csv", 'long,3,"a\nb"')]
-    assert bag(loaded.quarantine()) == bag(over_long)
+    assert bag(loaded.quarantine()) == bag((*record, TOO_MANY_FIELDS) for record in over_long)
     assert bag(audit_records(read_records(spark, folder), NAME_AND_COUNT)) == bag(
         [("a.csv", 11, 2, 2, 6, 2, 2), ("header only.csv", 1, 0, 0, 0, 0, 0)]
     )
@@ -130,7 +131,7 @@ def test_without_a_schema_every_file_is_read_by_its_own_header(
         loaded = load_csv(spark, write_files(tmp_path, files))
     assert loaded.rows().columns == list(expected.columns)
     assert in_file_order(loaded) == pandas_rows(expected)
-    assert bag(loaded.quarantine()) == bag([("c.csv", "too,long")])
+    assert bag(loaded.quarantine()) == bag([("c.csv", "too,long", TOO_MANY_FIELDS)])
 
 
 def test_missing_tokens_can_be_replaced(spark, tmp_path):
@@ -161,10 +162,10 @@ def test_a_stray_quote_in_a_bare_field_is_an_ordinary_character(spark, tmp_path,
     assert in_file_order(loaded) == pandas_rows(pd.read_csv(io.StringIO(text)))
 
 
-def test_a_quote_that_is_never_closed_is_an_error(spark, tmp_path):
+def test_a_quote_that_is_never_closed_fails_a_strict_load(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": 'name,n\n"a\nb",1\n"cut off,2\nmore,3\n'})
     with pytest.raises(MalformedCsvError, match="a.csv ends inside a quoted field"):
-        load_csv(spark, folder, DECLARED)
+        load_csv(spark, folder, CsvFormat(NAME_AND_COUNT, strict=True))
 
 
 @pytest.mark.parametrize("line_end", ["\r", "\r\n", "\n"])
@@ -181,7 +182,7 @@ def test_uploads_of_many_senders_load_as_the_standard_reader_reads_each(spark, t
     uploads = pd.read_parquet(f"{data_dir('sf0.01')}/chart_uploads.parquet")
     files = uploads.sort_values("record_id").groupby("file_name")["raw_text"].agg("".join).to_dict()
     loaded = CsvTable(spark, str(tmp_path / "table"), CsvFormat(missing_tokens=[""]))
-    loaded.load_more(scan_lines(spark.read, write_files(tmp_path / "in", files)))
+    loaded.load_more(scan_lines(spark, write_files(tmp_path / "in", files)))
 
     cut_off = {name for name, text in files.items() if text.count('"') % 2}
     wanted, expected = ["title", "artist", "region"], []
@@ -191,7 +192,8 @@ def test_uploads_of_many_senders_load_as_the_standard_reader_reads_each(spark, t
         rows = (dict(zip(records[0], row)) for row in records[1:] if len(row) <= len(records[0]))
         expected += [(name, *(row.get(column) or None for column in wanted)) for row in rows]
     assert bag(loaded.rows_with_file_name().select("file_name", *wanted)) == bag(expected)
-    assert {row.file_name for row in loaded.broken_files().collect()} == cut_off
+    blank = {name for name, text in files.items() if not text.strip("\ufeff \r\n")}
+    assert {row.file_name for row in loaded.broken_files().collect()} == cut_off | blank
 
 
 def test_infinities_make_a_column_double_in_a_load_without_a_schema(spark, tmp_path):
@@ -215,7 +217,7 @@ def test_splits_without_inner_lines_stay_in_their_task(spark, tmp_path, monkeypa
     files = {"plain.csv": "name,n\n" + "a,1\n" * 500, "tall.csv": "name,n\n" + '"a\nb\nc",2\n' * 99}
     uncoalesced = NO_BROADCASTS | {"spark.sql.adaptive.coalescePartitions.enabled": False}
     with settings(spark, uncoalesced):
-        records = find_records(scan_lines(spark.read, write_files(tmp_path, files)))
+        records = find_records(scan_lines(spark, write_files(tmp_path, files)))
         tasks = bag(records.selectExpr("file_name", "spark_partition_id()"))
     assert [n for (name, _), n in tasks.items() if name == "plain.csv"] == [501]
     assert tasks.total() == 601

@@ -7,8 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
+from hitparade.sources.csv_lines import landing_files
 from hitparade.sources.csv_loader import CsvFormat
-from hitparade.sources.csv_records import scan_lines
 from hitparade.streaming.feed import CurrentCharts, HitFeed
 from hitparade.streaming.ingest import CsvIngest
 from hitparade.streaming.rolling import LiveRollingMean
@@ -164,7 +164,7 @@ def test_a_broken_file_holds_up_no_other(spark, tmp_path, caplog):
     for name, text in files.items():
         (tmp_path / "landing" / name).write_text(text)
     job = CsvIngest(spark, f"{tmp_path}/job", CsvFormat(StructType.fromDDL("name string, n int")))
-    job.catch_up(scan_lines(spark.readStream, f"{tmp_path}/landing"))
+    job.catch_up(landing_files(spark, f"{tmp_path}/landing"))
     assert job.result().collect() == [("ok.csv", "ok", 3)]
     assert {row.file_name for row in job.table.broken_files().collect()} == {"cut.csv", "old.csv"}
     assert "2 broken file(s)" in caplog.text and "ok.csv has the header" in caplog.text
@@ -176,13 +176,22 @@ def test_files_are_ingested_once_across_a_failure(spark, tmp_path):
     landing.mkdir()
     csv_format = CsvFormat(StructType.fromDDL("name string, n bigint"))
     job = CsvIngest(spark, str(tmp_path / "job"), csv_format)
-    stream = scan_lines(spark.readStream, str(landing))
+    stream = landing_files(spark, str(landing))
     (landing / "a.csv").write_text("name,n\nsame,1\nsame,1\n")
     job.catch_up(stream)
     (landing / "b c.csv").write_text('name,n\n"x\ny\nz",2\nlong,3,4\n')
     fail_before_progress_is_saved(job, stream)
     job.catch_up(stream)
     assert bag(job.result()) == bag([("a.csv", "same", 1)] * 2 + [("b c.csv", "x\ny\nz", 2)])
-    assert job.table.quarantine().collect() == [("b c.csv", "long,3,4")]
+    assert job.table.quarantine().collect() == [("b c.csv", "long,3,4", "has too many fields")]
     with pytest.raises(ValueError, match="declared schema"):
         CsvIngest(spark, str(tmp_path), CsvFormat())
+
+
+def test_landing_files_may_be_empty_or_have_names_like_patterns(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    job = CsvIngest(spark, f"{tmp_path}/job", CsvFormat(StructType.fromDDL("name string, n int")))
+    for name, text in {"empty.csv": "", "[a]*{b} 5%.csv": "name,n\r" + "a,1\r" * 30_000}.items():
+        (tmp_path / "landing" / name).write_text(text)
+        job.catch_up(landing_files(spark, f"{tmp_path}/landing"))
+    assert bag(job.result()) == {("[a]*{b} 5%.csv", "a", 1): 30_000}
