@@ -20,6 +20,8 @@ _SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # The jobs run many distinct plans, and iterative ones come back to the same plans often.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A task holds several copies of a batch for Python outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(5 * 2**20),
     # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -58,8 +58,9 @@ def restore_with_own_line_ends(archive: DataFrame, folder: str) -> None:
         files, is_first = materialize(files, "line-ends"), F.col("record_id") == F.col("first_id")
         for kind, line_end in {"lf": LF, "crlf": CRLF, "cr": CR}.items():
             chosen = files.where(F.col("line_end") == line_end)
-            bare = F.left(text, F.length(text) - len(line_end) * text.endswith(line_end).cast("int"))
-            records = lookup_join(archive, chosen, "file_name", "inner").withColumn("raw_text", bare)
+            n_cut = F.when(text.endswith(line_end), len(line_end)).otherwise(0)
+            bare = archive.withColumn("raw_text", F.left(text, F.length(text) - n_cut))
+            records = lookup_join(bare, chosen, "file_name", "inner")
             _write_records(records, f"{folder}/{kind}", ["file_name"], line_end, is_first)
 
 

@@ -52,8 +52,9 @@ def match_headers(records: DataFrame) -> tuple[DataFrame, list[str]]:
 def match_declared(records: DataFrame, names: Sequence[str]) -> DataFrame:
     """The records with their file's layout for the columns with exactly these names.
 
-    Besides ``width`` and ``places``, that has the ``name`` and ``place`` of all ``others``, by name.
-    Of two fields with one name, the first fills the column and the second is among the others.
+    Besides ``width`` and ``places``, that has the ``name`` and ``place`` of all ``others``, by
+    name. Of two fields with one name, the first fills the column and the second is among the
+    others.
     """
     header = F.col("header")
     places = F.array(*(F.array_position(header, name).cast("int") - 1 for name in names))

@@ -33,8 +33,8 @@ def scan_lines(
 ) -> DataFrame:
     """The lines of files, or of all files under folders, each with the ``SPLIT`` that it is in.
 
-    ``text`` includes a final CR, and ``line_feed`` is the LF after it, if any. Where a file is split
-    within a CRLF, that LF comes as an empty line of its own, marked ``follows_return``.
+    ``text`` includes a final CR, and ``line_feed`` is the LF after it, if any. Where a file is
+    split within a CRLF, that LF comes as an empty line of its own, marked ``follows_return``.
 
     If all files have the same ``line_end``, naming it saves opening each for a sample.
     """

@@ -293,7 +293,7 @@ def _typed(records: DataFrame, schema: StructType, csv_format: CsvFormat) -> Dat
 
 
 def _extras(missing_tokens: Collection[str]) -> Column:
-    """The present fields of a record that belong to no declared column, as text under their names."""
+    """A record's present fields that belong to no declared column, as text under their names."""
 
     def entry(other: Column) -> Column:
         value = F.get("own_fields", other["place"])

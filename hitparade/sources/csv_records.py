@@ -74,8 +74,8 @@ def find_records(lines: DataFrame, cut_off: CutOff = CutOff.RECORD) -> DataFrame
     Gives the ``POSITION`` and ``FILE`` columns, ``text`` without the line end, ``is_header``, which
     marks each file's first record that is not blank, and ``fault``, which is null for most.
 
-    A record that is still inside quotes at the end of its file is ``CUT_OFF``; a very long one comes
-    in several parts. Such a file, and one without a header, also gets a ``NOTICE``.
+    A record that is still inside quotes at the end of its file is ``CUT_OFF``; a very long one
+    comes in several parts. Such a file, and one without a header, also gets a ``NOTICE``.
     """
     files = lines.inputFiles()
     lines = lines.withColumns(
@@ -128,7 +128,7 @@ def find_records(lines: DataFrame, cut_off: CutOff = CutOff.RECORD) -> DataFrame
 
 
 def _notices(splits: DataFrame, paths: list[str]) -> DataFrame:
-    """A record for each file with a problem. Files without any line are known only by their path."""
+    """A record for each file with a problem. Files without any line are known only by path."""
     path, file = F.col("path"), _file(F.col("path")).alias("file")
     listed = splits.sparkSession.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
     empty = (
@@ -300,9 +300,10 @@ def _part_inner_lines(
 
 
 def _as_pieces(lines: DataFrame) -> DataFrame:
-    """Located lines with their ``record`` and, if that is cut off, the part of it that they are in."""
+    """Located lines with their ``record`` and, if that is cut off, their part of it."""
     lines_to_end = F.col("lines_after") + F.col("last_line") - F.col("line_id")
-    cut_part = F.when(F.col("record") == F.col("cut_record"), F.shiftright(lines_to_end, _PART_BITS))
+    is_cut_off = F.col("record") == F.col("cut_record")
+    cut_part = F.when(is_cut_off, F.shiftright(lines_to_end, _PART_BITS))
     return lines.select(*_LINE, "record", cut_part.alias("cut_part"))
 
 

@@ -59,7 +59,7 @@ class FileSystem:
 
 
 def read_start(spark: SparkSession, uri: str, n_bytes: int) -> bytes:
-    """The first bytes of the file at an encoded URI, unpacked if its name says that it is packed."""
+    """The first bytes of the file at an encoded URI, unpacked if its name calls for that."""
     jvm, settings = spark._jvm, spark._jsc.hadoopConfiguration()
     path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(uri))
     codecs = getattr(jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(settings)

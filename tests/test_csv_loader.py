@@ -15,7 +15,13 @@ from hitparade.schema import CSV_ARCHIVE
 from hitparade.sources.csv_checks import audit_records, infer_types
 from hitparade.sources.csv_files import export_csv, restore_files
 from hitparade.sources.csv_lines import scan_lines
-from hitparade.sources.csv_loader import TOO_MANY_FIELDS, CsvFormat, CsvTable, load_csv, read_records
+from hitparade.sources.csv_loader import (
+    TOO_MANY_FIELDS,
+    CsvFormat,
+    CsvTable,
+    load_csv,
+    read_records,
+)
 from hitparade.sources.csv_records import MalformedCsvError, find_records
 from tests.awkward import csv_record
 from tests.support import NO_BROADCASTS, bag, data_dir, pandas_rows, run_sql, settings, shuffles

@@ -1,4 +1,4 @@
-"""Files that differ in columns and line ends. All are made up for the tests, broken ones included."""
+"""Files that differ in columns and line ends. All, broken or not, are made up for the tests."""
 
 import csv
 import gzip
@@ -15,7 +15,13 @@ from hitparade.schema import DATA_COLUMNS
 from hitparade.sources import csv_records
 from hitparade.sources.csv_headers import NoHeaderError
 from hitparade.sources.csv_lines import CR, CRLF, LF, scan_lines
-from hitparade.sources.csv_loader import TOO_MANY_FIELDS, CsvFormat, CsvTable, load_csv, load_uploads
+from hitparade.sources.csv_loader import (
+    TOO_MANY_FIELDS,
+    CsvFormat,
+    CsvTable,
+    load_csv,
+    load_uploads,
+)
 from hitparade.sources.csv_records import ENDS_IN_QUOTES, NO_HEADER, find_records
 from tests.awkward import write_tables
 from tests.support import bag, data_dir, settings
@@ -94,7 +100,7 @@ def test_the_rest_of_a_file_after_an_open_quote_is_kept_in_parts(spark, tmp_path
 
 
 def test_files_without_a_header_are_reported(spark, tmp_path):
-    files = {"a b.csv": "name\nx", "empty é.csv": "", "blank.csv": " \r\n\r\n", "mark.csv": "\ufeff"}
+    files = {"a b.csv": "name\nx", "empty é.csv": "", "blank.csv": " \r\n\r\n", "bom.csv": "\ufeff"}
     loaded = load_csv(spark, write_files(tmp_path, files), BY_NAME)
     assert bag(loaded.broken_files()) == bag((name, NO_HEADER) for name in list(files)[1:])
     assert loaded.rows().collect() == [("x", None, [])]
@@ -135,7 +141,7 @@ def test_uploads_load_as_the_standard_reader_reads_each(spark, tmp_path, uploade
         header, *body = [fields for fields in records if ",".join(fields).strip(" ")] or [[]]
         n_rejected += sum(len(fields) > len(header) for fields in body)
         for fields in (fields for fields in body if len(fields) <= len(header)):
-            row = {name: field for name, field in zip(header, fields) if field not in MISSING_TOKENS}
+            row = {name: cell for name, cell in zip(header, fields) if cell not in MISSING_TOKENS}
             extras = tuple(sorted(item for item in row.items() if item[0] not in DATA_COLUMNS))
             expected.append((file_name, *map(row.get, wanted), extras))
     loaded = load_uploads(spark, write_files(tmp_path, uploaded_files))
