@@ -10,6 +10,9 @@
 ``kd_search``        exact top-k inner products with KD-trees
 ``mixing``           mixing sources to target weights
 ``bpe``              byte-pair encoding by speculation, and decoding
+``alignment``        links between the tokens of two tokenizers, by merge-path partitioning
+``url_filter``       allow and block lists for URLs, by Bloom filter cascades
+``filter_audit``     what filters remove in every order, from contingency tensors
 ``jobs``             ready-made jobs that take a session and a folder of tables
 ``kernels``          the array code that the operators run within a task
 

@@ -17,7 +17,10 @@ _JOBS = (
     jobs.repeated_passages,
     jobs.source_mix,
     jobs.token_digests,
+    jobs.token_alignments,
     jobs.nearest_vectors,
+    jobs.url_verdicts,
+    jobs.filter_interactions,
 )
 
 

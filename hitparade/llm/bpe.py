@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from hitparade.llm.kernels.merges import Merges
 from hitparade.llm.kernels.ragged import Ragged
-from hitparade.llm.tasks import PIECE_BYTES, bound_batches, pieces, text_function, valid_text
+from hitparade.llm.kernels.words import byte_alphabet
+from hitparade.llm.tasks import PIECE_BYTES, pieces, text_function, valid_text
 
 # How token ids are stored: one after the other, as training loaders map them into memory.
 ID_TYPE = "<u4"
@@ -40,12 +41,6 @@ _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _BEYOND_LATIN = r"[^\x00-\x{2FF}]"
 
 
-def _byte_alphabet() -> list[str]:
-    """The character for each byte in a vocabulary: itself if printable, else one from U+0100 on."""
-    spare = map(chr, range(256, 512))
-    return [c if c.isprintable() and c != " " else next(spare) for c in map(chr, range(256))]
-
-
 class WordBpe:
     """The tokenizer in the file at ``path``, which only the submitting machine needs to have."""
 
@@ -66,8 +61,8 @@ class WordBpe:
         self._token_texts = pa.array(sorted(ids, key=ids.get))
         merges = np.array([(ids[a], ids[b], ids[a + b]) for a, b in model["merges"]])
         self.merges = Merges(len(ids), *merges.T.copy())
-        self._inner = np.array([ids[byte] for byte in _byte_alphabet()])
-        self._final = np.array([ids[byte + word_end] for byte in _byte_alphabet()])
+        self._inner = np.array([ids[byte] for byte in byte_alphabet()])
+        self._final = np.array([ids[byte + word_end] for byte in byte_alphabet()])
 
         # Among words, which never hold white space, special tokens are marked by a leading space.
         specials = sorted((token["content"] for token in added), key=len, reverse=True)
@@ -150,7 +145,8 @@ def encode(documents: DataFrame, tokenizer: WordBpe, with_decoded: bool = False)
 
     ``with_decoded`` adds what ``decode`` would, in the same pass. No special tokens are added, but
     those written out in a text get their ids. Each row gives one row, also if it is repeated or
-    has no ``doc_id``; other columns are dropped. A null, empty or blank text has no tokens.
+    has no ``doc_id``; other columns are dropped. A null, empty or blank text has no tokens, a long
+    one is encoded whole, and an empty table gives an empty result.
     """
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +164,6 @@ def encode(documents: DataFrame, tokenizer: WordBpe, with_decoded: bool = False)
                 yield pa.record_batch(row)
 
     schema = "doc_id bigint, n_tokens bigint, token_ids binary" + ", decoded string" * with_decoded
-    bound_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("bigint"), valid_text())
     return texts.toDF("doc_id", "text").mapInArrow(encode_batches, schema)
 

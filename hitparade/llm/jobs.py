@@ -3,14 +3,19 @@
 Jobs that learn keep a fold of the documents out of their training and mark it ``held_out``, so that
 their own output shows how well they do. Where SQL can state a job's result, a ``*_SQL`` constant
 beside the job does so in DuckDB's dialect, and the tests compare the two.
+
+Tokenizer packages are imported by the jobs that use them, so the others run where they are missing.
 """
 
 import os
+from typing import TYPE_CHECKING
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitparade.llm import bpe, tables
+from hitparade.llm import tables
+from hitparade.llm.exchange import store
+from hitparade.llm.filter_audit import audit_filters
 from hitparade.llm.interpolated_lm import score_documents
 from hitparade.llm.kd_search import quantised, top_inner_products
 from hitparade.llm.language import fit_language_identifier, predict_languages
@@ -19,13 +24,29 @@ from hitparade.llm.near_duplicates import near_duplicate_groups
 from hitparade.llm.quality import QualityClassifier, fit_quality_classifier, score_quality
 from hitparade.llm.repeats import remove_repeats
 from hitparade.llm.spotsigs import matching_groups
+from hitparade.llm.tasks import in_small_batches
+from hitparade.llm.text_measures import measure_texts
 from hitparade.llm.toxicity import fit_toxicity_classifier, score_toxicity
+from hitparade.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
+
+if TYPE_CHECKING:
+    from hitparade.llm.bpe import WordBpe
+    from hitparade.llm.tokenizer_pair import TokenizerPair
 
 QUALITY_BAR = 0.3
 TOXICITY_BAR = 0.7
 VOCABULARY_FILE = "word_bpe_49k.json"
+ALIGNED_VOCABULARY_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 SOURCE_WEIGHTS = (3, 1, 2)
 
+URL_RULES = (
+    (ALLOW, "org", "/"),
+    (BLOCK, "example.org", "/es/"),
+    (BLOCK, "example.org", "/en/1"),
+    (ALLOW, "com", "/fr/"),
+    (BLOCK, "com", "/de/"),
+)
+
 VECTOR_SCALE = 64
 QUERY_STRIDE = 20
 N_NEIGHBOURS = 20
@@ -54,6 +75,7 @@ def learn_quality(documents: DataFrame, data_dir: str) -> QualityClassifier:
     return fit_quality_classifier(documents.where(training), trusted)
 
 
+@in_small_batches
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality, having learned from good examples only."""
     documents = tables.documents(spark, data_dir)
@@ -61,6 +83,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _verdicts(scored, _quality_held_out(), QUALITY_BAR)
 
 
+@in_small_batches
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity."""
     documents, held_out = tables.documents(spark, data_dir), in_fold(1, 3)
@@ -69,6 +92,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _verdicts(scored, held_out, TOXICITY_BAR)
 
 
+@in_small_batches
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, and flag those that could be in more than one."""
     documents, held_out = tables.documents(spark, data_dir), in_fold(2, 4)
@@ -76,6 +100,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
 
 
+@in_small_batches
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its log-probability under a trigram model of the corpus."""
     scores = score_documents(tables.documents(spark, data_dir), training=~in_fold(2, 7))
@@ -84,14 +109,28 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def load_tokenizer(folder: str | None = None) -> bpe.WordBpe:
+def _vocabulary_path(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def load_tokenizer(folder: str | None = None) -> "WordBpe":
     """The jobs' tokenizer, from ``folder`` or else from the one that ``TOKENIZER_DIR`` names."""
-    return bpe.WordBpe(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    from hitparade.llm.bpe import WordBpe
+
+    return WordBpe(_vocabulary_path(VOCABULARY_FILE, folder))
 
 
+def encode_documents(documents: DataFrame, with_decoded: bool = False) -> DataFrame:
+    """Apply ``bpe.encode`` with the jobs' tokenizer."""
+    from hitparade.llm.bpe import encode
+
+    return encode(documents, load_tokenizer(), with_decoded)
+
+
+@in_small_batches
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give checksums of both results."""
-    encoded = bpe.encode(tables.documents(spark, data_dir), load_tokenizer(), with_decoded=True)
+    encoded = encode_documents(tables.documents(spark, data_dir), with_decoded=True)
     return encoded.select(
         "doc_id",
         "n_tokens",
@@ -100,6 +139,28 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_tokenizer_pair(folder: str | None = None) -> "TokenizerPair":
+    """The two tokenizers that the jobs align, found like that of ``load_tokenizer``."""
+    from hitparade.llm.tokenizer_pair import TokenizerPair
+
+    return TokenizerPair(*(_vocabulary_path(name, folder) for name in ALIGNED_VOCABULARY_FILES))
+
+
+@in_small_batches
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align two tokenizers on every document, and tell how usual its links are in the corpus."""
+    from hitparade.llm.alignment import align_tokens, count_id_pairs, with_link_support
+
+    documents, groups = tables.documents(spark, data_dir), F.col("groups")
+    aligned = align_tokens(documents, load_tokenizer_pair(), ["groups", "id_pairs"])
+    digest = F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+    aligned = store(aligned.withColumn("groups_sha256", digest).drop("groups"), "alignments")
+    return with_link_support(aligned, count_id_pairs(aligned)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+@in_small_batches
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find, for every twentieth embedding, the twenty others with the highest inner product."""
     vector = quantised(F.col("embedding"), VECTOR_SCALE).alias("vector")
@@ -125,6 +186,7 @@ QUALIFY row_number() OVER best <= 20
 """
 
 
+@in_small_batches
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut repeated passages out of every document, and report what went and what is left."""
     n_bytes = F.zeroifnull(F.octet_length("text")).cast("bigint")
@@ -137,11 +199,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@in_small_batches
 def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose prose is nearly the same, whatever menus and banners frame it."""
     return matching_groups(tables.documents(spark, data_dir))
 
 
+@in_small_batches
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are connected by near-equal sets of word shingles."""
     return near_duplicate_groups(tables.documents(spark, data_dir))
@@ -187,3 +251,85 @@ def plan_source_mix(documents: DataFrame) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan how often a training mix takes each document, to give each source its share."""
     return plan_source_mix(tables.documents(spark, data_dir))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by the longest rule that fits its URL; allow it if none does."""
+    pages = tables.pages(spark, data_dir).select("page_id", "url")
+    return judge_urls(pages, rule_table(spark, URL_RULES)).drop("url")
+
+
+URL_VERDICTS_SQL = f"""
+WITH parsed AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+), rules(verdict, domain, start) AS (
+    VALUES {", ".join(map(str, URL_RULES))}
+)
+SELECT page_id, host, path, domain || start AS rule, coalesce(verdict, 'allow') AS verdict
+FROM parsed LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, start)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
+
+def audit_heuristics(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Audit, by source, filters for shortness, repetition, capitals, symbols and copies (A to E).
+
+    A document is good or toxic if any of its rows in ``labels`` says so.
+    """
+    failures = {
+        "A": F.col("n_words") < 200,
+        "B": 100 * F.col("n_distinct_words") < 50 * F.col("n_words"),
+        "C": 100 * F.col("n_capitals") > 2 * F.col("n_chars"),
+        "D": F.col("has_symbol"),
+        "E": F.col("is_copy"),
+    }
+    is_good, is_toxic = (F.bool_or(F.col(name) == 1) for name in ("quality", "toxic"))
+    marks = labels.groupBy("doc_id").agg(is_good.alias("good"), is_toxic.alias("toxic"))
+    rows = measure_texts(documents, {"part": F.col("source")}).join(marks, "doc_id", "left")
+    losses = {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")}
+    return audit_filters(rows, failures, F.col("part"), losses)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what five heuristic filters remove from each source, in each of their 120 orders."""
+    return audit_heuristics(tables.documents(spark, data_dir), tables.labels(spark, data_dir))
+
+
+FILTER_INTERACTIONS_SQL = r"""
+WITH RECURSIVE orders(filter_order) AS (
+    SELECT ''
+    UNION SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) AS _(letter)
+          WHERE NOT contains(filter_order, letter)
+), steps AS (
+    SELECT filter_order, step::INTEGER AS step, filter_order[step] AS letter,
+           string_split(left(filter_order, step - 1), '') AS earlier
+    FROM orders, range(1, 6) AS _(step) WHERE length(filter_order) = 5
+), texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS (
+    SELECT part, quality, toxic, list_where(['A', 'B', 'C', 'D', 'E'], [
+               len(words) < 200,
+               100 * list_unique(words) < 50 * len(words),
+               100 * len(regexp_extract_all(body, '[A-Z]')) > 2 * length(body),
+               regexp_matches(body, '[#$%&*|]'),
+               doc_id > min(doc_id) OVER (PARTITION BY body)]) AS fails
+    FROM texts LEFT JOIN labels USING (doc_id)
+), fates AS (
+    SELECT *, list_has_any(fails, earlier) AS is_gone, list_contains(fails, letter) AS is_failing,
+           is_failing AND NOT is_gone AS goes
+    FROM judged, steps
+)
+SELECT part, filter_order, step, count(*) FILTER (NOT is_gone AND NOT is_failing) AS kept,
+       count(*) FILTER (goes) AS removed, count(*) FILTER (is_failing AND is_gone) AS redundant,
+       count(*) FILTER (fails = [letter]) AS unique_fails,
+       count(*) FILTER (goes AND quality = 1) AS good_lost,
+       count(*) FILTER (goes AND toxic = 1) AS toxic_lost,
+       (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley, letter AS "filter"
+FROM fates GROUP BY part, filter_order, step, letter
+"""

@@ -68,3 +68,9 @@ def byte_ngrams(texts: Ragged, order: int) -> Ragged:
 def last_bytes(grams: np.ndarray, n: int) -> np.ndarray:
     """Shorten byte n-grams to their last ``n`` bytes."""
     return grams & np.uint64(256**n - 1)
+
+
+def byte_alphabet() -> list[str]:
+    """The character for each byte in a vocabulary: itself if printable, else one from U+0100 on."""
+    spare = map(chr, range(256, 512))
+    return [c if c.isprintable() and c != " " else next(spare) for c in map(chr, range(256))]

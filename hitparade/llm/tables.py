@@ -13,6 +13,11 @@ def labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/labels.parquet")
 
 
+def pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawled web pages: a unique ``page_id``, ``url`` and ``html``."""
+    return spark.read.parquet(f"{data_dir}/pages.parquet")
+
+
 def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectors: a unique ``vec_id`` and an ``embedding`` of floats."""
     return spark.read.parquet(f"{data_dir}/embeddings.parquet")

@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
+from typing import Concatenate
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +25,24 @@ PIECE_BYTES = 2**19
 _ROW_BYTES = 512
 
 
-def bound_batches(spark: SparkSession) -> None:
-    """Have Spark pass Python at most ``BATCH_BYTES`` at a time, unless the session says otherwise.
+def in_small_batches[**P, R](
+    job: Callable[Concatenate[SparkSession, P], R],
+) -> Callable[Concatenate[SparkSession, P], R]:
+    """Have a job's session pass Python at most ``BATCH_BYTES`` at a time, unless it says otherwise.
 
     A task holds several copies of a batch outside the heap, which at Spark's default size come to
     hundreds of megabytes. The setting is read when a result is computed, so it has to stay.
+    Sessions from ``build_session`` have it already, and the operators themselves leave a session
+    alone.
     """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+    @wraps(job)
+    def run(spark: SparkSession, *args: P.args, **kwargs: P.kwargs) -> R:
+        if spark.conf.get(_BATCH_SETTING, None) is None:
+            spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+        return job(spark, *args, **kwargs)
+
+    return run
 
 
 def pieces(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -51,7 +63,6 @@ def map_pieces(
     max_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
     """Turn each piece of ``df``, which has a ``text`` column, into rows of ``schema``."""
-    bound_batches(df.sparkSession)
     return df.mapInArrow(lambda batches: map(work, pieces(batches, max_bytes)), schema)
 
 
@@ -72,7 +83,6 @@ def array_function(work: Callable[..., pa.Array], data_type: str) -> Callable[..
 
     Spark would evaluate a deterministic function a second time for a filter on its result.
     """
-    bound_batches(SparkSession.active())
     return F.arrow_udf(work, data_type).asNondeterministic()
 
 

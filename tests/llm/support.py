@@ -72,7 +72,7 @@ def shared_column(table: str, name: str, scale: str = "sf0.01") -> dict:
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the corpus tables in ``folder``."""
     with duckdb.connect() as connection:
-        for name in ("documents", "embeddings"):
+        for name in ("documents", "embeddings", "labels", "pages"):
             connection.sql(f"CREATE VIEW {name} AS FROM read_parquet('{folder}/{name}.parquet')")
         return connection.sql(sql).to_arrow_table()
 
