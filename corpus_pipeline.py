@@ -9,12 +9,13 @@ the first stage, and rows without an id or with a repeated one in the second.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitparade.llm import bpe, jobs, tables
+from hitparade.llm import jobs, tables
 from hitparade.llm.corpus import ROW, row_with, whole_row
 from hitparade.llm.mixing import apply_mix
 from hitparade.llm.near_duplicates import drop_near_duplicates
 from hitparade.llm.quality import score_quality
 from hitparade.llm.repeats import remove_repeats
+from hitparade.llm.tasks import in_small_batches
 from hitparade.sources.scratch import ScratchTables, materialize, release
 
 # Over 50 words of prose take more bytes than this, and stock phrases or a licence line fewer.
@@ -26,17 +27,20 @@ def _shielded(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", whole_row(docs))
 
 
+@in_small_batches
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects, which include those without text."""
     scored = score_quality(_shielded(docs), jobs.learn_quality(docs, sf_dir))
     return row_with(scored.where(F.col("score") >= jobs.QUALITY_BAR), {})
 
 
+@in_small_batches
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
     return drop_near_duplicates(docs)
 
 
+@in_small_batches
 def cut_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out repeated passages, and drop the documents of which that leaves nothing."""
     cut, text = remove_repeats(_shielded(docs), PASSAGE_BYTES), F.col("kept_text")
@@ -52,9 +56,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return apply_mix(docs, jobs.plan_source_mix(docs))
 
 
+@in_small_batches
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every row of the mix: ``doc_id``, ``n_tokens`` and ``token_ids``."""
-    return bpe.encode(docs, jobs.load_tokenizer())
+    return jobs.encode_documents(docs)
 
 
 STAGES = [
