@@ -42,13 +42,17 @@ def with_fields(df: DataFrame, result: Column, names: Sequence[str]) -> DataFram
 def one_row_per_id(df: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Leave out rows without ``key``; of rows that share one, keep the greatest ``content``.
 
-    Only the keys are shuffled unless one of them repeats.
+    Rows that tie in that are ordered by all their values, so the choice never depends on the
+    layout. Only the keys are shuffled unless one of them repeats.
     """
     named = df.where(F.col(key).isNotNull())
     if named.select(F.col(key).alias("key")).groupBy("key").count().where("count > 1").isEmpty():
         return named
-    by_content = Window.partitionBy(F.col(ROW)[key]).orderBy(F.col(ROW)[content].desc())
-    ranked = named.select(whole_row(df)).withColumn("nth", F.row_number().over(by_content))
+
+    # As JSON, columns of any type can be ordered.
+    row, rest = F.col(ROW), F.to_json(F.col(ROW).dropFields(content))
+    order = Window.partitionBy(row[key]).orderBy(row[content].desc(), rest)
+    ranked = named.select(whole_row(df)).withColumn("nth", F.row_number().over(order))
     return row_with(ranked.where(F.col("nth") == 1), {})
 
 

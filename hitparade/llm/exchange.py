@@ -17,7 +17,7 @@ from types import SimpleNamespace
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from hitparade.llm.kernels import varint
@@ -28,6 +28,9 @@ from hitparade.sources.scratch import materialize
 
 SHARD_RECORDS = 500_000
 
+# So many shards of records come to about 128 MB.
+SHARDS_PER_TASK = 16
+
 # Up to here a packet holds dozens of records, and its row costs less than a further shuffle would.
 MAX_FAN_OUT = 2**14
 
@@ -60,17 +63,26 @@ def shard_count(spark: SparkSession, total: int, per_shard: int = SHARD_RECORDS)
     return max(math.ceil(total / per_shard), 4 * spark.sparkContext.defaultParallelism)
 
 
+def by_shard(df: DataFrame, n_shards: int, per_task: int, *keys: str) -> GroupedData:
+    """Group by ``keys``, in more tasks than the session would use if each had over ``per_task``."""
+    n_tasks = math.ceil(n_shards / per_task)
+    if n_tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        df = df.repartition(n_tasks, *keys)
+    return df.groupBy(*keys)
+
+
 class Packets:
     """The layout of a kind of record: a NumPy type, or ``VARINT``, for each of its fields."""
 
-    def __init__(self, **fields: type | str) -> None:
-        self._fields = fields
+    def __init__(self, n_shards: int = 1, /, **fields: type | str) -> None:
+        self._n_shards, self._fields = n_shards, fields
         cells = ", ".join(f"{name} binary" for name in fields)
         self.schema = f"shard bigint, sender bigint, n_records bigint, {cells}"
 
     def between(self, n_shards: int) -> "Packets":
         """The layout in which these records reach so many shards."""
-        return self if n_shards <= MAX_FAN_OUT else _RelayedPackets(self._fields, n_shards)
+        layout = Packets if n_shards <= MAX_FAN_OUT else _RelayedPackets
+        return layout(n_shards, **self._fields)
 
     def pack(self, shards: np.ndarray, sender: int = 0, **fields: np.ndarray) -> pa.RecordBatch:
         """One row for each shard that gets records. They keep their order."""
@@ -114,17 +126,18 @@ class Packets:
         def reduce_shard(key, rows):
             return pa.Table.from_batches([work(key[0].as_py(), self.unpack(rows))])
 
-        return self.relayed(packets).groupBy("shard").applyInArrow(reduce_shard, schema)
+        shards = by_shard(self.relayed(packets), self._n_shards, SHARDS_PER_TASK, "shard")
+        return shards.applyInArrow(reduce_shard, schema)
 
 
 class _RelayedPackets(Packets):
     """Packets that pass ever smaller zones of shards. Each record bears both its addresses."""
 
-    def __init__(self, fields: dict[str, type | str], n_shards: int) -> None:
-        super().__init__(**fields, origin=VARINT, target=VARINT)
+    def __init__(self, n_shards: int, /, **fields: type | str) -> None:
+        super().__init__(n_shards, **fields, origin=VARINT, target=VARINT)
         n_hops = math.ceil(math.log(n_shards, MAX_FAN_OUT))
         fan_out = math.ceil(n_shards ** (1 / n_hops))
-        self._n_shards, self._n_zones = n_shards, [fan_out**hop for hop in range(1, n_hops)]
+        self._n_zones = [fan_out**hop for hop in range(1, n_hops)]
 
     def pack(self, shards: np.ndarray, sender: int = 0, **fields: np.ndarray) -> pa.RecordBatch:
         return self._send(0, fields | {"origin": np.full(len(shards), sender), "target": shards})
@@ -152,7 +165,8 @@ class _RelayedPackets(Packets):
         # A zone has a lane for each of its shards, so a relay holds about as much as a shard. The
         # lane goes by task: one that is run again takes the same, however its rows are batched.
         lane = F.spark_partition_id() % math.ceil(self._n_shards / self._n_zones[hop])
-        lanes = packets.withColumn("lane", lane).groupBy("shard", "lane")
+        packets = packets.withColumn("lane", lane)
+        lanes = by_shard(packets, self._n_shards, SHARDS_PER_TASK, "shard", "lane")
         return lanes.applyInArrow(pass_on, self.schema)
 
 

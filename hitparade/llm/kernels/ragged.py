@@ -34,6 +34,15 @@ def run_offsets(*keys: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(run_heads(*keys)), len(keys[0]))
 
 
+def sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of the ``width`` values from each position that has so many ahead of it."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
 @dataclass(frozen=True)
 class Ragged:
     """Row ``i`` is ``values[offsets[i]:offsets[i + 1]]``; the rows cover all values."""

@@ -66,6 +66,25 @@ def map_pieces(
     return df.mapInArrow(lambda batches: map(work, pieces(batches, max_bytes)), schema)
 
 
+def summed(
+    df: DataFrame, terms: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """Add up an array that ``terms`` gives for each batch of rows, within tasks and then by place.
+
+    The sums are rounded to single precision, which all but hides the order of adding.
+    """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(map(terms, batches), np.zeros(shape)).ravel()
+        yield pa.record_batch({"place": np.flatnonzero(total), "term": total[total != 0]})
+
+    by_task = df.mapInArrow(add_up, "place bigint, term double")
+    places, sums = by_task.groupBy("place").agg(F.sum("term").cast("float")).toArrow().columns
+    total = np.zeros(shape)
+    total.flat[places.to_numpy()] = sums.to_numpy()
+    return total
+
+
 def text_function(
     work: Callable[[pa.Array], pa.Array], data_type: str, max_bytes: int = PIECE_BYTES
 ) -> Callable[[Column], Column]:

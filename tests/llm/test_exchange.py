@@ -11,7 +11,7 @@ from hitparade.llm.exchange import VARINT, Packets
 from hitparade.llm.interpolated_lm import score_documents
 from hitparade.llm.near_duplicates import near_duplicate_groups
 from hitparade.llm.repeats import remove_repeats
-from tests.support import data_dir, settings
+from tests.support import bag, data_dir, settings
 
 NUMBERS = Packets(number=VARINT)
 
@@ -55,3 +55,11 @@ def test_operators_give_the_same_through_relays(spark, monkeypatch, no_documents
     monkeypatch.setattr(exchange, "MAX_FAN_OUT", 4)
     assert operator(documents).toArrow().sort_by("doc_id") == expected
     assert operator(no_documents).isEmpty()
+
+
+def test_tasks_grow_in_number_with_the_shards_and_not_in_size(spark):
+    numbers, packets = np.arange(640), NUMBERS.between(640)
+    sent = spark.createDataFrame(pa.table(packets.pack(numbers, number=numbers)))
+    shards = packets.reduce(sent, lambda shard, _: pa.record_batch({"n": [shard]}), "n bigint")
+    per_task = bag(shards.selectExpr("spark_partition_id()"))
+    assert per_task.total() == 640 and max(per_task.values()) <= 2 * exchange.SHARDS_PER_TASK

@@ -4,12 +4,13 @@ import math
 import random
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hitparade.llm import jobs
+from hitparade.llm import interpolated_lm, jobs
 from hitparade.llm.interpolated_lm import score_documents
 from hitparade.llm.kernels import interpolation
 from tests.llm.support import TEXTS, by_id, prose, shared_column, words
@@ -56,6 +57,29 @@ def test_scores_follow_the_counts_of_all_blocks(table, order):
         assert rows[key][2:] == expected(text)
 
 
+def test_the_weights_are_fitted_to_counts_without_each_document_itself(table, monkeypatch):
+    rng, fitted = random.Random(3), Counter()
+    texts = [prose(rng, rng.randrange(25), ["ba", "de"]) for _ in range(40)]
+
+    def fit_weights(events, n, *_):
+        fitted.update(dict(zip(events.tolist(), n.tolist())))
+        return WEIGHTS
+
+    monkeypatch.setattr(interpolated_lm, "_TUNING_STRIDE", 1)
+    monkeypatch.setattr(interpolation, "fit_weights", fit_weights)
+    score_documents(table(TEXTS, enumerate(texts)), order=2)
+
+    expected, pairs = Counter(), [list(pairwise(["start", *words(text), "end"])) for text in texts]
+    for own, held_out in enumerate(pairs):
+        others = [pair for place, other in enumerate(pairs) if place != own for pair in other]
+        firsts, seconds = zip(*others)
+        for before, token in held_out:
+            counts = np.array([[seconds.count(token)], [others.count((before, token))]])
+            contexts = np.array([[len(others)], [firsts.count(before)]])
+            expected[interpolation.events(list(counts), list(contexts)).item()] += 1
+    assert fitted == expected
+
+
 def test_expectation_maximisation_recovers_the_weights_of_a_known_mixture():
     # Of four equally frequent words, a rare context picks its usual one with a weight of 0.2 and a
     # frequent context with 0.8; so that word follows in 40% and 85% of the cases.
