@@ -5,36 +5,46 @@ A window is a string of ``min_bytes`` within one document.
 1. All texts are parsed into phrases, and the corpus's dictionary of them is counted. No window
    that holds a phrase seen only once can repeat, which leaves the repetitive regions.
 2. These are cut into segments whose windows have the same lowest-hashed anchor. Equal windows have
-   equal anchors, so they meet in one shard of bounded size. Anchors of very many regions are
-   avoided where a window has any other, and equal segments travel as one.
+   equal anchors, so they meet in one shard. Anchors of very many regions are avoided where a window
+   has any other, and equal segments travel as one. A shard that still comes out too large is cut
+   again by wider anchors, at last by the whole window, which only equal windows share.
 3. Each shard combines the suffix arrays of its dictionary and its parse into the order of all its
    windows (``kernels.prefix_free``), in which equal ones are neighbours.
 
 Hashes only decide where windows meet. That they are equal is established on their bytes.
 """
 
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hitparade.functions.columns import column
 from hitparade.llm.corpus import ROW, one_row_per_id, row_with, text_bytes, texts_of, whole_row
 from hitparade.llm.exchange import VARINT, Packets, hot_keys, shard_count, store
 from hitparade.llm.kernels.hashing import GOLDEN, bucket, eight_bytes, hash_spans, mix
 from hitparade.llm.kernels.prefix_free import parse, sorted_windows
-from hitparade.llm.kernels.ragged import Ragged, offsets_of, run_heads, run_offsets, spread
-from hitparade.llm.tasks import array_function, map_pieces
+from hitparade.llm.kernels.ragged import (
+    Ragged,
+    offsets_of,
+    run_heads,
+    run_offsets,
+    sliding_minima,
+    spread,
+)
+from hitparade.llm.tasks import PIECE_BYTES, array_function, map_pieces
 from hitparade.sources.scratch import materialize, release, releases_intermediates
 
 MIN_BYTES = 400
-HOT_REGIONS = 1024
 
 _ANCHOR_BYTES = 32
 _PHRASES_PER_WINDOW = 10
 _MAX_SEGMENT_WINDOWS = 512
-_SHARD_BYTES = 2**17
 _PARSE_BYTES = 2**22
 
 _PHRASES = Packets(
@@ -45,8 +55,20 @@ _UNIQUE = Packets(doc=np.int64, start=VARINT, length=VARINT, after=VARINT)
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
+@dataclass(frozen=True)
+class Division:
+    """How finely the work is divided, which never changes what is found.
+
+    A shard is meant to hold ``shard_bytes`` of distinct segments, and is cut again above twice
+    that. An anchor is avoided if about ``hot_regions`` regions or more hold it.
+    """
+
+    shard_bytes: int = 400_000
+    hot_regions: int = 1024
+
+
 def remove_repeats(
-    documents: DataFrame, min_bytes: int = MIN_BYTES, hot_regions: int = HOT_REGIONS
+    documents: DataFrame, min_bytes: int = MIN_BYTES, division: Division = Division()
 ) -> DataFrame:
     """Cut out each byte within a string of ``min_bytes`` that also starts anywhere else.
 
@@ -61,57 +83,129 @@ def remove_repeats(
     out, and rows that share one are a single document with the greatest of their texts. Texts may
     have any length, and an empty table gives an empty result.
     """
+    return cut_spans(documents, find_repeats(documents, min_bytes, division))
+
+
+@releases_intermediates
+def find_repeats(
+    documents: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    division: Division = Division(),
+    within: DataFrame | None = None,
+) -> DataFrame:
+    """The ``doc_id`` and ``spans`` of each document from which ``remove_repeats`` would cut any.
+
+    Long repeats lie within short ones. So the result for a smaller ``min_bytes``, if given as
+    ``within``, stands in for the repetitive regions and saves parsing the corpus again.
+    """
     if min_bytes < _ANCHOR_BYTES:
         raise ValueError(f"repeats must be at least {_ANCHOR_BYTES} bytes long, not {min_bytes}")
-    documents = one_row_per_id(documents)
-    spans = _repeated_spans(texts_of(documents), min_bytes, hot_regions)
+    texts = texts_of(one_row_per_id(documents.select("doc_id", "text")))
+    regions = _repetitive_regions(texts, min_bytes) if within is None else _spanned(texts, within)
+    regions = store(regions.where(F.octet_length("text") >= min_bytes), "regions")
+    wider = {min_bytes - min_bytes // 4, min_bytes - min_bytes // 32, min_bytes}
+    widths = [_ANCHOR_BYTES, *sorted(width for width in wider if width > _ANCHOR_BYTES)]
+    runs = _repeated_runs(regions, min_bytes, widths, division)
+    spans = runs.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))))
+    return materialize(spans.toDF("doc_id", "spans").withColumn("spans", _merged()), "spans")
+
+
+def cut_spans(documents: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Remove what ``find_repeats`` has found. Any further columns of ``repeats`` are added too."""
+    documents, spans = one_row_per_id(documents), F.col("spans")
     text, cut = F.col(ROW)["text"].cast("string"), F.col("cut")
-    cut_out = array_function(_cut_out, f"struct<spans: {_SPANS}, bytes: binary, text: string>")
-    affected = F.when(F.col("spans").isNotNull(), text.cast("binary"))
+    cut_out = array_function(_cut_out, "struct<bytes: binary, text: string>")
     joined = (
         documents.select(whole_row(documents))
-        .join(spans, F.col(ROW)["doc_id"] == F.col("doc_id"), "left")
-        .select(ROW, cut_out(affected, "spans").alias("cut"))
+        .join(repeats, F.col(ROW)["doc_id"] == F.col("doc_id"), "left")
+        .withColumn("cut", cut_out(F.when(spans.isNotNull(), text.cast("binary")), spans))
     )
     added = {
-        "removed_spans": F.coalesce(cut["spans"], F.array().cast(_SPANS)),
+        "removed_spans": F.coalesce(spans, F.array().cast(_SPANS)),
         "kept_bytes": F.coalesce(cut["bytes"], text.cast("binary"), F.lit(b"")),
         "kept_text": F.coalesce(cut["text"], text),
     }
-    return row_with(joined, added)
+    further = {name: column(name) for name in repeats.drop("doc_id", "spans").columns}
+    return row_with(joined, added | further)
 
 
-@releases_intermediates
-def _repeated_spans(texts: DataFrame, length: int, hot_regions: int) -> DataFrame:
-    """For each document with repeated windows, sorted ``spans`` that cover just those."""
-    regions = store(_repetitive_regions(texts, length), "regions")
-    segments = store(_segments(regions, length, hot_regions), "segments")
+def spanned_bytes(spans: Column) -> Column:
+    """How many bytes some spans cover; 0 for null."""
+    none = F.lit(0).cast("bigint")
+    return F.zeroifnull(F.aggregate(spans, none, lambda n, span: n + span["end"] - span["start"]))
+
+
+def _merged() -> Column:
+    """Join those ``spans`` that touch or overlap. Both their starts and their ends ascend."""
+    spans = F.col("spans")
+
+    def has_gap_before(place: Column) -> Column:
+        gap = F.get(spans, place)["start"] > F.get(spans, place - 1)["end"]
+        return F.coalesce(gap, F.lit(True))
+
+    firsts = F.filter(spans, lambda _, place: has_gap_before(place))
+    lasts = F.filter(spans, lambda _, place: has_gap_before(place + 1))
+    return F.zip_with(firsts, lasts, lambda first, last: first.withField("end", last["end"]))
+
+
+def _spanned(texts: DataFrame, repeats: DataFrame) -> DataFrame:
+    """The bytes of each span, as a region."""
+
+    def region(span: Column) -> Column:
+        place, n_bytes = span["start"] + 1, span["end"] - span["start"]
+        text = F.substring("bytes", place.cast("int"), n_bytes.cast("int"))
+        return F.struct(span["start"].alias("offset"), text.alias("text"))
+
+    affected = texts.select("doc_id", F.col("text").cast("binary").alias("bytes"))
+    return affected.join(repeats, "doc_id").select("doc_id", F.inline(F.transform("spans", region)))
+
+
+def _repeated_runs(
+    regions: DataFrame, length: int, widths: Sequence[int], division: Division
+) -> DataFrame:
+    """Trade stored regions for the ``start`` and ``end`` of each run of their repeated windows.
+
+    A region's first column names its owner: a document, or a segment that is being cut again.
+    """
+    owner = regions.columns[0]
+    segments = store(_segments(regions, length, widths[0], division), "segments")
     release(regions)
+    sizes = segments.select("shard", "digest", "n_bytes").distinct().groupBy("shard")
+    is_large = sizes.agg((F.sum("n_bytes") > 2 * division.shard_bytes).alias("is_large"))
+    large = materialize(is_large.where("is_large").select("shard"), "large-shards")
+
+    def distinct(some: DataFrame) -> DataFrame:
+        return some.groupBy("shard", "digest", "text").agg(F.sum("copies").alias("copies"))
+
+    if len(widths) == 1 or large.isEmpty():
+        runs = _sort_shards(distinct(segments), length)
+    else:
+        crowded = distinct(segments.join(large, "shard", "left_semi")).select(
+            F.col("digest").alias("parent"), F.lit(0).alias("offset"), "text", "copies"
+        )
+        runs = _sort_shards(distinct(segments.join(large, "shard", "left_anti")), length).union(
+            _repeated_runs(store(crowded, "regions"), length, widths[1:], division)
+        )
+    ends = ((F.col("offset") + F.col(end)).alias(end) for end in ("start", "end"))
+    return segments.join(runs, "digest").select(owner, *ends)
+
+
+def _sort_shards(segments: DataFrame, length: int) -> DataFrame:
+    """The runs of repeated windows in distinct segments, by each segment's ``digest``."""
 
     def sort_shard(shard):
         texts = Ragged.from_arrow(shard["text"])
         windows, equal = sorted_windows(texts, length, length // _PHRASES_PER_WINDOW)
         repeated = np.zeros(len(texts.values), bool)
-        repeated[windows] = texts.each(shard["count"].to_numpy() > 1)[windows]
+        repeated[windows] = texts.each(shard["copies"].to_numpy() > 1)[windows]
         repeated[windows[1:][equal]] = repeated[windows[:-1][equal]] = True
         first, stop = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
         rows = texts.row_at(first)
         start, end = first - texts.starts[rows], stop - 1 + length - texts.starts[rows]
         return pa.table({"digest": shard["digest"].take(rows), "start": start, "end": end})
 
-    runs = (
-        segments.groupBy("shard", "digest", "text")
-        .count()
-        .groupBy("shard")
-        .applyInArrow(sort_shard, "digest binary, start bigint, end bigint")
-    )
-    span = F.struct(*((F.col("offset") + F.col(end)).alias(end) for end in ("start", "end")))
-    spans = (
-        segments.join(runs, "digest")
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(span)).alias("spans"))
-    )
-    return materialize(spans, "spans")
+    shards = segments.groupBy("shard")
+    return shards.applyInArrow(sort_shard, "digest binary, start bigint, end bigint")
 
 
 def _repetitive_regions(texts: DataFrame, length: int) -> DataFrame:
@@ -178,42 +272,46 @@ def _repetitive_regions(texts: DataFrame, length: int) -> DataFrame:
     return map_pieces(repetitive, cut_gaps, "doc_id bigint, offset bigint, text binary")
 
 
-def _anchors(data: np.ndarray) -> np.ndarray:
-    """A hash of the ``_ANCHOR_BYTES`` from each position that has so many ahead of it."""
-    hashes = mix(eight_bytes(data)[:-8])
-    for width in (8, 16):
-        hashes = (hashes[:-width] ^ hashes[:-width] >> 29) * GOLDEN + hashes[width:]
-    return hashes
-
-
-def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
+def _anchors(data: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the ``width`` bytes from each position that has so many ahead of it."""
+    hashes, covered = mix(eight_bytes(data)[:-8]), 8
     while covered < width:
         step = min(covered, width - covered)
-        values, covered = np.minimum(values[:-step], values[step:]), covered + step
-    return values
-
+        hashes = (hashes[:-step] ^ (hashes[:-step] >> 29)) * GOLDEN + hashes[step:]
+        covered += step
+    return hashes
 
-def _segments(regions: DataFrame, length: int, hot_regions: int) -> DataFrame:
-    """Overlapping parts of the regions that hold each window once, with the ``shard`` for each."""
 
-    def anchor_sets(column: pa.Array) -> Ragged:
-        data = Ragged.from_arrow(column)
-        last = data.ends - _ANCHOR_BYTES + 1
-        return Ragged.from_spans(_anchors(data.values), data.starts, last).distinct()
+def _segments(regions: DataFrame, length: int, width: int, division: Division) -> DataFrame:
+    """Overlapping parts of the regions that hold each window once, with the ``shard`` for each.
 
-    n_shards = shard_count(regions.sparkSession, text_bytes(regions), _SHARD_BYTES)
-    hot = hot_keys(regions, anchor_sets, hot_regions)
-    handicaps = np.log2(2 * hot.n_texts).astype(np.uint64) << 58
+    A region may stand for several ``copies``, and so then do its parts.
+    """
+    (owner, owner_type), n_choices = regions.dtypes[0], length - width + 1
+
+    def anchor_sets(texts: pa.Array) -> Ragged:
+        data = Ragged.from_arrow(texts)
+        anchors = _anchors(data.values, width)
+        return Ragged.from_spans(anchors, data.starts, data.ends - width + 1).distinct()
+
+    # The lowest anchor changes about twice in as many steps as a window has anchors.
+    bytes_per_window, n_bytes = 2 * length / (n_choices + 1), F.octet_length("text")
+    expected = regions.agg(F.sum(n_bytes + (n_bytes - length) * bytes_per_window)).first()[0]
+    n_shards = shard_count(regions.sparkSession, expected or 0, division.shard_bytes)
+    hot = None
+    if "copies" not in regions.columns:
+        hot = hot_keys(regions, anchor_sets, division.hot_regions)
+        regions = regions.withColumn("copies", F.lit(1).cast("bigint"))
 
     def cut_segments(piece: pa.RecordBatch) -> pa.RecordBatch:
         data = Ragged.from_arrow(piece["text"])
-        anchors = _anchors(data.values)
-        positions, numbers = hot.find(anchors)
-        anchors >>= 6
-        anchors[positions] |= handicaps[numbers]
+        anchors = _anchors(data.values, width)
+        if hot is not None:
+            positions, numbers = hot.find(anchors)
+            anchors >>= 6
+            anchors[positions] |= np.log2(2 * hot.n_texts[numbers]).astype(np.uint64) << 58
         windows = spread(data.starts, data.lengths - length + 1)
-        lowest = _sliding_minima(anchors, length - _ANCHOR_BYTES + 1)[windows]
+        lowest = sliding_minima(anchors, n_choices)[windows]
 
         places = np.arange(len(windows))
         run_starts = np.maximum.accumulate(places * run_heads(lowest, windows - places))
@@ -222,33 +320,27 @@ def _segments(regions: DataFrame, length: int, hot_regions: int) -> DataFrame:
         rows = data.row_at(starts)
         return pa.record_batch(
             {
-                "doc_id": piece["doc_id"].take(rows),
+                owner: piece[owner].take(rows),
                 "offset": piece["offset"].to_numpy()[rows] + starts - data.starts[rows],
+                "copies": piece["copies"].take(rows),
                 "shard": bucket(mix(lowest[firsts]), n_shards),
                 "text": Ragged.from_spans(data.values, starts, ends).to_arrow(),
             }
         )
 
-    schema = "doc_id bigint, offset bigint, shard bigint, text binary"
-    segments = map_pieces(regions, cut_segments, schema)
-    return segments.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    schema = f"{owner} {owner_type}, offset bigint, copies bigint, shard bigint, text binary"
+    piece_bytes = math.ceil(2 * PIECE_BYTES / bytes_per_window)
+    segments = map_pieces(regions, cut_segments, schema, piece_bytes)
+    return segments.withColumns({"digest": F.unhex(F.sha2("text", 256)), "n_bytes": n_bytes})
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """Merge each text's sorted spans and remove them from it; null for a text without any."""
+    """Each text without its spans, as bytes and as valid text; null for a text without any."""
     starts, ends = (field.to_numpy().tolist() for field in spans.flatten().flatten())
     offsets = offsets_of(spans.value_lengths().fill_null(0).to_numpy())
     results = [None] * len(texts)
     for row in np.flatnonzero(np.diff(offsets)):
-        own, merged = slice(offsets[row], offsets[row + 1]), []
-        for start, end in zip(starts[own], ends[own]):
-            if merged and start <= merged[-1][1]:
-                merged[-1] = merged[-1][0], max(merged[-1][1], end)
-            else:
-                merged.append((start, end))
-        text, (cuts, resumptions) = texts[row].as_py(), zip(*merged)
-        kept = [text[start:end] for start, end in zip([0, *resumptions], [*cuts, len(text)])]
-        results[row] = merged, b"".join(kept), "".join(k.decode(errors="ignore") for k in kept)
-    span = pa.struct({"start": pa.int64(), "end": pa.int64()})
-    fields = {"spans": pa.list_(span), "bytes": pa.binary(), "text": pa.string()}
-    return pa.array(results, pa.struct(fields))
+        text, own = texts[row].as_py(), slice(offsets[row], offsets[row + 1])
+        kept = [text[start:end] for start, end in zip([0, *ends[own]], [*starts[own], len(text)])]
+        results[row] = b"".join(kept), "".join(part.decode(errors="ignore") for part in kept)
+    return pa.array(results, pa.struct({"bytes": pa.binary(), "text": pa.string()}))

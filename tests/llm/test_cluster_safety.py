@@ -15,7 +15,7 @@ from hitparade.llm.interpolated_lm import score_documents
 from hitparade.llm.language import LanguageIdentifier
 from hitparade.llm.near_duplicates import near_duplicate_groups, shingle_join
 from hitparade.llm.quality import QualityClassifier
-from hitparade.llm.repeats import _segments, remove_repeats
+from hitparade.llm.repeats import Division, _segments, remove_repeats
 from hitparade.llm.spotsigs import SpotSigs
 from hitparade.llm.toxicity import ToxicityClassifier
 from tests.llm.support import TEXTS, prose
@@ -37,7 +37,8 @@ def test_the_surroundings_of_a_common_passage_are_spread_over_shards(table):
     regions = table("doc_id bigint, offset bigint, text binary", rows)
 
     def largest_share(hot_regions):
-        distinct = _segments(regions, 400, hot_regions).select("shard", "digest").distinct()
+        segments = _segments(regions, 400, 32, Division(hot_regions=hot_regions))
+        distinct = segments.select("shard", "digest").distinct()
         sizes = bag(distinct.select("shard"))
         return max(sizes.values()) / sizes.total()
 

@@ -7,11 +7,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from hitparade.llm import jobs
+from hitparade.llm import jobs, repeats
 from hitparade.llm.kernels.prefix_free import sorted_windows
 from hitparade.llm.kernels.ragged import Ragged
-from hitparade.llm.repeats import remove_repeats
+from hitparade.llm.repeats import Division, remove_repeats
 from tests.llm.support import (
     ODD_TEXTS,
     TEXTS,
@@ -65,6 +66,24 @@ def test_exactly_the_repeated_bytes_go(table, length, hot_regions):
     assert_cut_exactly(result, texts, length)
 
 
+@pytest.mark.parametrize("n_forms", [400, 1600])
+def test_shards_stay_small_on_forms_that_differ_in_a_few_choices(table, monkeypatch, n_forms):
+    rng, sort_shards, largest = random.Random(1), repeats._sort_shards, []
+    questions = [prose(rng, 2) for _ in range(16)]
+    texts = {n: "".join(q + rng.choice("+-?") for q in questions) for n in range(n_forms)}
+
+    def measured(segments, length):
+        sizes = segments.groupBy("shard").agg(F.sum(F.octet_length("text")).alias("n"))
+        largest.append(sizes.agg(F.zeroifnull(F.max("n"))).first()[0])
+        return sort_shards(segments, length)
+
+    monkeypatch.setattr(repeats, "_sort_shards", measured)
+    result = remove_repeats(table(TEXTS, texts.items()), 80, Division(shard_bytes=1500))
+    rows = assert_cut_exactly(result, texts, 80)
+    assert any(row.removed_spans for row in rows.values())
+    assert len(largest) > 1 and max(largest) <= 3000
+
+
 def test_a_cut_through_a_character_leaves_valid_text(table):
     passage = prose(random.Random(3), 100)
     rows = by_id(remove_repeats(table(TEXTS, [(1, f"x{passage}é!"), (2, f"y{passage}è?")])))
