@@ -1,26 +1,41 @@
 """Exact top-k search by integer inner product, with a KD-tree for each shard of the vectors.
 
-A query first searches one shard. Its k-th result there is a bar that it takes to all the others,
-which skip every box that cannot beat it and return only what does. Queries travel in blocks, so a
-task holds one shard and one block whatever the size of either table.
+Trees are built where the vectors are read, without a shuffle, and stored one to a row. A search
+shuffles each tree once, into a grove of as many as a task can hold. Blocks of queries then stream
+past every grove, and a query takes its k-th score from tree to tree, which skip every box that
+cannot beat it. So a task holds one grove and one block, whatever the size of either table.
 """
 
 import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitparade.functions.missing import finite
 from hitparade.llm.corpus import one_row_per_id
-from hitparade.llm.kernels.kd_tree import LEAF_ROWS, WORST_ID, WORST_SCORE, Box, Search
+from hitparade.llm.exchange import store
+from hitparade.llm.kernels.kd_tree import LEAF_ROWS, Box, Search, tree_order
 from hitparade.operators.ordering import top_per_group
-from hitparade.sources.scratch import materialize
 
-# A shard or block holds about this many components: 8,192 vectors of 64.
-SHARD_COMPONENTS = 2**19
+_PACK = {"ids": "binary", "component_type": "string", "components": "binary"}
+_COMPONENT_TYPES = (np.int8, np.int16, np.int32, np.int64)
+
+
+@dataclass(frozen=True)
+class Division:
+    """How finely the work is divided, which never changes what is found.
+
+    A shard or a block has up to ``pack_components``: 8,192 vectors of 64. A grove has about
+    ``grove_bytes`` of trees, or less if cores would otherwise be idle.
+    """
+
+    pack_components: int = 2**19
+    grove_bytes: int = 2**26
+    leaf_rows: int = LEAF_ROWS
 
 
 def quantised(vector: Column, scale: int) -> Column:
@@ -30,11 +45,7 @@ def quantised(vector: Column, scale: int) -> Column:
 
 
 def top_inner_products(
-    queries: DataFrame,
-    candidates: DataFrame,
-    k: int,
-    shard_components: int = SHARD_COMPONENTS,
-    leaf_rows: int = LEAF_ROWS,
+    queries: DataFrame, candidates: DataFrame, k: int, division: Division = Division()
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
@@ -44,68 +55,84 @@ def top_inner_products(
     that share an id the greatest vector counts. Shorter vectors are padded with zeros, and scores
     beyond 64 bits are held at that limit. If either table is empty, so is the result.
     """
+    return search_trees(queries, build_trees(candidates, division), k, division)
+
+
+def build_trees(candidates: DataFrame, division: Division = Division()) -> DataFrame:
+    """A stored row for each shard, with its vectors in tree order, for any number of searches."""
+    return _packs(candidates, division, lambda *shard: tree_order(*shard, division.leaf_rows))
+
+
+def search_trees(
+    queries: DataFrame, trees: DataFrame, k: int, division: Division = Division()
+) -> DataFrame:
+    """What ``top_inner_products`` gives, for candidates that have been through ``build_trees``."""
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    queries, n_blocks = _dealt(queries, "block", shard_components)
-    candidates, n_shards = _dealt(candidates, "shard", shard_components)
-    shards = candidates.withColumn("block", _each_of(n_blocks))
-
-    def search_shard(block, shard):
-        found = np.zeros((3, 0), np.int64)
-        if len(block) and len(shard):
-            width = max(_width(block["vector"]), _width(shard["vector"]))
-            bars = block["bar_score"].fill_null(WORST_SCORE), block["bar_id"].fill_null(WORST_ID)
-            own_ids, ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
-            search = Search(_matrix(block["vector"], width), own_ids, k, tuple(map(np.array, bars)))
-            search.traverse(Box.around(_matrix(shard["vector"], width), ids, leaf_rows))
-            found = search.results()
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), found)))
-
-    def search(visits: DataFrame) -> DataFrame:
-        tiles = visits.groupBy("shard", "block").cogroup(shards.groupBy("shard", "block"))
-        return tiles.applyInArrow(search_shard, "query_id bigint, vec_id bigint, score bigint")
-
-    def ranked(found: DataFrame) -> DataFrame:
-        return top_per_group(found, "query_id", [F.desc("score"), "vec_id"], k, "rank")
-
-    home, no_bar = _lot("shard", n_shards), F.lit(None).cast("bigint")
-    at_home = queries.withColumns({"shard": home, "bar_score": no_bar, "bar_id": no_bar})
-    first = materialize(ranked(search(at_home)), "first-results")
-    bars = first.where(F.col("rank") == k).drop("rank").toDF("vec_id", "bar_id", "bar_score")
-    elsewhere = (
-        queries.join(bars, "vec_id", "left")
-        .withColumn("shard", _each_of(n_shards))
-        .where(F.col("shard") != home)
-    )
-    best = ranked(first.drop("rank").unionByName(search(elsewhere)))
+
+    def search_groves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grove, roots = None, []
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            if row["grove"] != grove:
+                grove, roots = row["grove"], []
+            ids = np.frombuffer(row["ids"], np.int64)
+            vectors = np.frombuffer(row["components"], row["component_type"]).reshape(len(ids), -1)
+            if row["is_tree"]:
+                roots.append(Box.around(vectors, ids, division.leaf_rows))
+            else:
+                search = Search(vectors, ids, k)
+                for root in roots:
+                    search.traverse(root)
+                yield pa.record_batch([*search.results()], ["query_id", "vec_id", "score"])
+
+    visits = _visits(trees, _packs(queries, division, lambda _, ids: np.argsort(ids)), division)
+    found = visits.mapInArrow(search_groves, "query_id bigint, vec_id bigint, score bigint")
+    best = top_per_group(found, "query_id", [F.desc("score"), "vec_id"], k, "rank")
     return best.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
 
 
-def _dealt(vectors: DataFrame, name: str, components: int) -> tuple[DataFrame, int]:
-    """Store the usable vectors and deal them into lots, numbered in ``name``; also their count."""
-    typed = vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-    usable = materialize(typed.toDF("vec_id", "vector"), "vectors")
-    usable = usable.where(F.forall("vector", lambda x: x.isNotNull()))
-    usable = one_row_per_id(usable, "vec_id", "vector")
-    total = usable.agg(F.zeroifnull(F.sum(F.size("vector") + 1))).first()[0]
-    n_lots = max(math.ceil(total / components), 1)
-    return usable.withColumn(name, _lot(name, n_lots)), n_lots
+def _visits(trees: DataFrame, blocks: DataFrame, division: Division) -> DataFrame:
+    """Grove by grove, first its trees and then every block of queries."""
+    n_bytes = F.zeroifnull(F.sum(F.octet_length("ids") + F.octet_length("components")))
+    n_trees, n_bytes = trees.agg(F.count("*"), n_bytes).first()
+    n_cores = trees.sparkSession.sparkContext.defaultParallelism
+    n_groves = max(math.ceil(n_bytes / division.grove_bytes), min(n_trees, n_cores), 1)
+    own, every = F.pmod(F.hash("ids"), F.lit(n_groves)), F.sequence(F.lit(0), F.lit(n_groves - 1))
+    return (
+        trees.withColumns({"grove": own, "is_tree": F.lit(True)})
+        .unionByName(blocks.withColumns({"grove": F.explode(every), "is_tree": F.lit(False)}))
+        .repartitionById(n_groves, "grove")
+        .sortWithinPartitions("grove", F.desc("is_tree"))
+    )
 
 
-def _lot(name: str, n_lots: int) -> Column:
-    return F.pmod(F.xxhash64(F.lit(name), "vec_id"), F.lit(n_lots))
+def _packs(
+    vectors: DataFrame, division: Division, order: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> DataFrame:
+    """Store the usable vectors many to a row, in the given order and the narrowest type."""
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            n_packs = math.ceil(len(batch) * _width(batch["vector"]) / division.pack_components)
+            for rows in np.array_split(np.arange(len(batch)), min(n_packs, len(batch))):
+                matrix, ids = _matrix(batch["vector"].take(rows)), batch["vec_id"].to_numpy()[rows]
+                ordered = order(matrix, ids)
+                cells = ids[ordered].tobytes(), matrix.dtype.name, matrix[ordered].tobytes()
+                yield pa.record_batch([[cell] for cell in cells], list(_PACK))
 
-def _each_of(n_lots: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n_lots - 1).cast("bigint")))
+    typed = vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
+    usable = typed.toDF("vec_id", "vector").where(F.forall("vector", lambda x: x.isNotNull()))
+    schema = ", ".join(f"{name} {kind}" for name, kind in _PACK.items())
+    return store(one_row_per_id(usable, "vec_id", "vector").mapInArrow(pack, schema), "vectors")
 
 
-def _width(vectors: pa.ChunkedArray) -> int:
-    return max(pc.max(pc.list_value_length(vectors)).as_py(), 1)
+def _width(vectors: pa.Array) -> int:
+    return vectors.value_lengths().to_numpy().max(initial=1).item()
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), np.int64)
-    filled = np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]
-    matrix[filled] = pc.list_flatten(vectors).to_numpy()
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    values, width = vectors.flatten().to_numpy(), _width(vectors)
+    narrowest = next(kind for kind in _COMPONENT_TYPES if np.all(values.astype(kind) == values))
+    matrix = np.zeros((len(vectors), width), narrowest)
+    matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = values
     return matrix

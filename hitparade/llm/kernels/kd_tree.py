@@ -1,8 +1,10 @@
 """A KD-tree that finds the exact highest inner products of integer vectors for many queries.
 
 The distance of a vector to a query is their negated inner product, so the best that a box can
-offer lies in one of its corners. Equal scores rank by id, and a box that can at best tie with a
-query's k-th result is skipped unless it holds a smaller id.
+offer lies in one of its corners. In many dimensions corners are far from any vector, so a box is
+also bounded by its longest vector: no product exceeds that of the two norms. Equal scores rank by
+id, and a box that can at best tie with a query's k-th result is skipped unless it holds a smaller
+id.
 """
 
 import heapq
@@ -18,6 +20,9 @@ WORST_SCORE, WORST_ID = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 # Fewer queries than this stay together, even if they would visit two boxes in different order.
 _MIN_PARTY = 256
 
+# Far more than the relative error of a product of two norms.
+_ROUNDING = 1e-9
+
 
 def exact_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """``left @ right.T`` without rounding; a result beyond 64 bits is held at their limit."""
@@ -29,68 +34,86 @@ def exact_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.clip(exact, WORST_SCORE, -WORST_SCORE - 1).astype(np.int64)
 
 
+def _norms(vectors: np.ndarray) -> np.ndarray:
+    return np.linalg.norm(vectors.astype(np.float64), axis=1)
+
+
+def tree_order(vectors: np.ndarray, ids: np.ndarray, leaf_rows: int = LEAF_ROWS) -> np.ndarray:
+    """Build a tree, as an order of the rows in which each half of a node's rows is a child.
+
+    A node is split at the median of its widest dimension, with the norm counted as one.
+    """
+    places = np.column_stack([vectors, _norms(vectors)])
+
+    def ordered(rows: np.ndarray) -> np.ndarray:
+        if len(rows) <= leaf_rows:
+            return rows
+        widest = np.argmax(np.ptp(places[rows], axis=0))
+        halves = np.array_split(rows[np.lexsort((ids[rows], places[rows, widest]))], 2)
+        return np.concatenate([ordered(half) for half in halves])
+
+    return ordered(np.arange(len(ids)))
+
+
 @dataclass(frozen=True)
 class Box:
-    """A node: the tight bounds of its vectors, and either two halves or the vectors themselves."""
+    """A node: its vectors, their tight bounds and greatest norm, and two halves unless a leaf."""
 
-    corners: np.ndarray
+    vectors: np.ndarray
     ids: np.ndarray
-    vectors: np.ndarray | None
+    corners: np.ndarray
+    norm: float
     halves: tuple["Box", ...]
 
     @staticmethod
     def around(vectors: np.ndarray, ids: np.ndarray, leaf_rows: int = LEAF_ROWS) -> "Box":
-        """Build a tree by splitting at the median of the widest dimension."""
-        low, high = vectors.min(axis=0), vectors.max(axis=0)
-        corners = np.concatenate([high, low])
-        if len(ids) <= leaf_rows:
-            return Box(corners, ids, vectors, ())
-        widest = np.argmax(high.astype(np.float64) - low)
-        halves = np.array_split(np.lexsort((ids, vectors[:, widest])), 2)
-        boxes = tuple(Box.around(vectors[half], ids[half], leaf_rows) for half in halves)
-        return Box(corners, ids, None, boxes)
+        """The boxes of rows that are in ``tree_order``."""
+        halves = zip(np.array_split(vectors, 2), np.array_split(ids, 2))
+        boxes = tuple(Box.around(*half, leaf_rows) for half in halves if len(ids) > leaf_rows)
+        norm = max(box.norm for box in boxes) if boxes else _norms(vectors).max()
+        return Box(vectors, ids, np.append(vectors.max(axis=0), vectors.min(axis=0)), norm, boxes)
 
 
 class Search:
-    """The ``k`` best results so far of each query.
-
-    A result counts only if it beats the query's bar, a score and id found elsewhere, and if it is
-    not the query's own id. Places that nothing has taken hold the bar.
-    """
+    """The ``k`` best results of each query, but for its own id, in the trees traversed so far."""
 
-    def __init__(
-        self, queries: np.ndarray, own_ids: np.ndarray, k: int, bars: tuple[np.ndarray, np.ndarray]
-    ) -> None:
-        self._queries, self._own_ids, self._k, self._bars = queries, own_ids, k, bars
-        self._signed = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)])
-        self._scores, self._ids = (np.repeat(bar[:, None], k, axis=1) for bar in bars)
+    def __init__(self, queries: np.ndarray, own_ids: np.ndarray, k: int) -> None:
+        self._whole_queries, self._own_ids, self._k = queries, own_ids, k
+        self._scores = np.full((len(queries), k), WORST_SCORE)
+        self._ids = np.full((len(queries), k), WORST_ID)
         self.n_scored = 0
 
     def traverse(self, root: Box) -> None:
         """Visit boxes best first, in parties of queries that agree on the better half."""
-        everyone, arrival = np.arange(len(self._queries)), count()
-        heap = [(0.0, next(arrival), root, everyone, np.full(len(everyone), -WORST_SCORE - 1))]
+        width = root.vectors.shape[1]
+        queries = np.pad(self._whole_queries[:, :width], [(0, 0), (0, width)])[:, :width]
+        signed, norms = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)]), _norms(queries)
+        heap, arrival = [], count()
+
+        def offer(boxes: tuple[Box, ...], party: np.ndarray) -> None:
+            by_corner = exact_products(signed[party], np.array([box.corners for box in boxes]))
+            by_norm = np.outer(norms[party], [box.norm for box in boxes]) * (1 + _ROUNDING)
+            is_tighter = by_norm < np.minimum(by_corner, 2**62)
+            bounds = np.where(is_tighter, (by_norm * is_tighter).astype(np.int64), by_corner)
+            prefers_last = (bounds[:, -1] > bounds[:, 0]) & (len(party) >= _MIN_PARTY)
+            for group in filter(np.any, (~prefers_last, prefers_last)):
+                for box, bound in zip(boxes, bounds[group].T):
+                    heapq.heappush(heap, (-bound.mean(), next(arrival), box, party[group], bound))
+
+        offer((root,), np.arange(len(queries)))
         while heap:
             _, _, box, party, bounds = heapq.heappop(heap)
             party = party[self._beats_kth(party, bounds[:, None], box.ids.min())[:, 0]]
-            if not len(party):
-                continue
-            if not box.halves:
-                self._scan(box, party)
-                continue
-            corners = np.array([half.corners for half in box.halves])
-            bounds = exact_products(self._signed[party], corners)
-            prefers_second = (bounds[:, 1] > bounds[:, 0]) & (len(party) >= _MIN_PARTY)
-            for group in filter(np.any, (~prefers_second, prefers_second)):
-                for half, bound in zip(box.halves, bounds[group].T):
-                    heapq.heappush(heap, (-bound.mean(), next(arrival), half, party[group], bound))
+            if len(party) and box.halves:
+                offer(box.halves, party)
+            elif len(party):
+                self._admit(exact_products(queries[party], box.vectors), box, party)
 
     def _beats_kth(self, party: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> np.ndarray:
         kth_score, kth_id = self._scores[party, -1:], self._ids[party, -1:]
         return (scores > kth_score) | (scores == kth_score) & (ids < kth_id)
 
-    def _scan(self, leaf: Box, party: np.ndarray) -> None:
-        scores = exact_products(self._queries[party], leaf.vectors)
+    def _admit(self, scores: np.ndarray, leaf: Box, party: np.ndarray) -> None:
         self.n_scored += scores.size
         better = self._beats_kth(party, scores, leaf.ids)
         if np.count_nonzero(better) > 2 * self._k * len(party):
@@ -108,7 +131,6 @@ class Search:
         self._scores[changed], self._ids[changed] = scores[best], ids[best]
 
     def results(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The query's own id, the id found and the score of everything that beat a bar."""
-        bar_scores, bar_ids = (bar[:, None] for bar in self._bars)
-        queries, places = np.nonzero((self._scores != bar_scores) | (self._ids != bar_ids))
+        """The query's own id, the id found and the score of every result."""
+        queries, places = np.nonzero((self._scores != WORST_SCORE) | (self._ids != WORST_ID))
         return self._own_ids[queries], self._ids[queries, places], self._scores[queries, places]

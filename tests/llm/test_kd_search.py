@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hitparade.llm import jobs
-from hitparade.llm.kd_search import quantised, top_inner_products
-from hitparade.llm.kernels.kd_tree import WORST_ID, WORST_SCORE, Box, Search
+from hitparade.llm import jobs, kd_search
+from hitparade.llm.kd_search import Division, build_trees, quantised, top_inner_products
+from hitparade.llm.kernels.kd_tree import Box, Search, tree_order
 from tests.llm.support import run_sql
 from tests.support import assert_same_table, bag, data_dir
 
@@ -31,18 +31,41 @@ def test_many_shards_and_blocks_with_ties_and_a_hot_vector(table, spread, k):
     }
     queries = {key: vector for key, vector in vectors.items() if key % 2}
     tables = table(VECTORS, queries.items()), table(VECTORS, vectors.items())
-    found = top_inner_products(*tables, k, shard_components=400, leaf_rows=20)
+    found = top_inner_products(*tables, k, Division(200, grove_bytes=1500, leaf_rows=10))
     assert bag(found) == bag(best_of_all(queries, vectors, k))
 
 
-def test_boxes_out_of_reach_are_not_scanned():
-    vectors = np.random.default_rng(0).integers(-1000, 1000, (20_000, 3))
-    queries, ids, own_ids = vectors[:600], np.arange(20_000), np.full(600, -1)
-    search = Search(queries, own_ids, 5, (np.full(600, WORST_SCORE), np.full(600, WORST_ID)))
-    search.traverse(Box.around(vectors, ids, leaf_rows=64))
-    expected = -np.sort(np.partition(-(queries @ vectors.T), 5)[:, :5])
+def scored_share(vectors, n_trees):
+    queries, ids = vectors[:600], np.arange(len(vectors))
+    search = Search(queries, np.full(600, -1), 5)
+    for rows in np.split(ids, n_trees):
+        rows = rows[tree_order(vectors[rows], rows, leaf_rows=64)]
+        search.traverse(Box.around(vectors[rows], rows, leaf_rows=64))
+    expected = -np.sort(np.partition(-(queries @ vectors.T.astype(float)), 5)[:, :5])
     assert search.results()[2].tolist() == expected.ravel().tolist()
-    assert search.n_scored < 0.25 * len(queries) * len(vectors)
+    return search.n_scored / (len(queries) * len(vectors))
+
+
+def test_boxes_out_of_reach_are_not_scanned():
+    assert scored_share(np.random.default_rng(0).integers(-1000, 1000, (20_000, 3)), 1) < 0.25
+
+
+def test_in_many_dimensions_short_vectors_are_skipped_from_tree_to_tree():
+    rng = np.random.default_rng(0)
+    vectors = 20 * rng.normal(size=(20_000, 64)) * rng.lognormal(size=(20_000, 1))
+    assert scored_share(vectors.astype(np.int64), 10) < 0.25
+
+
+def test_each_candidate_is_shuffled_once_however_many_blocks_of_queries_there_are(spark):
+    division = Division(pack_components=100)
+    for n_rows in (500, 2000):
+        vectors = spark.range(n_rows).selectExpr("id AS vec_id", "array(id % 7, id % 5) AS vector")
+        packs = build_trees(vectors, division)
+        visits = kd_search._visits(packs, packs, division).groupBy("is_tree", "grove")
+        n_vectors = visits.agg(F.sum(F.octet_length("ids") / 8)).collect()
+        assert packs.count() >= n_rows / 50
+        assert sum(n for is_tree, _, n in n_vectors if is_tree) == n_rows
+        assert {n for is_tree, _, n in n_vectors if not is_tree} == {n_rows}
 
 
 def test_odd_rows(table):
