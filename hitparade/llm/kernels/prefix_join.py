@@ -42,6 +42,10 @@ class PrefixRule:
         top, bottom = self.threshold.as_integer_ratio()
         return np.clip(n_listed + (-top * sizes // bottom) + 1, 0, n_listed)
 
+    def core_lengths(self, sizes: np.ndarray, n_listed: np.ndarray) -> np.ndarray:
+        """The shorter prefix that is enough for links in which a set is not the larger one."""
+        return np.clip(n_listed - self.needed_overlap(sizes, sizes) + 1, 0, n_listed)
+
     def length_partitions(self, sizes: np.ndarray) -> np.ndarray:
         """Number ranges of sizes so that linked sets lie in the same range or in adjacent ones."""
         bounds = [1]

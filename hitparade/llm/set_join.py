@@ -9,11 +9,15 @@
    is sent once or twice rather than once per token.
 4. Buckets are joined in tiles of bounded size (``kernels.prefix_join``).
 
+The smaller set of a link meets the larger by a token of its core, a shorter prefix. So two sets
+need not meet in a bucket that is in neither's core, which spares pages that only share a template.
+
 Tokens are 64-bit hashes; apart from their collisions, no link is lost or invented.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import accumulate
 from types import SimpleNamespace
 
 import numpy as np
@@ -30,17 +34,18 @@ from hitparade.llm.kernels.ragged import Ragged, offsets_of, run_offsets
 from hitparade.llm.tasks import map_pieces
 from hitparade.operators.components import smallest_reachable
 from hitparade.operators.joins import lookup_join
+from hitparade.operators.ordering import top_per_group
 from hitparade.sources.scratch import materialize, releases_intermediates
 
 _PIECE_BYTES = 2**21
 
-# Besides its tokens, each document sends its size, which comes back as a token without holders.
-_POSTINGS = Packets(token=np.uint64, doc=np.int64, is_size=np.bool_)
-_SHARED = Packets(doc=np.int64, token=VARINT, holders=VARINT, first_holder=np.int64)
+# Besides its tokens, each document sends its size, which comes back as a record without holders.
+_POSTINGS = Packets(token_or_size=np.uint64, doc=np.int64, is_size=np.bool_)
+_SHARED = Packets(doc=np.int64, token_or_size=VARINT, holders=VARINT, first_holder=np.int64)
 
 _SETS = (
     "doc_id bigint, size bigint, n_listed bigint, listed binary, matches bigint, "
-    "buckets array<bigint>"
+    "mean_holders double, buckets array<bigint>, core_buckets array<bigint>"
 )
 _LINKS = pa.schema({"a": pa.int64(), "b": pa.int64(), "similarity": pa.float64()})
 
@@ -49,6 +54,7 @@ _SET_LOAD = 500
 
 # Connecting a large group takes only a few of its members in each part, so those parts are smaller.
 _FIRST_PARTS_PER_PART = 8
+_N_PIVOTS = 3
 
 
 @dataclass(frozen=True)
@@ -72,8 +78,9 @@ class SetJoin:
 def linked_components(documents: DataFrame, join: SetJoin) -> DataFrame:
     """Each ``doc_id``, its set's ``size``, and the smallest id it can reach (``component_id``).
 
-    A crowded bucket is first joined in overlapping random parts, which connects its large groups
-    at a linear cost. Only pairs outside its largest component are then left to try.
+    A crowded bucket is first joined in overlapping random parts, each with the bucket's pivots.
+    That connects its large groups at a linear cost, also those that hang on a single original. Only
+    pairs outside its largest component are then left to try.
     """
     sets = _ranked_sets(documents, join)
     members, links = _bucket_members(sets)
@@ -83,6 +90,7 @@ def linked_components(documents: DataFrame, join: SetJoin) -> DataFrame:
     tiles = (
         lookup_join(members, crowded, "bucket")
         .withColumn("part", F.explode(two_parts))
+        .unionByName(_pivots(members.join(crowded, "bucket")))
         .withColumns({"other": F.col("part"), "component": F.col("doc_id")})
     )
     groups = smallest_reachable(links.unionByName(_join_tiles(tiles, join.rule)))
@@ -129,13 +137,15 @@ def _ranked_sets(documents: DataFrame, join: SetJoin) -> DataFrame:
         salted, _ = hot.find(sets.values)
         routes[salted] = mix(docs[salted])
         is_size = np.arange(len(docs)) >= len(sets.values)
-        return to_tokens.pack(bucket(routes, n_shards), token=tokens, doc=docs, is_size=is_size)
+        shards = bucket(routes, n_shards)
+        return to_tokens.pack(shards, token_or_size=tokens, doc=docs, is_size=is_size)
 
     def count_holders(shard: int, postings: SimpleNamespace) -> pa.RecordBatch:
+        values = postings.token_or_size
         sizes, order = np.flatnonzero(postings.is_size), np.flatnonzero(~postings.is_size)
-        order = order[np.argsort(postings.token[order])]
-        lists = Ragged(order, run_offsets(postings.token[order]))
-        hot_lists, hot_numbers = hot.find(postings.token[order[lists.starts]])
+        order = order[np.argsort(values[order])]
+        lists = Ragged(order, run_offsets(values[order]))
+        hot_lists, hot_numbers = hot.find(values[order[lists.starts]])
         shared = lists.lengths > 1
         shared[hot_lists] = True
         lists, hot_lists = lists.take(np.flatnonzero(shared)), np.cumsum(shared)[hot_lists] - 1
@@ -150,7 +160,7 @@ def _ranked_sets(documents: DataFrame, join: SetJoin) -> DataFrame:
         sent = np.concatenate([lists.values, sizes])
         fields = {
             "doc": postings.doc[sent],
-            "token": np.concatenate([lists.each(numbers), postings.token[sizes].view(np.int64)]),
+            "token_or_size": np.concatenate([lists.each(numbers), values[sizes].view(np.int64)]),
             "holders": np.pad(lists.each(holders), (0, len(sizes))),
             "first_holder": np.pad(lists.each(first_holders), (0, len(sizes))),
         }
@@ -166,20 +176,24 @@ def _ranked_sets(documents: DataFrame, join: SetJoin) -> DataFrame:
 
 def _assemble(shared: SimpleNamespace, join: SetJoin) -> pa.RecordBatch:
     """Order the shared tokens of each document, and choose its prefix and its buckets."""
-    order = np.lexsort((shared.token, shared.holders, shared.doc))
+    values = shared.token_or_size
+    order = np.lexsort((values, shared.holders, shared.doc))
     records = Ragged(order, run_offsets(shared.doc[order]))
-    ids, sizes = shared.doc[order[records.starts]], shared.token[order[records.starts]]
+    ids, sizes = shared.doc[order[records.starts]], values[order[records.starts]]
     prefixes = join.rule.prefix_lengths(sizes, records.lengths - 1)
     listed = records.where((shared.holders[order] > 0) & records.each(prefixes > 0))
     holders = listed.with_values(shared.holders[listed.values])
-    coded = varint.encode(shared.token[listed.values])
-
-    prefix = listed.where(listed.places() < listed.each(prefixes))
-    buckets = prefix.with_values(shared.first_holder[prefix.values]).distinct()
-    if join.by_length:
-        partitions = buckets.each(join.rule.length_partitions(sizes))[:, None] + [0, 1]
-        names = chain(mix(buckets.values)[:, None], partitions.view(np.uint64))
-        buckets = Ragged(names.ravel().view(np.int64), 2 * buckets.offsets)
+    coded = varint.encode(values[listed.values])
+
+    def buckets_of(lengths: np.ndarray) -> pa.Array:
+        prefix = listed.where(listed.places() < listed.each(lengths))
+        buckets = prefix.with_values(shared.first_holder[prefix.values]).distinct()
+        if join.by_length:
+            partitions = buckets.each(join.rule.length_partitions(sizes))[:, None] + [0, 1]
+            names = chain(mix(buckets.values)[:, None], partitions.view(np.uint64))
+            buckets = Ragged(names.ravel().view(np.int64), 2 * buckets.offsets)
+        return pa.ListArray.from_arrays(buckets.offsets, buckets.values)
+
     return pa.record_batch(
         {
             "doc_id": ids,
@@ -187,7 +201,9 @@ def _assemble(shared: SimpleNamespace, join: SetJoin) -> pa.RecordBatch:
             "n_listed": listed.lengths,
             "listed": Ragged(coded.values, coded.offsets[listed.offsets]).to_arrow(),
             "matches": join.rule.cheapest_matches(holders, prefixes),
-            "buckets": pa.ListArray.from_arrays(buckets.offsets, buckets.values),
+            "mean_holders": holders.sums(holders.values) / np.maximum(sizes, 1),
+            "buckets": buckets_of(prefixes),
+            "core_buckets": buckets_of(join.rule.core_lengths(sizes, listed.lengths)),
         }
     )
 
@@ -205,7 +221,11 @@ def _bucket_members(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
         .where(F.col("a") != F.col("b"))
         .select("a", "b", F.lit(1.0).alias("similarity"))
     )
-    members = distinct.withColumn("bucket", F.explode("buckets")).drop("digest", "buckets")
+    members = (
+        distinct.withColumn("bucket", F.explode("buckets"))
+        .withColumn("is_core", F.array_contains("core_buckets", F.col("bucket")))
+        .drop("digest", "buckets", "core_buckets")
+    )
     return members.withColumnRenamed("a", "doc_id"), materialize(copies, "copies")
 
 
@@ -229,6 +249,20 @@ def _crowded_buckets(members: DataFrame, part_sets: int) -> DataFrame:
     return materialize(parts.where(F.col("n_parts") > 1), "crowded")
 
 
+def _pivots(crowds: DataFrame) -> DataFrame:
+    """In every ``part`` of a bucket, its few sets with the commonest tokens: likely originals."""
+    pivots = top_per_group(crowds, "bucket", [F.desc("mean_holders"), "doc_id"], _N_PIVOTS)
+
+    # They fan out in two steps, so that no one task makes all the copies for a huge bucket.
+    first, last, stride = F.col("first"), F.col("n_parts") - 1, _whole(F.sqrt("n_parts"))
+    return (
+        pivots.withColumn("first", F.explode(F.sequence(F.lit(0), last, stride)))
+        .repartition("bucket", "first")
+        .withColumn("part", F.explode(F.sequence(first, F.least(first + stride - 1, last))))
+        .drop("pos", "first")
+    )
+
+
 def _may_link_smallest(rule: PrefixRule) -> Column:
     """Whether a set shares enough tokens for even the smallest set of its bucket."""
     top, bottom = rule.threshold.as_integer_ratio()
@@ -241,28 +275,37 @@ def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _unsettled_tiles(members: DataFrame, part_sets: int) -> DataFrame:
-    """Tiles in which all members of a bucket meet, unless both are in its largest component."""
-    largest = F.col("largest")
-    plans = (
+    """Tiles in which a bucket's members meet if either is core and either is not yet settled.
+
+    The settled ones are those of its largest component. A member's kind has a bit for being core
+    and one for being unsettled, so two kinds must meet if together they have both. Each kind fills
+    a range of the bucket's parts.
+    """
+    kinds, both_bits = range(4), 3
+    largest = (
         members.groupBy("bucket", "component")
         .agg(_load(part_sets).alias("load"))
         .groupBy("bucket")
-        .agg(F.max(F.struct("load", "component")).alias("largest"), F.sum("load").alias("load"))
-        .where(F.col("load") > largest["load"])
-        .select(
-            "bucket",
-            largest["component"].alias("settled"),
-            _whole(largest["load"]).alias("n_settled"),
-            _whole(F.col("load") - largest["load"]).alias("n_open"),
-        )
+        .agg(F.max(F.struct("load", "component"))["component"].alias("settled"))
     )
-    n_open, n_settled = F.col("n_open"), F.col("n_settled")
-    is_settled = F.col("component") == F.col("settled")
-    n_others = F.when(is_settled, n_open).otherwise(n_open + n_settled)
+    kind = F.col("is_core").cast("int") + 2 * (F.col("component") != F.col("settled")).cast("int")
+    members = lookup_join(members, materialize(largest, "settled"), "bucket")
+    members = members.withColumn("kind", kind)
+    loads = members.groupBy("bucket").pivot("kind", list(kinds)).agg(_load(part_sets))
+    n_parts = [F.zeroifnull(_whole(F.col(str(kind)))) for kind in kinds]
+    plans = loads.select("bucket", F.array(F.lit(0), *accumulate(n_parts)).alias("starts"))
+
+    own, starts = F.col("kind"), F.col("starts")
+
+    def parts_to_meet(kind: int) -> Column:
+        first, last = starts[kind], starts[kind + 1] - 1
+        must_meet = (own.bitwiseOR(kind) == both_bits) & (first <= last)
+        return F.when(must_meet, F.sequence(first, last)).otherwise(F.array())
+
     return (
-        lookup_join(members, plans, "bucket", "inner")
-        .withColumn("part", F.when(is_settled, n_open + _part(n_settled)).otherwise(_part(n_open)))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), n_others - 1)))
+        lookup_join(members, materialize(plans, "tile-plans"), "bucket")
+        .withColumn("part", starts[own] + _part(starts[own + 1] - starts[own]))
+        .withColumn("other", F.explode(F.concat(*map(parts_to_meet, kinds))))
     )
 
 

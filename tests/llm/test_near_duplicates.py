@@ -6,7 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from hitparade.llm import jobs
+from hitparade.llm import jobs, set_join
 from hitparade.llm.kernels.prefix_join import PrefixIndex, PrefixRule
 from hitparade.llm.kernels.ragged import Ragged, offsets_of
 from hitparade.llm.near_duplicates import (
@@ -61,6 +61,30 @@ def test_groups_are_those_of_all_pairs_however_the_work_is_divided(table, corpus
     assert bag(groups) == expected_groups(shingle_sets(corpus))
 
 
+@pytest.mark.parametrize("variation", ["added words", "replaced words", "two templates"])
+def test_tiles_grow_linearly_where_pages_link_only_to_a_template(table, monkeypatch, variation):
+    rng, join_tiles, n_rows = random.Random(1), set_join._join_tiles, []
+    template = prose(rng, 164)
+    originals = [template] if variation != "two templates" else [template, f"{template} and more"]
+
+    def page(number):
+        if variation == "replaced words":
+            return edited(rng, template, 4)
+        return " ".join([rng.choice(originals), *(f"p{number}w{n}" for n in range(40))])
+
+    def counted(tiles, rule):
+        n_rows.append(tiles.count())
+        return join_tiles(tiles, rule)
+
+    monkeypatch.setattr(set_join, "_join_tiles", counted)
+    monkeypatch.setattr(set_join, "_N_PIVOTS", 0 if variation == "two templates" else 3)
+    texts = [*map(page, range(2000)), *originals]
+    join = replace(shingle_join(), part_sets=100)
+    groups = near_duplicate_groups(table(TEXTS, enumerate(texts)), join)
+    assert bag(groups.select("component_id")) == {(0,): len(texts)}
+    assert sum(n_rows) < 6 * len(texts)
+
+
 def test_pairs_hold_every_link_between_different_sets(table, corpus):
     sets, join = shingle_sets(corpus, 3), replace(shingle_join(3, 0.8), part_sets=40)
     first = {frozenset(sets[key]): key for key in sorted(sets, reverse=True)}
