@@ -22,8 +22,8 @@ from hitparade.llm.language import fit_language_identifier, predict_languages
 from hitparade.llm.mixing import cyclic_weights, length_quality, plan_mix
 from hitparade.llm.near_duplicates import near_duplicate_groups
 from hitparade.llm.quality import QualityClassifier, fit_quality_classifier, score_quality
-from hitparade.llm.repeats import remove_repeats
-from hitparade.llm.spotsigs import matching_groups
+from hitparade.llm.repeats import cut_spans, find_repeats, spanned_bytes
+from hitparade.llm.spotsigs import SpotSigs, learn_anchors, matching_groups
 from hitparade.llm.tasks import in_small_batches
 from hitparade.llm.text_measures import measure_texts
 from hitparade.llm.toxicity import fit_toxicity_classifier, score_toxicity
@@ -202,7 +202,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 @in_small_batches
 def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose prose is nearly the same, whatever menus and banners frame it."""
-    return matching_groups(tables.documents(spark, data_dir))
+    documents = tables.documents(spark, data_dir)
+    return matching_groups(documents, SpotSigs(learn_anchors(documents)))
 
 
 @in_small_batches

@@ -14,48 +14,71 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hitparade.functions.columns import column
 from hitparade.llm.corpus import ROW, row_with, whole_row
-from hitparade.llm.kernels.hashing import chain, shingles
+from hitparade.llm.kernels.hashing import GOLDEN, chain, hash_spans
 from hitparade.llm.kernels.prefix_join import PrefixRule
-from hitparade.llm.kernels.ragged import Ragged
-from hitparade.llm.kernels.words import plain_words, word_hashes
+from hitparade.llm.kernels.ragged import Ragged, offsets_of, sliding_minima
+from hitparade.llm.kernels.words import plain_words, word_hashes, word_spans
 from hitparade.llm.set_join import SetJoin, linked_components, linked_pairs
 from hitparade.llm.tasks import map_pieces, text_function, valid_text
 
-# Articles, common prepositions and conjunctions, and forms of "to be", by language.
-_COMMON_WORDS = {
-    "de": "das dem den der des die ein eine in ist mit und von zu",
-    "en": "a an and are be in is of that the to was",
-    "es": "de del el en es la las los que un una y",
-    "fr": "de des du en est et la le les que un une",
-}
-ANCHORS = tuple(sorted({word for words in _COMMON_WORDS.values() for word in words.split()}))
+# A word is common in a text if it recurs and is one in so many of its words or more.
+COMMON_ONE_IN = 100
 
-# A text with fewer spots than one in so many words is not prose that the anchors can describe.
-_MAX_WORDS_PER_SPOT = 50
+# An anchor is common in this share of all texts or more.
+MIN_TEXT_SHARE = 0.01
 
 _BYTES_PER_SPOT = 20
 _PIECE_BYTES = 2**18
 
 
+def learn_anchors(documents: DataFrame, min_share: float = MIN_TEXT_SHARE) -> list[str]:
+    """The words that are common in ``min_share`` or more of all texts, whatever their languages.
+
+    A menu's words are on every page but recur on none, so they do not count. No text has over
+    ``COMMON_ONE_IN`` common words, so there are at most ``COMMON_ONE_IN / min_share`` anchors.
+    Every row counts, also a repeated or empty one; an empty table has no anchors.
+    """
+
+    def count_piece(piece: pa.RecordBatch) -> pa.RecordBatch:
+        texts = plain_words(piece["text"], keep_digits=True)
+        starts, ends = word_spans(texts)
+        hashes = hash_spans(texts.values, starts.values, ends)
+        in_text = chain(starts.rows().view(np.uint64), hashes)
+        _, firsts, counts = np.unique(in_text, return_index=True, return_counts=True)
+        n_words = starts.lengths[starts.row_at(firsts)]
+        common = firsts[(counts > 1) & (counts * COMMON_ONE_IN >= n_words)]
+        words = Ragged.from_spans(texts.values, starts.values[common], ends[common]).to_arrow()
+        return pa.record_batch(words.view(pa.string()).value_counts().flatten(), ["word", "n"])
+
+    texts = documents.select(valid_text().alias("text"))
+    frequencies = map_pieces(texts, count_piece, "word string, n bigint").groupBy("word").sum("n")
+    anchors = frequencies.where(F.col("sum(n)") >= min_share * documents.count())
+    return sorted(row.word for row in anchors.collect())
+
+
 @dataclass(frozen=True)
 class SpotSigs:
     """Fingerprints from chains of ``chain_words`` content words, ``distance`` apart.
 
-    Case and ASCII punctuation are ignored. In a text with hardly any anchor, such as a list or a
-    text in another language, every word serves as one. Two texts match if the Jaccard similarity
-    of their signatures is ``threshold`` or more.
+    A chain follows the start of a text, and the lowest-ranked words of every ``max_gap`` in a row.
+    The ``anchors`` all rank lowest and other words by their hash, so one of those stands in only
+    along a stretch without an anchor, such as a long list. Case and ASCII punctuation are ignored.
+    Two texts match if the Jaccard similarity of their signatures is ``threshold`` or more.
 
     A fingerprint is a text's distinct 64-bit signatures, ascending, in hexadecimal. A text that is
-    null, empty or without words has the empty fingerprint.
+    null, empty or without words has the empty fingerprint. A long one is taken whole, in about
+    twenty times its size of memory.
     """
 
-    anchors: Sequence[str] = ANCHORS
+    anchors: Sequence[str]
     chain_words: int = 2
     distance: int = 1
+    max_gap: int = 32
     threshold: float = 0.75
 
     @cached_property
@@ -72,16 +95,29 @@ class SpotSigs:
         """The distinct signatures of each text, ascending."""
         words = word_hashes(plain_words(texts, keep_digits=True))
         is_anchor = self._anchor_hashes.get_indexer(words.values) >= 0
-        content, spots = words.where(~is_anchor), words.where(is_anchor)
-        first = np.flatnonzero(is_anchor) - np.arange(len(spots.values)) + self.distance - 1
+        is_spot = is_anchor | self._stand_ins(words, is_anchor)
+        content, spots = words.where(~is_anchor), words.where(is_spot)
+
+        # Each spot is its word's hash, and the number of content words before its chain.
+        has_words = words.lengths > 0
+        hashes = np.insert(spots.values, spots.starts[has_words], GOLDEN)
+        n_before = np.cumsum(~is_anchor)[is_spot]
+        n_before = np.insert(n_before, spots.starts[has_words], content.starts[has_words])
+        spots = Ragged(hashes, offsets_of(spots.lengths + has_words))
+
         ends, padded = spots.each(content.ends), np.append(content.values, np.uint64(0))
-        hashes = spots.values
-        for link in range(self.chain_words):
-            at = first + link * self.distance
+        for link in range(1, self.chain_words + 1):
+            at = n_before + link * self.distance - 1
             hashes = chain(hashes, padded[np.where(at < ends, at, -1)])
-        spots = spots.with_values(hashes).where(first < ends)
-        sparse = np.flatnonzero(spots.lengths * _MAX_WORDS_PER_SPOT < words.lengths)
-        return spots.replaced(sparse, shingles(words.take(sparse), self.chain_words + 1)).distinct()
+        return spots.with_values(hashes).distinct()
+
+    def _stand_ins(self, words: Ragged, is_anchor: np.ndarray) -> np.ndarray:
+        """Which words have the lowest hash of some ``max_gap`` in a row that hold no anchor."""
+        places = np.arange(len(words.values)) + words.rows() + self.max_gap
+        ranks = np.zeros(len(words.values) + len(words) + 2 * self.max_gap, np.uint64)
+        ranks[places] = words.values * ~is_anchor
+        highest_minima = ~sliding_minima(~sliding_minima(ranks, self.max_gap), self.max_gap)
+        return highest_minima[places - self.max_gap + 1] == words.values
 
     def matching(self, left: Ragged, right: Ragged) -> np.ndarray:
         """Whether each two sets of signatures match, decided with as little work as possible."""
@@ -99,21 +135,22 @@ class SpotSigs:
         return matches
 
 
-def fingerprint_texts(documents: DataFrame, scheme: SpotSigs = SpotSigs()) -> DataFrame:
-    """Add, or replace, the ``fingerprint`` of each row's whole text. Nothing is shuffled."""
+def fingerprint_texts(documents: DataFrame, scheme: SpotSigs) -> DataFrame:
+    """Add, or replace, the ``fingerprint`` of each row's whole text. Nothing is shuffled.
+
+    Each row gives one row, also if it is repeated, and an empty table stays empty.
+    """
     spell = text_function(lambda texts: _spelled(scheme.signatures(texts)), "string")
     return documents.withColumn("fingerprint", spell(valid_text()))
 
 
-def compare_texts(
-    documents: DataFrame, others: Sequence[str], scheme: SpotSigs = SpotSigs()
-) -> DataFrame:
+def compare_texts(documents: DataFrame, others: Sequence[str], scheme: SpotSigs) -> DataFrame:
     """Compare each row's whole ``text`` with the texts in its columns named by ``others``.
 
     All these texts are dropped. Added, in place of any columns with the same names, are
     ``fingerprint`` and for each other name ``<name>_fingerprint``, the exact similarity
     ``near_<name>`` and the verdict ``matches_<name>``. Two empty fingerprints are wholly alike.
-    Each row gives one row, whatever its other values, and nothing is shuffled.
+    Each row gives one row, whatever its other values, so no rows give none. Nothing is shuffled.
     """
     added = {"fingerprint": "string"}
     for name in others:
@@ -139,17 +176,17 @@ def compare_texts(
     return row_with(compared, {name: column(name) for name in added})
 
 
-def matching_groups(documents: DataFrame, scheme: SpotSigs = SpotSigs()) -> DataFrame:
+def matching_groups(documents: DataFrame, scheme: SpotSigs) -> DataFrame:
     """Match a whole corpus: ``doc_id``, ``n_signatures`` and its group's lowest ``component_id``.
 
     Empty fingerprints match nothing here. Rows without ``doc_id`` are left out, and rows that share
-    one are a single document with the greatest of their texts.
+    one are a single document with the greatest of their texts. An empty table has no groups.
     """
     groups = linked_components(documents.withColumn("text", valid_text()), _join(scheme))
     return groups.withColumnRenamed("size", "n_signatures")
 
 
-def matching_pairs(documents: DataFrame, scheme: SpotSigs = SpotSigs()) -> DataFrame:
+def matching_pairs(documents: DataFrame, scheme: SpotSigs) -> DataFrame:
     """The matches behind ``matching_groups``, as ``set_join.linked_pairs`` lists them."""
     return linked_pairs(documents.withColumn("text", valid_text()), _join(scheme))
 

@@ -62,7 +62,8 @@ def test_results_depend_neither_on_the_layout_nor_on_tasks_that_die(spark, opera
 
 def test_what_tasks_carry_loads_where_the_library_is_not_installed(tmp_path):
     models = QualityClassifier, ToxicityClassifier, LanguageIdentifier, jobs.load_tokenizer()
-    carried = cloudpickle.dumps([*models, SpotSigs().signatures, shingle_join()])
+    others = SpotSigs(["the"]).signatures, shingle_join(), jobs.load_tokenizer_pair()
+    carried = cloudpickle.dumps([*models, *others])
     load = "import pickle, sys; sys.modules['hitparade'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=carried, cwd=tmp_path, check=True)
 

@@ -2,34 +2,62 @@
 
 import random
 import re
+from collections import Counter
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from hitparade.llm.kernels.ragged import Ragged
+from hitparade.llm.kernels.words import word_hashes
+from hitparade.llm.neighbours import with_previous_text
 from hitparade.llm.spotsigs import (
-    ANCHORS,
     SpotSigs,
     compare_texts,
     fingerprint_texts,
+    learn_anchors,
     matching_groups,
     matching_pairs,
 )
-from tests.llm.support import TEXTS, all_links, by_id, components, edited, prose
+from tests.llm.support import (
+    ODD_TEXTS,
+    TEXTS,
+    all_links,
+    by_id,
+    components,
+    edited,
+    prose,
+    shared_column,
+)
 from tests.support import bag
 
+ANCHORS = ("a", "and", "of", "the")
+SCHEME = SpotSigs(ANCHORS)
+
+
+def plain_words(text):
+    return re.findall(r"[a-z0-9\x80-\U0010ffff]+", (text or "").lower())
+
 
 def spots(text, chain_words=2, distance=1):
-    words, found = re.findall(r"[a-z0-9\x80-\U0010ffff]+", (text or "").lower()), []
-    for place, word in enumerate(words):
-        if word in ANCHORS:
-            content = [later for later in words[place:] if later not in ANCHORS]
-            if chain := content[distance - 1 :: distance][:chain_words]:
-                found.append((word, *chain))
-    if 50 * len(found) < len(words):
-        starts = range(max(len(words) - chain_words, 1))
-        found = [tuple(words[start : start + chain_words + 1]) for start in starts]
-    return set(found)
+    words, found = plain_words(text), set()
+    hashes = word_hashes(Ragged.from_arrow(pa.array([" ".join(words)]))).values.tolist()
+    ranks = [0 if word in ANCHORS else value for word, value in zip(words, hashes)]
+    places = {place for place, rank in enumerate(ranks) if rank == 0}
+    for start in range(len(words) - 31):
+        lowest = min(ranks[start : start + 32])
+        places |= {place for place in range(start, start + 32) if ranks[place] == lowest}
+    for place in places | ({-1} if words else set()):
+        content = [later for later in words[place + 1 : place + 99] if later not in ANCHORS]
+        head = words[place] if place >= 0 else None
+        found.add((head, *content[distance - 1 :: distance][:chain_words]))
+    return found
+
+
+def likeness(text, other):
+    signatures = SCHEME.signatures(pa.array([text, other]))
+    own, others = set(signatures[0]), set(signatures[1])
+    return len(own & others) / len(own | others)
 
 
 @pytest.fixture(scope="module")
@@ -38,14 +66,15 @@ def texts():
     originals = [prose(rng, rng.randint(40, 400)) for _ in range(25)]
     variants = [edited(rng, text, rng.randint(1, 25)) for text in originals for _ in range(3)]
     shortened = [text[: int(len(text) * rng.uniform(0.7, 0.95))] for text in originals]
-    return [*originals, *variants, *shortened, "no anchors here at all", "the of and", "The end"]
+    lists = [re.sub(r"\b(a|and|of|the)\b", "|", text, count=40) for text in originals[:9]]
+    return [*originals, *variants, *shortened, *lists, "no anchors here", "the of and", "The end"]
 
 
 @pytest.mark.parametrize(("chain_words", "distance"), [(2, 1), (3, 2)])
 def test_similarities_and_pruned_verdicts_are_exact(table, texts, chain_words, distance):
     pairs = [(text, other) for text in texts[:25] + texts[-3:] for other in texts]
     rows = table("doc_id bigint, text string, other string", [(n, *p) for n, p in enumerate(pairs)])
-    scheme = SpotSigs(chain_words=chain_words, distance=distance)
+    scheme = SpotSigs(ANCHORS, chain_words, distance)
     sets = {text: spots(text, chain_words, distance) for text in texts}
     for key, row in by_id(compare_texts(rows, ["other"], scheme)).items():
         own, other = map(sets.get, pairs[key])
@@ -55,31 +84,78 @@ def test_similarities_and_pruned_verdicts_are_exact(table, texts, chain_words, d
         assert row.matches_other == (row.near_other >= 0.75)
 
 
-def test_menus_case_and_punctuation_do_not_change_a_fingerprint():
+def test_menus_case_and_punctuation_change_only_the_signature_of_the_start():
     page = "The quick fox, and a lazy dog sleeps."
     framed = f"Home | News | Login\n{page.upper()}\nImprint | Contact"
-    signatures = SpotSigs().signatures(pa.array([page, framed]))
-    assert signatures[0].tolist() == signatures[1].tolist() != []
+    signatures = SCHEME.signatures(pa.array([page, framed, page.upper().replace(",", "")]))
+    assert signatures[0].tolist() == signatures[2].tolist()
+    assert signatures.lengths.tolist() == [4, 4, 4] and len(set(signatures.values)) == 5
+
+
+@pytest.mark.parametrize("n_anchors", [0, 10, 100])
+def test_a_few_more_words_barely_change_a_text_however_rare_its_anchors(n_anchors):
+    words = [f"w{n}" for n in range(501)]
+    for place in random.Random(0).sample(range(490), n_anchors):
+        words[place] = "the"
+    assert likeness(" ".join(words[:490]), " ".join(words)) > 0.9
+    assert likeness(" ".join(words[:490]), " ".join(words[:245])) < 0.6
+
+
+def test_anchors_are_the_words_that_recur_in_many_texts_of_any_language(table):
+    texts = [f"Home Login {text}" for text in shared_column("documents", "text").values()]
+    common = Counter(
+        word
+        for words in map(plain_words, texts)
+        for word, n in Counter(words).items()
+        if n > 1 and 100 * n >= len(words)
+    )
+    anchors = learn_anchors(table(TEXTS, enumerate(texts)))
+    assert anchors == sorted(word for word, n in common.items() if 100 * n >= len(texts))
+    assert {"the", "der", "le", "el"} < set(anchors) and "login" not in anchors
 
 
 def test_matching_a_corpus_finds_what_all_pairs_would(table, texts):
     distinct = dict(enumerate({frozenset(spots(text)): text for text in texts}.values()))
     documents, sets = table(TEXTS, distinct.items()), {k: spots(t) for k, t in distinct.items()}
     expected = [(*pair, similarity) for pair, similarity in all_links(sets).items()]
-    assert len(expected) > 50 and bag(matching_pairs(documents)) == bag(expected)
-    groups = by_id(matching_groups(documents))
+    assert len(expected) > 50 and bag(matching_pairs(documents, SCHEME)) == bag(expected)
+    groups = by_id(matching_groups(documents, SCHEME))
     assert {key: row.component_id for key, row in groups.items()} == components(sets)
 
 
 def test_odd_rows(odd_documents):
-    alone = fingerprint_texts(odd_documents)
+    alone = fingerprint_texts(odd_documents, SCHEME)
     assert alone.columns == odd_documents.columns
     assert all(len(row.fingerprint) == 16 * len(spots(row.text)) for row in alone.collect())
-    compared = compare_texts(odd_documents.withColumn("twin", F.col("text")), ["twin"])
+    compared = compare_texts(odd_documents.withColumn("twin", F.col("text")), ["twin"], SCHEME)
     assert bag(compared.select("doc_id", "twin_fingerprint", "near_twin", "matches_twin")) == bag(
         alone.select("doc_id", "fingerprint", F.lit(1.0), F.lit(True))
     )
 
 
+def test_matching_odd_rows(odd_documents):
+    sets = dict(enumerate(map(spots, ODD_TEXTS)))
+    expected = [(key, len(sets[key]), group) for key, group in components(sets).items()]
+    assert bag(matching_groups(odd_documents, SCHEME)) == bag(expected)
+    assert matching_pairs(odd_documents, SCHEME).collect() == [(4, 5, 1.0)]
+    assert learn_anchors(odd_documents) == []
+
+
 def test_an_empty_table(no_documents):
-    assert compare_texts(no_documents, ["source"]).collect() == []
+    scheme = SpotSigs(learn_anchors(no_documents))
+    assert compare_texts(no_documents, ["source"], scheme).collect() == []
+    assert matching_groups(no_documents, scheme).collect() == []
+    assert with_previous_text(no_documents).collect() == []
+
+
+@pytest.mark.parametrize("n_rows", [1, 3000])
+def test_each_document_meets_the_one_before_it_and_its_own_facts(table, n_rows):
+    ids = sorted([-(2**63), 2**63 - 1, *random.Random(0).sample(range(10**6), 2998)][:n_rows])
+    texts = [None if key % 7 == 0 else f"text {key}" for key in ids]
+    documents = table(TEXTS, [*zip(ids, texts), (ids[0], None), (None, "nobody's")])
+    facts = {key: key % 5 for key in [*ids[::2], -1, -2, -3]}
+    paired = with_previous_text(documents, table("doc_id bigint, home int", facts.items()))
+    assert bag(paired) == bag(
+        (facts.get(key), key, texts[place] or "", texts[place - 1] or "")
+        for place, key in enumerate(ids)
+    )
