@@ -4,104 +4,106 @@ An n-gram's count is divided between the classes. If enough documents show that
 class more than its shorter suffix does, it is divided as those documents are. Otherwise it is
 divided like that suffix. So a rare phrase with an insult inherits from the insult, and a rare
 harmless word is equally likely under both models instead of adding noise.
+
+Only the ratio of the two models' probabilities is needed. Its logarithm is a plain sum of weights:
+one for each known context before a symbol, which is what backing off from it adds, and one for each
+known n-gram that ends in the symbol, which corrects that. Such a sum can be taken part by part.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 
 from hitparade.llm.kernels.fitting import sigmoid
+from hitparade.llm.kernels.ragged import Ragged, run_offsets
 
 DISCOUNT = 0.75
 
 # The log-likelihood gain at which an n-gram's own division is trusted half.
-_EVIDENCE = 7.0
-
+EVIDENCE = 7.0
 
-def last_symbols(grams: np.ndarray, n: int, symbol_bits: int) -> np.ndarray:
-    """Shorten n-grams, whose symbols are packed into integers with the last lowest, to ``n``."""
-    return grams & np.uint64(2 ** (n * symbol_bits) - 1)
+# A weight's key has its n-gram in so many bits, and above them what kind of n-gram that is.
+_GRAM_BITS = 56
 
 
 @dataclass(frozen=True)
-class _Order:
-    """For both classes: each n-gram's discounted probability, and each context's backoff weight.
+class View:
+    """A way to read texts as symbols. An n-gram packs them into an integer, the last lowest."""
 
-    The last row of both tables stands for what was not seen.
-    """
+    number: int
+    symbol_bits: int
+    order: int
 
-    grams: pd.Index
-    discounted: np.ndarray
-    contexts: pd.Index
-    backoff: np.ndarray
+    def suffixes(self, grams: np.ndarray, n: int) -> np.ndarray:
+        """The last ``n`` symbols of each n-gram."""
+        return grams & (2 ** (n * self.symbol_bits) - 1)
 
+    def contexts(self, grams: np.ndarray) -> np.ndarray:
+        """All but the last symbol of each n-gram."""
+        return grams >> self.symbol_bits
 
-class ClassModels:
-    """Models of class 0 and class 1.
+    def keys(self, grams: np.ndarray, n: int, as_context: bool = False) -> np.ndarray:
+        """The keys of the weights of n-grams with ``n`` symbols."""
+        return grams | ((16 * self.number + 2 * n + as_context) << _GRAM_BITS)
 
-    ``grams`` holds the distinct n-grams of each order from 1 up, ``holders`` for each of them the
-    number of documents of both classes that hold it, and ``n_documents`` the sizes of the classes.
-    """
 
-    def __init__(
-        self,
-        symbol_bits: int,
-        grams: list[np.ndarray],
-        holders: list[np.ndarray],
-        n_documents: np.ndarray,
-    ) -> None:
-        self._bits = symbol_bits
-        self._orders: list[_Order] = []
-        overall = (n_documents[1] + 0.5) / (n_documents.sum() + 1)
-        shorter, shorter_shares = pd.Index([], np.uint64), np.zeros(0)
-        for n, (own, seen) in enumerate(zip(map(pd.Index, grams), holders), 1):
-            suffixes = shorter.get_indexer(last_symbols(own.values, n - 1, symbol_bits))
-            shares = _class_shares(seen, np.append(shorter_shares, overall)[suffixes])
-            if n == len(grams):
-                counts = seen.sum(axis=1)
-            else:
-                counts = _continuations(own, last_symbols(grams[n], n, symbol_bits))
-            by_class = np.column_stack([1 - shares, shares])
-            self._orders.append(_estimate(own, own.values >> symbol_bits, counts, by_class))
-            shorter, shorter_shares = own, shares
-
-    def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """For both classes, the probability of each n-gram's last symbol after its others."""
-        chances = np.full((len(grams), 2), 0.5**self._bits)
-        for n, order in enumerate(self._orders, 1):
-            own = last_symbols(grams, n, self._bits)
-            chances *= order.backoff.take(order.contexts.get_indexer(own >> self._bits), axis=0)
-            chances += order.discounted.take(order.grams.get_indexer(own), axis=0)
-        return chances
-
-
-def _continuations(grams: pd.Index, suffixes: np.ndarray) -> np.ndarray:
-    """Of how many longer n-grams each is the suffix; one at least."""
-    extended = grams.get_indexer(suffixes)
-    return np.maximum(np.bincount(extended[extended >= 0], minlength=len(grams)), 1)
-
-
-def _class_shares(holders: np.ndarray, inherited: np.ndarray) -> np.ndarray:
+@dataclass(frozen=True)
+class Counts:
+    """Ascending n-grams of one order, their Kneser-Ney counts, and their holders in each class."""
+
+    grams: np.ndarray
+    counts: np.ndarray
+    holders: np.ndarray
+
+
+def class_shares(holders: np.ndarray, inherited: np.ndarray | float) -> np.ndarray:
     """The part of each n-gram's count that goes to class 1."""
     own = (holders[:, 1] + 0.5 * inherited) / (holders.sum(axis=1) + 0.5)
     own = np.clip(own, 1e-6, 1 - 1e-6)
     gain = holders[:, 1] * np.log(own / inherited)
     gain += holders[:, 0] * np.log((1 - own) / (1 - inherited))
-    return inherited + sigmoid(2 * (gain - _EVIDENCE)) * (own - inherited)
+    return inherited + sigmoid(2 * (gain - EVIDENCE)) * (own - inherited)
+
 
+def masses(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """What each n-gram adds, for both classes, to its context's total count and number of types."""
+    by_class = np.column_stack([1 - shares, shares])
+    return np.stack([counts[:, None] * by_class, by_class], axis=1)
 
-def _estimate(
-    grams: pd.Index, contexts: np.ndarray, counts: np.ndarray, shares: np.ndarray
-) -> _Order:
-    context_of, contexts = pd.factorize(contexts)
 
-    def by_context(terms: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.bincount(context_of, term) for term in terms.T])
+def backoff_weights(context_masses: np.ndarray) -> np.ndarray:
+    """The weight of each context, from the ``masses`` of all its n-grams together."""
+    return _log_ratios(context_masses[:, 1] / context_masses[:, 0])
 
-    totals = by_context(counts[:, None] * shares)
-    discounted = (counts[:, None] - DISCOUNT) * shares / totals[context_of]
-    backoff = DISCOUNT * by_context(shares) / totals
-    return _Order(
-        grams, np.vstack([discounted, [0, 0]]), pd.Index(contexts), np.vstack([backoff, [1, 1]])
-    )
+
+def weights(
+    view: View, orders: list[Counts], class_share: float, unigram_masses: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and the weights of some n-grams, given from unigrams up, and of their contexts.
+
+    With an n-gram must come its suffixes and, beyond unigrams, all others of its context. The empty
+    context is too large for that: its ``unigram_masses`` are given, and its weight is left out.
+    """
+    keys, found = [], []
+    shorter, shares = np.zeros(1, np.int64), np.array([class_share])
+    chances = np.full((1, 2), 0.5**view.symbol_bits)
+    for n, order in enumerate(orders, 1):
+        suffixes = shorter.searchsorted(view.suffixes(order.grams, n - 1))
+        shares, lower = class_shares(order.holders, shares[suffixes]), chances[suffixes]
+        own, totals = masses(order.counts, shares), unigram_masses[None]
+        if n > 1:
+            contexts = view.contexts(order.grams)
+            runs = Ragged(contexts, run_offsets(contexts))
+            totals = np.add.reduceat(own, runs.starts)
+            keys.append(view.keys(contexts[runs.starts], n - 1, as_context=True))
+            found.append(backoff_weights(totals))
+            totals = totals[runs.rows()]
+        chances = (own[:, 0] - DISCOUNT * (own[:, 1] - totals[:, 1] * lower)) / totals[:, 0]
+        keys.append(view.keys(order.grams, n))
+        found.append(_log_ratios(chances) - _log_ratios(lower) - backoff_weights(totals))
+        shorter = order.grams
+    return np.concatenate(keys), np.concatenate(found)
+
+
+def _log_ratios(by_class: np.ndarray) -> np.ndarray:
+    return np.log(by_class[:, 1] / by_class[:, 0])

@@ -5,10 +5,14 @@ Each language has a codeword, and one binary classifier over hashed byte n-grams
 under those predictions, with each bit weighted by how well its classifier knows that language
 (Escalera, Pujol and Radeva, "On the decoding process in ternary error-correcting output codes",
 TPAMI 2010). Codewords lie far apart, so a few wrong bits do no harm.
+
+A text in two languages leaves the bits undecided on which they differ, and one in an unknown script
+all bits. Its nearest codeword is then further away than the code can correct, so it is flagged.
 """
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import cycle
 
 import numpy as np
@@ -34,8 +38,12 @@ _FEATURE_BITS = 12
 _N_FEATURES = 2**_FEATURE_BITS
 _PIECE_BYTES = 2**17
 
-_MAX_EXHAUSTIVE_LANGUAGES = 6
+# Short texts have weaker margins throughout. Down to this share of the usual, that is no doubt.
+_FAINTEST = 0.4
+
 _CODE_TRIALS = 20
+_DRAWS_PER_BIT = 8
+_FOLDS = 4
 _BATCH_ROWS = 256
 _PENALTY = 1e-5
 
@@ -54,26 +62,51 @@ def features(column: pa.Array) -> np.ndarray:
 def codewords(n_languages: int) -> np.ndarray:
     """A row of 1 and -1 for each language.
 
-    Few languages get a bit for every way to split them in two. More get random even splits, of
-    which the set that keeps the two nearest codewords furthest apart is chosen.
+    Each bit is a random way to split the languages in two, and no two bits are the same split. Few
+    languages run out of splits, and so get all of them. Of several such codes, the one that keeps
+    the two nearest codewords furthest apart is chosen.
     """
-    if n_languages <= _MAX_EXHAUSTIVE_LANGUAGES:
-        splits = np.arange(1, max(2 ** (n_languages - 1), 2))
-        return 2 * (splits >> np.arange(n_languages)[:, None] & 1) - 1
-    n_bits, random = math.ceil(10 * math.log2(n_languages)), np.random.default_rng(0)
-    halves = np.tile(np.arange(n_languages)[:, None] % 2 * 2 - 1, n_bits)
-    trials = (random.permuted(halves, axis=0) for _ in range(_CODE_TRIALS))
-    return min(trials, key=lambda code: (code @ code.T - 2 * n_bits * np.eye(n_languages)).max())
+    n_bits, random = math.ceil(10 * math.log2(max(n_languages, 2))), np.random.default_rng(0)
+
+    def draw() -> np.ndarray:
+        splits = random.integers(2, size=(_DRAWS_PER_BIT * n_bits, max(n_languages, 2)))
+        splits = np.unique(splits ^ splits[:, -1:], axis=0)
+        return 2 * random.permutation(splits[splits.any(axis=1)])[:n_bits, :n_languages].T - 1
+
+    return max((draw() for _ in range(_CODE_TRIALS)), key=separation)
+
+
+def separation(code: np.ndarray) -> float:
+    """The share of bits in which the two nearest codewords differ; 1 if there is only one."""
+    likeness = (code / code.shape[1]) @ code.T - 2 * np.eye(len(code))
+    return (1 - likeness.max()) / 2
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """Languages, their codewords, the bits' classifiers, and each bit's weight by language."""
+    """Languages, their codewords, and the bits' classifiers.
+
+    By language and bit, ``bit_weights`` tells how reliable the classifier was on texts that it had
+    not seen, and ``usual_margins`` how sure it was of the right value.
+    """
 
     languages: list[str]
     code: np.ndarray
     classifiers: np.ndarray
     bit_weights: np.ndarray
+    usual_margins: np.ndarray
+
+    @cached_property
+    def radius(self) -> float:
+        """The distance from a codeword beyond which a text is flagged."""
+        return separation(self.code) / 2
+
+    def distances(self, margins: np.ndarray, languages: np.ndarray) -> np.ndarray:
+        """The weighted share of each language's codeword that a text's margins fail to bear out."""
+        weights = self.bit_weights[languages] / self.code.shape[1]
+        support = margins * self.code[languages] / self.usual_margins[languages]
+        strength = np.maximum((weights * support).sum(axis=1, keepdims=True), _FAINTEST)
+        return (weights * np.clip(1 - support / strength, 0, 1)).sum(axis=1)
 
     def decode(self, margins: np.ndarray) -> np.ndarray:
         """The probability of each language, from the weighted logistic loss of its codeword."""
@@ -84,24 +117,33 @@ class LanguageIdentifier:
         return odds / odds.sum(axis=1, keepdims=True)
 
     def verdicts(self, column: pa.Array) -> pa.Array:
-        """Each text's likeliest language, its probability, and whether another comes close."""
+        """Each text's likeliest language, its score, and whether it is in doubt."""
         rows = features(column)
         known = rows.any(axis=1) & bool(self.languages)
-        chances = np.zeros((len(rows), len(self.languages) + 2))
+        chosen = np.full(len(rows), len(self.languages))
+        scores, in_doubt = np.zeros(len(rows)), np.ones(len(rows), bool)
         if known.any():
-            chances[known, 2:] = self.decode(rows[known] @ self.classifiers)
-        second, best = np.sort(chances, axis=1)[:, -2:].T
-        names = pa.array([UNDETERMINED, UNDETERMINED, *self.languages])
-        verdicts = [names.take(chances.argmax(axis=1)), best, best - second < MIN_LEAD]
+            margins = rows[known] @ self.classifiers
+            chances = self.decode(margins)
+            chosen[known] = chances.argmax(axis=1)
+            second, best = np.sort(np.pad(chances, [(0, 0), (1, 0)]), axis=1)[:, -2:].T
+            distances = self.distances(margins, chosen[known])
+            scores[known] = best * np.maximum(1 - distances, 0)
+            in_doubt[known] = (best - second < MIN_LEAD) | (distances > self.radius)
+        verdicts = [pa.array([*self.languages, UNDETERMINED]).take(chosen), scores, in_doubt]
         return pa.StructArray.from_arrays(verdicts, ["lang_pred", "score", "ambiguous"])
 
 
 def predict_languages(documents: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
     """Add, or replace, ``lang_pred``, its ``score`` from 0 to 1, and the flag ``ambiguous``.
 
-    Every row, repeated or not, is judged on its whole ``text`` alone, and nothing is shuffled. A
-    text that is null or has no letter is ``und``, scores 0 and is ambiguous, as are all texts if no
-    language was learned. A tie goes to the language that sorts first. An empty table stays empty.
+    The score is the language's probability, reduced by the text's distance from its codeword. A
+    text is ambiguous if another language comes close, or if that distance is too great.
+
+    Every row, repeated or not, is judged on its whole ``text`` alone, however long; a task needs
+    about thirty times its longest. Nothing is shuffled. A text that is null or has no letter is
+    ``und``, scores 0 and is ambiguous, as are all texts if no language was learned. A tie goes to
+    the language that sorts first. An empty table stays empty.
     """
     schema = "struct<lang_pred: string, score: double, ambiguous: boolean>"
     judge = text_function(identifier.verdicts, schema, _PIECE_BYTES)
@@ -133,22 +175,34 @@ def fit_language_identifier(
 
 
 def fit_codes(rows: np.ndarray, labels: list[str]) -> LanguageIdentifier:
-    """Train every bit's classifier by logistic regression on a matrix of features."""
+    """Train every bit's classifier on a matrix of features, and rate it by cross-validation."""
     if not labels:
-        return LanguageIdentifier([], *np.zeros((3, 0, 0)))
+        return LanguageIdentifier([], *np.zeros((4, 0, 0)))
     languages, language_of = np.unique(np.array(labels, object), return_inverse=True)
     code = codewords(len(languages))
-    bits = code[language_of] > 0
-    n_batches = math.ceil(len(rows) / _BATCH_ROWS)
+    wanted, folds = code[language_of], np.arange(len(rows)) % _FOLDS
+    unseen = np.zeros(wanted.shape)
+    for held in (folds == fold for fold in range(_FOLDS)):
+        unseen[held] = rows[held] @ _train(rows[~held], wanted[~held] > 0) * wanted[held]
+
+    # A bit weighs by the log-odds that it is right, and a little even if it only guesses.
+    by_language = [unseen[language_of == n] for n in range(len(languages))]
+    odds = [(sigmoid(own).sum(axis=0) + 1) / (sigmoid(-own).sum(axis=0) + 1) for own in by_language]
+    skill = np.maximum(np.log(odds), 0.1)
+    usual = np.maximum([np.median(own, axis=0) for own in by_language], 1)
+    classifiers = _train(rows, wanted > 0).astype(np.float64)
+    bit_weights = skill / skill.mean(axis=1, keepdims=True)
+    return LanguageIdentifier(languages.tolist(), code, classifiers, bit_weights, usual)
+
+
+def _train(rows: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """A logistic regression for each column of ``bits``."""
+    n_batches = max(math.ceil(len(rows) / _BATCH_ROWS), 1)
     batches = cycle(slice(first, None, n_batches) for first in range(n_batches))
 
     def gradient(classifiers: np.ndarray) -> np.ndarray:
         batch = next(batches)
         errors = sigmoid(rows[batch] @ classifiers) - bits[batch]
-        return rows[batch].T @ errors / len(errors) + _PENALTY * classifiers
+        return rows[batch].T @ errors / max(len(errors), 1) + _PENALTY * classifiers
 
-    classifiers = descend(gradient, np.zeros((_N_FEATURES, code.shape[1]), np.float32), rate=0.05)
-    right = (rows @ classifiers > 0) == bits
-    skill = np.array([right[language_of == n].sum(axis=0) + 1 for n in range(len(languages))])
-    bit_weights = skill / skill.mean(axis=1, keepdims=True)
-    return LanguageIdentifier(languages.tolist(), code, classifiers.astype(np.float64), bit_weights)
+    return descend(gradient, np.zeros((_N_FEATURES, bits.shape[1]), np.float32), rate=0.05)

@@ -1,13 +1,11 @@
 """A quality classifier that learns from trusted documents and unlabelled text alone.
 
-Unlabelled text is a mixture: a share ``prior`` of good documents and a rest of bad ones. The loss
-on bad documents, which nobody has marked, is therefore the loss on the mixture less ``prior``
-times that on good ones. An estimate of it that falls below zero shows overfitting and is pushed
-back (Kiryo et al., "Positive-unlabeled learning with non-negative risk estimator", NeurIPS 2017).
-The prior comes from the best bin of a ranking (Garg et al., "Mixture proportion estimation and PU
-learning", NeurIPS 2021).
+It minimises the non-negative positive-unlabelled risk at an estimated share of good documents
+(``kernels.positive_unlabelled``). The features of all unlabelled texts are stored once, and every
+sum that the prior or the risk needs is taken over all of them in Spark.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase, digits
 
@@ -17,13 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitparade.llm.corpus import training_sample
-from hitparade.llm.kernels.fitting import descend, sigmoid
+from hitparade.llm.exchange import store
+from hitparade.llm.kernels import positive_unlabelled
+from hitparade.llm.kernels.fitting import sigmoid
 from hitparade.llm.kernels.hashing import bucket, shingles
 from hitparade.llm.kernels.ragged import Ragged
 from hitparade.llm.kernels.words import lower_ascii, word_hashes
-from hitparade.llm.tasks import text_function, valid_text
+from hitparade.llm.tasks import map_pieces, summed, text_function, valid_text
+from hitparade.sources.scratch import temporary_tables
 
-MAX_TRAINING_ROWS = 16_000
+MAX_TRUSTED_ROWS = 8000
 
 # Kinds of ASCII characters. Other symbols make one more kind, and the rest of Unicode counts as
 # lower-case letters.
@@ -42,9 +43,8 @@ _WORD_SCALE = 0.3
 _REPEAT_WIDTHS = (1, 2, 4)
 N_FEATURES = _N_KINDS**2 + len(_REPEAT_WIDTHS) + _WORD_BUCKETS
 
-_PRIOR_FOLDS = 5
-_PRIOR_DOUBT = 0.1
-_PENALTY = 0.002
+# How features are kept for learning.
+STORED_TYPE = np.float16
 
 
 def features(column: pa.Array) -> np.ndarray:
@@ -88,95 +88,44 @@ class QualityClassifier:
 def score_quality(documents: DataFrame, classifier: QualityClassifier) -> DataFrame:
     """Add, or replace, a ``score`` from 0 to 1 that is high for good texts. Nothing is shuffled.
 
-    Every row, repeated or not, is scored on its whole ``text`` alone. A null, empty or blank text
-    scores 0, and an empty table stays empty.
+    Every row, repeated or not, is scored on its whole ``text`` alone, however long; a task needs
+    about twenty times its longest. A null, empty or blank text scores 0, and an empty table stays
+    empty.
     """
     scorer = text_function(lambda texts: pa.array(classifier.probabilities(texts)), "double")
     return documents.withColumn("score", scorer(valid_text()))
 
 
 def fit_quality_classifier(
-    documents: DataFrame, trusted: DataFrame, max_rows: int = MAX_TRAINING_ROWS
+    documents: DataFrame, trusted: DataFrame, max_rows: int = MAX_TRUSTED_ROWS
 ) -> QualityClassifier:
     """Learn what the ``trusted`` documents (a table of ``doc_id``) have that others lack.
 
-    All of ``documents`` counts as unlabelled. Up to half of ``max_rows`` is drawn from it and half
-    from the trusted ones; only their features reach the fitting process. Null and repeated ids
-    are ignored. Without a trusted text there is no ground to reject any, and all score near 1.
+    Up to ``max_rows`` trusted documents are drawn, ignoring null and repeated ids. Every row of
+    ``documents`` that has a text counts as unlabelled. Without a trusted text there is no ground to
+    reject any, and all score near 1.
     """
-    roles = trusted.select("doc_id", F.lit(True).alias("label")).unionByName(
-        documents.select("doc_id", F.lit(False).alias("label"))
-    )
-    describe = text_function(lambda texts: pa.array(map(bytes, features(texts))), "binary")
-    sample = (
-        training_sample(documents, roles, max_rows)
-        .select("doc_id", "label", describe("text").alias("features"))
-        .toArrow()
-        .sort_by("doc_id")
-    )
-    rows = Ragged.from_arrow(sample["features"], np.float32).values.reshape(-1, N_FEATURES)
-    is_trusted = sample["label"].to_numpy()
-    return fit_positive_unlabelled(rows[is_trusted], rows[~is_trusted])
-
-
-def fit_positive_unlabelled(positives: np.ndarray, unlabelled: np.ndarray) -> QualityClassifier:
-    """Minimise the non-negative risk, under the sigmoid loss, on two matrices of features."""
-    if not len(positives) or not len(unlabelled):
-        return QualityClassifier(np.zeros(positives.shape[1]), bias=5.0, prior=1.0)
-    centre = unlabelled.mean(axis=0)
-    positives, unlabelled = (
-        np.column_stack([rows - centre, np.ones(len(rows), np.float32)])
-        for rows in (positives, unlabelled)
-    )
-    prior = estimate_prior(positives, unlabelled)
-    penalty = np.append(np.full(len(centre), _PENALTY / len(positives) ** 0.5), 0)
-
-    def mean_score(rows: np.ndarray, model: np.ndarray) -> tuple[float, np.ndarray]:
-        scores = sigmoid(rows @ model)
-        return scores.mean(), (scores * (1 - scores)) @ rows / len(rows)
-
-    def gradient(model: np.ndarray) -> np.ndarray:
-        on_good, good_slope = mean_score(positives, model)
-        on_all, all_slope = mean_score(unlabelled, model)
-        bad_slope = all_slope - prior * good_slope
-        if on_all - prior * on_good < 0:
-            return penalty * model - bad_slope
-        return penalty * model + bad_slope - prior * good_slope
-
-    # The loss is flat far from the boundary, so start with one that rejects the expected share.
-    start = _ranking(positives, unlabelled)
-    start /= max((unlabelled @ start).std(), 1e-6)
-    start[-1] -= np.quantile(unlabelled @ start, 1 - prior)
-    model = descend(gradient, start).astype(np.float64)
-    return QualityClassifier(model[:-1], model[-1] - centre @ model[:-1], prior)
-
-
-def _ranking(positives: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
-    """The direction in which positives differ most from the mixture, for their own spread."""
-    centre = positives.mean(axis=0)
-    scatter = (positives - centre).T @ (positives - centre) / len(positives)
-    ridge = (np.trace(scatter) + 1e-3) / len(positives) ** 0.5 * np.eye(len(centre))
-    return np.linalg.solve(scatter + ridge, centre - unlabelled.mean(axis=0)).astype(np.float32)
-
-
-def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
-    """The share of positives among the unlabelled rows.
-
-    Above a cut that no negative passes, the share of unlabelled rows is the prior times that of
-    positives. The cut with the lowest confidence bound on that ratio is taken. Each row is ranked
-    by a model that has not seen it.
-    """
-    if min(len(positives), len(unlabelled)) < _PRIOR_FOLDS:
-        return 1.0
-    good, mixed = np.zeros(len(positives)), np.zeros(len(unlabelled))
-    for fold in range(_PRIOR_FOLDS):
-        held = slice(fold, None, _PRIOR_FOLDS)
-        direction = _ranking(np.delete(positives, held, 0), np.delete(unlabelled, held, 0))
-        direction /= max((unlabelled @ direction).std(), 1e-6)
-        good[held], mixed[held] = positives[held] @ direction, unlabelled[held] @ direction
-    good_above, mixed_above = (
-        1 - np.searchsorted(np.sort(ranks), good) / len(ranks) for ranks in (good, mixed)
-    )
-    margin = sum(np.sqrt(np.log(4 / _PRIOR_DOUBT) / (2 * len(ranks))) for ranks in (good, mixed))
-    best = np.argmin((mixed_above + margin) / good_above)
-    return float(min(mixed_above[best] / good_above[best], 1))
+    sample = training_sample(documents, trusted.withColumn("label", F.lit(True)), max_rows)
+    positives = _matrix(_described(sample).toArrow())
+    with temporary_tables(documents.sparkSession):
+        unlabelled = store(_described(documents.where(F.col("text") != "")), "features")
+
+        def sum_over(terms: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+            return summed(unlabelled, lambda rows: terms(_matrix(rows)), terms(positives[:0]).shape)
+
+        model, prior = positive_unlabelled.fit(positives[np.lexsort(positives.T)], sum_over)
+    return QualityClassifier(model[:-1], model[-1], prior)
+
+
+def _described(documents: DataFrame) -> DataFrame:
+    """The features of all texts, with those of many in each row."""
+
+    def describe(piece: pa.RecordBatch) -> pa.RecordBatch:
+        packed = features(piece["text"]).astype(STORED_TYPE).tobytes()
+        return pa.record_batch({"features": [packed]})
+
+    return map_pieces(documents.select(valid_text().alias("text")), describe, "features binary")
+
+
+def _matrix(described: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return Ragged.from_arrow(described["features"], STORED_TYPE).values.reshape(-1, N_FEATURES)

@@ -2,7 +2,7 @@
 
 A text's margin is its toxic less its ordinary log-likelihood, divided by its length. It is taken
 twice: over words, which pin down known insults, and over bytes, which recognise new forms of them.
-The two classes share the counts that rare expressions back off to (``kernels.kneser_ney``). A
+The two classes share the counts that rare expressions back off to (``class_models``). A
 logistic curve turns the margins into a probability; it is fitted on margins from models that had
 not seen the text (Platt, "Probabilistic outputs for support vector machines", 1999).
 """
@@ -10,48 +10,17 @@ not seen the text (Platt, "Probabilistic outputs for support vector machines", 1
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitparade.llm.corpus import training_sample
+from hitparade.llm.class_models import N_FOLDS, VIEWS, ClassModels, fit_class_models
+from hitparade.llm.corpus import row_with, training_sample, whole_row
 from hitparade.llm.kernels.fitting import descend, sigmoid
-from hitparade.llm.kernels.kneser_ney import ClassModels, last_symbols
-from hitparade.llm.kernels.ragged import Ragged
-from hitparade.llm.kernels.words import byte_ngrams, plain_words, word_hashes
-from hitparade.llm.tasks import map_pieces, text_function, valid_text
-from hitparade.sources.scratch import materialize, temporary_tables
+from hitparade.llm.lookups import PART_BYTES
+from hitparade.llm.tasks import valid_text
+from hitparade.sources.scratch import materialize, release, temporary_tables
 
 MAX_TRAINING_ROWS = 10_000
-MAX_NGRAMS = 400_000
-
-# The two views of a text, each as the bits of a symbol and the order of its n-grams.
-_WORDS, _BYTES = _VIEWS = (28, 2), (8, 5)
-
-_FOLDS = 4
-_PIECE_BYTES = 2**21
-
-
-def _ngrams(column: pa.Array) -> list[Ragged]:
-    """In each view, the n-gram that ends at each symbol of each text."""
-    texts = plain_words(column, keep_digits=True)
-    words = word_hashes(texts)
-    symbols = words.values >> 64 - _WORDS[0]
-    before = np.roll(symbols, 1)
-    before[words.starts[words.lengths > 0]] = 0
-    return [words.with_values(before << _WORDS[0] | symbols), byte_ngrams(texts, _BYTES[1])]
-
-
-def margins(models: list[ClassModels], column: pa.Array) -> np.ndarray:
-    """Per text and view, the toxic less the ordinary log-likelihood per symbol; NaN without any."""
-    found = []
-    for view_models, grams in zip(models, _ngrams(column)):
-        numbers, distinct = pd.factorize(grams.values, size_hint=2**16)
-        ordinary, toxic = view_models.probabilities(distinct).T
-        totals = grams.sums(np.log(toxic / ordinary)[numbers])
-        found.append(totals / np.where(grams.lengths, grams.lengths, np.nan))
-    return np.column_stack(found)
 
 
 @dataclass(frozen=True)
@@ -80,119 +49,60 @@ class Calibration:
 
         return Calibration(usual, unit, descend(gradient, np.append(zeros, 0)))
 
-    def probabilities(self, found: np.ndarray) -> np.ndarray:
-        """The probability of toxicity at each row of margins; 0 for NaN."""
-        damped = np.arcsinh((found - self.usual) / self.unit)
-        return np.nan_to_num(sigmoid((damped * self.curve[:-1]).sum(axis=1) + self.curve[-1]))
+    def probability(self, margins: Column) -> Column:
+        """The probability of toxicity at an array of margins; 0 for NaN."""
+        terms = zip(self.usual.tolist(), self.unit.tolist(), self.curve.tolist())
+        odds = float(self.curve[-1])
+        for view, (usual, unit, weight) in enumerate(terms):
+            odds += F.asinh((margins[view] - usual) / unit) * weight
+        return F.nanvl(1 / (1 + F.exp(-odds)), F.lit(0.0))
 
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
-    """The language models of both views, and their calibration."""
+    """The language models, which are a table in scratch space, and their calibration."""
 
-    models: list[ClassModels]
+    models: ClassModels
     calibration: Calibration
 
-    def probabilities(self, column: pa.Array) -> pa.Array:
-        """The score of each text."""
-        return pa.array(self.calibration.probabilities(margins(self.models, column)))
-
 
-def score_toxicity(documents: DataFrame, classifier: ToxicityClassifier) -> DataFrame:
+def score_toxicity(
+    documents: DataFrame, classifier: ToxicityClassifier, part_bytes: int = PART_BYTES
+) -> DataFrame:
     """Add, or replace, a ``score`` from 0 to 1 that is high for toxic texts. Nothing is shuffled.
 
-    Every row, repeated or not, is scored on its whole ``text`` alone. A text that is null or has no
-    word scores 0, and an empty table stays empty.
+    Every row, repeated or not, is scored on its whole ``text`` alone, however long; a task needs
+    about thirty times its longest. A text that is null or has no word scores 0, and an empty table
+    stays empty. The texts are read once for every ``part_bytes`` of the models.
     """
-    scorer = text_function(classifier.probabilities, "double", _PIECE_BYTES)
-    return documents.withColumn("score", scorer(valid_text()))
+    rows = documents.select(whole_row(documents), valid_text().alias("text"))
+    rows = classifier.models.with_margins(rows, part_bytes=part_bytes)
+    return row_with(rows, {"score": classifier.calibration.probability(F.col("margins"))})
 
 
 def fit_toxicity_classifier(
-    documents: DataFrame,
-    labels: DataFrame,
-    max_rows: int = MAX_TRAINING_ROWS,
-    max_ngrams: int = MAX_NGRAMS,
+    documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS
 ) -> ToxicityClassifier:
     """Learn from ``labels`` (``doc_id``, and ``toxic`` as 0 or 1), up to half of ``max_rows`` each.
 
-    The models keep the ``max_ngrams`` most widespread n-grams, and any other backs off to shorter
-    ones. Incomplete and repeated labels are ignored, and copies of a text count once. If only one
-    class is labelled, every text is taken for that class; if none is, for ordinary.
+    The models keep every n-gram of those texts. Incomplete and repeated labels are ignored, and
+    copies of a text count once. If only one class is labelled, every text is taken for that class;
+    if none is, for ordinary.
     """
     labels = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("label"))
     toxic_share = labels.agg(F.avg(F.col("label").cast("int"))).first()[0]
-    with temporary_tables(documents.sparkSession):
-        sample = training_sample(documents, labels, max_rows).select("label", "text").distinct()
-        sample = materialize(sample.withColumn("fold", F.pmod(F.hash("text"), _FOLDS)), "sample")
-        counts = _count(sample, max_ngrams)
-        found, toxic = _unseen_margins(sample, counts)
-    return ToxicityClassifier(counts.models(), Calibration.fit(found, toxic, toxic_share))
-
-
-@dataclass(frozen=True)
-class _Counts:
-    """How many documents hold each n-gram, by fold and class. All hold the one of order 0."""
-
-    views: np.ndarray
-    orders: np.ndarray
-    grams: np.ndarray
-    holders: np.ndarray
-
-    def models(self, without_fold: int | None = None) -> list[ClassModels]:
-        """Each view's models, from all folds or from all but one."""
-        holders = self.holders[:, np.arange(_FOLDS) != without_fold].sum(axis=1)
-        models = []
-        for view, (bits, order) in enumerate(_VIEWS):
-            seen = (self.views == view) & holders.any(axis=1)
-            empty, *by_order = (seen & (self.orders == n) for n in range(order + 1))
-            grams, held = ([table[rows] for rows in by_order] for table in (self.grams, holders))
-            models.append(ClassModels(bits, grams, held, holders[empty].sum(axis=0)))
-        return models
-
-
-def _count(sample: DataFrame, max_ngrams: int) -> _Counts:
-    """Count in Spark, and fetch only the most widespread n-grams."""
-    keys, cells = ["view", "n", "gram"], [f"cell_{cell}" for cell in range(2 * _FOLDS)]
-
-    def count_piece(piece: pa.RecordBatch) -> pa.RecordBatch:
-        cell, counted = 2 * piece["fold"].to_numpy() + np.array(piece["label"]), []
-        for view, ((bits, order), held) in enumerate(zip(_VIEWS, _ngrams(piece["text"]))):
-            for n in range(order, -1, -1):
-                held = held.with_values(last_symbols(held.values, n, bits)).distinct()
-                numbers, grams = pd.factorize(held.values.view(np.int64))
-                slots = numbers * len(cells) + held.each(cell)
-                table = np.bincount(slots, minlength=len(grams) * len(cells))
-                columns = [*np.broadcast_arrays(view, n, grams), *table.reshape(-1, len(cells)).T]
-                counted.append(pa.record_batch(columns, keys + cells))
-        return pa.concat_batches(counted)
-
-    schema = ", ".join(f"{name} bigint" for name in keys + cells)
-    kept = (
-        map_pieces(sample, count_piece, schema)
-        .groupBy(*keys)
-        .agg(*(F.sum(cell).cast("int").alias(cell) for cell in cells))
-        .orderBy(F.expr(" + ".join(cells)).desc(), "n", "view", "gram")
-        .limit(max_ngrams)
-        .toArrow()
-    )
-    views, orders, grams, *columns = (column.to_numpy() for column in kept.columns)
-    holders = np.column_stack(columns).reshape(-1, _FOLDS, 2)
-    return _Counts(views, orders, grams.view(np.uint64), holders)
-
-
-def _unseen_margins(sample: DataFrame, counts: _Counts) -> tuple[np.ndarray, np.ndarray]:
-    """The margins of the sample's texts under the models of the other folds, and their labels."""
-
-    def check_piece(piece: pa.RecordBatch) -> pa.RecordBatch:
-        folds, found = piece["fold"].to_numpy(), np.zeros((len(piece), len(_VIEWS)))
-        for fold in np.unique(folds):
-            own = folds == fold
-            found[own] = margins(counts.models(without_fold=fold), piece["text"].filter(own))
-        return pa.record_batch([piece["label"], *found.T], ["label", "words", "bytes"])
-
-    schema = "label boolean, words double, bytes double"
-    checked = map_pieces(sample.sortWithinPartitions("fold"), check_piece, schema, _PIECE_BYTES)
-    checked = checked.dropna().toArrow().sort_by([(name, "ascending") for name in checked.columns])
-    toxic, *found = (column.to_numpy() for column in checked.columns)
-    return np.column_stack(found), toxic
+    sample = training_sample(documents, labels, max_rows).select("label", "text").distinct()
+    sample = materialize(sample.withColumn("fold", F.pmod(F.hash("text"), N_FOLDS)), "sample")
+    models = fit_class_models(sample)
+    unseen = sorted(row for fold in range(N_FOLDS) for row in _unseen_margins(sample, models, fold))
+    release(sample)
+    unseen = np.array(unseen).reshape(-1, 1 + len(VIEWS))
+    return ToxicityClassifier(models, Calibration.fit(unseen[:, 1:], unseen[:, 0] > 0, toxic_share))
+
+
+def _unseen_margins(sample: DataFrame, models: ClassModels, fold: int) -> list[tuple]:
+    """The labels of one fold's texts, and their margins under the models of the other folds."""
+    with temporary_tables(sample.sparkSession):
+        checked = models.with_margins(sample.where(F.col("fold") == fold), without_fold=fold)
+        rows = checked.where(~F.isnan(F.col("margins")[0])).select("label", "margins").collect()
+    return [(label, *margins) for label, margins in rows]

@@ -1,9 +1,10 @@
 """Quality, toxicity and language: accuracy on held-out documents, and the parts of each method."""
 
+import math
 import random
 import zlib
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +13,9 @@ from pyspark.sql import functions as F
 
 from hitparade.llm import jobs, language, tables
 from hitparade.llm.corpus import training_sample
-from hitparade.llm.kernels.fitting import sigmoid
-from hitparade.llm.quality import fit_positive_unlabelled, fit_quality_classifier, score_quality
-from hitparade.llm.toxicity import fit_toxicity_classifier, margins, score_toxicity
+from hitparade.llm.kernels import positive_unlabelled
+from hitparade.llm.quality import fit_quality_classifier, score_quality
+from hitparade.llm.toxicity import fit_toxicity_classifier, score_toxicity
 from tests.llm.support import TEXTS, by_id, prose, shared_column
 from tests.support import bag, data_dir, physical_plan
 
@@ -76,9 +77,10 @@ def test_the_prior_and_the_boundary_are_found_without_any_negative_label(prior):
     rng = np.random.default_rng(0)
     good = rng.random(4000) < prior
     unlabelled = rng.normal(0, 0.1, (4000, 6)) + 0.3 * ~good[:, None]
-    model = fit_positive_unlabelled(rng.normal(0, 0.1, (1000, 6)), unlabelled)
-    assert model.prior == pytest.approx(prior, abs=0.03)
-    assert ((sigmoid(unlabelled @ model.weights + model.bias) > 0.5) == good).mean() > 0.97
+    positives = rng.normal(0, 0.1, (1000, 6))
+    model, estimate = positive_unlabelled.fit(positives, lambda terms: terms(unlabelled))
+    assert estimate == pytest.approx(prior, abs=0.03)
+    assert ((unlabelled @ model[:-1] + model[-1] > 0) == good).mean() > 0.97
 
 
 def test_a_corpus_without_bad_documents_is_kept(table):
@@ -101,21 +103,14 @@ def insult_classifier(table):
     return fit_toxicity_classifier(labelled, labelled)
 
 
-@pytest.mark.parametrize("context", [b"the ", b"grob", b" gro", b"zzba", b"\xff\xfe\xfd\xfc"])
-def test_both_kneser_ney_models_are_distributions(insult_classifier, context):
-    grams = np.arange(256, dtype=np.uint64) + np.uint64(int.from_bytes(context) << 8)
-    chances = insult_classifier.models[-1].probabilities(grams)
-    assert chances.min() > 0 and chances.sum(axis=0) == pytest.approx([1, 1])
-
-
-def test_an_unseen_form_of_an_insult_counts_and_length_does_not(insult_classifier):
+def test_an_unseen_form_of_an_insult_counts_and_length_does_not(table, insult_classifier):
     text = prose(random.Random(3), 40)
     endings = ["GROBNIKA! ", "grobniks", "quixotic", ""]
-    texts = pa.array([f"{text} {endings[0]}" * 50, *(f"{text} {ending}" for ending in endings)])
-    _, known, unseen, *harmless = insult_classifier.probabilities(texts).to_pylist()
-    assert known > jobs.TOXICITY_BAR and unseen > 5 * max(harmless)
-    often, once, *_ = margins(insult_classifier.models, texts)
-    assert often == pytest.approx(once, rel=0.1)
+    texts = [f"{text} {endings[0]}" * 50, *(f"{text} {ending}" for ending in endings)]
+    documents = insult_classifier.models.with_margins(table(TEXTS, enumerate(texts)))
+    often, known, unseen, *harmless = sorted(score_toxicity(documents, insult_classifier).collect())
+    assert known.score > jobs.TOXICITY_BAR and unseen.score > 5 * max(row.score for row in harmless)
+    assert often.margins == pytest.approx(known.margins, rel=0.1)
 
 
 @pytest.mark.parametrize("n_languages", [2, 4, 6, 7, 60])
@@ -125,7 +120,7 @@ def test_codewords_lie_far_apart_and_wrong_bits_are_corrected(n_languages):
     assert distance >= code.shape[1] / 4
     received = 3.0 * code
     received[:, : (distance - 1) // 2] *= -1
-    identifier = language.LanguageIdentifier([], code, None, np.ones(code.shape))
+    identifier = language.LanguageIdentifier([], code, None, np.ones(code.shape), None)
     assert identifier.decode(received).argmax(axis=1).tolist() == list(range(n_languages))
 
 
@@ -141,6 +136,54 @@ def test_many_languages_are_told_apart_and_foreign_text_is_ambiguous(table):
     assert all(row.lang_pred == row.lang and not row.ambiguous for row in predicted.values())
 
 
+@pytest.fixture(scope="module")
+def identifier_and_unseen_texts():
+    texts, languages = ([*shared_column("documents", name).values()] for name in ("text", "lang"))
+    identifier = language.fit_codes(language.features(pa.array(texts[:700])), languages[:700])
+    return identifier, list(zip(texts[700:], languages[700:]))
+
+
+def test_other_scripts_and_texts_in_two_languages_are_flagged(identifier_and_unseen_texts):
+    identifier, unseen = identifier_and_unseen_texts
+
+    def flagged_share(texts):
+        return np.mean(identifier.verdicts(pa.array(texts)).field("ambiguous"))
+
+    halves = [f"{a[: len(b)]} {b[: len(a)]}" for (a, x), (b, y) in pairwise(unseen) if x != y]
+    assert flagged_share(["Это предложение написано по-русски.", "Μια άλλη πρόταση. " * 9]) == 1
+    assert flagged_share(halves) > 0.9
+    assert flagged_share([text for text, _ in unseen]) < 0.04
+
+
+def test_bits_that_are_right_only_on_their_training_rows_weigh_little():
+    rng, twins = random.Random(5), "ba de ki lo mu na".split()
+    sounds = {"other": "pe ri so tu wa ze".split(), "twin": twins, "twin too": twins}
+    labels = sorted(list(sounds) * 60)
+    texts = pa.array(prose(rng, 80, sounds[label]) for label in labels)
+    identifier = language.fit_codes(language.features(texts), labels)
+    parts_twins, weights = identifier.code[1] != identifier.code[2], identifier.bit_weights[1]
+    assert weights[parts_twins].max() < weights[~parts_twins].min() / 5
+
+
+def test_decoding_equals_adding_up_losses_bit_by_bit(identifier_and_unseen_texts):
+    identifier, unseen = identifier_and_unseen_texts
+    texts = pa.array([text[: 5 + n] for n, (text, _) in enumerate(unseen[:60])])
+    all_margins = language.features(texts) @ identifier.classifiers
+    for margins, verdict in zip(all_margins, identifier.verdicts(texts).to_pylist()):
+        losses = [
+            sum(w * math.log1p(math.exp(-bit * m)) for bit, w, m in zip(codeword, weights, margins))
+            for codeword, weights in zip(identifier.code, identifier.bit_weights)
+        ]
+        best = losses.index(min(losses))
+        weights = identifier.bit_weights[best] / sum(identifier.bit_weights[best])
+        support = margins * identifier.code[best] / identifier.usual_margins[best]
+        strength = max(sum(w * s for w, s in zip(weights, support)), 0.4)
+        borne_out = sum(w * min(max(s / strength, 0), 1) for w, s in zip(weights, support))
+        chance = math.exp(-losses[best]) / sum(math.exp(-loss) for loss in losses)
+        assert verdict["lang_pred"] == identifier.languages[best]
+        assert verdict["score"] == pytest.approx(chance * borne_out)
+
+
 def judge_with_all(documents, labelled):
     quality = score_quality(documents, fit_quality_classifier(documents, labelled))
     toxicity = score_toxicity(documents, fit_toxicity_classifier(documents, labelled))
