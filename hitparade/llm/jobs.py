@@ -19,13 +19,13 @@ from hitparade.llm.filter_audit import audit_filters
 from hitparade.llm.interpolated_lm import score_documents
 from hitparade.llm.kd_search import quantised, top_inner_products
 from hitparade.llm.language import fit_language_identifier, predict_languages
-from hitparade.llm.mixing import cyclic_weights, length_quality, plan_mix
+from hitparade.llm.mixing import cyclic_weights, plan_mix
 from hitparade.llm.near_duplicates import near_duplicate_groups
 from hitparade.llm.quality import QualityClassifier, fit_quality_classifier, score_quality
 from hitparade.llm.repeats import cut_spans, find_repeats, spanned_bytes
 from hitparade.llm.spotsigs import SpotSigs, learn_anchors, matching_groups
 from hitparade.llm.tasks import in_small_batches
-from hitparade.llm.text_measures import measure_texts
+from hitparade.llm.text_measures import measure_texts, prose_weight
 from hitparade.llm.toxicity import fit_toxicity_classifier, score_toxicity
 from hitparade.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 
@@ -39,6 +39,9 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 ALIGNED_VOCABULARY_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 SOURCE_WEIGHTS = (3, 1, 2)
 
+# Over 50 words of prose take more bytes than this, and stock phrases or a licence line fewer.
+PASSAGE_BYTES = 256
+
 URL_RULES = (
     (ALLOW, "org", "/"),
     (BLOCK, "example.org", "/es/"),
@@ -244,9 +247,9 @@ FROM sizes JOIN reach USING (doc_id) GROUP BY 1, 2
 
 
 def plan_source_mix(documents: DataFrame) -> DataFrame:
-    """The jobs' mix of ``documents``: sources weigh in turn, and fragments are sampled last."""
+    """The jobs' mix of ``documents``: sources weigh in turn, and prose is sampled before junk."""
     weights = cyclic_weights(documents, SOURCE_WEIGHTS)
-    return plan_mix(documents, weights, quality=length_quality(F.col("text")))
+    return plan_mix(documents, weights, quality=prose_weight(F.col("text")))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

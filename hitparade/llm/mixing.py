@@ -25,19 +25,12 @@ SEED = 42
 # Quality weights are held within these bounds, so that every key is finite.
 _LOWEST_QUALITY, _HIGHEST_QUALITY = 1e-9, 1e9
 
-_FULL_LENGTH = 1000
-
 
 def word_count(text: Column) -> Column:
     """The number of words of a text; 0 for null."""
     return F.zeroifnull(F.regexp_count(text, F.lit(WORD_PATTERN))).cast("bigint")
 
 
-def length_quality(text: Column) -> Column:
-    """A quality weight for texts without a score: fragments weigh less, by how short they are."""
-    return F.least(F.zeroifnull(F.octet_length(text)) / _FULL_LENGTH, F.lit(1.0))
-
-
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Give the sources, in code point order and null last, the weights of ``cycle`` in turn."""
     sources = documents.select("source").distinct()

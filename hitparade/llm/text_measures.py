@@ -4,7 +4,7 @@ All are computed with DataFrame functions only. A null text counts as empty, and
 anything but ASCII white space, with its case kept.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,17 @@ from hitparade.sources.scratch import materialize
 
 _SYMBOL = "[#$%&*|]"
 
+# What prose is mostly made of: letters other than capitals, white space and common punctuation.
+_PLAIN_RUN = r"[a-z\s.,;:?'\"()\-\p{Ll}\p{Lo}\p{M}]++"
+
+# The share of other characters at which a text's weight is halved.
+_HALVING_SHARE = 0.07
+
+# By Heaps' law, prose of n words has at least about n to this power different ones.
+_VARIETY_POWER = 0.75
+
+_FRAGMENT_WORDS = 50
+
 
 def word_counts(text: Column) -> Column:
     """A struct of ``n_words`` and ``n_distinct_words``, for which the text is split only once."""
@@ -24,7 +35,29 @@ def word_counts(text: Column) -> Column:
         return F.struct(F.size(words).alias("n_words"), n_distinct.alias("n_distinct_words"))
 
     words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD_PATTERN), 0)
-    return F.transform(F.array(words), count)[0]
+    return _applied_once(words, count)
+
+
+def prose_weight(text: Column) -> Column:
+    """How much a text is like running prose, from 0 to 1: a quality weight that needs no model.
+
+    It falls with the share of capitals, digits and symbols, with repeated words, and for fragments.
+    A text without words weighs 0.
+    """
+
+    def by_words(counts: Column) -> Column:
+        n_words, one = F.greatest(counts["n_words"], F.lit(1)), F.lit(1.0)
+        variety = F.least(counts["n_distinct_words"] / n_words**_VARIETY_POWER, one)
+        return variety**2 * F.least(n_words / _FRAGMENT_WORDS, one)
+
+    odd_share = F.try_divide(F.length(F.regexp_replace(text, _PLAIN_RUN, "")), F.length(text))
+    plainness = 1 / (1 + (F.zeroifnull(odd_share) / _HALVING_SHARE) ** 4)
+    return plainness * _applied_once(word_counts(text), by_words)
+
+
+def _applied_once(value: Column, function: Callable[[Column], Column]) -> Column:
+    """A function of a costly value, which Spark would otherwise compute again at each use."""
+    return F.transform(F.array(value), function)[0]
 
 
 def measure_texts(documents: DataFrame, carried: Mapping[str, Column] | None = None) -> DataFrame:

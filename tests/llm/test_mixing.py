@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from fractions import Fraction
 from itertools import cycle
+from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,6 +71,21 @@ def test_sources_without_weight_or_words_and_unusable_qualities(table):
     assert {key: row.taken for key, row in by_id(plan).items()} == {1: 0, 2: 0, 3: 0, 4: 0, 5: 2}
 
 
+def test_junk_is_sampled_clearly_less_often_than_good_text(spark):
+    plan = by_id(jobs.source_mix(spark, data_dir("sf0.1")))
+    sampled = {0: [], 1: []}
+    for key, is_good in shared_column("labels", "quality", "sf0.1").items():
+        if plan[key].target % plan[key].source_size:
+            sampled[is_good].append(plan[key].copies > plan[key].target // plan[key].source_size)
+    assert mean(sampled[0]) < mean(sampled[1]) / 4
+
+
+def test_rows_that_tie_in_id_and_text_are_chosen_alike_in_any_order(table):
+    rows = [(1, "a b", "y", 1.0), (1, "a b", "x", 1.0)]
+    for given in (rows, rows[::-1]):
+        assert jobs.plan_source_mix(table(DOCUMENTS, given).coalesce(1)).first().source == "x"
+
+
 def test_odd_rows(odd_documents):
     plan = jobs.plan_source_mix(odd_documents)
     rows, mixed = by_id(plan), apply_mix(odd_documents, plan)
