@@ -191,14 +191,25 @@ QUALIFY row_number() OVER best <= 20
 
 @in_small_batches
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut repeated passages out of every document, and report what went and what is left."""
-    n_bytes = F.zeroifnull(F.octet_length("text")).cast("bigint")
-    return remove_repeats(tables.documents(spark, data_dir).select("doc_id", "text")).select(
+    """Cut repeats of 400 bytes out of every document, and report what went and what is left.
+
+    A shared passage of over 50 words can be shorter than that, and then stays. So all repeats from
+    ``PASSAGE_BYTES`` up are reported too, in ``passage_spans`` and ``n_passage_bytes``.
+    """
+    documents = tables.documents(spark, data_dir).select("doc_id", "text")
+    passages = find_repeats(documents, PASSAGE_BYTES)
+    repeats = find_repeats(documents, within=passages)
+    both = passages.toDF("doc_id", "passages").join(repeats, "doc_id", "left")
+    return cut_spans(documents, both).select(
         "doc_id",
-        n_bytes.alias("n_bytes"),
-        (n_bytes - F.octet_length("kept_bytes")).alias("n_removed"),
+        F.zeroifnull(F.octet_length("text")).cast("bigint").alias("n_bytes"),
+        spanned_bytes(F.col("removed_spans")).alias("n_removed"),
         F.size("removed_spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        spanned_bytes(F.col("passages")).alias("n_passage_bytes"),
+        F.coalesce("passages", F.array()).alias("passage_spans"),
+        "removed_spans",
+        "kept_text",
     )
 
 

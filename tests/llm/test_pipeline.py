@@ -7,7 +7,14 @@ import pytest
 import corpus_pipeline
 from hitparade.llm import jobs, tables
 from hitparade.sources.scratch import materialize, scratch_folder
-from tests.llm.support import by_id, components, repeated_spans, shared_column, without_spans
+from tests.llm.support import (
+    ODD_TEXTS,
+    by_id,
+    components,
+    repeated_spans,
+    shared_column,
+    without_spans,
+)
 from tests.llm.test_near_duplicates import shingle_sets
 from tests.support import bag, data_dir
 
@@ -37,7 +44,7 @@ def test_one_document_of_each_group_stays(results):
 
 def test_repeated_passages_are_cut(results):
     texts = {key: row.text for key, row in by_id(results[2]).items()}
-    spans = repeated_spans(texts, corpus_pipeline.PASSAGE_BYTES)
+    spans = repeated_spans(texts, jobs.PASSAGE_BYTES)
     left = {key: without_spans(texts[key], spans[key]).decode(errors="ignore") for key in texts}
     expected = [(key, text, len(text)) for key, text in left.items() if text]
     assert left != texts and bag(results[3].select("doc_id", "text", "n_chars")) == bag(expected)
@@ -62,5 +69,19 @@ def test_odd_rows_keep_their_other_columns(spark, odd_documents):
     assert mixed and {value for row in mixed for value in row[5:]} == {"extra"}
 
 
+def test_each_later_stage_takes_odd_rows_directly(spark, odd_documents):
+    def ids_after(stage):
+        result = stage(spark, odd_documents, data_dir("sf0.01"))
+        assert result.dtypes == odd_documents.dtypes or stage is corpus_pipeline.tokenize
+        return bag(result.select("doc_id"))
+
+    once_each = bag(zip(range(len(ODD_TEXTS))))
+    copy, repetitive = ODD_TEXTS.index("two words"), range(len(ODD_TEXTS))[-2:]
+    assert ids_after(corpus_pipeline.drop_copies) == once_each - bag([(copy,)])
+    assert ids_after(corpus_pipeline.cut_passages) == once_each - bag(zip(repetitive))
+    assert once_each <= ids_after(corpus_pipeline.mix_sources) <= once_each + once_each
+    assert ids_after(corpus_pipeline.tokenize) == bag(odd_documents.select("doc_id"))
+
+
 def test_an_empty_table(spark, no_documents):
     assert run_stages(spark, no_documents)[-1].isEmpty()

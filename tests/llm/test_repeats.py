@@ -23,7 +23,7 @@ from tests.llm.support import (
     shared_column,
     without_spans,
 )
-from tests.support import bag, data_dir
+from tests.support import data_dir
 
 blocks = st.sampled_from([b"a", b"b", b"\x00", b"abab", b"aaaaaaaaa", b"the quick brown fox "])
 
@@ -62,7 +62,7 @@ def test_exactly_the_repeated_bytes_go(table, length, hot_regions):
     texts += ["q" * length, "r" * (length + 1), "ab" * 2000, "é漢" * 300, "over " * 900 + "done"]
     half = prose(rng, length)[: length + 10]
     texts = dict(enumerate([*texts, half[: length // 2], half[length // 2 :], half]))
-    result = remove_repeats(table(TEXTS, texts.items()), length, hot_regions)
+    result = remove_repeats(table(TEXTS, texts.items()), length, Division(hot_regions=hot_regions))
     assert_cut_exactly(result, texts, length)
 
 
@@ -103,14 +103,13 @@ def test_an_empty_table(no_documents):
 
 def test_the_job_reports_on_every_document(spark):
     texts = shared_column("documents", "text", "sf0.001")
-    expected = [
-        (
-            key,
-            len(texts[key].encode()),
-            sum(end - start for start, end in spans),
-            len(spans),
-            sha256(without_spans(texts[key], spans)).hexdigest(),
-        )
-        for key, spans in repeated_spans(texts, 400).items()
-    ]
-    assert bag(jobs.repeated_passages(spark, data_dir("sf0.001"))) == bag(expected)
+    rows = by_id(jobs.repeated_passages(spark, data_dir("sf0.001")))
+    removed, passages = repeated_spans(texts, 400), repeated_spans(texts, jobs.PASSAGE_BYTES)
+    assert rows.keys() == texts.keys() and removed != passages
+    for key, row in rows.items():
+        n_bytes, kept = len(texts[key].encode()), without_spans(texts[key], removed[key])
+        assert row[1:4] == (n_bytes, n_bytes - len(kept), len(removed[key]))
+        assert row.kept_sha256 == sha256(kept).hexdigest()
+        assert (row.removed_spans, row.kept_text) == (removed[key], kept.decode(errors="ignore"))
+        assert row.passage_spans == passages[key]
+        assert row.n_passage_bytes == n_bytes - len(without_spans(texts[key], passages[key]))
