@@ -1,9 +1,8 @@
 """From raw documents to the token ids of a training mix.
 
 Every stage takes a session, the documents that the stage before has kept, and the folder of input
-tables. All but the last return the columns that they were given. The operators in ``hitparade.llm``
-state what becomes of nulls, repeated rows and empty tables; in short, documents without text go in
-the first stage, and rows without an id or with a repeated one in the second.
+tables. All but the last return the columns that they were given, whatever their names. Every stage
+takes texts of any length whole, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +17,6 @@ from hitparade.llm.repeats import remove_repeats
 from hitparade.llm.tasks import in_small_batches
 from hitparade.sources.scratch import ScratchTables, materialize, release
 
-# Over 50 words of prose take more bytes than this, and stock phrases or a licence line fewer.
-PASSAGE_BYTES = 256
-
 
 def _shielded(docs: DataFrame) -> DataFrame:
     """Ids and texts beside the whole rows, whose other columns no operator can then replace."""
@@ -29,21 +25,33 @@ def _shielded(docs: DataFrame) -> DataFrame:
 
 @in_small_batches
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects, which include those without text."""
+    """Drop the documents that the quality classifier rejects.
+
+    Null, empty and blank texts go. A score at the bar stays, and each row is judged on its own,
+    also if it is repeated or has no id.
+    """
     scored = score_quality(_shielded(docs), jobs.learn_quality(docs, sf_dir))
     return row_with(scored.where(F.col("score") >= jobs.QUALITY_BAR), {})
 
 
 @in_small_batches
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Texts without words are no duplicates, so all of them stay. Rows without an id go, and of rows
+    that share one, only that with the greatest text counts.
+    """
     return drop_near_duplicates(docs)
 
 
 @in_small_batches
 def cut_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated passages, and drop the documents of which that leaves nothing."""
-    cut, text = remove_repeats(_shielded(docs), PASSAGE_BYTES), F.col("kept_text")
+    """Cut out repeated passages, and drop the documents of which that leaves nothing.
+
+    Null and empty texts stay as they are. Rows without an id go, and of rows that share one, only
+    that with the greatest text counts.
+    """
+    cut, text = remove_repeats(_shielded(docs), jobs.PASSAGE_BYTES), F.col("kept_text")
     row = F.col(ROW).withField("text", text)
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.char_length(text).cast("bigint"))
@@ -52,13 +60,21 @@ def cut_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source has its share of the words."""
+    """Repeat or leave out documents so that each source has its share of the words.
+
+    Within a source, texts that read like prose are sampled first, and ties go by id. A null source
+    is a source, and a text without words costs nothing. Rows without an id go, and of rows that
+    share one, only that with the greatest text counts.
+    """
     return apply_mix(docs, jobs.plan_source_mix(docs))
 
 
 @in_small_batches
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row of the mix: ``doc_id``, ``n_tokens`` and ``token_ids``."""
+    """Encode every row of the mix: ``doc_id``, ``n_tokens`` and ``token_ids``.
+
+    Repeated rows stay repeated, and a null, empty or blank text has no tokens.
+    """
     return jobs.encode_documents(docs)
 
 
