@@ -8,6 +8,7 @@ Every n-gram of the training texts is kept, and no process holds them all:
 3. Each shard turns its counts into weights (``kernels.kneser_ney``), which are stored as a table.
 
 Texts belong to folds, and the same steps give the models of all texts and those without each fold.
+The latter only ever score that fold, so just the weights that it looks up are stored for them.
 """
 
 from dataclasses import dataclass
@@ -56,7 +57,8 @@ class ClassModels:
     ) -> DataFrame:
         """Add the ``margins`` of each valid ``text``, by view; NaN for a text without a word.
 
-        A margin is the log-likelihood per symbol under class 1, less that under class 0.
+        A margin is the log-likelihood per symbol under class 1, less that under class 0. The
+        training texts of one fold can be scored as unseen, by naming it in ``without_fold``.
         """
         table = self.weights.select("key", F.col(_WEIGHTS[without_fold]).alias("weight"))
         table = table.where(F.col("weight") != 0)
@@ -190,23 +192,28 @@ def _unigram_masses(counted: DataFrame, shares: np.ndarray) -> np.ndarray:
 
 
 def _estimate(counted: DataFrame, shares: np.ndarray, unigram_masses: np.ndarray) -> DataFrame:
-    """The ``key`` of every n-gram and context, and its weight in every model; 0 where unseen."""
+    """The ``key`` of every n-gram and context, and its weight in every model; 0 where unused."""
 
     def estimate_shard(rows):
         rows = rows.sort_by("gram")
-        view = VIEWS[rows["view"][0].as_py()]
+        view, (holders, counts) = VIEWS[rows["view"][0].as_py()], _holders_and_counts(rows)
         n, grams, is_first = (rows[name].to_numpy() for name in ("n", "gram", "is_first"))
-        estimates = {}
-        for model, (holders, counts) in enumerate(zip(*_holders_and_counts(rows))):
-            if counts.any():
-                seen = ((n == order) & (counts > 0) for order in range(1, view.order + 1))
-                orders = [Counts(grams[own], counts[own], holders[own]) for own in seen]
-                masses = unigram_masses[view.number, model]
-                estimates[model] = kneser_ney.weights(view, orders, shares[model], masses)
-        keys = np.sort(estimates[N_FOLDS][0])
+
+        def estimate(model: int) -> tuple[np.ndarray, np.ndarray]:
+            seen = ((n == order) & (counts[model] > 0) for order in range(1, view.order + 1))
+            orders = [Counts(grams[own], counts[model, own], holders[model, own]) for own in seen]
+            masses = unigram_masses[view.number, model]
+            return kneser_ney.weights(view, orders, shares[model], masses)
+
+        keys = np.sort(estimate(N_FOLDS)[0])
         table = np.zeros((len(_MODELS), len(keys)), np.float32)
-        for model, (own_keys, weights) in estimates.items():
+        for model in np.flatnonzero(counts.any(axis=1)):
+            own_keys, weights = estimate(model)
             table[model, keys.searchsorted(own_keys)] = weights
+        looked_up = np.stack([view.keys(grams, n), view.keys(view.contexts(grams), n - 1, True)])
+        for fold in range(N_FOLDS):
+            in_fold = (holders[N_FOLDS] > holders[fold]).any(axis=1)
+            table[fold, ~np.isin(keys, looked_up[:, in_fold])] = 0
         is_own = ~np.isin(keys, view.keys(grams[~is_first], 1))
         return pa.table([keys[is_own], *table[:, is_own]], ["key", *_WEIGHTS])
 

@@ -73,6 +73,7 @@ def models(table, rows):
 def test_margins_are_those_of_dictionary_models(table, rows, models, without_fold, part_bytes):
     rng = random.Random(2)
     texts = [row[0] for row in rows[::9]] + [prose(rng, 15), "grobniks", "x", "ünseen wörds"]
+    texts = [text for text, _, fold in rows if fold == without_fold] or texts
     plain = [PlainModels(view, [row for row in rows if row[2] != without_fold]) for view in VIEWS]
     found = by_id(models.with_margins(table(TEXTS, enumerate(texts)), without_fold, part_bytes))
     for key, text in enumerate(texts):
