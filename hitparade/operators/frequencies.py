@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitparade.functions.columns import columns, name_list, require_unused
@@ -46,6 +46,19 @@ def frequency_order(
     return ordered.withColumn("share", F.col("n") / F.col("share")) if with_share else ordered
 
 
+def in_hot_group(df: DataFrame, keys: Sequence[str], max_group_rows: int) -> Column | None:
+    """A condition that all rows of the larger groups meet, or None if there is no such group.
+
+    It comes from a count over the keys alone. A group meets it with all its rows or with none.
+    """
+    group = F.xxhash64(*columns(keys))
+    sizes = df.groupBy(group).count()
+    hot = [row[0] for row in sizes.where(F.col("count") > max_group_rows).take(_MAX_HOT_GROUPS + 1)]
+    if not hot:
+        return None
+    return group.isin(hot) if len(hot) <= _MAX_HOT_GROUPS else F.lit(True)
+
+
 def ranked_row_counts(
     df: DataFrame, keys: str | Sequence[str], max_group_rows: int = MAX_GROUP_ROWS
 ) -> DataFrame:
@@ -56,15 +69,12 @@ def ranked_row_counts(
     """
     keys = name_list(keys)
     require_unused(df.columns, ["pos"])
-    group = F.xxhash64(*columns(keys))
-    sizes = drop_missing(df, keys).groupBy(group).count()
-    hot = [row[0] for row in sizes.where(F.col("count") > max_group_rows).take(_MAX_HOT_GROUPS + 1)]
-    is_hot = group.isin(hot) if len(hot) <= _MAX_HOT_GROUPS else F.lit(True)
-
+    is_hot = in_hot_group(drop_missing(df, keys), keys, max_group_rows)
     values = columns(name for name in df.columns if name not in keys)
     ranking = Window.partitionBy(*columns(keys)).orderBy(F.desc("n"), *values)
-    ordinary = group_row_counts(df.where(~is_hot).repartition(*columns(keys)), keys)
-    ranked = ordinary.withColumn("pos", F.row_number().over(ranking).cast("bigint"))
-    if not hot:
+    ordinary = df if is_hot is None else df.where(~is_hot)
+    counts = group_row_counts(ordinary.repartition(*columns(keys)), keys)
+    ranked = counts.withColumn("pos", F.row_number().over(ranking).cast("bigint"))
+    if is_hot is None:
         return ranked
     return ranked.union(frequency_order(group_row_counts(df.where(is_hot), keys), keys))

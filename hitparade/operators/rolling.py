@@ -8,10 +8,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import DateType, IntegralType, TimestampType
 
 from hitparade.functions.columns import column, columns, name_list, require_columns
 from hitparade.functions.missing import finite
+from hitparade.operators.frequencies import MAX_GROUP_ROWS, in_hot_group
 from hitparade.operators.ordering import with_row_index
 from hitparade.operators.ranges import even_range_count, range_ends, range_of
 
@@ -80,14 +81,16 @@ def rolling_mean(
     keys: Sequence[str] = (),
     gapless: bool = False,
     block_rows: int = BLOCK_ROWS,
+    max_series_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Replace each named column by its mean over the last ``window`` rows of its series.
 
     A mean is null unless all its values exist and are finite. ``order_by`` is unique within a
     series, and gaps in it do not matter.
 
-    One series with an integer order is shuffled once, after a look at that column alone; if it
-    counts up in steps of one, ``gapless`` saves that look. Other tables are first sorted.
+    The table is shuffled once, after a look at the keys or at the order column alone; if that
+    counts up in steps of one, ``gapless`` saves the look. Only series of over ``max_series_rows``
+    among several, and a single one not ordered by an integer, date or time, are first sorted.
     """
     names = name_list(names)
     require_columns(df, [order_by, *names])
@@ -95,15 +98,38 @@ def rolling_mean(
     def means(frame: WindowSpec) -> dict[str, Column]:
         return {name: full_window_mean(column(name), frame, window) for name in names}
 
+    def in_blocks(numbered: DataFrame, per_block: int) -> DataFrame:
+        smoothed = over_trailing_rows(numbered, _POSITION, means, keys, window, per_block, order_by)
+        return smoothed.drop(_POSITION)
+
+    def after_sorting(rows: DataFrame) -> DataFrame:
+        return in_blocks(with_row_index(rows, [*keys, order_by], _POSITION), block_rows)
+
     if gapless:
         return over_trailing_rows(df, order_by, means, keys, window, block_rows)
-    if keys or not isinstance(df.schema[order_by].dataType, IntegralType):
-        numbered, per_block = with_row_index(df, [*keys, order_by], _POSITION), block_rows
-    else:
-        # No range is empty, so the ranges before a row hold at least as many rows.
-        per_block = min(_OWN_PER_BORROWED * window, block_rows)
-        n_ranges = per_block * even_range_count(df.sparkSession)
-        ends = range_ends(df, column(order_by), n_ranges, block_rows / per_block)
-        numbered = df.withColumn(_POSITION, range_of(column(order_by), ends))
-    smoothed = over_trailing_rows(numbered, _POSITION, means, keys, window, per_block, order_by)
-    return smoothed.drop(_POSITION)
+    if keys:
+        whole = trailing(Window.partitionBy(*columns(keys)).orderBy(column(order_by)), window)
+        is_long = in_hot_group(df, keys, max_series_rows)
+        if is_long is None:
+            return df.withColumns(means(whole))
+        return df.where(~is_long).withColumns(means(whole)).union(after_sorting(df.where(is_long)))
+    if (order := _as_integer(df, order_by)) is None:
+        return after_sorting(df)
+
+    # No range is empty, so the ranges before a row hold at least as many rows.
+    per_block = min(_OWN_PER_BORROWED * window, block_rows)
+    n_ranges = per_block * even_range_count(df.sparkSession)
+    ends = range_ends(df, order, n_ranges, block_rows / per_block)
+    return in_blocks(df.withColumn(_POSITION, range_of(order, ends)), per_block)
+
+
+def _as_integer(df: DataFrame, name: str) -> Column | None:
+    """An integer that sorts like the column, if its type has one."""
+    match df.schema[name].dataType:
+        case IntegralType():
+            return column(name)
+        case DateType():
+            return F.unix_date(column(name))
+        case TimestampType():
+            return F.unix_micros(column(name))
+    return None

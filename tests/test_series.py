@@ -47,12 +47,31 @@ def test_a_window_over_gaps_takes_one_shuffle_and_no_copy(spark, job, for_pivot)
     assert all("sf0.001" in file for file in means.inputFiles())
 
 
-def test_series_with_different_keys_do_not_mix(table):
-    rows = [(step, name, value) for step in range(3) for name, value in [("a", 1.0), ("b", 5.0)]]
-    means = rolling_mean(table(POINTS, rows), "value", "step", 2, keys=["name"], block_rows=2)
+@pytest.mark.parametrize("max_series_rows", [0, 3, 99])
+def test_series_with_different_keys_do_not_mix(table, max_series_rows):
+    series = [("a", 1.0, 3), ("b", 5.0, 9), (None, 2.0, 3)]
+    rows = [(step, name, value) for name, value, length in series for step in range(length)]
+    division = {"block_rows": 2, "max_series_rows": max_series_rows}
+    means = rolling_mean(table(POINTS, rows), "value", "step", 2, keys=["name"], **division)
+    assert bool(means.inputFiles()) == (max_series_rows < 9)
     assert bag(means) == bag((step, name, value if step else None) for step, name, value in rows)
 
 
+@pytest.mark.parametrize(
+    ("order", "is_copied"),
+    [
+        ("date_from_unix_date(int(3 * id))", False),
+        ("timestamp_micros(id * id * id)", False),
+        ("id / 2", True),
+    ],
+)
+def test_a_series_by_date_or_time_needs_no_sorted_copy(spark, order, is_copied):
+    df = spark.range(-200, 200).selectExpr("id", f"{order} AS at", "id AS x")
+    means = rolling_mean(df, "x", "at", block_rows=20)
+    assert bool(means.inputFiles()) == is_copied
+    assert bag(means.drop("at")) == bag((n, n - 3 if n > -195 else None) for n in range(-200, 200))
+
+
 def test_the_mean_of_huge_values_stays_finite(table):
     df = table("row_idx bigint, x double", [(n, sys.float_info.max) for n in range(7)])
     assert rolling_mean(df, "x").dropna().first().x == pytest.approx(sys.float_info.max)
