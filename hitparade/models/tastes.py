@@ -33,11 +33,14 @@ def taste_segments(entries: DataFrame) -> DataFrame:
     """
     listings = entries.where(not_null("region")).select("region", *SONG).distinct()
     listings = materialize(listings, "listings")
-    pairs = (
+
+    # The links and the final means both need the similarities, which are costly to work out.
+    pairs = materialize(
         region_similarities(listings, SONG)
         .union(region_similarities(listings, ["artist"]))
         .groupBy("region", "other_region")
-        .agg((F.sum("similarity") / 2).alias("similarity"))
+        .agg((F.sum("similarity") / 2).alias("similarity")),
+        "similarities",
     )
     regions = listings.select(F.col("region").alias("node")).distinct()
     segments = connected_groups(regions, _kindred(pairs)).toDF("region", "segment", "segment_size")

@@ -1,21 +1,28 @@
 """The graph in which nodes are partners if some group holds both, kept without listing the pairs.
 
-A group of k nodes stands for k * (k - 1) links. Two things keep them from being spelled out. Nodes
-that are in exactly the same groups are twins, and the graph holds one weighted class for all of
-them. And each class has a home, its largest group, whose members are its partners in bulk; only
-classes outside the home are listed one by one. So huge groups cost a row per member, however they
-overlap each other, and every partner still counts once.
+A group of k nodes stands for k * (k - 1) links. Three things keep them from being spelled out:
+
+- Nodes that are in exactly the same groups are twins, and the graph has one weighted class for all.
+- Each class has a home, its largest group, whose members are its partners in bulk.
+- Classes that are in the same large groups form a circle, whatever small groups set them apart.
+  Partners in a large group other than the home are listed by circle.
+
+Only partners from small groups are listed class by class. So huge groups cost a few rows per
+member, unless they overlap in very many different ways, and every partner still counts once.
 """
 
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitparade.operators.joins import lookup_join
 from hitparade.sources.scratch import materialize
 
+# A group is large from so many nodes.
+LARGE_GROUP = 16
+
 
 @dataclass(frozen=True)
 class PartnerGraph:
@@ -23,8 +30,9 @@ class PartnerGraph:
 
     ``twins``: ``node`` and ``id``.
     ``classes``: ``id``, ``n_twins``, ``home``, and the ``n_partners`` of each of its nodes.
-    ``members``: ``group`` and ``id``.
-    ``outside``: ``id`` and ``partner``, for partner classes that are not in the class's home.
+    ``members``: ``group`` and ``id``. Groups have even numbers here, and circles odd ones.
+    ``outside``: ``id`` and ``partner``, for partners that are not in the class's home: the id of a
+    class, or -1 less the number of a circle.
     """
 
     twins: DataFrame
@@ -37,7 +45,7 @@ class PartnerGraph:
         """Build the graph from one row per group, whose ``nodes`` lists its distinct members."""
         new_id = F.monotonically_increasing_id
         seats = materialize(
-            groups.select("nodes", F.size("nodes").alias("size"), new_id().alias("group"))
+            groups.select("nodes", F.size("nodes").alias("size"), (2 * new_id()).alias("group"))
             .select("size", "group", F.explode("nodes").alias("node"))
             .withColumn("seat", new_id()),
             "seats",
@@ -47,8 +55,7 @@ class PartnerGraph:
         # The twin whose first seat names the class stands for it.
         leaders = twins.where(F.col("seat") == F.col("id")).drop("seat")
         members = materialize(lookup_join(seats, leaders, "node", "inner"), "members")
-        visits = members.where(F.col("group") != F.col("home"))
-        outside = materialize(_outside_partners(members, visits), "partners")
+        outside = materialize(_outside_partners(members), "partners")
         n_outside = outside.groupBy("id").agg(F.sum("n_outside").alias("n_outside"))
         n_partners = F.col("home_size") - 1 + F.zeroifnull("n_outside")
         classes = leaders.join(n_outside, "id", "left").select(
@@ -57,7 +64,7 @@ class PartnerGraph:
         return cls(
             twins.select("node", "id"),
             materialize(classes, "classes"),
-            members.select("group", "id"),
+            members.select("group", "id").union(leaders.select("circle", "id").dropna()),
             outside.select("id", "partner"),
         )
 
@@ -72,28 +79,51 @@ class PartnerGraph:
 
 
 def _twins(seats: DataFrame) -> DataFrame:
-    """Each node with its home and its class. A group of one sets no node apart from its twins."""
-    hashes = (F.when(F.col("size") > 1, F.xxhash64(F.lit(seed), "group")) for seed in range(2))
+    """Each node with its home, class and circle. A group of one sets no node apart."""
+
+    def digest(min_size: int) -> Column:
+        hashes = (F.xxhash64(F.lit(seed), "group") for seed in range(2))
+        return F.array(*(F.bit_xor(F.when(F.col("size") >= min_size, one)) for one in hashes))
+
     nodes = seats.groupBy("node").agg(
         F.min("seat").alias("seat"),
         F.max(F.struct("size", "group")).alias("largest"),
-        F.array(*map(F.bit_xor, hashes)).alias("digest"),
+        digest(2).alias("digest"),
+        digest(LARGE_GROUP).alias("large_groups"),
+    )
+    circles = (
+        nodes.where(F.col("largest.size") >= LARGE_GROUP)
+        .groupBy("large_groups")
+        .agg((2 * F.min("seat") + 1).alias("circle"), F.count("*").alias("circle_size"))
     )
     has_partners = F.col("largest.size") > 1
     nodes = nodes.select(
         "node",
         "seat",
+        "large_groups",
         F.col("largest.group").alias("home"),
         F.col("largest.size").alias("home_size"),
         F.when(has_partners, F.col("digest")).otherwise(F.array("seat")).alias("digest"),
     )
     classes = nodes.groupBy("digest").agg(F.min("seat").alias("id"), F.count("*").alias("n_twins"))
-    return lookup_join(nodes, classes, "digest").drop("digest")
+    nodes = lookup_join(lookup_join(nodes, classes, "digest"), circles, "large_groups")
+    return nodes.drop("digest", "large_groups")
+
+
+def _outside_partners(members: DataFrame) -> DataFrame:
+    """Each class's ``id``, every ``partner`` outside its home, and its nodes (``n_outside``)."""
+    is_large, circle = F.col("size") >= LARGE_GROUP, (-1 - F.col("circle")).alias("circle")
+    visits = members.where(F.col("group") != F.col("home"))
+    circles = members.where(is_large).select("group", circle, "circle_size", circle).distinct()
+    classes = members.select("group", "id", "n_twins", circle)
+    in_bulk = _met_outside(visits.where(is_large), circles)
+    singly = _met_outside(visits.where(~is_large), classes)
+    return in_bulk.unionByName(singly.join(in_bulk, ["id", "circle"], "left_anti"))
 
 
-def _outside_partners(members: DataFrame, visits: DataFrame) -> DataFrame:
+def _met_outside(visits: DataFrame, seated: DataFrame) -> DataFrame:
     # Classes that share a home and another group meet the same outsiders there; find them once.
-    seated = members.select("group", "id", "n_twins").toDF("group", "partner", "n_outside")
+    seated = seated.toDF("group", "partner", "n_outside", "circle")
     at_home = seated.select(F.col("group").alias("home"), "partner")
     outsiders = (
         visits.select("home", "group")
@@ -101,4 +131,5 @@ def _outside_partners(members: DataFrame, visits: DataFrame) -> DataFrame:
         .join(seated, "group")
         .join(at_home, ["home", "partner"], "left_anti")
     )
-    return visits.join(outsiders, ["home", "group"]).select("id", "partner", "n_outside").distinct()
+    met = visits.select("id", "home", "group").join(outsiders, ["home", "group"])
+    return met.drop("home", "group").distinct()

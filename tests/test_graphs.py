@@ -83,6 +83,23 @@ def test_half_overlapping_groups_take_linear_space(table):
     assert (graph.classes.count(), graph.outside.count()) == (3, 1)
 
 
+def test_overlapping_groups_take_linear_space_when_every_member_also_has_a_duet(table):
+    names = [f"singer{number}" for number in range(3000)]
+    duets = [[name, f"guest of {name}"] for name in names]
+    graph = graph_of(table, [names[:2000], names[1000:], *duets])
+    counts = dict(graph.nodes.groupBy("n_partners").count().collect())
+    assert counts == {3000: 1000, 2000: 2000, 1: 3000}
+    assert graph.outside.count() == 3000 + 1000
+
+
+def test_partners_in_both_large_and_small_groups_count_once(table):
+    rng, names = random.Random(4), [f"singer{number}" for number in range(70)]
+    groups = [rng.sample(names, size) for size in [16, 18, 25, 25, 30, 15] + [2, 3] * 25]
+    graph, partners = graph_of(table, groups), partners_in(groups)
+    assert dict(graph.nodes.collect()) == {name: len(others) for name, others in partners.items()}
+    assert dict(pagerank(graph).collect()) == pytest.approx(exact_pagerank(partners), rel=1e-3)
+
+
 def test_pagerank_is_within_its_tolerance(table):
     groups = random_groups()
     scores = dict(pagerank(graph_of(table, groups), tolerance=1e-4).collect())
