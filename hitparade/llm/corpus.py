@@ -16,6 +16,11 @@ ROW = "row"
 
 MAX_CLASSES = 1000
 
+MAX_FACT_BYTES = 2**27
+
+# What a row of a broadcast table takes besides its values.
+_HASHED_ROW_BYTES = 48
+
 _SAMPLE_SEED = 17
 
 
@@ -68,6 +73,15 @@ def text_bytes(documents: DataFrame) -> int:
     return documents.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
 
 
+def sized_for_join(facts: DataFrame, row_bytes: Column) -> DataFrame:
+    """Mark a stored table about documents for broadcast, if it is measured to be small enough.
+
+    The texts then stay where they are. Beyond ``MAX_FACT_BYTES`` both sides are shuffled.
+    """
+    n_bytes = facts.agg(F.zeroifnull(F.sum(row_bytes + _HASHED_ROW_BYTES))).first()[0]
+    return F.broadcast(facts) if n_bytes <= MAX_FACT_BYTES else facts.hint("merge")
+
+
 def training_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """At most ``max_rows`` rows of ``doc_id``, ``label`` and ``text``, shared evenly by the labels.
 

@@ -200,7 +200,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     passages = find_repeats(documents, PASSAGE_BYTES)
     repeats = find_repeats(documents, within=passages)
     both = passages.toDF("doc_id", "passages").join(repeats, "doc_id", "left")
-    return cut_spans(documents, both).select(
+    return cut_spans(documents, store(both, "passages")).select(
         "doc_id",
         F.zeroifnull(F.octet_length("text")).cast("bigint").alias("n_bytes"),
         spanned_bytes(F.col("removed_spans")).alias("n_removed"),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitparade.functions.draws import uniform
-from hitparade.llm.corpus import ROW, one_row_per_id, row_with, whole_row
+from hitparade.llm.corpus import ROW, one_row_per_id, row_with, sized_for_join, whole_row
 from hitparade.llm.kernels.words import WORD_PATTERN
 from hitparade.operators.joins import lookup_join
 from hitparade.operators.ordering import sum_before, with_row_index
@@ -130,7 +130,7 @@ def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     repeated = (
         one_row_per_id(documents)
         .select(whole_row(documents))
-        .join(taken, F.col(ROW)["doc_id"] == F.col("doc_id"))
+        .join(sized_for_join(taken, row_bytes=F.lit(16)), F.col(ROW)["doc_id"] == F.col("doc_id"))
         .select(ROW, F.explode(F.sequence(F.lit(1), "copies")))
     )
     return row_with(repeated, {})

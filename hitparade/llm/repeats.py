@@ -25,7 +25,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitparade.functions.columns import column
-from hitparade.llm.corpus import ROW, one_row_per_id, row_with, text_bytes, texts_of, whole_row
+from hitparade.llm.corpus import (
+    ROW,
+    one_row_per_id,
+    row_with,
+    sized_for_join,
+    text_bytes,
+    texts_of,
+    whole_row,
+)
 from hitparade.llm.exchange import VARINT, Packets, hot_keys, shard_count, store
 from hitparade.llm.kernels.hashing import GOLDEN, bucket, eight_bytes, hash_spans, mix
 from hitparade.llm.kernels.prefix_free import parse, sorted_windows
@@ -115,6 +123,7 @@ def cut_spans(documents: DataFrame, repeats: DataFrame) -> DataFrame:
     documents, spans = one_row_per_id(documents), F.col("spans")
     text, cut = F.col(ROW)["text"].cast("string"), F.col("cut")
     cut_out = array_function(_cut_out, "struct<bytes: binary, text: string>")
+    repeats = sized_for_join(repeats, F.octet_length(F.to_json(F.struct("*"))) * 2)
     joined = (
         documents.select(whole_row(documents))
         .join(repeats, F.col(ROW)["doc_id"] == F.col("doc_id"), "left")
