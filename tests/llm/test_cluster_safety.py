@@ -8,16 +8,16 @@ import pyarrow as pa
 import pytest
 from pyspark import TaskContext, cloudpickle
 
-from hitparade.llm import jobs, tables
+from hitparade.llm import class_models, jobs, tables
 from hitparade.llm.__main__ import main
 from hitparade.llm.exchange import hot_keys
 from hitparade.llm.interpolated_lm import score_documents
 from hitparade.llm.language import LanguageIdentifier
+from hitparade.llm.lookups import Part
 from hitparade.llm.near_duplicates import near_duplicate_groups, shingle_join
 from hitparade.llm.quality import QualityClassifier
 from hitparade.llm.repeats import Division, _segments, remove_repeats
 from hitparade.llm.spotsigs import SpotSigs
-from hitparade.llm.toxicity import ToxicityClassifier
 from tests.llm.support import TEXTS, prose
 from tests.support import bag, data_dir, settings
 
@@ -61,7 +61,8 @@ def test_results_depend_neither_on_the_layout_nor_on_tasks_that_die(spark, opera
 
 
 def test_what_tasks_carry_loads_where_the_library_is_not_installed(tmp_path):
-    models = QualityClassifier, ToxicityClassifier, LanguageIdentifier, jobs.load_tokenizer()
+    toxicity = class_models._add_up, class_models._holders_and_counts, Part
+    models = QualityClassifier, *toxicity, LanguageIdentifier, jobs.load_tokenizer()
     others = SpotSigs(["the"]).signatures, shingle_join(), jobs.load_tokenizer_pair()
     carried = cloudpickle.dumps([*models, *others])
     load = "import pickle, sys; sys.modules['hitparade'] = None; pickle.load(sys.stdin.buffer)"
