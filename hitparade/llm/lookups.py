@@ -21,6 +21,9 @@ from hitparade.sources.scratch import release
 # The keys and values that are broadcast at a time.
 PART_BYTES = 2**27
 
+# Fetching holds several copies of its rows at once, so a part is fetched in slices of this size.
+_SLICE_BYTES = 2**23
+
 SUMS = "sums"
 
 
@@ -53,10 +56,14 @@ def with_sums(
     ``table`` is stored, and has a unique bigint ``key`` followed by numeric values. ``rows`` are
     not shuffled. If there are several parts, they are stored between the passes.
     """
-    n_parts = max(math.ceil(table.count() * 8 * len(table.columns) / part_bytes), 1)
+    n_bytes = max(table.count(), 1) * 8 * len(table.columns)
+    n_parts = math.ceil(n_bytes / part_bytes)
+    n_slices = n_parts * math.ceil(n_bytes / n_parts / _SLICE_BYTES)
+    own_slice = F.pmod(F.xxhash64("key"), F.lit(n_slices))
 
     def share(number: int) -> Column:
-        shipped = _broadcast(table.where(F.pmod(F.xxhash64("key"), F.lit(n_parts)) == number))
+        slices = range(number, n_slices, n_parts)
+        shipped = _broadcast([table.where(own_slice == one) for one in slices])
 
         def add_up_piece(cells: pa.Array) -> pa.Array:
             sums = add_up(Part(*shipped.value), cells)
@@ -73,9 +80,11 @@ def with_sums(
     return rows
 
 
-def _broadcast(part: DataFrame) -> Broadcast:
-    keys, *values = (column.to_numpy() for column in part.toArrow().columns)
+def _broadcast(slices: list[DataFrame]) -> Broadcast:
+    part = pa.concat_tables([one.toArrow() for one in slices])
+    keys, *values = (column.to_numpy() for column in part.columns)
+    del part
     pa.default_memory_pool().release_unused()
     order = np.argsort(keys)
     values = np.column_stack([column[order] for column in values])
-    return part.sparkSession.sparkContext.broadcast((keys[order], values))
+    return slices[0].sparkSession.sparkContext.broadcast((keys[order], values))
