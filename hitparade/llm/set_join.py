@@ -185,13 +185,14 @@ def _assemble(shared: SimpleNamespace, join: SetJoin) -> pa.RecordBatch:
     holders = listed.with_values(shared.holders[listed.values])
     coded = varint.encode(values[listed.values])
 
-    def buckets_of(lengths: np.ndarray) -> pa.Array:
+    # By length, a set visits its own partition and the next, where it meets those no smaller.
+    def buckets_of(lengths: np.ndarray, visited: list[int]) -> pa.Array:
         prefix = listed.where(listed.places() < listed.each(lengths))
         buckets = prefix.with_values(shared.first_holder[prefix.values]).distinct()
         if join.by_length:
-            partitions = buckets.each(join.rule.length_partitions(sizes))[:, None] + [0, 1]
+            partitions = buckets.each(join.rule.length_partitions(sizes))[:, None] + visited
             names = chain(mix(buckets.values)[:, None], partitions.view(np.uint64))
-            buckets = Ragged(names.ravel().view(np.int64), 2 * buckets.offsets)
+            buckets = Ragged(names.ravel().view(np.int64), len(visited) * buckets.offsets)
         return pa.ListArray.from_arrays(buckets.offsets, buckets.values)
 
     return pa.record_batch(
@@ -202,8 +203,8 @@ def _assemble(shared: SimpleNamespace, join: SetJoin) -> pa.RecordBatch:
             "listed": Ragged(coded.values, coded.offsets[listed.offsets]).to_arrow(),
             "matches": join.rule.cheapest_matches(holders, prefixes),
             "mean_holders": holders.sums(holders.values) / np.maximum(sizes, 1),
-            "buckets": buckets_of(prefixes),
-            "core_buckets": buckets_of(join.rule.core_lengths(sizes, listed.lengths)),
+            "buckets": buckets_of(prefixes, visited=[0, 1]),
+            "core_buckets": buckets_of(join.rule.core_lengths(sizes, listed.lengths), visited=[1]),
         }
     )
 
@@ -317,7 +318,7 @@ def _join_tiles(members: DataFrame, rule: PrefixRule) -> DataFrame:
     spanning = "component" in members.columns
 
     def join_tile(key, tile):
-        if len(tile) < 2:
+        if len(tile) < 2 or not tile["is_core"].to_numpy().any():
             return _LINKS.empty_table()
         _, low, high = (part.as_py() for part in key)
 
