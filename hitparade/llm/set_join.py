@@ -15,7 +15,7 @@ need not meet in a bucket that is in neither's core, which spares pages that onl
 Tokens are 64-bit hashes; apart from their collisions, no link is lost or invented.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 from types import SimpleNamespace
@@ -31,7 +31,7 @@ from hitparade.llm.kernels import varint
 from hitparade.llm.kernels.hashing import bucket, chain, mix
 from hitparade.llm.kernels.prefix_join import PrefixIndex, PrefixRule
 from hitparade.llm.kernels.ragged import Ragged, offsets_of, run_offsets
-from hitparade.llm.tasks import map_pieces
+from hitparade.llm.tasks import map_pieces, whole_groups
 from hitparade.operators.components import smallest_reachable
 from hitparade.operators.joins import lookup_join
 from hitparade.operators.ordering import top_per_group
@@ -48,6 +48,7 @@ _SETS = (
     "mean_holders double, buckets array<bigint>, core_buckets array<bigint>"
 )
 _LINKS = pa.schema({"a": pa.int64(), "b": pa.int64(), "similarity": pa.float64()})
+_TILE = ("bucket", "low", "high")
 
 # A set weighs on a tile like this many tokens besides its own.
 _SET_LOAD = 500
@@ -313,38 +314,44 @@ def _unsettled_tiles(members: DataFrame, part_sets: int) -> DataFrame:
 def _join_tiles(members: DataFrame, rule: PrefixRule) -> DataFrame:
     """The links between each ``part`` of a bucket and the ``other`` part, which may be itself.
 
-    If the members have a ``component``, only enough links are given to join the components.
+    If the members have a ``component``, only enough links are given to join the components. Most
+    tiles hold a set or two and cost less than a call to Python, so they are passed many at a time.
     """
-    spanning = "component" in members.columns
-
-    def join_tile(key, tile):
-        if len(tile) < 2 or not tile["is_core"].to_numpy().any():
-            return _LINKS.empty_table()
-        _, low, high = (part.as_py() for part in key)
-
-        # A task that is run again must choose the same links, as some may have been read already.
-        tile = tile.sort_by("doc_id")
-        ids, sizes, n_listed, matches, parts = (
-            tile[name].to_numpy() for name in ("doc_id", "size", "n_listed", "matches", "part")
-        )
-        tokens = varint.decode(Ragged.from_arrow(tile["listed"]).values)
-        index = PrefixIndex(rule, Ragged(tokens, offsets_of(n_listed)), sizes, parts == high)
-        components = tile["component"].to_numpy().copy() if spanning else None
-        links = []
-        for probe in np.flatnonzero(parts == low):
-            candidates = index.candidates(probe, matches[probe])
-            if low == high:
-                candidates = candidates[candidates < probe]
-            if spanning:
-                found = index.connect(probe, candidates, components)
-            else:
-                found = zip(*index.verify(probe, candidates))
-            links += [(*sorted((ids[probe], ids[other])), likeness) for other, likeness in found]
-        return pa.table(list(zip(*links)), schema=_LINKS) if links else _LINKS.empty_table()
-
-    tiles = members.withColumns(
-        {"low": F.least("part", "other"), "high": F.greatest("part", "other")}
+
+    def join_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, offsets in whole_groups(batches, _TILE):
+            is_core = Ragged(rows["is_core"].to_numpy(zero_copy_only=False), offsets)
+            may_link = (is_core.lengths > 1) & (is_core.sums(is_core.values) > 0)
+            for tile in map(rows.slice, is_core.starts[may_link], is_core.lengths[may_link]):
+                if links := _tile_links(tile, rule):
+                    yield pa.record_batch(list(zip(*links)), schema=_LINKS)
+
+    # In order of id, a task that is run again chooses the same links, as some may have been read.
+    return (
+        members.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+        .repartition(*_TILE)
+        .sortWithinPartitions(*_TILE, "doc_id")
+        .mapInArrow(join_batches, "a bigint, b bigint, similarity double")
     )
-    return tiles.groupBy("bucket", "low", "high").applyInArrow(
-        join_tile, "a bigint, b bigint, similarity double"
+
+
+def _tile_links(tile: pa.RecordBatch, rule: PrefixRule) -> list[tuple[int, int, float]]:
+    ids, sizes, n_listed, matches, parts = (
+        tile[name].to_numpy() for name in ("doc_id", "size", "n_listed", "matches", "part")
     )
+    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+    tokens = varint.decode(Ragged.from_arrow(tile["listed"]).values)
+    index = PrefixIndex(rule, Ragged(tokens, offsets_of(n_listed)), sizes, parts == high)
+    spanning = "component" in tile.column_names
+    components = tile["component"].to_numpy().copy() if spanning else None
+    links = []
+    for probe in np.flatnonzero(parts == low):
+        candidates = index.candidates(probe, matches[probe])
+        if low == high:
+            candidates = candidates[candidates < probe]
+        if spanning:
+            found = index.connect(probe, candidates, components)
+        else:
+            found = zip(*index.verify(probe, candidates))
+        links += [(*sorted((ids[probe], ids[other])), likeness) for other, likeness in found]
+    return links

@@ -1,7 +1,7 @@
 """Running array code on a table's texts in pieces of bounded size."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import wraps
 from typing import Concatenate
 
@@ -66,6 +66,24 @@ def map_pieces(
     return df.mapInArrow(lambda batches: map(work, pieces(batches, max_bytes)), schema)
 
 
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Cut sorted batches anew between groups, and give each with the offsets of its groups.
+
+    ``keys`` name integer columns without nulls. A group has to fit in memory.
+    """
+    unfinished = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*unfinished, batch])
+        starts = run_offsets(*(rows[key].to_numpy() for key in keys))[:-1]
+        unfinished = [rows.slice(starts[-1])]
+        if len(starts) > 1:
+            yield rows.slice(0, starts[-1]), starts
+    for rows in unfinished:
+        yield rows, np.array([0, len(rows)])
+
+
 def summed(
     df: DataFrame, terms: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:

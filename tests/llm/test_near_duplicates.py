@@ -26,7 +26,7 @@ from tests.llm.support import (
     run_sql,
     words,
 )
-from tests.support import assert_same_table, bag, data_dir
+from tests.support import assert_same_table, bag, data_dir, settings
 
 
 def shingle_sets(texts, width=5):
@@ -94,6 +94,12 @@ def test_pairs_hold_every_link_between_different_sets(table, corpus):
     assert bag(found) == bag((*pair, similarity) for pair, similarity in expected.items())
 
 
+def test_tiles_that_span_batches_lose_no_link(spark, table, corpus):
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        groups = bag(near_duplicate_groups(table(TEXTS, corpus.items()).coalesce(4)))
+    assert groups == expected_groups(shingle_sets(corpus))
+
+
 def test_a_similarity_of_exactly_the_threshold_links(table):
     texts = {1: "a b c d e f g", 2: "a b c d e f g h", 3: "p q r s t u v", 4: "p q r s t u v w x"}
     groups = near_duplicate_groups(table(TEXTS, texts.items()))
