@@ -21,7 +21,7 @@ from hitparade.functions.columns import column
 from hitparade.llm.corpus import ROW, row_with, whole_row
 from hitparade.llm.kernels.hashing import GOLDEN, chain, hash_spans
 from hitparade.llm.kernels.prefix_join import PrefixRule
-from hitparade.llm.kernels.ragged import Ragged, offsets_of, sliding_minima
+from hitparade.llm.kernels.ragged import Ragged, offsets_of, run_offsets, sliding_minima
 from hitparade.llm.kernels.words import plain_words, word_hashes, word_spans
 from hitparade.llm.set_join import SetJoin, linked_components, linked_pairs
 from hitparade.llm.tasks import map_pieces, text_function, valid_text
@@ -48,8 +48,8 @@ def learn_anchors(documents: DataFrame, min_share: float = MIN_TEXT_SHARE) -> li
         texts = plain_words(piece["text"], keep_digits=True)
         starts, ends = word_spans(texts)
         hashes = hash_spans(texts.values, starts.values, ends)
-        in_text = chain(starts.rows().view(np.uint64), hashes)
-        _, firsts, counts = np.unique(in_text, return_index=True, return_counts=True)
+        in_text, _ = pd.factorize(chain(starts.rows().view(np.uint64), hashes))
+        firsts, counts = run_offsets(np.maximum.accumulate(in_text))[:-1], np.bincount(in_text)
         n_words = starts.lengths[starts.row_at(firsts)]
         common = firsts[(counts > 1) & (counts * COMMON_ONE_IN >= n_words)]
         words = Ragged.from_spans(texts.values, starts.values[common], ends[common]).to_arrow()
