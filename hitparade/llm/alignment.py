@@ -5,10 +5,12 @@ both end cut a text into groups, the smallest spans that both can express. Count
 corpus shows which B token stands best for each A token.
 """
 
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,9 +33,11 @@ DETAILS = {
 # A record of ``id_pairs``: an A id above the bits of a B id, and the text's links between the two.
 ID_PAIR = np.dtype([("key", "<i8"), ("n_links", "<i4")])
 
-# In a spelled group, what follows an id: more of its side, the B side, the next group, or nothing.
-_WITHIN, _BETWEEN_SIDES, _BETWEEN_GROUPS, _AT_END = range(4)
-_SEPARATORS = (",", "|", ";", "")
+_LINK = np.dtype([("a", "<i4"), ("b", "<i4")])
+
+# In a spelled group, what follows an id: more of its side, the B side, or the next group.
+_WITHIN, _BETWEEN_SIDES, _BETWEEN_GROUPS = range(3)
+_SEPARATORS = (",", "|", ";")
 
 
 def align_tokens(
@@ -51,26 +55,38 @@ def align_tokens(
 
     Each row gives one row, also if it is repeated or has no ``doc_id``; other columns are dropped
     and nothing is shuffled. A text that is null, empty or not spelled exactly by both tokenizers
-    has no tokens. A long text takes about forty times its size in memory. No rows give no rows.
+    has no tokens. A very long text is aligned stretch by stretch, so that only its words and its
+    details are ever held whole. No rows give no rows.
     """
 
     def align_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_ids = max(map(len, pair.spellings))
         numerals = pa.array([f"{n}{separator}" for n in range(n_ids) for separator in _SEPARATORS])
-        for piece, a, b in pair.encode(batches):
-            aligned = _AlignedTexts(a, b, numerals, piece_steps)
-            chosen = {name: getattr(aligned, name)() for name in details}
-            yield pa.record_batch({"doc_id": piece["doc_id"]} | aligned.counts() | chosen)
+        for piece, stretches in pair.encode(batches):
+            totals, found = Counter(), {name: [] for name in details}
+            for a, b in stretches:
+                aligned = _AlignedStretch(a, b, totals, numerals, piece_steps)
+                totals.update(aligned.counts())
+                for name in found:
+                    found[name].append(getattr(aligned, name)())
+            chosen = {name: _COLUMN_OF[name](found.pop(name)) for name in details}
+            yield pa.record_batch({"doc_id": piece["doc_id"], **totals, **chosen})
 
     counts = [f"{name} bigint" for name in ("doc_id", "n_a", "n_b", "n_groups", "n_links")]
     schema = ", ".join([*counts, *(f"{name} {DETAILS[name]}" for name in details)])
     return texts_of(documents).withColumn("text", valid_text()).mapInArrow(align_batches, schema)
 
 
-class _AlignedTexts:
-    """Texts that are aligned as one. Both tokenizers end with each, so no group spans two."""
+class _AlignedStretch:
+    """Texts that are aligned as one. Both tokenizers end with each, so no group spans two.
+
+    ``earlier`` holds each text's ``counts`` in the stretches before this one.
+    """
 
-    def __init__(self, a: Tokens, b: Tokens, numerals: pa.Array, piece_steps: int) -> None:
+    def __init__(
+        self, a: Tokens, b: Tokens, earlier: Mapping, numerals: pa.Array, piece_steps: int
+    ) -> None:
+        self._origins = a.ids.starts - earlier["n_a"], b.ids.starts - earlier["n_b"]
         found = align(np.cumsum(a.n_bytes), np.cumsum(b.n_bytes), piece_steps)
         self._a, self._b, self._numerals = a.ids, b.ids, numerals
         link_offsets = np.searchsorted(found.links[0], a.ids.offsets)
@@ -86,19 +102,18 @@ class _AlignedTexts:
             "n_links": self._a_links.lengths,
         }
 
-    def a_ids(self) -> pa.Array:
-        return pa.ListArray.from_arrays(self._a.offsets, self._a.values)
+    def a_ids(self) -> Ragged:
+        return self._a
 
-    def b_ids(self) -> pa.Array:
-        return pa.ListArray.from_arrays(self._b.offsets, self._b.values)
+    def b_ids(self) -> Ragged:
+        return self._b
 
-    def links(self) -> pa.Array:
-        sides = (self._a_links, self._a), (self._b_links, self._b)
-        places = [(links.values - links.each(ids.starts)).astype(np.int32) for links, ids in sides]
-        listed = pa.StructArray.from_arrays(places, ["a", "b"])
-        return pa.ListArray.from_arrays(self._a_links.offsets, listed)
+    def links(self) -> Ragged:
+        sides = zip((self._a_links, self._b_links), self._origins)
+        places = [links.values - links.each(origins) for links, origins in sides]
+        return self._a_links.with_values(np.rec.fromarrays(places, dtype=_LINK))
 
-    def groups(self) -> pa.Array:
+    def groups(self) -> Ragged:
         a, b = self._a_groups, self._b_groups
         text_offsets = self._a.offsets + self._b.offsets
         ids = np.empty(text_offsets[-1], np.int32)
@@ -107,17 +122,57 @@ class _AlignedTexts:
         separators = np.full(len(ids), _WITHIN, np.int8)
         separators[a.ends + b.starts - 1] = _BETWEEN_SIDES
         separators[a.ends + b.ends - 1] = _BETWEEN_GROUPS
-        separators[text_offsets[text_offsets > 0] - 1] = _AT_END
         spelled = Ragged.from_arrow(self._numerals.take(ids * len(_SEPARATORS) + separators))
-        return Ragged(spelled.values, spelled.offsets[text_offsets]).to_arrow().view(pa.string())
+        return Ragged(spelled.values, spelled.offsets[text_offsets])
 
-    def id_pairs(self) -> pa.Array:
+    def id_pairs(self) -> Ragged:
         links = self._a_links.rows() << ID_BITS | self._a.values[self._a_links.values]
         links = np.sort(links << ID_BITS | self._b.values[self._b_links.values])
         runs = run_offsets(links)
-        records = np.empty(len(runs) - 1, ID_PAIR)
-        records["key"], records["n_links"] = links[runs[:-1]] & (4**ID_BITS - 1), np.diff(runs)
-        return Ragged(records, np.searchsorted(runs, self._a_links.offsets)).to_arrow()
+        return _pair_records(links[runs[:-1]], np.diff(runs), len(self._a))
+
+
+def _pair_records(pairs: np.ndarray, n_links: np.ndarray, n_texts: int) -> Ragged:
+    """``ID_PAIR`` records by text, from ascending keys that have their text's row above them."""
+    records = np.empty(len(pairs), ID_PAIR)
+    records["key"], records["n_links"] = pairs & (4**ID_BITS - 1), n_links
+    return Ragged(records, np.searchsorted(pairs, np.arange(n_texts + 1) * 4**ID_BITS))
+
+
+def _ids_column(stretches: list[Ragged]) -> pa.Array:
+    ids = Ragged.from_stretches(stretches)
+    return pa.ListArray.from_arrays(ids.offsets, ids.values)
+
+
+def _links_column(stretches: list[Ragged]) -> pa.Array:
+    links = Ragged.from_stretches(stretches)
+    listed = pa.StructArray.from_arrays([links.values[side] for side in _LINK.names], _LINK.names)
+    return pa.ListArray.from_arrays(links.offsets, listed)
+
+
+def _groups_column(stretches: list[Ragged]) -> pa.Array:
+    spelled = Ragged.from_stretches(stretches).to_arrow().view(pa.string())
+    stretches.clear()
+    return pc.ascii_rtrim(spelled, _SEPARATORS[_BETWEEN_GROUPS])
+
+
+def _id_pairs_column(stretches: list[Ragged]) -> pa.Array:
+    """A pair that several stretches of a text hold gets one record, so the text counts once."""
+    found = Ragged.from_stretches(stretches)
+    if len(stretches) > 1:
+        keys = found.rows() * 4**ID_BITS + found.values["key"]
+        pairs, numbers = np.unique(keys, return_inverse=True)
+        found = _pair_records(pairs, np.bincount(numbers, found.values["n_links"]), len(found))
+    return found.to_arrow()
+
+
+_COLUMN_OF = {
+    "a_ids": _ids_column,
+    "b_ids": _ids_column,
+    "links": _links_column,
+    "groups": _groups_column,
+    "id_pairs": _id_pairs_column,
+}
 
 
 def count_id_pairs(aligned: DataFrame) -> DataFrame:

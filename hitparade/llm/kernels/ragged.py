@@ -1,5 +1,6 @@
 """Rows of unequal length in one flat array: texts as bytes, documents as words or tokens."""
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -70,6 +71,18 @@ class Ragged:
         """One row for each span of ``values``. Spans may overlap."""
         return Ragged(values[spread(starts, ends - starts)], offsets_of(ends - starts))
 
+    @staticmethod
+    def from_stretches(stretches: Sequence["Ragged"]) -> "Ragged":
+        """Put together again what has been made of each of some rows' ``stretches``."""
+        values = np.concatenate([stretch.values for stretch in stretches])
+        return Ragged(values, sum(stretch.offsets for stretch in stretches))
+
+    def stretches(self, n_values: int) -> Iterator["Ragged"]:
+        """All rows, cut down to one range of ``n_values`` after the other; at least one range."""
+        for start in range(0, max(len(self.values), 1), n_values):
+            values = self.values[start : start + n_values]
+            yield Ragged(values, np.clip(self.offsets - start, 0, len(values)))
+
     def to_arrow(self) -> pa.Array:
         """The rows as a binary column."""
         offsets = pa.py_buffer(self.offsets * self.values.itemsize)
@@ -118,6 +131,11 @@ class Ragged:
         """Other values in rows of the same lengths."""
         return Ragged(values, self.offsets)
 
+    def slice(self, start: int, stop: int) -> "Ragged":
+        """The rows from ``start`` up to ``stop``, without a copy."""
+        offsets = self.offsets[start : stop + 1]
+        return Ragged(self.values[offsets[0] : offsets[-1]], offsets - offsets[0])
+
     def take(self, rows: np.ndarray) -> "Ragged":
         """The given rows, in the given order."""
         return Ragged.from_spans(self.values, self.starts[rows], self.ends[rows])

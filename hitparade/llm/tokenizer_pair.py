@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from hitparade.llm.kernels.ragged import Ragged
+from hitparade.llm.kernels.ragged import Ragged, offsets_of
 from hitparade.llm.kernels.words import SPACE, byte_alphabet
 from hitparade.llm.tasks import PIECE_BYTES, pieces
 
@@ -32,6 +32,9 @@ _SHARED_BYTES = 2**23
 _REMEMBERED_BYTES = 2**24
 _WORDS_AT_ONCE = 5000
 
+# More than a piece of ordinary texts has, so only one with a very long text takes several stretches.
+STRETCH_WORDS = 2**17
+
 
 @dataclass(frozen=True)
 class Tokens:
@@ -48,7 +51,10 @@ class TokenizerPair:
     recognised. A text has no tokens if it is empty, or if those of A or B do not spell it exactly.
     """
 
-    def __init__(self, byte_bpe_path: str, sentencepiece_path: str) -> None:
+    def __init__(
+        self, byte_bpe_path: str, sentencepiece_path: str, stretch_words: int = STRETCH_WORDS
+    ) -> None:
+        self._stretch_words = stretch_words
         self._a_file = Path(byte_bpe_path).read_text(encoding="utf-8")
         self._b_file = Path(sentencepiece_path).read_bytes()
         spellings = _byte_level_spellings(self._a_file), _piece_spellings(self._b_file)
@@ -58,13 +64,18 @@ class TokenizerPair:
 
     def encode(
         self, batches: Iterable[pa.RecordBatch]
-    ) -> Iterator[tuple[pa.RecordBatch, Tokens, Tokens]]:
-        """Pieces of batches with a valid, non-null ``text``, each with its A and its B tokens."""
+    ) -> Iterator[tuple[pa.RecordBatch, Iterator[list[Tokens]]]]:
+        """Pieces of batches with a valid, non-null ``text``, each with its A and its B tokens.
+
+        These come in stretches of bounded size, to be read before the next piece. A stretch has a
+        row for each text of its piece, and ends where a token of both tokenizers does.
+        """
         lexicon = _Lexicon(self._a_file, self._b_file, self.spellings)
         for shared in pieces(batches, _SHARED_BYTES):
             words, done = lexicon.numbered(shared["text"]), 0
             for piece in pieces([shared], PIECE_BYTES):
-                yield piece, *lexicon.tokens(words.take(np.arange(done, done + len(piece))))
+                own = lexicon.exactly_spelled(words.slice(done, done + len(piece)))
+                yield piece, map(lexicon.tokens, own.stretches(self._stretch_words))
                 done += len(piece)
 
 
@@ -146,10 +157,15 @@ class _Lexicon:
             sides.append(ids.where(ids.each(is_exact)).to_arrow())
         return sides
 
+    def exactly_spelled(self, words: Ragged) -> Ragged:
+        """Numbered texts, of which those with a word that lacks its tokens are left empty."""
+        lacks_tokens = np.any([ids.lengths == 0 for ids in self._ids], axis=0)
+        is_exact = np.ones(len(words), bool)
+        is_exact[words.row_at(np.flatnonzero(lacks_tokens[words.values]))] = False
+        return Ragged(words.values[words.each(is_exact)], offsets_of(words.lengths * is_exact))
+
     def tokens(self, words: Ragged) -> list[Tokens]:
-        """The A and the B tokens of numbered texts."""
-        is_misspelled = np.any([ids.lengths[words.values] == 0 for ids in self._ids], axis=0)
-        words = words.where(words.each(words.sums(is_misspelled) == 0))
+        """The A and the B tokens of numbered words."""
         sides = [words.substituted(ids) for ids in self._ids]
         return [
             Tokens(ids, spellings.lengths[ids.values])

@@ -103,7 +103,7 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(pair, monkeypatch):
     texts = ["".join(choices[n] for n in rng.integers(len(choices), size=9)) for _ in range(4000)]
     texts += [f"a{chr(n)} {chr(n)} b" for n in range(0x3100)]
     batches = pa.table({"text": texts}).to_batches(max_chunksize=700)
-    for piece, a, b in pair.encode(batches):
+    for piece, [(a, b)] in pair.encode(batches):
         for row, text in enumerate(piece["text"].to_pylist()):
             assert (a.ids[row].tolist(), b.ids[row].tolist()) == plain_tokens(text)[::2], repr(text)
 
@@ -116,6 +116,18 @@ def test_odd_rows(odd_documents, pair):
         assert found == (document.doc_id, *plain_alignment(document.text))
 
 
+@pytest.mark.parametrize("stretch_words", [1, 7])
+def test_texts_that_span_several_stretches_are_aligned_like_whole_ones(table, pair, stretch_words):
+    texts = ["", "the same words " * 9, None, "one lost ▁ mark among more than seven words"]
+    texts += [" ".join(FRAGMENTS), "the same", ""]
+    documents = table(TEXTS, enumerate(texts)).coalesce(1)
+    stretched = tokenizer_pair.TokenizerPair(A_FILE, B_FILE, stretch_words)
+    rows = align_tokens(documents, stretched).collect()
+    assert rows == align_tokens(documents, pair).collect()
+    for row, text in zip(rows, texts, strict=True):
+        assert (*row[1:7], list(map(tuple, row.links)), row.groups) == plain_alignment(text)
+
+
 @pytest.mark.parametrize("part_bytes", [2**20, 600])
 def test_support_is_the_same_however_many_parts_the_counts_take(table, pair, part_bytes):
     texts = dict(enumerate([*ODD_TEXTS[:-1], "lost ▁ mark", "two two words", "unwordy swords"]))
