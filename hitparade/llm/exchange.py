@@ -63,12 +63,17 @@ def shard_count(spark: SparkSession, total: int, per_shard: int = SHARD_RECORDS)
     return max(math.ceil(total / per_shard), 4 * spark.sparkContext.defaultParallelism)
 
 
-def by_shard(df: DataFrame, n_shards: int, per_task: int, *keys: str) -> GroupedData:
-    """Group by ``keys``, in more tasks than the session would use if each had over ``per_task``."""
+def dealt(df: DataFrame, n_shards: int, per_task: int, *keys: str) -> DataFrame:
+    """Deal by ``keys`` to more tasks than the session would use, if each had over ``per_task``."""
     n_tasks = math.ceil(n_shards / per_task)
     if n_tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
-        df = df.repartition(n_tasks, *keys)
-    return df.groupBy(*keys)
+        return df.repartition(n_tasks, *keys)
+    return df
+
+
+def by_shard(df: DataFrame, n_shards: int, per_task: int, *keys: str) -> GroupedData:
+    """Group by ``keys``, with no more than about ``per_task`` groups in a task."""
+    return dealt(df, n_shards, per_task, *keys).groupBy(*keys)
 
 
 class Packets:
@@ -115,6 +120,10 @@ class Packets:
         """``packets`` after their last relay, if any: each row then names its final ``shard``."""
         return packets
 
+    def grouped(self, rows: DataFrame, *keys: str) -> GroupedData:
+        """Rows by ``keys`` that stand for the shards, in tasks that grow in number with those."""
+        return by_shard(rows, self._n_shards, SHARDS_PER_TASK, *keys)
+
     def reduce(
         self,
         packets: DataFrame,
@@ -126,8 +135,7 @@ class Packets:
         def reduce_shard(key, rows):
             return pa.Table.from_batches([work(key[0].as_py(), self.unpack(rows))])
 
-        shards = by_shard(self.relayed(packets), self._n_shards, SHARDS_PER_TASK, "shard")
-        return shards.applyInArrow(reduce_shard, schema)
+        return self.grouped(self.relayed(packets), "shard").applyInArrow(reduce_shard, schema)
 
 
 class _RelayedPackets(Packets):
@@ -165,8 +173,7 @@ class _RelayedPackets(Packets):
         # A zone has a lane for each of its shards, so a relay holds about as much as a shard. The
         # lane goes by task: one that is run again takes the same, however its rows are batched.
         lane = F.spark_partition_id() % math.ceil(self._n_shards / self._n_zones[hop])
-        packets = packets.withColumn("lane", lane)
-        lanes = by_shard(packets, self._n_shards, SHARDS_PER_TASK, "shard", "lane")
+        lanes = self.grouped(packets.withColumn("lane", lane), "shard", "lane")
         return lanes.applyInArrow(pass_on, self.schema)
 
 

@@ -121,7 +121,7 @@ def score_documents(
             }
         )
 
-    answered = blocks.groupBy("block").cogroup(replies.groupBy("block"))
+    answered = to_blocks.grouped(blocks, "block").cogroup(to_blocks.grouped(replies, "block"))
     scores = materialize(answered.applyInArrow(score_block, _SCORES), "scores")
     train_tokens = F.lit(counted.n_tokens).cast("bigint").alias("train_tokens")
     return scores.select(*scores.columns[:4], train_tokens, "base_score", "score")
@@ -267,8 +267,8 @@ def _learn_weights(
     tuning = blocks.where(F.col("role") == _TUNING)
     answers = replies.join(materialize(tuning.select("block"), "tuning"), "block", "left_semi")
     events = (
-        tuning.groupBy("block")
-        .cogroup(answers.groupBy("block"))
+        to_blocks.grouped(tuning, "block")
+        .cogroup(to_blocks.grouped(answers, "block"))
         .applyInArrow(list_events, "event bigint, n bigint")
         .groupBy("event")
         .agg(F.sum("n").alias("n"))

@@ -34,7 +34,7 @@ from hitparade.llm.corpus import (
     texts_of,
     whole_row,
 )
-from hitparade.llm.exchange import VARINT, Packets, hot_keys, shard_count, store
+from hitparade.llm.exchange import VARINT, Packets, dealt, hot_keys, shard_count, store
 from hitparade.llm.kernels.hashing import GOLDEN, bucket, eight_bytes, hash_spans, mix
 from hitparade.llm.kernels.prefix_free import parse, sorted_windows
 from hitparade.llm.kernels.ragged import (
@@ -68,11 +68,13 @@ class Division:
     """How finely the work is divided, which never changes what is found.
 
     A shard is meant to hold ``shard_bytes`` of distinct segments, and is cut again above twice
-    that. An anchor is avoided if about ``hot_regions`` regions or more hold it.
+    that. An anchor is avoided if about ``hot_regions`` regions or more hold it. A task sorts up to
+    about ``task_shards`` shards, whatever the session's number of shuffle partitions.
     """
 
     shard_bytes: int = 400_000
     hot_regions: int = 1024
+    task_shards: int = 256
 
 
 def remove_repeats(
@@ -177,14 +179,15 @@ def _repeated_runs(
     A region's first column names its owner: a document, or a segment that is being cut again.
     """
     owner = regions.columns[0]
-    segments = store(_segments(regions, length, widths[0], division), "segments")
+    segments, n_shards = _segments(regions, length, widths[0], division)
     release(regions)
     sizes = segments.select("shard", "digest", "n_bytes").distinct().groupBy("shard")
     is_large = sizes.agg((F.sum("n_bytes") > 2 * division.shard_bytes).alias("is_large"))
     large = materialize(is_large.where("is_large").select("shard"), "large-shards")
 
     def distinct(some: DataFrame) -> DataFrame:
-        return some.groupBy("shard", "digest", "text").agg(F.sum("copies").alias("copies"))
+        merged = some.groupBy("shard", "digest", "text").agg(F.sum("copies").alias("copies"))
+        return dealt(merged, n_shards, division.task_shards, "shard")
 
     if len(widths) == 1 or large.isEmpty():
         runs = _sort_shards(distinct(segments), length)
@@ -291,10 +294,13 @@ def _anchors(data: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
-def _segments(regions: DataFrame, length: int, width: int, division: Division) -> DataFrame:
-    """Overlapping parts of the regions that hold each window once, with the ``shard`` for each.
+def _segments(
+    regions: DataFrame, length: int, width: int, division: Division
+) -> tuple[DataFrame, int]:
+    """Store overlapping parts of the regions that hold each window once, each with its ``shard``.
 
-    A region may stand for several ``copies``, and so then do its parts.
+    Also gives the number of shards. A region may stand for several ``copies``, and so then do its
+    parts.
     """
     (owner, owner_type), n_choices = regions.dtypes[0], length - width + 1
 
@@ -340,7 +346,8 @@ def _segments(regions: DataFrame, length: int, width: int, division: Division) -
     schema = f"{owner} {owner_type}, offset bigint, copies bigint, shard bigint, text binary"
     piece_bytes = math.ceil(2 * PIECE_BYTES / bytes_per_window)
     segments = map_pieces(regions, cut_segments, schema, piece_bytes)
-    return segments.withColumns({"digest": F.unhex(F.sha2("text", 256)), "n_bytes": n_bytes})
+    segments = segments.withColumns({"digest": F.unhex(F.sha2("text", 256)), "n_bytes": n_bytes})
+    return store(segments, "segments"), n_shards
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -6,11 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from hitparade.llm import exchange, tables
+from hitparade.llm import exchange, repeats, tables
 from hitparade.llm.exchange import VARINT, Packets
 from hitparade.llm.interpolated_lm import score_documents
 from hitparade.llm.near_duplicates import near_duplicate_groups
-from hitparade.llm.repeats import remove_repeats
+from hitparade.llm.repeats import Division, find_repeats, remove_repeats
 from tests.support import bag, data_dir, settings
 
 NUMBERS = Packets(number=VARINT)
@@ -63,3 +63,27 @@ def test_tasks_grow_in_number_with_the_shards_and_not_in_size(spark):
     shards = packets.reduce(sent, lambda shard, _: pa.record_batch({"n": [shard]}), "n bigint")
     per_task = bag(shards.selectExpr("spark_partition_id()"))
     assert per_task.total() == 640 and max(per_task.values()) <= 2 * exchange.SHARDS_PER_TASK
+
+
+def test_many_blocks_are_scored_by_more_tasks_than_the_session_would_use(spark, monkeypatch):
+    documents = tables.documents(spark, data_dir("sf0.001"))
+    expected = score_documents(documents, order=2).toArrow().sort_by("doc_id")
+    monkeypatch.setattr(exchange, "SHARDS_PER_TASK", 3)
+    scores = score_documents(documents, order=2, block_bytes=2**13)
+    assert len(scores.inputFiles()) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert scores.toArrow().sort_by("doc_id") == expected
+
+
+def test_many_shards_are_sorted_by_more_tasks_than_the_session_would_use(spark, monkeypatch):
+    documents, sort_shards = tables.documents(spark, data_dir("sf0.001")), repeats._sort_shards
+    expected, n_tasks = find_repeats(documents).toArrow().sort_by("doc_id"), []
+
+    def counted(segments, length):
+        n_tasks.append(segments.rdd.getNumPartitions())
+        return sort_shards(segments, length)
+
+    monkeypatch.setattr(repeats, "_sort_shards", counted)
+    with settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        found = find_repeats(documents, division=Division(task_shards=2))
+    assert n_tasks[0] > 1 and len(expected) > 0
+    assert found.toArrow().sort_by("doc_id") == expected
