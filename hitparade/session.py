@@ -27,7 +27,7 @@ _SETTINGS = {
 }
 
 # How many open blocks, in any thread, rely on each session's temporary setting.
-_holders: Counter[tuple[SparkSession, str]] = Counter()
+_holders: Counter[tuple[str, str]] = Counter()
 _holders_lock = Lock()
 
 
@@ -44,20 +44,22 @@ def build_session(
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those ``settings`` that the session has left unset."""
+    # Several Python objects may stand for one session, and share its settings.
+    session = spark._jsparkSession.sessionUUID()
     with _holders_lock:
         held = [
-            key for key in settings if _holders[spark, key] or spark.conf.get(key, None) is None
+            key for key in settings if _holders[session, key] or spark.conf.get(key, None) is None
         ]
         for key in held:
-            if not _holders[spark, key]:
+            if not _holders[session, key]:
                 spark.conf.set(key, settings[key])
-            _holders[spark, key] += 1
+            _holders[session, key] += 1
     try:
         yield
     finally:
         with _holders_lock:
             for key in held:
-                _holders[spark, key] -= 1
-                if not _holders[spark, key]:
-                    del _holders[spark, key]
+                _holders[session, key] -= 1
+                if not _holders[session, key]:
+                    del _holders[session, key]
                     spark.conf.unset(key)

@@ -6,6 +6,7 @@ plan. Readers hold leases on a snapshot. A refresh only retires it: later reader
 and the retired one is released with its last lease.
 """
 
+import copy
 from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -90,7 +91,7 @@ class TableCache:
         self._loader = loader
         self._current: dict[str, _Snapshot] = {}
         self._retired: list[_Snapshot] = []
-        self._lent: WeakKeyDictionary[DataFrame, Lease] = WeakKeyDictionary()
+        self._lent: WeakKeyDictionary[SparkSession, Lease] = WeakKeyDictionary()
         self._n_loads: dict[str, int] = defaultdict(int)
         self._lock = Lock()
 
@@ -114,13 +115,18 @@ class TableCache:
     def get(self, path: str, query: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The table at ``path``, or a ``query`` over it, leased for as long as the result is kept.
 
-        A DataFrame that is derived from the result does not keep it; for those, take a ``lease``.
+        Whatever is derived from the result by its methods keeps the lease too. SQL views and tables
+        that only took it as an argument, as in ``other.join(result)``, need a ``lease`` instead.
         """
         lease = self.lease(path)
-        result = (query(lease.table) if query else lease.table).select("*")
+        result = query(lease.table) if query else lease.table
+
+        # Derived DataFrames inherit their parent's session object, so the lease hangs on a new one
+        # that stands for the same Spark session.
+        holder = copy.copy(self._spark)
         with self._lock:
-            self._lent[result] = lease
-        return result
+            self._lent[holder] = lease
+        return DataFrame(result.select("*")._jdf, holder)
 
     def refresh(self, path: str) -> None:
         """Have later readers of ``path`` see its current files. Open leases keep their table."""

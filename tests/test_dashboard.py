@@ -91,6 +91,23 @@ def test_a_page_taken_before_a_refresh_keeps_its_figures_until_it_is_dropped(spa
         assert len(scratch_tables(spark) - before) == 1
 
 
+def test_what_is_derived_from_a_dropped_page_outlives_a_refresh_too(spark, tmp_path):
+    folder, before = str(tmp_path), scratch_tables(spark)
+    write_chart(tmp_path / "1.csv", "First")
+    with Dashboard(spark) as board:
+        by_title = board.page(folder, "pro").where("streams > 0").groupBy("title")
+        write_chart(tmp_path / "1.csv", "Other", "Titles")
+        board.refresh(folder)
+        counts = by_title.count().orderBy("title")
+        del by_title
+        assert board.page(folder, "pro").count() == 2
+        lose_cached_blocks(spark)
+        assert counts.collect() == [("First", 1)]
+        del counts
+        assert board.usage(folder) == CacheUsage(n_loads=2, n_snapshots=1, n_leases=0)
+        assert len(scratch_tables(spark) - before) == 1
+
+
 def test_a_logout_neither_breaks_nor_changes_another_open_page(spark, tmp_path):
     folder, before = str(tmp_path), scratch_tables(spark)
     write_chart(tmp_path / "1.csv", "First")
