@@ -31,8 +31,9 @@ _MAY_BEGIN_SPACE = np.array([byte <= SPACE or byte in _SPACE_LEADS for byte in r
 _SHARED_BYTES = 2**23
 _REMEMBERED_BYTES = 2**24
 _WORDS_AT_ONCE = 5000
+_WORDS_PER_RUN = 50
 
-# More than a piece of ordinary texts has, so only one with a very long text takes several stretches.
+# More than a piece of ordinary texts has, so that mostly very long texts take several stretches.
 STRETCH_WORDS = 2**17
 
 
@@ -105,13 +106,23 @@ def _piece_spellings(file: bytes) -> list[bytes]:
     return spellings
 
 
+def _word_breaks(data: np.ndarray) -> np.ndarray:
+    """For each offset, the last included, whether a single space between two words starts there."""
+    is_space, is_break = data == SPACE, np.zeros(len(data) + 1, bool)
+    is_break[1:-2] = ~is_space[:-2] & is_space[1:-1] & ~_MAY_BEGIN_SPACE[data[2:]]
+    return is_break
+
+
+def _ragged(rows: list[list[int]]) -> Ragged:
+    listed = pa.array(rows, pa.large_list(pa.int32()))
+    return Ragged(listed.values.to_numpy(), listed.offsets.to_numpy())
+
+
 def _cut_into_words(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts with a space put before them, and where each text's words start."""
     spaced = pc.if_else(pc.equal(column, ""), "", pc.binary_join_element_wise("", column, " "))
     texts = Ragged.from_arrow(spaced)
-    is_space = texts.values == SPACE
-    is_cut = np.zeros(len(is_space) + 1, bool)
-    is_cut[1:-2] = ~is_space[:-2] & is_space[1:-1] & ~_MAY_BEGIN_SPACE[texts.values[2:]]
+    is_cut = _word_breaks(texts.values)
     is_cut[texts.offsets] = True
     cuts = np.flatnonzero(is_cut)
     return Ragged(texts.values, cuts).to_arrow(), np.searchsorted(cuts, texts.offsets)
@@ -146,13 +157,29 @@ class _Lexicon:
         self._ids = [Ragged.from_arrow(pa.chunked_array(side), np.int32) for side in zip(*learned)]
         return Ragged(coded.indices.to_numpy()[n_known:], offsets)
 
+    def _by_a(self, texts: Ragged) -> Ragged:
+        listed = texts.to_arrow().cast(pa.string()).to_pylist()
+        encodings = self._a.encode_batch_fast(listed, add_special_tokens=False)
+        return _ragged([encoding.ids for encoding in encodings])
+
+    def _words_by_a(self, words: Ragged) -> Ragged:
+        """A has a high cost per text, so it gets words in runs, joined only at word breaks.
+
+        Their tokens are told apart by length, unless a vocabulary lacks some of the bytes.
+        """
+        starts_run = ~_word_breaks(words.values)[words.offsets]
+        starts_run[::_WORDS_PER_RUN] = True
+        ids = self._by_a(Ragged(words.values, words.offsets[starts_run])).values
+        bounds = offsets_of(self._spellings[0].lengths[ids])
+        if not np.array_equal(self._spellings[0].take(ids).values, words.values):
+            return self._by_a(words)
+        return Ragged(ids, np.searchsorted(bounds, words.offsets))
+
     def _encoded(self, words: pa.Array) -> list[pa.Array]:
         texts, sides = words.cast(pa.string()).to_pylist(), []
-        by_a = [found.ids for found in self._a.encode_batch_fast(texts, add_special_tokens=False)]
-        by_b = self._b.encode([text[1:] for text in texts], num_threads=1)
-        for rows, spellings in zip((by_a, by_b), self._spellings):
-            listed = pa.array(rows, pa.large_list(pa.int32()))
-            ids = Ragged(listed.values.to_numpy(), listed.offsets.to_numpy())
+        by_a = self._words_by_a(Ragged.from_arrow(words))
+        by_b = _ragged(self._b.encode([text[1:] for text in texts], num_threads=1))
+        for ids, spellings in zip((by_a, by_b), self._spellings):
             is_exact = np.array(pc.equal(ids.substituted(spellings).to_arrow(), words))
             sides.append(ids.where(ids.each(is_exact)).to_arrow())
         return sides
