@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from hitparade.charts.publishing import by_month
 from hitparade.functions.missing import not_null
-from hitparade.schema import DATA_COLUMNS, SLOT
+from hitparade.operators.groups import per_group
+from hitparade.operators.key_filter import KeyFilter
+from hitparade.schema import DATA_COLUMNS, EDITION, SLOT
 from hitparade.sources.scratch import materialize
 from hitparade.sources.stored_table import StoredTable
 
@@ -38,23 +40,41 @@ def _newest(rows: DataFrame) -> DataFrame:
     return rows.where(not_null(*SLOT)).groupBy(*SLOT).agg(newest).select(*SLOT, "newest.*")
 
 
+def _exported(entries: DataFrame) -> DataFrame:
+    """The last entry of each slot, dealt to tasks by date and thus ready to be written by month."""
+    return per_group(_from_entries(entries).where(not_null(*SLOT)), SLOT, _newest, ordered=True)
+
+
 def _fields(side: str, names: tuple[str, ...]) -> Column:
     """Some fields of a row as a struct, in which null equals null and sorts first."""
     return F.struct(*(F.col(side)[name].alias(name) for name in names))
 
 
+def _slot_filter(rows: DataFrame, stored: DataFrame) -> KeyFilter:
+    """A filter for the ``stored`` rows that may share a slot with one of ``rows``."""
+    slots = rows.select(*(F.col(name).cast(stored.schema[name].dataType) for name in SLOT))
+    return KeyFilter(slots, SLOT)
+
+
 def _changes(slots: StoredTable, updates: DataFrame) -> DataFrame:
     """The slots that messages win, each with its ``new`` row and the ``old`` one, if any.
 
-    Only the months that the messages touch are read, and only the slots that they name go on.
+    Only the months that the messages touch are read, and hardly any slots are shuffled but those
+    that they name.
     """
 
     def packed(rows: DataFrame, side: str) -> DataFrame:
         return rows.select(*SLOT, _versioned(rows).alias(side))
 
-    new = materialize(_newest(_from_feed(updates)), "feed-batch")
-    old = _newest(slots.read(slots.partitions_of(new)).join(new, list(SLOT), "left_semi"))
-    both = packed(new, "new").join(packed(old, "old"), list(SLOT), "left")
+    def paired(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*SLOT).agg(F.max("new").alias("new"), F.max("old").alias("old"))
+
+    new = materialize(_from_feed(updates).where(not_null(*SLOT)), "feed-batch")
+    stored = slots.read(slots.partitions_of(new))
+    named, _ = _slot_filter(new, stored).split(stored)
+    old = materialize(named, "named-slots")
+    sides = packed(new, "new").unionByName(packed(old, "old"), allowMissingColumns=True)
+    both = per_group(sides, EDITION, paired).where(not_null("new"))
     wins = _fields("new", _VERSION) > _fields("old", _VERSION)
     return materialize(both.where(wins), "slot-changes")
 
@@ -128,7 +148,7 @@ class TitleCounts:
     def store(self, entries: DataFrame) -> None:
         """Count an export. After a restart, whatever is already stored is left as it is."""
         if not self._slots.exists():
-            self._slots.replace(self._slots.rebalanced(_newest(_from_entries(entries))))
+            self._slots.replace(_exported(entries))
         if not self._counts.exists():
             self._counts.replace(self._added_up(self._weighted(self._slots.read(), 1)))
 

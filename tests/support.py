@@ -2,6 +2,7 @@
 
 import os
 import re
+import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -126,6 +127,32 @@ def shuffles(df: DataFrame) -> list[str]:
     return re.findall(r"\bExchange (\w+\(?\w*)", physical_plan(df))
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds how many rows each of its stages wrote to a shuffle."""
+    context, tag, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield counts
+    finally:
+        context.removeJobTag(tag)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    jobs = core.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    known = (stage for stage in stages if tracker.getStageInfo(stage))
+    counts += [core.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in known]
+
+
+def steady_chart(n_days: int, n_places: int) -> list[dict]:
+    """Made-up entries of one chart in which every song keeps its place, for ``entries``."""
+    return [
+        {"chart_date": day(n), "chart_rank": place, "title": f"Song {place}", "track_id": place}
+        for n in range(n_days)
+        for place in range(1, n_places + 1)
+    ]
+
+
 def scratch_tables(spark: SparkSession) -> set[str]:
     """The names of the folders that the session now has in scratch space."""
     return {folder.name for folder in Path(scratch_folder(spark, "any")).parent.glob("*")}
