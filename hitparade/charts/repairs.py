@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from hitparade.charts.identity import spelling_variants
 from hitparade.functions.missing import not_null
 from hitparade.functions.ranks import valid_rank
+from hitparade.operators.groups import per_group
 from hitparade.operators.joins import lookup_join
+from hitparade.operators.key_filter import KeyFilter
 from hitparade.schema import DATA_COLUMNS
 from hitparade.sources.scratch import materialize, temporary_tables
 from hitparade.sources.stored_table import StoredTable
@@ -33,10 +35,20 @@ def repair_entries(entries: DataFrame, target: str) -> DataFrame:
     n_changes = sum(flag.cast("bigint") for flag in differs.values())
     changes = F.array(*(F.when(flag, _change(name)) for name, flag in differs.items()))
     with temporary_tables(spark):
-        repaired = _repaired(entries).withColumn("n_changes", n_changes)
-        changed = repaired.where(F.col("n_changes") > 0)
-        log.replace(changed.select("entry_id", F.inline(F.array_compact(changes))))
-        table.replace(repaired.select("entry_id", *DATA_COLUMNS, "n_changes"))
+        respellings = {name: _respellings(entries, name) for name in _RESPELLED}
+        doubtful, sound = _split_off_doubtful(entries, respellings)
+        donations = per_group(entries.where(not_null(*_TRACK_DAY)), "track_id", _donations)
+        repaired = _repaired(doubtful, materialize(donations, "donations"), respellings)
+        repaired = repaired.select(
+            "entry_id",
+            *DATA_COLUMNS,
+            n_changes.alias("n_changes"),
+            F.array_compact(changes).alias("changes"),
+        )
+        repaired = materialize(repaired, "repaired")
+        log.replace(repaired.select("entry_id", F.inline("changes")))
+        sound = sound.select("entry_id", *DATA_COLUMNS, F.lit(0).cast("bigint").alias("n_changes"))
+        table.replace(sound.union(repaired.drop("changes")))
     return table.read()
 
 
@@ -48,14 +60,33 @@ def _change(name: str) -> Column:
     )
 
 
-def _repaired(entries: DataFrame) -> DataFrame:
+def _respellings(entries: DataFrame, name: str) -> DataFrame:
+    """The unusual spellings in a column, each with the usual one."""
+    variants = spelling_variants(entries, name).select(name, f"usual_{name}")
+    return materialize(variants.where(F.col(name) != F.col(f"usual_{name}")), "variants")
+
+
+def _split_off_doubtful(
+    entries: DataFrame, respellings: dict[str, DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that may need a repair, and the others, which thus take part in no shuffle."""
+    doubtful = ~not_null(*_FILLED) | (F.col("chart_rank") < 1) | (F.col("streams") < 0)
+    rows = entries.select("entry_id", *DATA_COLUMNS)
+    for name, variants in respellings.items():
+        rows = KeyFilter(variants, name).mark(rows, f"unusual_{name}")
+        doubtful |= F.col(f"unusual_{name}")
+    doubtful = doubtful.eqNullSafe(True)
+    return rows.where(doubtful), rows.where(~doubtful)
+
+
+def _repaired(
+    entries: DataFrame, donations: DataFrame, respellings: dict[str, DataFrame]
+) -> DataFrame:
     """The repaired rows, each with its ``old`` values. The lookups hold only what changes."""
-    rows = entries.withColumn("old", F.struct(*DATA_COLUMNS))
-    rows = lookup_join(rows, materialize(_donations(entries), "donations"), _TRACK_DAY)
+    rows = lookup_join(entries.withColumn("old", F.struct(*DATA_COLUMNS)), donations, _TRACK_DAY)
     rows = rows.withColumns({name: F.coalesce(name, f"donated_{name}") for name in _FILLED})
-    for name in _RESPELLED:
-        variants = spelling_variants(entries, name).select(name, f"usual_{name}")
-        rows = lookup_join(rows, materialize(variants, "variants"), name)
+    for name, variants in respellings.items():
+        rows = lookup_join(rows, variants, name)
         rows = rows.withColumn(name, F.coalesce(f"usual_{name}", name))
     streams = F.when(F.col("streams") >= 0, F.col("streams"))
     return rows.withColumns({"chart_rank": valid_rank(), "streams": streams})
@@ -68,11 +99,8 @@ def _donations(entries: DataFrame) -> DataFrame:
     """
     day = F.col("chart_date")
     offers = [F.min_by(n, F.when(not_null(n), F.col("entry_id"))).alias(n) for n in _FILLED]
-    days = (
-        entries.where(not_null(*_TRACK_DAY))
-        .groupBy(*_TRACK_DAY)
-        .agg(F.bool_or(~not_null(*_FILLED)).alias("has_gap"), *offers)
-    )
+    has_gap = F.bool_or(~not_null(*_FILLED)).alias("has_gap")
+    days = entries.groupBy(*_TRACK_DAY).agg(has_gap, *offers)
 
     def nearest(name: str) -> Column:
         offer = F.when(not_null(name), F.struct(day, F.col(name)))

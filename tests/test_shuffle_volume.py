@@ -2,7 +2,7 @@
 
 import pytest
 
-from hitparade.charts import slots
+from hitparade.charts import repairs, slots
 from tests.support import NO_BROADCASTS, bag, day, settings, shuffled_rows, steady_chart
 
 N_DAYS, N_PLACES = 40, 100
@@ -27,3 +27,12 @@ def test_title_counts_shuffle_the_export_once_and_not_for_a_batch(spark, chart,
     assert bag(counts.read().where(f"n != {N_DAYS}")) == bag(
         [("top", "New", 2, 200), ("top", "Song 1", 38, 3800)]
     )
+
+
+def test_a_repair_shuffles_sound_rows_only_to_find_donors(spark, chart, entries, tmp_path):
+    faulty = entries([{"entry_id": -1, "title": "SONG 1"}, {"entry_id": N_ROWS, "title": None}])
+    with shuffled_rows(spark) as shuffled:
+        repaired = repairs.repair_entries(chart.union(faulty), str(tmp_path))
+    assert 0 < sum(shuffled) < 1.5 * N_ROWS and repaired.count() == N_ROWS + 2
+    changed = repaired.where("n_changes > 0").select("entry_id", "title")
+    assert bag(changed) == bag([(-1, "Song 1"), (N_ROWS, "Song 1")])
