@@ -5,6 +5,8 @@ stored entry, which any message beats. The newest version wins, so neither the o
 messages arrive nor their redelivery matters.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,11 +94,9 @@ class ChartStore:
 
     def store(self, entries: DataFrame) -> None:
         """Start the table anew from an export. A slot listed several times keeps its last row."""
-        rows = _from_entries(entries)
-        self._quarantine.replace(rows.where(~not_null(*SLOT)))
+        self._quarantine.replace(_from_entries(entries).where(~not_null(*SLOT)))
         nothing_yet = F.when(F.lit(False), F.struct(*_CONTENT))
-        kept = _newest(rows).withColumn("exported", nothing_yet)
-        self._slots.replace(self._slots.rebalanced(kept))
+        self._slots.replace(_exported(entries).withColumn("exported", nothing_yet))
 
     def merge(self, updates: DataFrame) -> None:
         """Merge feed messages, rewriting only the months that they touch.
@@ -111,9 +111,17 @@ class ChartStore:
         beats_export = F.col("old").isNotNull() & F.col("old.sent_at").isNull()
         exported = F.when(beats_export, _fields("old", _CONTENT)).otherwise(F.col("old.exported"))
         months = self._slots.partitions_of(changes)
-        untouched = self._slots.read(months).join(changes, list(SLOT), "left_anti")
+        stored = self._slots.read(months)
+        changed = _slot_filter(changes, stored)
+        doubtful, _ = changed.split(stored)
+        spared = materialize(doubtful, "doubtful-slots").join(changes, list(SLOT), "left_anti")
         winners = changes.select(*SLOT, "new.*", exported.alias("exported"))
-        self._slots.replace(untouched.unionByName(self._slots.rebalanced(winners)), months)
+        moved = self._slots.rebalanced(spared.unionByName(winners))
+
+        # With a scan for each month, no task has to sort its rows into folders.
+        monthly = [self._slots.read([month]) for month in months] or [stored]
+        _, untouched = changed.split(reduce(lambda rows, more: rows.union(more), monthly))
+        self._slots.replace(untouched.unionByName(moved), months)
 
     def read(self) -> DataFrame:
         """The current rows, each with its ``outcome``.

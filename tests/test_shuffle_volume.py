@@ -36,3 +36,13 @@ def test_a_repair_shuffles_sound_rows_only_to_find_donors(spark, chart, entries,
     assert 0 < sum(shuffled) < 1.5 * N_ROWS and repaired.count() == N_ROWS + 2
     changed = repaired.where("n_changes > 0").select("entry_id", "title")
     assert bag(changed) == bag([(-1, "Song 1"), (N_ROWS, "Song 1")])
+
+
+def test_a_merge_does_not_shuffle_the_slots_that_it_keeps(spark, chart, messages, tmp_path):
+    store = slots.ChartStore(spark, str(tmp_path))
+    with shuffled_rows(spark) as storing:
+        store.store(chart)
+    with shuffled_rows(spark) as merging:
+        store.merge(messages(RECOUNTS))
+    assert sum(storing) < 1.5 * N_ROWS and 0 < sum(merging) < N_ROWS / 10
+    assert bag(store.read().select("outcome")) == {("kept",): N_ROWS - 2, ("updated",): 2}
