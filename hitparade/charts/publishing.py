@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitparade.functions.dates import month_label
-from hitparade.schema import DATA_COLUMNS
+from hitparade.operators.groups import per_group
+from hitparade.schema import DATA_COLUMNS, SONG
 from hitparade.sources.filesystem import FileSystem
 from hitparade.sources.stored_table import Partitioning, StoredTable
 
@@ -26,9 +27,14 @@ def deduplicate_entries(entries: DataFrame, target: str) -> DataFrame:
     A row keeps the ``entry_id`` of its first occurrence, and ``n_copies`` counts them all. Null
     agrees with null.
     """
-    distinct = entries.groupBy(*DATA_COLUMNS).agg(
-        F.min("entry_id").alias("entry_id"), F.count("*").alias("n_copies")
-    )
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*DATA_COLUMNS).agg(
+            F.min("entry_id").alias("entry_id"), F.count("*").alias("n_copies")
+        )
+
+    # A song's rows stay together, so that its texts compress in the shuffle and in the files.
+    distinct = per_group(entries, (*SONG, "region"), counted)
     table = StoredTable(entries.sparkSession, target)
     table.replace(distinct.select("entry_id", *DATA_COLUMNS, "n_copies"))
     return table.read()

@@ -2,7 +2,8 @@
 
 import pytest
 
-from hitparade.charts import repairs, slots
+from hitparade.charts import publishing, repairs, slots
+from hitparade.operators import groups
 from tests.support import NO_BROADCASTS, bag, day, settings, shuffled_rows, steady_chart
 
 N_DAYS, N_PLACES = 40, 100
@@ -46,3 +47,10 @@ def test_a_merge_does_not_shuffle_the_slots_that_it_keeps(spark, chart, messages
         store.merge(messages(RECOUNTS))
     assert sum(storing) < 1.5 * N_ROWS and 0 < sum(merging) < N_ROWS / 10
     assert bag(store.read().select("outcome")) == {("kept",): N_ROWS - 2, ("updated",): 2}
+
+
+def test_deduplication_takes_more_tasks_for_more_rows(chart, monkeypatch, tmp_path):
+    monkeypatch.setattr(groups, "ROWS_PER_TASK", 200)
+    distinct = publishing.deduplicate_entries(chart.union(chart), str(tmp_path))
+    assert bag(distinct.select("n_copies")) == {(2,): N_ROWS}
+    assert max(bag(distinct.selectExpr("input_file_name()")).values()) <= N_ROWS / 10
