@@ -9,13 +9,20 @@ from pyspark.sql import functions as F
 
 from hitparade.functions.missing import not_null
 from hitparade.functions.ranks import valid_rank
-from hitparade.operators.joins import lookup_join
+from hitparade.operators.groups import per_group
+from hitparade.operators.joins import broadcast_if_small, lookup_join
 from hitparade.operators.ordering import top_per_group
 from hitparade.schema import EDITION, HIT_STREAMS, SONG
 from hitparade.sources.scratch import materialize
 
 _SONG_IN_CHART = ("region", "chart", *SONG)
 
+# A page of a chart's calendar holds 64 days, one bit for each.
+_PAGE = "shiftright(datediff(chart_date, DATE '1970-01-01'), 6)"
+_DAY_BIT = "shiftleft(1L, datediff(chart_date, DATE '1970-01-01') & 63)"
+_EARLIER_BITS = "~shiftleft(-1L, datediff(chart_date, DATE '1970-01-01') & 63)"
+_PAGE_BYTES = 160
+
 
 def daily_streams(entries: DataFrame) -> DataFrame:
     """Each song's streams per region and day: the largest reported, so repeats do not add up."""
@@ -85,24 +92,46 @@ def chart_movements(entries: DataFrame) -> DataFrame:
     return places.withColumns({"previous_rank": previous_rank, "movement": movement})
 
 
+def _calendar(listed: DataFrame) -> DataFrame:
+    """Each chart's pages: the ``days`` that have an edition, and the editions on earlier pages."""
+    earlier = (
+        Window.partitionBy("region", "chart")
+        .orderBy("page")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    pages = materialize(
+        listed.groupBy("region", "chart", F.expr(_PAGE).alias("page"))
+        .agg(F.bit_or(F.expr(_DAY_BIT)).alias("days"))
+        .withColumn("n_earlier", F.zeroifnull(F.sum(F.bit_count("days")).over(earlier))),
+        "calendar",
+    )
+    n_bytes = F.sum(_PAGE_BYTES + 2 * (F.octet_length("region") + F.octet_length("chart")))
+    return broadcast_if_small(pages, pages.agg(n_bytes).first()[0] or 0)
+
+
 def chart_runs(entries: DataFrame) -> DataFrame:
     """Each song's unbroken stays in a chart, with their length and best place.
 
     An edition without the song ends a stay; a day without an edition does not.
     """
-    number = F.row_number().over(Window.partitionBy("region", "chart").orderBy("chart_date"))
-    editions = entries.where(not_null(*EDITION, *SONG)).select(*EDITION).distinct()
-    editions = materialize(editions.withColumn("edition", number), "editions")
+    listed = entries.where(not_null(*EDITION, *SONG))
+    calendar = _calendar(listed)
+    edition = F.col("n_earlier") + F.bit_count(F.col("days").bitwiseAND(F.expr(_EARLIER_BITS)))
     listing = F.row_number().over(Window.partitionBy(*_SONG_IN_CHART).orderBy("chart_date"))
-    return (
-        lookup_join(daily_places(entries), editions, EDITION)
-        .withColumn("editions_missed", F.col("edition") - listing)
-        .groupBy(*_SONG_IN_CHART, "editions_missed")
-        .agg(
-            F.min("chart_date").alias("start_date"),
-            F.max("chart_date").alias("end_date"),
-            F.count("*").alias("n_editions"),
-            F.min("chart_rank").alias("best_rank"),
+
+    def runs(rows: DataFrame) -> DataFrame:
+        places = daily_places(rows).withColumn("page", F.expr(_PAGE))
+        return (
+            lookup_join(places, calendar, ("region", "chart", "page"))
+            .withColumn("editions_missed", edition - listing)
+            .groupBy(*_SONG_IN_CHART, "editions_missed")
+            .agg(
+                F.min("chart_date").alias("start_date"),
+                F.max("chart_date").alias("end_date"),
+                F.count("*").alias("n_editions"),
+                F.min("chart_rank").alias("best_rank"),
+            )
+            .drop("editions_missed")
         )
-        .drop("editions_missed")
-    )
+
+    return per_group(listed, _SONG_IN_CHART, runs)

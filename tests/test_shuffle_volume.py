@@ -2,7 +2,7 @@
 
 import pytest
 
-from hitparade.charts import publishing, repairs, slots
+from hitparade.charts import publishing, repairs, slots, songs
 from hitparade.operators import groups
 from tests.support import NO_BROADCASTS, bag, day, settings, shuffled_rows, steady_chart
 
@@ -54,3 +54,19 @@ def test_deduplication_takes_more_tasks_for_more_rows(chart, monkeypatch, tmp_pa
     distinct = publishing.deduplicate_entries(chart.union(chart), str(tmp_path))
     assert bag(distinct.select("n_copies")) == {(2,): N_ROWS}
     assert max(bag(distinct.selectExpr("input_file_name()")).values()) <= N_ROWS / 10
+
+
+def test_runs_are_found_in_one_shuffle_of_the_entries(spark, chart):
+    with shuffled_rows(spark) as shuffled:
+        runs = bag(songs.chart_runs(chart).select("start_date", "end_date", "n_editions"))
+    assert runs == {(day(0), day(N_DAYS - 1), N_DAYS): N_PLACES}
+    assert 0 < sum(shuffled) < 1.5 * N_ROWS
+
+
+def test_only_an_edition_without_the_song_ends_a_run_however_long_the_calendar(entries):
+    days = [-30_000, *range(-19_800, -19_650), *range(0, 200, 3), 900]
+    rows = [{"chart_date": day(n), "title": "Other" if n == 99 else "Song"} for n in days]
+    runs = songs.chart_runs(entries(rows)).where("title = 'Song'")
+    assert bag(runs.select("start_date", "end_date", "n_editions")) == bag(
+        [(day(-30_000), day(96), 184), (day(102), day(900), 34)]
+    )
