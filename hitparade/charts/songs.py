@@ -88,8 +88,9 @@ def chart_movements(entries: DataFrame) -> DataFrame:
         .when(F.col("chart_rank") > previous_rank, "down")
         .otherwise("same")
     )
-    places = daily_places(entries.where(F.col("chart_rank") >= 1))
-    return places.withColumns({"previous_rank": previous_rank, "movement": movement})
+    moves = {"previous_rank": previous_rank, "movement": movement}
+    placed = entries.where(not_null(*EDITION, *SONG) & (F.col("chart_rank") >= 1))
+    return per_group(placed, _SONG_IN_CHART, lambda rows: daily_places(rows).withColumns(moves))
 
 
 def _calendar(listed: DataFrame) -> DataFrame:

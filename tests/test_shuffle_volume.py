@@ -70,3 +70,10 @@ def test_only_an_edition_without_the_song_ends_a_run_however_long_the_calendar(e
     assert bag(runs.select("start_date", "end_date", "n_editions")) == bag(
         [(day(-30_000), day(96), 184), (day(102), day(900), 34)]
     )
+
+
+def test_movements_are_found_in_one_shuffle_of_the_entries(spark, chart):
+    with shuffled_rows(spark) as shuffled:
+        movements = bag(songs.chart_movements(chart).select("movement"))
+    assert movements == {("new",): N_PLACES, ("same",): N_ROWS - N_PLACES}
+    assert 0 < sum(shuffled) < 1.5 * N_ROWS
