@@ -37,7 +37,7 @@ def test_the_surroundings_of_a_common_passage_are_spread_over_shards(table):
     regions = table("doc_id bigint, offset bigint, text binary", rows)
 
     def largest_share(hot_regions):
-        segments = _segments(regions, 400, 32, Division(hot_regions=hot_regions))
+        segments, _ = _segments(regions, 400, 32, Division(hot_regions=hot_regions))
         distinct = segments.select("shard", "digest").distinct()
         sizes = bag(distinct.select("shard"))
         return max(sizes.values()) / sizes.total()
